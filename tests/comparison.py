@@ -38,6 +38,7 @@ CASES = [
     Case(bronze.ingest_sales_api, bronze_sql.LANDED_ORDERS, ("record",)),
     Case(bronze.ingest_inventory_api, bronze_sql.LANDED_STOCK_DAYS),
     Case(bronze.ingest_partner_drops, bronze_sql.PARTNER_FILES),
+    Case(bronze.bronze_file_audit, bronze_sql.INTACT_FILES),
     Case(bronze.bronze_read_ndjson, bronze_sql.NDJSON_ORDERS, ("_id", "_bronze_path")),
     Case(bronze.bronze_read_csv, bronze_sql.CSV_ORDERS),
     Case(bronze.bronze_schema_drift, bronze_sql.FIELD_TYPES),
@@ -82,6 +83,7 @@ CASES = [
     Case(gold.validate_gold, gold_sql.GOLD_RULE_RESULTS),
     Case(gold.check_violations, gold_sql.CONSTRAINT_VIOLATIONS),
     Case(gold.fact_orphan_keys, gold_sql.ORPHAN_KEYS),
+    Case(gold.revenue_overcount, gold_sql.OVERCOUNTED_REVENUE),
     Case(gold.registry_upsert, gold_sql.REGISTRY_ENTRIES),
     Case(serving.gold_catalog_publish, serving_sql.PUBLISHED_RELATIONS),
     Case(serving.v_fact_orders, serving_sql.ORDERS_WITH_PRODUCTS),
@@ -90,6 +92,7 @@ CASES = [
     Case(serving.v_daily_revenue_summary, serving_sql.REVENUE_TREND),
     Case(serving.revenue_7d_calendar, serving_sql.CALENDAR_WEEK_REVENUE),
     Case(serving.measures_by_calendar, serving_sql.MEASURES_BY_PERIOD),
+    Case(serving.measures_by_day, serving_sql.CALENDAR_WITH_MEASURES),
     Case(serving.measures_by_category, serving_sql.MEASURES_BY_CATEGORY_AND_STATUS),
     Case(serving.measures_by_role, serving_sql.WEEKLY_MEASURES_BY_ROLE),
     Case(serving.measure_revenue_7d_avg, serving_sql.SMOOTHED_REVENUE),
@@ -116,6 +119,7 @@ CASES = [
     Case(streams.stream_job_success_rate, streams_sql.DISTINCT_RESULTS_PER_HOUR),
     Case(streams.stream_run_outcomes, streams_sql.PAIRED_RUNS),
     Case(streams.stream_source_silences, streams_sql.SILENCES),
+    Case(streams.stream_function_failure_alert, monitoring_sql.FAILURE_BURSTS),
 ]
 
 

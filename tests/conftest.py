@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import AwkwardData, write_dataset
 from tierflow.lake import Lake
 from tierflow.session import build_session
 
@@ -37,3 +38,13 @@ def datasets() -> Path:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), AwkwardData(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})

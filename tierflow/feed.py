@@ -5,6 +5,8 @@ from dataclasses import dataclass, field
 
 from tierflow.operators.validation import Rule, Severity
 
+FILE_FORMATS = ("ndjson", "csv")
+
 NO_CORRUPT_RECORD = Rule(
     "no_corrupt_record",
     Severity.ERROR,
@@ -21,7 +23,7 @@ class Feed:
         fields: Field names and SQL types in file order. ``ingested_at`` decides which of two
             versions is the later one.
         key: The business key; silver keeps one record per key and day.
-        file_format: ``ndjson`` or ``csv``, which is also the ending of the files to read.
+        file_formats: ``ndjson``, ``csv`` or both; a file's name ends in its format.
         records_key: The member of an API response that holds the records.
         stripped: Fields that lose their outer spaces.
         empty_is_null: Whether a field that is empty after stripping becomes null.
@@ -38,7 +40,7 @@ class Feed:
     name: str
     fields: Mapping[str, str]
     key: tuple[str, ...]
-    file_format: str = "ndjson"
+    file_formats: tuple[str, ...] = ("ndjson",)
     records_key: str = "results"
     stripped: tuple[str, ...] = ()
     empty_is_null: bool = False
@@ -52,6 +54,8 @@ class Feed:
     gold_rules: tuple[Rule, ...] = ()
 
     def __post_init__(self):
+        if not self.file_formats or not set(self.file_formats) <= set(FILE_FORMATS):
+            raise ValueError(f"source {self.name!r} must choose its formats from {FILE_FORMATS}")
         used = {*self.key, *self.stripped, *self.lowered, *self.spellings, *self.times}
         missing = (used | {self.event_time, "ingested_at"}) - set(self.fields)
         if missing:

@@ -111,7 +111,7 @@ CUSTOMERS = Feed(
     name="customers",
     fields=dict.fromkeys(_CUSTOMER_FIELDS, "string"),
     key=("customer_id",),
-    file_format="csv",
+    file_formats=("csv",),
     stripped=_CUSTOMER_FIELDS,
     empty_is_null=True,
     times=("signup_date", "ingested_at"),

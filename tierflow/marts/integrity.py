@@ -1,9 +1,23 @@
 """Checks across gold tables."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.money import money_sum
+from tierflow.functions.money import cents, money_sum
+from tierflow.marts.tables import GoldTable
+from tierflow.operators.latest import latest_per_key
+from tierflow.operators.validation import audit_constraints
+
+
+def audit_tables(contents: Mapping[GoldTable, DataFrame]) -> DataFrame:
+    """The violations of every constraint of the given tables, one scan for each table."""
+    audits = (
+        audit_constraints(rows, table.name, table.constraints) for table, rows in contents.items()
+    )
+    return reduce(DataFrame.union, audits)
 
 
 def orphan_keys(facts: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
@@ -23,3 +37,30 @@ def orphan_keys(facts: DataFrame, dimension: DataFrame, key: str, name: str) ->
     )
     missing = used.join(dimension.select(key).distinct(), key, "left_anti")
     return missing.select(F.lit(name).alias("dimension"), "*").withColumnRenamed(key, "missing_key")
+
+
+def restated_revenue(facts: DataFrame) -> DataFrame:
+    """Per order day, how much of the reported revenue comes from outdated rows of its orders.
+
+    The fact table has a row for each day on which an order was delivered, and the revenue table
+    adds them all. Here an order stands with its last loaded row, or that row's highest amount
+    if there are several. Rows without an order id cannot be matched and all stand.
+    """
+    amounts = facts.select("order_date", "order_id", "_date", cents(F.col("amount")).alias("cents"))
+    orders = latest_per_key(
+        amounts,
+        ["order_id", "order_date"],
+        ["_date", "cents"],
+        rows=F.count("*"),
+        reported=F.sum("cents"),
+    )
+    matched = F.col("order_id").isNotNull()
+    reported = F.sum(F.zeroifnull("reported"))
+    standing = F.sum(F.zeroifnull(F.when(matched, F.col("cents")).otherwise(F.col("reported"))))
+    return orders.groupBy("order_date").agg(
+        F.sum("rows").alias("fact_rows"),
+        F.sum(F.when(matched, F.col("rows") - 1).otherwise(0)).alias("outdated_rows"),
+        (reported / 100).alias("reported_revenue"),
+        (standing / 100).alias("standing_revenue"),
+        ((reported - standing) / 100).alias("overcount"),
+    )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.functions.calendar import calendar_columns
+from tierflow.functions.calendar import calendar_columns, calendar_table
 from tierflow.functions.money import cents, money_sum
 
 FULL_ACCESS = "DataReader"
@@ -63,6 +63,12 @@ def evaluate_levels(
     )
 
 
+def evaluate_calendar(orders: DataFrame, role: str) -> DataFrame:
+    """Every day of the date dimension with its measures, which are null on days without orders."""
+    daily = evaluate(orders, role, ["order_date"]).withColumnRenamed("order_date", "date")
+    return calendar_table(orders.sparkSession).join(daily, "date", "left")
+
+
 def smoothed_revenue(trend: DataFrame) -> DataFrame:
     """The mean of the trailing averages by month (``none`` for no date) and over ``all`` days."""
     month = F.substring_index(F.col("order_date").cast("string"), "-", 2)

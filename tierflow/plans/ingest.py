@@ -1,7 +1,6 @@
 """Jobs that fill the bronze tier from API responses and from uploaded files."""
 
 import logging
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -15,8 +14,16 @@ from tierflow.lake import Lake
 from tierflow.operators.quarantine import quarantine_rows
 from tierflow.session import cached, in_parallel
 from tierflow.sources.api import record_lines, source_pages, with_records
+from tierflow.sources.bronze import has_format
+from tierflow.sources.bronze_writer import write_json_lines
 from tierflow.sources.filesystem import FileSystem
-from tierflow.sources.uploads import FILE_KEY, readable_name, standing_files, write_files
+from tierflow.sources.uploads import (
+    FILE_KEY,
+    readable_name,
+    scan_files,
+    standing_files,
+    write_files,
+)
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +62,7 @@ def ingest_api(
         origin = f"{feed.name}_api"
         in_parallel(
             lake.spark,
-            lambda: write_bronze(lake, feed.name, _in_arrival_order(parsed), days),
+            lambda: write_json_lines(lake, feed.name, _in_arrival_order(parsed), days),
             lambda: lake.quarantine.replace_partitions(
                 _page_rejects(parsed.where(unreadable), origin), [(origin, day) for day in days]
             ),
@@ -66,30 +73,6 @@ def ingest_api(
     return report
 
 
-def write_bronze(lake: Lake, source: str, lines: DataFrame, days: Sequence[date]) -> None:
-    """Replace the folders of ``days`` by NDJSON files of ``lines`` (``_date`` and one text column).
-
-    File names follow the order of the partitions of ``lines``. A folder is complete before it is
-    moved into place. Raw data cannot be made again, so the folder that it replaces is kept under
-    ``bronze/_superseded``.
-    """
-    files = FileSystem(lake.spark, lake.path("bronze"))
-    staging = files.new_folder(lake.path("bronze"), "_landing-")
-    try:
-        lines.write.partitionBy("_date").text(staging.path)
-        for day in days:
-            ready, target = f"{staging.path}/_date={day}", lake.path("bronze", source, day)
-            files.make_folder(ready)
-            parts = [name for name in files.children(ready) if name.startswith("part-")]
-            for number, name in enumerate(sorted(parts, key=lambda name: int(name.split("-")[1]))):
-                files.move(f"{ready}/{name}", f"{ready}/part-{number:07d}.ndjson")
-            if files.exists(target):
-                files.move(target, lake.path("bronze", "_superseded", source, day, uuid.uuid4()))
-            files.move(ready, target)
-    finally:
-        staging.discard()
-
-
 def land_files(lake: Lake, uploads: DataFrame) -> dict[date, int]:
     """Copy uploads byte for byte to ``bronze/<source>/<date>/<file_name>`` and log them.
 
@@ -109,8 +92,8 @@ def feed_uploads(uploads: DataFrame, *sources: str | Feed) -> DataFrame:
     """The uploads that the sources' readers will parse, under names that Spark can read."""
     wanted = F.lit(False)
     for feed in map(find_feed, sources):
-        in_format = F.col("file_name").endswith(f".{feed.file_format}")
-        wanted |= (F.col("source") == feed.name) & in_format
+        for file_format in feed.file_formats:
+            wanted |= (F.col("source") == feed.name) & has_format(file_format)
     return uploads.where(wanted).withColumn("file_name", readable_name(F.col("file_name")))
 
 
@@ -119,6 +102,29 @@ def land_feed_files(lake: Lake, uploads: DataFrame, *sources: str | Feed) -> dic
     return land_files(lake, feed_uploads(uploads, *sources))
 
 
+def audit_files(lake: Lake) -> DataFrame:
+    """Compare the upload log with the files that really lie in its folders.
+
+    A file's ``status`` is OK, CHANGED, LOST, or UNLOGGED if it came by another way. The size and
+    hash are those found on storage.
+    """
+    root, key = lake.path("bronze"), list(FILE_KEY)
+    logged = standing_files(lake.upload_log.read())
+    folders = logged.select("source", "_date").distinct()
+    found = scan_files(folders, FileSystem(lake.spark, root).uri(root))
+    status = (
+        F.when(F.col("logged_hash").isNull(), "UNLOGGED")
+        .when(F.col("sha256").isNull(), "LOST")
+        .when(F.col("sha256") != F.col("logged_hash"), "CHANGED")
+        .otherwise("OK")
+    )
+    return (
+        logged.select(*key, "file_id", F.col("sha256").alias("logged_hash"))
+        .join(found, key, "full")
+        .select(*key, "file_id", "size_bytes", "sha256", status.alias("status"))
+    )
+
+
 def _in_arrival_order(pages: DataFrame) -> DataFrame:
     lines = record_lines(pages.repartitionByRange("_date", "response_id"))
     return lines.sortWithinPartitions("_date", "response_id", "position").select("_date", "record")

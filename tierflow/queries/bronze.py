@@ -9,7 +9,7 @@ from tierflow.feeds import INVENTORY, PARTNER_DROPS, PARTNER_RESTATEMENT_DAYS, S
 from tierflow.functions.json_text import text_members
 from tierflow.lake import Lake
 from tierflow.monitoring import deliveries
-from tierflow.plans.ingest import ingest_api, land_feed_files, land_files
+from tierflow.plans.ingest import audit_files, ingest_api, land_feed_files, land_files
 from tierflow.queries.dataset import read_records, read_table
 from tierflow.session import small_frame
 from tierflow.sources.api import pull_outcomes, record_lines, source_pages, with_records
@@ -49,6 +49,13 @@ def ingest_partner_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged.select("_date", "file_name", path, "size_bytes", "sha256", "uploads")
 
 
+def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every upload, then read all files back and compare them with the upload log."""
+    lake = Lake.scratch(spark)
+    land_files(lake, read_table(spark, data_dir, "landed_files"))
+    return audit_files(lake)
+
+
 def bronze_read_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order NDJSON files and read them with the fixed schema, keeping bad lines."""
     lake = Lake.scratch(spark)
@@ -58,7 +65,7 @@ def bronze_read_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order CSV files and read them with the fixed schema, keeping bad lines."""
-    lake, feed = Lake.scratch(spark), replace(SALES, file_format="csv")
+    lake, feed = Lake.scratch(spark), replace(SALES, file_formats=("csv",))
     land_feed_files(lake, read_table(spark, data_dir, "landed_files"), feed)
     return read_bronze(lake, feed).select(*feed.fields, "_corrupt_record", "_date")
 

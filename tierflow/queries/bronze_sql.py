@@ -93,6 +93,12 @@ SELECT _date, file_name, 'bronze/partner-drops/' || _date || '/' || file_name AS
 FROM ({STANDING_FILES}) WHERE source = 'partner-drops'
 """
 
+INTACT_FILES = f"""
+SELECT source, _date, file_name, file_id, strlen(content) AS size_bytes, sha256(content) AS sha256,
+    'OK' AS status
+FROM ({STANDING_FILES})
+"""
+
 NDJSON_ORDERS = f"""
 SELECT * EXCLUDE (_date, arrival), 'sales' AS _source, _date
 FROM ({json_records(file_lines("sales", ".ndjson"), SALES)})

@@ -12,7 +12,7 @@ from tierflow.functions.times import days_ending
 from tierflow.lake import Lake
 from tierflow.marts import inputs, views
 from tierflow.marts.features import lifetime_features, rolling_features
-from tierflow.marts.integrity import orphan_keys
+from tierflow.marts.integrity import audit_tables, orphan_keys, restated_revenue
 from tierflow.marts.metrics import daily_revenue
 from tierflow.marts.tables import (
     CUSTOMER_FEATURES,
@@ -23,7 +23,6 @@ from tierflow.marts.tables import (
 )
 from tierflow.operators import dimensions
 from tierflow.operators.refine import silver_rows
-from tierflow.operators.validation import audit_constraints
 from tierflow.plans import checks, gold, metrics
 from tierflow.plans.dimensions import upsert_dimension, version_dimension
 from tierflow.plans.recovery import backfill, recover_bronze
@@ -247,10 +246,7 @@ def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         DAILY_REVENUE_SUMMARY: daily_revenue(facts),
         CUSTOMER_FEATURES: lifetime_features(facts, Run().started_at),
     }
-    audits = (
-        audit_constraints(rows, table.name, table.constraints) for table, rows in contents.items()
-    )
-    return reduce(DataFrame.union, audits)
+    return audit_tables(contents)
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +259,11 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's revenue is counted twice because an order was delivered again."""
+    return restated_revenue(read_stored(spark, data_dir, FACT_ORDERS))
+
+
 def registry_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Apply the registry writes in consecutive batches; one entry per table remains."""
     lake = Lake.scratch(spark)

@@ -262,6 +262,18 @@ FROM (
 WHERE missing_key IS NOT NULL GROUP BY ALL
 """
 
+OVERCOUNTED_REVENUE = f"""
+SELECT order_date, count(*) AS fact_rows, count(*) FILTER (NOT stands) AS outdated_rows,
+    coalesce({money_total("amount")}, 0) AS reported_revenue,
+    coalesce({money_total("if(stands, amount, NULL)")}, 0) AS standing_revenue,
+    coalesce({money_total("if(stands, NULL, amount)")}, 0) AS overcount
+FROM (
+    SELECT *, order_id IS NULL OR row_number() OVER (
+        PARTITION BY order_date, order_id ORDER BY _date DESC, amount DESC NULLS LAST) = 1 AS stands
+    FROM stored_orders)
+GROUP BY order_date
+"""
+
 REGISTRY_ENTRIES = f"""
 SELECT table_name, owner_team, last_refreshed_at, row_count, sla_by_utc, description,
     count(*) OVER entries AS writes, max(last_refreshed_at) OVER entries AS newest_refresh

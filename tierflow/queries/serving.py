@@ -83,6 +83,11 @@ def measures_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.evaluate_levels(read_stored(spark, data_dir, FACT_ORDERS), FULL_ACCESS, levels)
 
 
+def measures_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension with each day's measures, so that days without orders show as gaps."""
+    return measures.evaluate_calendar(read_stored(spark, data_dir, FACT_ORDERS), FULL_ACCESS)
+
+
 def measures_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report measures by product category and status, with all subtotals."""
     levels = {

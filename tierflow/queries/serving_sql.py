@@ -41,15 +41,28 @@ _MEASURES = f"""
 total_revenue / order_count AS avg_order_value, sum(quantity)::BIGINT AS units_sold
 """
 
-_ORDERS_IN_CALENDAR = """
+_SUNDAY_WEEK = """
+strftime(calendar_day, '%U')::INT + (dayname(date_trunc('year', calendar_day)) != 'Sunday')::INT
+"""
+
+_ORDERS_IN_CALENDAR = f"""
 SELECT *, if(year(order_date) BETWEEN 2020 AND 2030, order_date, NULL) AS calendar_day,
     year(calendar_day)::INT AS year, quarter(calendar_day)::INT AS quarter,
-    month(calendar_day)::INT AS month,
-    strftime(calendar_day, '%U')::INT
-        + (dayname(date_trunc('year', calendar_day)) != 'Sunday')::INT AS week
+    month(calendar_day)::INT AS month, {_SUNDAY_WEEK} AS week
 FROM stored_orders WHERE order_date IS NOT NULL
 """
 
+CALENDAR_WITH_MEASURES = f"""
+SELECT calendar_day::DATE AS date, year(calendar_day)::INT AS year,
+    quarter(calendar_day)::INT AS quarter, month(calendar_day)::INT AS month,
+    monthname(calendar_day) AS month_name, {_SUNDAY_WEEK} AS week,
+    isodow(calendar_day)::INT AS day_of_week, day_of_week >= 6 AS is_weekend,
+    daily.* EXCLUDE (order_date)
+FROM generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY) AS dates (calendar_day)
+LEFT JOIN (SELECT order_date, {_MEASURES} FROM stored_orders GROUP BY order_date) AS daily
+    ON order_date = calendar_day
+"""
+
 MEASURES_BY_PERIOD = f"""
 SELECT CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter'
         WHEN 3 THEN 'year' ELSE 'all' END AS level,

@@ -12,7 +12,7 @@ from tierflow.session import cached
 from tierflow.sources.bronze import read_bronze
 from tierflow.sources.uploads import standing_files
 from tierflow.streaming.batches import LiveTable
-from tierflow.streaming.logs import HourlySuccess, RunOutcomes, SourceSilences
+from tierflow.streaming.logs import FailureBursts, HourlySuccess, RunOutcomes, SourceSilences
 from tierflow.streaming.orders import CustomerHistory, DailyRevenue, LatestOrders
 from tierflow.streaming.replay import DELIVERIES, replay, with_delivery
 from tierflow.streaming.silver import promote_files
@@ -60,6 +60,11 @@ def stream_source_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow(SourceSilences, read_table(spark, data_dir, "storage_log"), "time_generated")
 
 
+def stream_function_failure_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise the alert for bursts of failed ingestion functions while the logs come in."""
+    return _follow(FailureBursts, read_table(spark, data_dir, "app_traces"), "time_generated")
+
+
 def _follow(job: type[LiveTable], rows: DataFrame, order: str) -> DataFrame:
     live = job(Lake.scratch(rows.sparkSession))
     replay(rows, order, live.start)

@@ -8,8 +8,9 @@ null and whose ``_corrupt_record`` holds the line.
 import re
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
@@ -49,7 +50,11 @@ def read_lines(lake: Lake, feed: Feed, days: Sequence[date] | None = None) -> Da
 
 def text_options(feed: Feed) -> dict[str, str]:
     """Reader options that select a source's files and end lines at LF only."""
-    return {"lineSep": "\n", "pathGlobFilter": f"*.{feed.file_format}"}
+    return {"lineSep": "\n", "pathGlobFilter": "*.{" + ",".join(feed.file_formats) + "}"}
+
+
+def has_format(file_format: str) -> Column:
+    return F.col("file_name").endswith(f".{file_format}")
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -74,10 +79,12 @@ def parse_lines(lake: Lake, feed: Feed, lines: DataFrame) -> DataFrame:
     that are not in the upload log count as the earliest.
     """
     parsers = {"ndjson": _parse_ndjson, "csv": _parse_csv}
-    if feed.file_format not in parsers:
-        raise ValueError(f"unknown file format {feed.file_format!r}")
-    parsed = parsers[feed.file_format](_with_upload_number(lake, feed, lines), feed)
-    return parsed.select(
+    numbered = _with_upload_number(lake, feed, lines)
+    parsed = (
+        parsers[name](numbered.where(has_format(name)), feed).select(*numbered.columns, "record")
+        for name in feed.file_formats
+    )
+    return reduce(DataFrame.union, parsed).select(
         "record.*",
         F.when(F.col("record").isNull(), F.col("line")).alias("_corrupt_record"),
         "_id",

@@ -38,8 +38,7 @@ def write_files(files: DataFrame, root_uri: str) -> DataFrame:
     ``size_bytes`` and ``sha256`` of what was written. Each file is renamed into place, so a lost
     or repeated task leaves no partial file under a real name.
     """
-    root_uri = re.sub(r"\As3a:", "s3:", root_uri)
-    described = files.drop("content")
+    root_uri, described = _arrow_uri(root_uri), files.drop("content")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = pyarrow.fs.FileSystem.from_uri(root_uri)
@@ -67,6 +66,49 @@ def write_files(files: DataFrame, root_uri: str) -> DataFrame:
     )
 
 
+def scan_files(folders: DataFrame, root_uri: str) -> DataFrame:
+    """The ``file_name``, ``size_bytes`` and ``sha256`` of all files in some day folders.
+
+    ``folders`` has ``source`` and ``_date``. Spark's binary file source would skip empty files
+    and names with a leading underscore. Executors list the folders, and the files are spread
+    again before they are read, in pieces, so neither a full folder nor a large file piles up.
+    """
+    root_uri = _arrow_uri(root_uri)
+
+    def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = pyarrow.fs.FileSystem.from_uri(root_uri)
+        for folder in (row for batch in batches for row in batch.to_pylist()):
+            path = f"{root}/{folder['source']}/{folder['_date']}"
+            entries = storage.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True))
+            if names := [{**folder, "file_name": e.base_name} for e in entries if e.is_file]:
+                yield pa.RecordBatch.from_pylist(names)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = pyarrow.fs.FileSystem.from_uri(root_uri)
+        for batch in batches:
+            files = batch.to_pylist()
+            for file in files:
+                path = f"{root}/{file['source']}/{file['_date']}/{file['file_name']}"
+                with storage.open_input_file(path) as stream:
+                    digest = hashlib.file_digest(stream, "sha256").hexdigest()
+                    file.update(size_bytes=stream.size(), sha256=digest)
+            yield pa.RecordBatch.from_pylist(files)
+
+    tasks = folders.sparkSession.sparkContext.defaultParallelism
+    located = "source string, _date date, file_name string"
+    return (
+        folders.select("source", "_date")
+        .repartition(tasks, "source", "_date")
+        .mapInArrow(list_names, located)
+        .repartition(tasks, *FILE_KEY)
+        .mapInArrow(measure, f"{located}, size_bytes bigint, sha256 string")
+    )
+
+
+def _arrow_uri(hadoop_uri: str) -> str:
+    return re.sub(r"\As3a:", "s3:", hadoop_uri)
+
+
 def _segment(column: str) -> Column:
     """The column's value, refusing one that would lead out of its folder."""
     value = F.col(column)

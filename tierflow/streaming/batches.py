@@ -39,7 +39,10 @@ class Batch:
 def for_each_batch(
     stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start a stream. It stops once it has caught up, unless ``every`` gives it an interval."""
+    """Start a stream. It stops once it has caught up, unless ``every`` gives it an interval.
+
+    A batch holds the new rows, or the changed groups if the stream aggregates.
+    """
 
     def run(rows: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, so a stream that starts over is a new writer.
@@ -47,7 +50,7 @@ def for_each_batch(
         handle(Batch(rows, stream_id or checkpoint, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
 
 

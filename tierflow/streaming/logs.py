@@ -1,4 +1,4 @@
-"""Monitoring tables that follow the scheduler's log and the storage log."""
+"""Monitoring tables that follow the scheduler, storage and application logs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from tierflow.functions.times import SECOND, elapsed, hour_start, utc_day
 from tierflow.lake import Lake
 from tierflow.monitoring.runs import CANCELLED, FAILED, STARTED, SUCCEEDED, count_status
 from tierflow.monitoring.storage import SILENCE_HOURS, bronze_writes
+from tierflow.monitoring.traces import busy_windows, failed_executions
+from tierflow.operators.latest import latest_per_key
 from tierflow.operators.silences import hourly_spans, merge_spans, silences_between
 from tierflow.session import cached
 from tierflow.sources.writes import merge_into, refresh_partitions
@@ -93,6 +95,31 @@ class SourceSilences(LiveTable):
         self.table.overwrite(silences_between(self._activity.read(), "source", self._hours, now))
 
 
+class FailureBursts(LiveTable):
+    """The sliding windows in which an ingestion app has failed more than ``limit`` times.
+
+    An alert is of no use long after the fact, so this job does count in Spark's state store and
+    lets a watermark close windows that are ``patience`` older than the newest failure.
+    """
+
+    def __init__(self, lake: Lake, limit: int = 10, minutes: int = 5, patience: str = "6 hours"):
+        super().__init__(lake, "live_failure_bursts", ["day"], tiny_partitions=True)
+        self._limit, self._minutes, self._patience = limit, minutes, patience
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        failures = failed_executions(stream).withColumn("failures", F.lit(1))
+        awaited = failures.withWatermark("time_generated", self._patience)
+        return super().start(busy_windows(awaited, self._limit, self._minutes), every)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("day")
+
+    def apply(self, batch: Batch) -> None:
+        key = ["resource_name", "window_start", "window_end", "day"]
+        with cached(batch.rows.withColumn("day", utc_day(F.col("window_start")))) as windows:
+            merge_into(self.table, windows, key, lambda rows: latest_per_key(rows, key, ["failures"]))
+
+
 def _success_by_hour(events: DataFrame) -> DataFrame:
     hour = hour_start(F.col("time_generated")).alias("hour_start")
     return events.groupBy("day", hour, "job_name").agg(

@@ -6,7 +6,6 @@ an unusable record never displaces a good one.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.feeds import SALES
 from tierflow.functions.money import money_sum

@@ -7,7 +7,7 @@ from tests.awkward_data import AwkwardData, write_dataset
 from tierflow.lake import Lake
 from tierflow.session import build_session
 
-pytest.register_assert_rewrite("tests.comparison")
+pytest.register_assert_rewrite("tests.comparison", "tests.samples")
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         "tierflow-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            # Each plan runs once on a few rows, so the optimizing compiler would never pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -29,17 +32,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def datasets() -> Path:
-    """The folder that holds the sample datasets."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("awkward"), AwkwardData(seed=1).tables())

@@ -1,13 +1,33 @@
 """Every query that SQL can state gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.comparison import CASES, assert_matches_sql
+from tests.comparison import CASES, Case, assert_matches_sql
+
+_CONCURRENT_QUERIES = 6
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side because one small query leaves most cores idle."""
+
+    def compare(case: Case, data_dir: str) -> None:
+        assert_matches_sql(case.query(spark, data_dir).drop(*case.open_columns), case.sql, data_dir)
 
-each_case = pytest.mark.parametrize("case", CASES, ids=lambda case: case.query.__name__)
+    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(_CONCURRENT_QUERIES)
+    yield {
+        (each["case"], each["dataset"]): pool.submit(
+            compare, each["case"], request.getfixturevalue(f"{each['dataset']}_dir")
+        )
+        for each in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_case
-def test_on_sample_data(spark, datasets, case):
-    data_dir = str(datasets / "sf0.01")
-    assert_matches_sql(case.query(spark, data_dir).drop(*case.open_columns), case.sql, data_dir)
+@pytest.mark.parametrize("case", CASES, ids=lambda case: case.query.__name__)
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
+def test_query_matches_sql(comparisons, case, dataset):
+    comparisons[case, dataset].result()

@@ -51,15 +51,15 @@ def restated_revenue(facts: DataFrame) -> DataFrame:
         amounts,
         ["order_id", "order_date"],
         ["_date", "cents"],
-        rows=F.count("*"),
+        copies=F.count("*"),
         reported=F.sum("cents"),
     )
     matched = F.col("order_id").isNotNull()
     reported = F.sum(F.zeroifnull("reported"))
     standing = F.sum(F.zeroifnull(F.when(matched, F.col("cents")).otherwise(F.col("reported"))))
     return orders.groupBy("order_date").agg(
-        F.sum("rows").alias("fact_rows"),
-        F.sum(F.when(matched, F.col("rows") - 1).otherwise(0)).alias("outdated_rows"),
+        F.sum("copies").alias("fact_rows"),
+        F.sum(F.when(matched, F.col("copies") - 1).otherwise(0)).alias("outdated_rows"),
         (reported / 100).alias("reported_revenue"),
         (standing / 100).alias("standing_revenue"),
         ((reported - standing) / 100).alias("overcount"),

@@ -87,7 +87,8 @@ def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> str:
     folder.mkdir(exist_ok=True)
     for name, columns in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -165,7 +166,7 @@ class AwkwardData:
         )
 
     def bronze(self, number: int, record: dict) -> dict:
-        return {"_id": number, **self.row(_date=LOAD_DAYS, _corrupt_record=[None] * 19 + [""])} | record
+        return self.row(_id=[number], _date=LOAD_DAYS, _corrupt_record=[None] * 19 + [""]) | record
 
     def json_line(self, source: str) -> str:
         if self.random.random() < 0.25:
@@ -220,7 +221,7 @@ class AwkwardData:
             url=["u0", "u1", "u2", "u3", "7"],
             is_first=[True, False, False],
             fetched_at=[self.moment()],
-            http_status=[200] * 7 + [299, 199, 300],
+            http_status=[200] * 14 + [299, 299, 199, 300, 401, 429, 503],
             body=[body] * 12 + [listed, links, None, "", "null", body[:-1], body + "}"],
         )
 
@@ -265,7 +266,7 @@ class AwkwardData:
     def request(self, number: int) -> dict:
         source = self.pick(SOURCES[:-1])
         paths = [f"/bronze/{source}/f", f"/x/BRONZE/{source}?a=/b", f"/bronze/{source}"]
-        paths += [f"/bronze//bronze/{source}", f"/bronze2/{source}", "/bronze/", f"/silver/{source}"]
+        paths += [f"/bronze//bronze/{source}", f"/bronze2/{source}", "/bronze/", f"/gold/{source}"]
         return self.row(
             time_generated=[self.moment()],
             operation_name=["PutBlob", "PutBlock", "PutBlockList", "putblob"],

@@ -45,6 +45,7 @@ CASES = [
     Case(bronze.bronze_presence, bronze_sql.DAILY_PRESENCE),
     Case(bronze.partner_drop_resends, bronze_sql.RESENT_FILES),
     Case(bronze.api_page_chains, bronze_sql.PULL_OUTCOMES),
+    Case(bronze.api_request_health, bronze_sql.REQUEST_HEALTH),
     Case(bronze.late_arrival_profile, bronze_sql.ARRIVAL_PROFILE),
     Case(silver.bronze_to_silver_sales, silver_sql.SILVER_SALES),
     Case(silver.bronze_to_silver_inventory, silver_sql.SILVER_INVENTORY),
@@ -58,6 +59,7 @@ CASES = [
     Case(silver.quarantine_table, silver_sql.QUARANTINED_RECORDS, ("payload",)),
     Case(silver.dq_results, silver_sql.RULE_RESULTS, ("run_id", "run_timestamp")),
     Case(silver.custom_range_rule, silver_sql.OUT_OF_RANGE_ORDERS),
+    Case(silver.rule_failures, silver_sql.RULE_IMPACT),
     Case(silver.tier_attrition, silver_sql.ROWS_PER_TIER),
     Case(silver.quarantine_resolution, silver_sql.RESOLVED_REJECTS),
     Case(
@@ -87,6 +89,7 @@ CASES = [
     Case(gold.registry_upsert, gold_sql.REGISTRY_ENTRIES),
     Case(serving.gold_catalog_publish, serving_sql.PUBLISHED_RELATIONS),
     Case(serving.v_fact_orders, serving_sql.ORDERS_WITH_PRODUCTS),
+    Case(serving.rls_fact_orders, serving_sql.ORDERS_NOT_CANCELLED),
     Case(serving.v_dim_customer_current, serving_sql.CURRENT_CUSTOMERS),
     Case(serving.v_customer_features, serving_sql.FEATURES_WITH_STATUS, ("feature_refreshed_at",)),
     Case(serving.v_daily_revenue_summary, serving_sql.REVENUE_TREND),
@@ -108,6 +111,7 @@ CASES = [
     Case(monitoring.dq_violations_top, monitoring_sql.NEWEST_VIOLATIONS),
     Case(monitoring.dq_pass_rate, monitoring_sql.DAILY_PASS_RATE),
     Case(monitoring.registry_freshness, monitoring_sql.TABLE_FRESHNESS),
+    Case(monitoring.registry_latest, monitoring_sql.NEWEST_REFRESHES),
     Case(monitoring.registry_daily_sla, monitoring_sql.DAILY_DEADLINES),
     Case(monitoring.source_health_panel, monitoring_sql.SOURCE_HEALTH),
     Case(monitoring.escalation_list, monitoring_sql.ESCALATIONS),

@@ -16,7 +16,8 @@ def comparisons(request, spark):
     def compare(case: Case, data_dir: str) -> None:
         assert_matches_sql(case.query(spark, data_dir).drop(*case.open_columns), case.sql, data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    tests = (item for item in request.session.items if item.parent is request.node)
+    selected = [test.callspec.params for test in tests]
     pool = ThreadPoolExecutor(_CONCURRENT_QUERIES)
     yield {
         (each["case"], each["dataset"]): pool.submit(

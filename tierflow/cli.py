@@ -13,7 +13,7 @@ from tierflow.feeds import SALES, find_feed
 from tierflow.functions.times import days_between
 from tierflow.lake import Lake
 from tierflow.marts.integrity import audit_tables
-from tierflow.marts.tables import GOLD_TABLES
+from tierflow.marts.tables import DIM_CUSTOMER, GOLD_TABLES
 from tierflow.monitoring import quality, registry
 from tierflow.plans import ingest, recovery
 from tierflow.plans.catalog import publish_catalog
@@ -22,6 +22,8 @@ from tierflow.plans.silver import load_silver
 from tierflow.queries import bronze, gold, monitoring, serving, silver, streams
 from tierflow.session import build_session
 from tierflow.sources.seed import seed_bronze
+from tierflow.sources.table import Table
+from tierflow.sources.upkeep import compact, retired_folders
 from tierflow.streaming.silver import promote_files
 
 _SHOWN_ROWS = 50
@@ -62,9 +64,12 @@ def _parser() -> argparse.ArgumentParser:
         "--orders": {"type": int, "default": 200, "help": "orders per day"},
         "--window-days": {"type": int, "default": SALES.restatement_days, "help": "days replaced"},
         "--on-violation": {"choices": list(map(str, OnViolation)), "default": OnViolation.KEEP},
+        "--affected-only": {"action": "store_true", "help": "recompute only changed revenue days"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
         "--database": {"default": "gold", "help": "the catalog database"},
         "--sql": {"help": "a statement to run on the published names"},
+        "--table": {"required": True, "help": "the table's folder or URI"},
+        "--keep": {"type": int, "default": 30, "help": "how many versions must stay readable"},
         "name": {"choices": sorted(_QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
         "--data": {"required": True, "help": "the folder of an exported dataset"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -84,12 +89,16 @@ def _parser() -> argparse.ArgumentParser:
     add("land", _land, "--root", "--uploads")
     add("silver", _silver, "--root", "--source", "--date", "--since")
     add("stream-silver", _stream_silver, "--root", "--source", "--every")
-    add("gold", load_gold, "--root", "--date", "--since", "--window-days", "--on-violation")
+    gold_options = ("--window-days", "--on-violation", "--affected-only")
+    add("gold", _gold, "--root", "--date", "--since", *gold_options)
     add("backfill", _backfill, "--root", "--date", "--since")
     add("recover-facts", recovery.recover_facts, "--root", "--dates")
     add("recover-bronze", _recover_bronze, "--root", "--source", "--responses", "--dates")
     add("publish", _publish, "--root", "--database", "--sql")
     add("status", _status, "--root")
+    add("audit-bronze", _audit_bronze, "--root")
+    add("compact", _compact, "--root")
+    add("retired", _retired, "--table", "--keep")
     add("query", _query, "name", "--data", "--output")
     return parser
 
@@ -120,6 +129,11 @@ def _stream_silver(lake: Lake, source: Feed, every: str | None) -> None:
     promote_files(lake, source, every).awaitTermination()
 
 
+def _gold(lake: Lake, day: date, since: date | None, **options) -> dict:
+    """Load silver into the dimensions, the facts and the metric tables."""
+    return load_gold(lake, days_between(since or day, day), **options)
+
+
 def _backfill(lake: Lake, day: date, since: date | None) -> dict:
     """Load a range of days into silver and gold."""
     return recovery.backfill(lake, since or day, day)
@@ -146,6 +160,22 @@ def _status(lake: Lake) -> list[DataFrame]:
     ]
 
 
+def _audit_bronze(lake: Lake) -> DataFrame:
+    """Show the bronze files that are lost, changed or not in the upload log."""
+    return ingest.audit_files(lake).where("status != 'OK'")
+
+
+def _compact(lake: Lake) -> dict:
+    """Merge the many small appends to the lake's logs and customer history."""
+    tables = (lake.upload_log, lake.quarantine, lake.rule_results, lake.gold(DIM_CUSTOMER))
+    return {table.path: compact(table) for table in tables}
+
+
+def _retired(spark: SparkSession, table: str, keep: int) -> list[str]:
+    """List the folders of a table that only its older versions use."""
+    return retired_folders(Table(spark, table), keep)
+
+
 def _query(spark: SparkSession, name: str, data: str, output: str | None) -> DataFrame | None:
     """Run a job or report over an exported dataset."""
     result = _QUERIES[name](spark, data)

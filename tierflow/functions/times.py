@@ -1,5 +1,6 @@
 """UTC time arithmetic that gives the same answer in every session time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -72,6 +73,14 @@ def minute_text(instant: Column) -> Column:
     return F.concat(utc_day(instant).cast("string"), F.format_string(" %02d:%02d", hour, minute))
 
 
+def as_days(days: date | Iterable[date]) -> list[date]:
+    """One date or several as a sorted list. Anything else, such as text or None, is an error."""
+    listed = list(days) if isinstance(days, Iterable) else [days]
+    if isinstance(days, str) or not all(type(day) is date for day in listed):
+        raise TypeError(f"expected one or more dates, not {days!r}")
+    return sorted(set(listed))
+
+
 def days_between(first: date, last: date) -> list[date]:
     """All dates from ``first`` to ``last``, both included."""
     if last < first:
@@ -81,4 +90,9 @@ def days_between(first: date, last: date) -> list[date]:
 
 def days_ending(last: date, length: int) -> list[date]:
     """The ``length`` dates that end with ``last``."""
-    return days_between(last - timedelta(days=length - 1), last)
+    return days_between(date.fromordinal(max(last.toordinal() - length + 1, 1)), last)
+
+
+def windows_ending(days: Iterable[date], length: int) -> list[date]:
+    """The dates that lie in the ``length`` days up to any of the given ones."""
+    return sorted({each for day in days for each in days_ending(day, length)})

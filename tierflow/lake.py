@@ -3,9 +3,16 @@
 from pyspark.sql import SparkSession
 
 from tierflow.marts.tables import GoldTable
+from tierflow.operators.quarantine import QUARANTINE_COLUMNS
 from tierflow.session import scratch_folder
 from tierflow.sources.table import Table
 
+UPLOAD_LOG_COLUMNS = """file_id bigint, source string, _date date, file_name string,
+    stored_as string, uploads bigint, size_bytes bigint, sha256 string"""
+RULE_RESULT_COLUMNS = """run_id string, _date date, table_name string, rule_name string,
+    severity string, passed boolean, checked_count bigint, failing_count bigint,
+    run_timestamp string"""
+
 
 class Lake:
     """The tiers ``bronze``, ``silver``, ``gold`` and ``quarantine`` under one root.
@@ -40,17 +47,18 @@ class Lake:
     @property
     def upload_log(self) -> Table:
         """One row for each file that was landed in bronze."""
-        return Table(self.spark, self.path("bronze", "_upload_log"))
+        return Table(self.spark, self.path("bronze", "_upload_log"), columns=UPLOAD_LOG_COLUMNS)
 
     @property
     def quarantine(self) -> Table:
         """The rejects of all sources and stages."""
-        return Table(self.spark, self.path("quarantine", "rejects"), ["_source", "_date"])
+        path = self.path("quarantine", "rejects")
+        return Table(self.spark, path, ["_source", "_date"], columns=QUARANTINE_COLUMNS)
 
     @property
     def rule_results(self) -> Table:
         """One row for each rule and run."""
-        return Table(self.spark, self.path("silver", "dq_results"))
+        return Table(self.spark, self.path("silver", "dq_results"), columns=RULE_RESULT_COLUMNS)
 
     @property
     def registry(self) -> Table:

@@ -29,10 +29,15 @@ def measures() -> dict[str, Column]:
     }
 
 
-def report_rows(orders: DataFrame, role: str, roles: Mapping[str, str] = ROLES) -> DataFrame:
-    """The dated orders that a role may see, with calendar columns. An unknown role sees none."""
-    visible = orders.where(F.col("order_date").isNotNull()).where(roles.get(role, "false"))
-    return visible.withColumns(calendar_columns(F.col("order_date")))
+def visible_orders(orders: DataFrame, role: str) -> DataFrame:
+    """The orders that a role may see. An unknown role sees none."""
+    return orders.where(ROLES.get(role, "false"))
+
+
+def report_rows(orders: DataFrame, role: str) -> DataFrame:
+    """The dated orders that a role may see, with the calendar's columns."""
+    dated = visible_orders(orders, role).where(F.col("order_date").isNotNull())
+    return dated.withColumns(calendar_columns(F.col("order_date")))
 
 
 def evaluate(

@@ -155,6 +155,7 @@ def _settle(points: DataFrame, centres: list[list[float]], count: int) -> list[l
             return [centres[s.segment] for s in segments]
         centres = sorted(s.mean for s in segments)
         if len(centres) < count and divisible:
-            worst = F.max(F.struct(_nearest(centres)["distance"], F.array(*FEATURES).alias("point")))
+            point = F.array(*FEATURES).alias("point")
+            worst = F.max(F.struct(_nearest(centres)["distance"], point))
             centres.append(points.agg(worst["point"]).first()[0])
     return centres

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierflow.feed import Feed
 from tierflow.functions.json_text import member_types
 from tierflow.functions.times import HOUR, elapsed, parse_instant, utc_day
+from tierflow.sources.api import REQUEST, succeeded
 from tierflow.sources.uploads import FILE_KEY, standing_files
 
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -58,8 +59,34 @@ def resends(uploads: DataFrame, window_days: int) -> DataFrame:
     )
 
 
+def api_health(responses: DataFrame) -> DataFrame:
+    """Per source and day, the requests that only a retry saved or none did, and why they failed.
+
+    Refusals point at an expired key, throttling at the pull's pace, server errors at the source.
+    """
+    status = F.col("http_status")
+    causes = {
+        "refusals": status.isin(401, 403),
+        "throttles": status == 429,
+        "server_errors": status >= 500,
+    }
+    requests = responses.groupBy("source", "_date", *REQUEST).agg(
+        F.count_if(succeeded()).alias("successes"),
+        F.count_if(~succeeded()).alias("failures"),
+        *(F.count_if(cause).alias(name) for name, cause in causes.items()),
+    )
+    answered = F.col("successes") > 0
+    return requests.groupBy("source", "_date").agg(
+        F.count("*").alias("requests"),
+        F.count_if(answered & (F.col("failures") > 0)).alias("retried_requests"),
+        F.count_if(~answered).alias("failed_requests"),
+        F.max("failures").alias("most_failures"),
+        *(F.sum(name).alias(name) for name in causes),
+    )
+
+
 def schema_drift(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Per source and day, the keys and JSON types in its NDJSON, and whether its schema has them."""
+    """Per source and day, the keys and JSON types that it sent, and whether its schema has them."""
     source = F.col("source")
     wanted = source.isin([feed.name for feed in feeds]) & F.col("file_name").endswith(".ndjson")
     in_schema = F.lit(False)

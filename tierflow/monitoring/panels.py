@@ -104,7 +104,10 @@ def headline_figures(
             F.bool_or(status.isin(SUCCEEDED, FAILED)).alias("ended"),
             F.bool_or(status == FAILED).alias("failed"),
         )
-        .agg(F.count("*").alias("runs_today"), F.try_divide(good * 100, ended).alias("success_rate"))
+        .agg(
+            F.count("*").alias("runs_today"),
+            F.try_divide(good * 100, ended).alias("success_rate"),
+        )
     )
     rate = F.col("success_rate")
     light = F.when(rate < GREEN_FROM_PERCENT, "red").when(rate.isNotNull(), "green")

@@ -1,14 +1,16 @@
 """The history of rule results, and what becomes of rows on their way through the tiers."""
 
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
 from tierflow.functions.times import parse_instant, utc_day
-from tierflow.operators.refine import load_counts, refine
-from tierflow.operators.validation import Severity
+from tierflow.operators.refine import load_counts, normalize, refine
+from tierflow.operators.validation import Rule, Severity
 
 _CHECK_COLUMNS = ("run_id", "table_name", "rule_name", "severity", "passed", "failing_count")
 
@@ -60,6 +62,36 @@ def daily_pass_rate(history: DataFrame) -> DataFrame:
     )
 
 
+def rule_impact(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """Try each rule on all records by itself, since in a load earlier rules hide what it finds.
+
+    ``decisive_rows`` fail the rule and no other ERROR rule up to its stage. They are what dropping
+    an ERROR rule would let through, and what making a WARNING an ERROR would take out.
+    """
+    stages = {"bronze": feed.bronze_rules, "silver": feed.silver_rules, "gold": feed.gold_rules}
+
+    def verdicts(*rules: Rule) -> dict[str, Column]:
+        return {f"_fails_{rule.name}": F.expr(rule.fails).eqNullSafe(True) for rule in rules}
+
+    cleaned = normalize(bronze.withColumns(verdicts(*feed.bronze_rules)), feed)
+    checked = cleaned.withColumns(verdicts(*feed.silver_rules, *feed.gold_rules))
+    findings, rejecting = [], []
+    for stage, rules in stages.items():
+        rejecting += [rule for rule in rules if rule.rejects]
+        for rule in rules:
+            fails = F.col(f"_fails_{rule.name}")
+            others = (~F.col(f"_fails_{other.name}") for other in rejecting if other is not rule)
+            finding = F.struct(
+                F.lit(f"{stage}_{feed.name}").alias("table_name"),
+                F.lit(rule.name).alias("rule_name"),
+                F.lit(rule.severity.value).alias("severity"),
+                F.count_if(fails).alias("failing_rows"),
+                F.count_if(reduce(and_, others, fails)).alias("decisive_rows"),
+            )
+            findings.append(finding)
+    return checked.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
 def attrition(bronze: DataFrame, feed: Feed, gold_key: str | None = None) -> DataFrame:
     """Per day, the rows that reach each tier and the share that is lost before gold.
 
@@ -84,9 +116,11 @@ def resolutions(bronze: DataFrame, feed: Feed) -> DataFrame:
     each reject joins a single row.
     """
     key = list(feed.key)
-    settled = refine(bronze, feed, fields=())
+    # Both sides filter the key alike, so Spark can serve them from one scan and one shuffle.
+    has_key = reduce(and_, (F.col(name).isNotNull() for name in key))
+    settled = refine(bronze, feed, fields=()).where(has_key)
     is_reject = F.col("_rule_name").isNotNull()
-    rejects = settled.where(is_reject).dropna(subset=key)
+    rejects = settled.where(is_reject)
     good = settled.where(~is_reject).groupBy(key).agg(F.collect_list("_date").alias("good_days"))
     resolved_on = F.array_min(F.filter("good_days", lambda day: day >= F.col("_date")))
     return (

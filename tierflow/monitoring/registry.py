@@ -39,6 +39,15 @@ def freshness(writes: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def latest_refreshes(writes: DataFrame) -> DataFrame:
+    """The newest refresh time that each table has ever reported, newest first."""
+    return (
+        writes.groupBy("table_name")
+        .agg(F.max("last_refreshed_at").alias("last_refreshed"))
+        .orderBy(F.desc("last_refreshed"), "table_name")
+    )
+
+
 def daily_sla(writes: DataFrame, until: date) -> DataFrame:
     """For each table and day since its first refresh: was it refreshed by its deadline?"""
     refreshes = writes.select(

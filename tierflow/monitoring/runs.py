@@ -46,7 +46,8 @@ def failure_rate_alerts(run_log: DataFrame, percent: float = 5) -> DataFrame:
 def failed_runs(run_log: DataFrame, now: datetime, hours: int = 2) -> DataFrame:
     """The failures of the last hours with their messages, newest first."""
     return (
-        run_log.where((F.col("status") == FAILED) & within_last(F.col("time_generated"), hours, now))
+        run_log.where(within_last(F.col("time_generated"), hours, now))
+        .where(F.col("status") == FAILED)
         .select("time_generated", "job_name", "run_id", "error_message")
         .orderBy(F.desc("time_generated"), "job_name", "run_id")
     )

@@ -37,8 +37,9 @@ def failure_bursts(traces: DataFrame, limit: int = 10, minutes: int = 5) -> Data
 
 def busy_windows(failures: DataFrame, limit: int, minutes: int) -> DataFrame:
     """Add up ``failures`` per app in sliding windows and keep those above the limit."""
+    window = F.window("time_generated", f"{minutes} minutes", "1 minute")
     return (
-        failures.groupBy("resource_name", F.window("time_generated", f"{minutes} minutes", "1 minute"))
+        failures.groupBy("resource_name", window)
         .agg(F.sum("failures").alias("failures"))
         .where(F.col("failures") > limit)
         .select(

@@ -90,12 +90,32 @@ def merge_history(
     opened = versions.withColumn("_values", values).join(held, held.columns, "left_anti")
 
     return (
-        stored.where(~F.col("is_current"))
+        stored.where("is_current IS NOT TRUE")
         .unionByName(continued.drop("_next"))
         .unionByName(opened.drop("_values", "_first"), allowMissingColumns=True)
     )
 
 
+def rebuild_history(
+    versions: DataFrame,
+    snapshots: DataFrame,
+    key: Sequence[str],
+    tracked: Sequence[str],
+    effective: Column,
+    since: date,
+) -> DataFrame:
+    """Derive anew the versions that end on or after ``since``, from the snapshots since then.
+
+    Of the old versions only the one that leads up to ``since`` is needed: it stands in for all
+    earlier snapshots. So a late record costs as much as it is late, not the whole history.
+    """
+    start = F.col("valid_from")
+    leading = versions.where((start < since) & (F.col("valid_to") >= since))
+    later = snapshots.withColumn("valid_from", effective).where(start >= since)
+    columns = [*key, *tracked, "valid_from"]
+    return build_history(leading.select(columns).union(later.select(columns)), key, tracked, start)
+
+
 def preview_changes(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:

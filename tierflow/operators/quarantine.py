@@ -16,6 +16,15 @@ LOOKUP_FIELDS = {
     "_corrupt_record": "string",
 }
 
+QUARANTINE_COLUMNS = ", ".join(
+    [
+        "_source string, _id bigint, _date date",
+        "stage string, _rule_name string, _dq_flags array<string>",
+        *(f"{name} {data_type}" for name, data_type in LOOKUP_FIELDS.items()),
+        "payload string",
+    ]
+)
+
 _PAYLOAD_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",

@@ -39,7 +39,7 @@ def silent_checks(
 
 
 def hourly_spans(events: DataFrame, key: str, time: str) -> DataFrame:
-    """Each key's ``first`` and ``last`` event per hour, which keeps every gap of an hour or more."""
+    """Each key's ``first`` and ``last`` event per hour, which hides no gap of an hour or more."""
     return (
         events.groupBy(key, floor_units(F.col(time), HOUR))
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))

@@ -4,7 +4,7 @@ from tierflow.lake import Lake
 from tierflow.marts.tables import GOLD_TABLES, GoldTable
 from tierflow.marts.views import VIEWS
 from tierflow.sources.table import NULL_PARTITION
-from tierflow.sources.writes import compact
+from tierflow.sources.upkeep import compact
 
 
 def publish_catalog(lake: Lake, database: str = "gold") -> dict[str, str]:
@@ -33,6 +33,9 @@ def _declaration(lake: Lake, declared: GoldTable, name: str) -> list[str]:
     table = lake.gold(declared)
     if not table.exists():
         raise FileNotFoundError(f"there is no table at {table.path}")
+    catalog = lake.spark.catalog
+    if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table, and replacing it would delete its data")
     # A catalog knows one folder per partition.
     compact(table)
     locations = table.snapshot().locations()

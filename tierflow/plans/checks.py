@@ -25,6 +25,12 @@ class ConstraintViolationError(ValueError):
     """Rows break a table's constraints, and nothing was written."""
 
 
+def replace_rejects(lake: Lake, origin: str, rejects: DataFrame, days: Sequence[date]) -> int:
+    """Make ``rejects`` all that the quarantine holds from ``origin`` for these days."""
+    quarantine = lake.quarantine
+    return quarantine.publish(quarantine.stage(rejects), replacing=[(origin, day) for day in days])
+
+
 def validate_days(
     lake: Lake, rows: DataFrame, name: str, rules: Sequence[Rule], days: Sequence[date], run: Run
 ) -> DataFrame:
@@ -45,7 +51,7 @@ def validate_days(
     any_rejects = any(counts["rejected_rows"] for counts in per_day.rows.values())
     if any_rejects or partitions & lake.quarantine.snapshot().partitions():
         rejects = quarantine_table_rows(judged, name, "gold")
-        steps.append(lambda: lake.quarantine.replace_partitions(rejects, partitions))
+        steps.append(lambda: replace_rejects(lake, name, rejects, days))
     in_parallel(lake.spark, *steps)
     return accepted(judged)
 
@@ -84,8 +90,7 @@ def write_checked(
     refused, kept = in_parallel(
         lake.spark,
         lambda: quarantine.stage(quarantine_table_rows(judged, origin, "constraint")),
-        lambda: target.stage(accepted(judged).select(*rows.columns)),
+        lambda: target.stage(accepted(judged).select(*rows.columns), within=days),
     )
-    kept.require_within(days)
     quarantine.publish(refused, replacing=[(origin, day) for day in days])
     return target.publish(kept, replacing=days)

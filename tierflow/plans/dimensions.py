@@ -29,13 +29,18 @@ def version_dimension(
     effective: Column,
     marks: Marks | None = None,
 ) -> int:
-    """Close changed versions and open new ones in a single write. Returns the table's size.
+    """Close changed versions and open new ones in a single write. Returns the rows written.
 
-    ``effective`` is a date literal, or a column if the snapshots cover several days.
+    ``effective`` is a date literal, or a column if the snapshots cover several days. The table is
+    partitioned by ``is_current``, so a merge reads and replaces the open versions and only adds
+    to the closed ones, however long the history has grown.
     """
-    stored = table.snapshot()
+    if table.partition_by != ("is_current",):
+        raise ValueError(f"{table.path} must be partitioned by is_current")
+    stored, open_versions = table.snapshot(), [True]
     if stored.folders:
-        merged = merge_history(stored.read(), snapshots, key, tracked, effective)
+        merged = merge_history(stored.read(open_versions), snapshots, key, tracked, effective)
     else:
         merged = build_history(snapshots, key, tracked, effective)
-    return table.overwrite(merged, marks, based_on=stored)
+    staged = table.stage(merged, within=[True, False])
+    return table.publish(staged, open_versions, marks, based_on=stored)

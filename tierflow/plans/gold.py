@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
 from tierflow.feeds import INVENTORY, SALES, find_feed
-from tierflow.functions.times import days_between, days_ending
+from tierflow.functions.times import as_days, windows_ending
 from tierflow.lake import Lake
 from tierflow.marts import inputs
 from tierflow.marts.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS
-from tierflow.plans.checks import validate_days, write_checked
+from tierflow.plans.checks import require_constraints, validate_days, write_checked
 from tierflow.plans.dimensions import upsert_dimension, version_dimension
 from tierflow.plans.metrics import refresh_metrics
 from tierflow.plans.registry import register_refresh
@@ -38,21 +38,22 @@ class OnViolation(StrEnum):
 
 def load_gold(
     lake: Lake,
-    day: date,
-    since: date | None = None,
+    days: date | Sequence[date],
     window_days: int = SALES.restatement_days,
     on_violation: OnViolation = OnViolation.KEEP,
+    affected_only: bool = False,
 ) -> dict[str, int]:
-    """Bring gold up to ``day`` and return the row counts that go into the registry.
+    """Load one day or many into gold and return the row counts that go into the registry.
 
-    The day's silver rows are merged into both dimensions, the facts of the ``window_days`` up to
-    it are replaced from silver, and the metric tables are recomputed. With ``since``, all days
-    from then on are loaded in the same few Spark jobs, with the result of loading them in turn.
+    A day's silver rows are merged into both dimensions, the facts of the ``window_days`` up to
+    it are replaced from silver, and the metric tables are recomputed; with ``affected_only`` the
+    revenue table only where its facts changed. Many days take the same few Spark jobs as one,
+    with the result of loading them in turn.
 
     Every write may be repeated, so a stopped run is simply started again.
     """
-    days = days_between(since or day, day)
-    window = days_between(days_ending(days[0], window_days)[0], day)
+    days, on_violation = as_days(days), OnViolation(on_violation)
+    window = windows_ending(days, window_days)
     sales_feed, inventory_feed = find_feed(SALES.name), find_feed(INVENTORY.name)
     require_loaded(lake, sales_feed.name, days)
     require_loaded(lake, inventory_feed.name, days)
@@ -63,14 +64,16 @@ def load_gold(
         lambda: checked_silver(lake, sales_feed, window, run),
         lambda: checked_silver(lake, inventory_feed, days, run),
     )
+    if on_violation is OnViolation.FAIL:
+        require_constraints(inputs.order_facts(sales), FACT_ORDERS)
     products, customers, facts = in_parallel(
         lake.spark,
         lambda: merge_products(lake, inventory, days),
-        lambda: merge_customers(lake, sales.where(F.col("_date") >= days[0]), days),
-        lambda: replace_facts(lake, sales, window, on_violation),
+        lambda: merge_customers(lake, sales.where(F.col("_date").isin(days)), days),
+        lambda: replace_facts(lake, sales, window, on_violation is OnViolation.QUARANTINE),
     )
     row_counts = {DIM_PRODUCT: products, DIM_CUSTOMER: customers, FACT_ORDERS: facts}
-    row_counts |= refresh_metrics(lake, run)
+    row_counts |= refresh_metrics(lake, run, affected_only)
     register_refresh(lake, run, row_counts)
     return {table.name: count for table, count in row_counts.items()}
 
@@ -95,18 +98,19 @@ def merge_customers(lake: Lake, sales: DataFrame, days: Sequence[date]) -> int:
     news, marks = _not_outdated(table, sales, key, days)
     statuses = inputs.daily_customer_statuses(news)
     version_dimension(table, statuses, key, inputs.CUSTOMER_ATTRIBUTES, F.col("_date"), marks)
-    return table.read().where("is_current").count()
+    return table.read([True]).count()
 
 
-def replace_facts(
-    lake: Lake, sales: DataFrame, days: Sequence[date], on_violation: OnViolation = OnViolation.KEEP
-) -> int:
-    """Make the silver sales of ``days`` the facts of those days. Returns the rows inserted."""
+def replace_facts(lake: Lake, sales: DataFrame, days: Sequence[date], checked: bool = False) -> int:
+    """Make the silver sales of ``days`` the facts of those days. Returns the rows inserted.
+
+    If ``checked``, rows that break a constraint of the table go to the quarantine instead.
+    """
     facts = inputs.order_facts(sales.where(F.col("_date").isin(list(days))))
-    if OnViolation(on_violation) is OnViolation.KEEP:
-        inserted = lake.gold(FACT_ORDERS).replace_partitions(facts, days)
+    if checked:
+        inserted = write_checked(lake, FACT_ORDERS, facts, days)
     else:
-        inserted = write_checked(lake, FACT_ORDERS, facts, days, on_violation == OnViolation.FAIL)
+        inserted = lake.gold(FACT_ORDERS).replace_partitions(facts, days)
     log.info("replaced %d days of %s with %d rows", len(days), FACT_ORDERS.name, inserted)
     return inserted
 
@@ -121,8 +125,8 @@ def _not_outdated(
     """
     stored = dimension.snapshot()
     merged_through = date.fromisoformat(stored.marks.get(_MERGED_THROUGH, str(date.min)))
-    if min(days) < merged_through:
+    if any(day < merged_through for day in days):
         is_old = F.col("_date") < merged_through
         unknown = rows.where(is_old).join(stored.read(), list(key), "left_anti")
         rows = rows.where(~is_old).unionByName(unknown)
-    return rows, {_MERGED_THROUGH: str(max(merged_through, *days))}
+    return rows, {_MERGED_THROUGH: str(max([merged_through, *days]))}

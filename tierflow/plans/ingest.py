@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
-from tierflow.feeds import find_feed
+from tierflow.feeds import PARTNER_DROPS, find_feed
 from tierflow.lake import Lake
 from tierflow.operators.quarantine import quarantine_rows
+from tierflow.plans.checks import replace_rejects
 from tierflow.session import cached, in_parallel
 from tierflow.sources.api import record_lines, source_pages, with_records
 from tierflow.sources.bronze import has_format
@@ -60,12 +61,11 @@ def ingest_api(
         counted = {row["_date"]: LandedDay(*row) for row in counts.collect()}
         days = sorted(counted if days is None else set(days))
         origin = f"{feed.name}_api"
+        rejects = _page_rejects(parsed.where(unreadable), origin)
         in_parallel(
             lake.spark,
             lambda: write_json_lines(lake, feed.name, _in_arrival_order(parsed), days),
-            lambda: lake.quarantine.replace_partitions(
-                _page_rejects(parsed.where(unreadable), origin), [(origin, day) for day in days]
-            ),
+            lambda: replace_rejects(lake, origin, rejects, days),
         )
     report = [counted.get(day, LandedDay(day)) for day in days]
     for landed in report:
@@ -73,33 +73,34 @@ def ingest_api(
     return report
 
 
-def land_files(lake: Lake, uploads: DataFrame) -> dict[date, int]:
-    """Copy uploads byte for byte to ``bronze/<source>/<date>/<file_name>`` and log them.
+def land_files(
+    lake: Lake, uploads: DataFrame, unparsed: Sequence[str] = (PARTNER_DROPS,)
+) -> dict[date, int]:
+    """Copy uploads byte for byte to ``bronze/<source>/<date>/`` and log them.
 
-    A later upload overwrites a file of the same name. Returns the number of files per day.
+    A later upload overwrites a file of the same name. The ``unparsed`` sources keep their file
+    names exactly. For the others, characters that would hide a file from the silver load are
+    escaped, and the log tells what it was ``stored_as``. Returns the number of files per day.
     """
-    root = lake.path("bronze")
-    standing = standing_files(uploads.select("file_id", *FILE_KEY, "content"))
-    with cached(write_files(standing, FileSystem(lake.spark, root).uri(root))) as landed:
+    root, name = lake.path("bronze"), F.col("file_name")
+    stored_as = F.when(F.col("source").isin(list(unparsed)), name).otherwise(readable_name(name))
+    named = uploads.select("file_id", *FILE_KEY, stored_as.alias("stored_as"), "content")
+    receipts = write_files(standing_files(named), FileSystem(lake.spark, root).uri(root))
+    with cached(receipts) as landed:
         file_counts = dict(sorted(landed.groupBy("_date").count().collect()))
-        lake.upload_log.append(landed)
+        lake.upload_log.append(landed.hint("rebalance"))
     for day, count in file_counts.items():
         log.info("landed %d files for %s", count, day)
     return file_counts
 
 
 def feed_uploads(uploads: DataFrame, *sources: str | Feed) -> DataFrame:
-    """The uploads that the sources' readers will parse, under names that Spark can read."""
+    """The uploads that the given sources' readers would parse."""
     wanted = F.lit(False)
     for feed in map(find_feed, sources):
         for file_format in feed.file_formats:
             wanted |= (F.col("source") == feed.name) & has_format(file_format)
-    return uploads.where(wanted).withColumn("file_name", readable_name(F.col("file_name")))
-
-
-def land_feed_files(lake: Lake, uploads: DataFrame, *sources: str | Feed) -> dict[date, int]:
-    """Land the record files of the given sources; see ``feed_uploads`` and ``land_files``."""
-    return land_files(lake, feed_uploads(uploads, *sources))
+    return uploads.where(wanted)
 
 
 def audit_files(lake: Lake) -> DataFrame:
@@ -108,7 +109,7 @@ def audit_files(lake: Lake) -> DataFrame:
     A file's ``status`` is OK, CHANGED, LOST, or UNLOGGED if it came by another way. The size and
     hash are those found on storage.
     """
-    root, key = lake.path("bronze"), list(FILE_KEY)
+    root, key = lake.path("bronze"), ["source", "_date", "stored_as"]
     logged = standing_files(lake.upload_log.read())
     folders = logged.select("source", "_date").distinct()
     found = scan_files(folders, FileSystem(lake.spark, root).uri(root))
@@ -118,10 +119,11 @@ def audit_files(lake: Lake) -> DataFrame:
         .when(F.col("sha256") != F.col("logged_hash"), "CHANGED")
         .otherwise("OK")
     )
+    name = F.coalesce("file_name", "stored_as").alias("file_name")
     return (
-        logged.select(*key, "file_id", F.col("sha256").alias("logged_hash"))
+        logged.select(*key, "file_name", "file_id", F.col("sha256").alias("logged_hash"))
         .join(found, key, "full")
-        .select(*key, "file_id", "size_bytes", "sha256", status.alias("status"))
+        .select("source", "_date", name, "file_id", "size_bytes", "sha256", status.alias("status"))
     )
 
 

@@ -26,17 +26,26 @@ def write_metric(lake: Lake, table: GoldTable, rows: DataFrame, marks: Marks | N
     return written
 
 
-def refresh_metrics(lake: Lake, run: Run) -> dict[GoldTable, int]:
-    """Recompute both metric tables from one version of the whole fact table."""
+def refresh_metrics(lake: Lake, run: Run, affected_only: bool = False) -> dict[GoldTable, int]:
+    """Recompute both metric tables from the fact table and return their sizes.
+
+    With ``affected_only``, the revenue table is left to ``refresh_affected_revenue``.
+    """
     stored = lake.gold(FACT_ORDERS).snapshot()
     facts, marks = stored.read(), {_FACT_VERSION: stored.number}
-    features = lifetime_features(facts, run.started_at)
-    revenue_rows, feature_rows = in_parallel(
-        lake.spark,
-        lambda: write_metric(lake, DAILY_REVENUE_SUMMARY, daily_revenue(facts), marks),
-        lambda: write_metric(lake, CUSTOMER_FEATURES, features, marks),
-    )
-    return {DAILY_REVENUE_SUMMARY: revenue_rows, CUSTOMER_FEATURES: feature_rows}
+
+    def revenue() -> int:
+        if not affected_only:
+            return write_metric(lake, DAILY_REVENUE_SUMMARY, daily_revenue(facts), marks)
+        refresh_affected_revenue(lake)
+        return lake.gold(DAILY_REVENUE_SUMMARY).read().count()
+
+    def features() -> int:
+        rows = lifetime_features(facts, run.started_at)
+        return write_metric(lake, CUSTOMER_FEATURES, rows, marks)
+
+    tables = (DAILY_REVENUE_SUMMARY, CUSTOMER_FEATURES)
+    return dict(zip(tables, in_parallel(lake.spark, revenue, features)))
 
 
 def refresh_affected_revenue(lake: Lake) -> int:

@@ -1,15 +1,15 @@
 """Rebuilding and repairing tiers from the tier before."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from tierflow.feed import Feed
 from tierflow.feeds import INVENTORY, SALES, find_feed
-from tierflow.functions.times import days_between, days_ending
+from tierflow.functions.times import windows_ending
 from tierflow.lake import Lake
 from tierflow.marts.tables import DIM_PRODUCT, FACT_ORDERS
 from tierflow.plans.gold import checked_silver, load_gold, merge_products, replace_facts
@@ -19,26 +19,41 @@ from tierflow.plans.registry import register_refresh
 from tierflow.plans.run import Run
 from tierflow.plans.silver import LoadedDay, load_records, load_silver, require_loaded
 from tierflow.session import in_parallel
-from tierflow.sources.bronze import read_bronze
+from tierflow.sources.bronze import bronze_days, read_bronze
+from tierflow.sources.table import Partition
 
 log = logging.getLogger(__name__)
 
 
 def backfill(
-    lake: Lake, first: date, last: date, records: Mapping[str, DataFrame] | None = None
+    lake: Lake,
+    first: date = date.min,
+    last: date = date.max,
+    records: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, int]:
     """Load a range of days into silver and then into gold. Returns the gold row counts.
 
-    Bronze records come from the lake's folders, or from ``records`` by source name.
+    Bronze records come from the lake's folders, or from ``records`` by source name. Only the
+    days that some source has in bronze or silver are loaded, so a wide range costs nothing.
     """
-    days = days_between(first, last)
+    if last < first:
+        raise ValueError(f"the date range {first} to {last} is reversed")
+    sources = (SALES.name, INVENTORY.name)
+    if records is None:
+        found = {day for source in sources for day in bronze_days(lake, source)}
+    else:
+        dates = reduce(DataFrame.union, (records[source].select("_date") for source in sources))
+        found = {day for (day,) in dates.distinct().collect()}
+    for source in sources:
+        found |= _days_of(lake.silver(source).snapshot().partitions())
+    days = sorted(day for day in found if first <= day <= last)
 
     def load(source: str) -> None:
         bronze = read_bronze(lake, source, days) if records is None else records[source]
         load_records(lake, source, bronze, days)
 
-    in_parallel(lake.spark, partial(load, SALES.name), partial(load, INVENTORY.name))
-    return load_gold(lake, last, since=first)
+    in_parallel(lake.spark, *(partial(load, source) for source in sources))
+    return load_gold(lake, days)
 
 
 def lost_fact_days(lake: Lake) -> list[date]:
@@ -47,7 +62,7 @@ def lost_fact_days(lake: Lake) -> list[date]:
     stored = facts.snapshot()
     vanished = {day for day, path in stored.locations() if not facts.files.children(path)}
     lost = lake.silver(SALES.name).snapshot().partitions() - (stored.partitions() - vanished)
-    return sorted(date.fromisoformat(day) for (day,) in lost)
+    return sorted(_days_of(lost))
 
 
 def recover_facts(lake: Lake, days: Sequence[date] | None = None) -> list[date]:
@@ -58,7 +73,7 @@ def recover_facts(lake: Lake, days: Sequence[date] | None = None) -> list[date]:
     """
     days = lost_fact_days(lake) if days is None else days
     require_loaded(lake, SALES.name, days)
-    window = sorted({each for day in days for each in days_ending(day, SALES.restatement_days)})
+    window = windows_ending(days, SALES.restatement_days)
     if window:
         log.info("recovering the facts of %s", ", ".join(map(str, days)))
         _reload_facts(lake, window)
@@ -85,3 +100,7 @@ def _reload_facts(lake: Lake, days: Sequence[date]) -> None:
     run = Run()
     inserted = replace_facts(lake, checked_silver(lake, find_feed(SALES.name), days, run), days)
     register_refresh(lake, run, {FACT_ORDERS: inserted} | refresh_metrics(lake, run))
+
+
+def _days_of(partitions: Iterable[Partition]) -> set[date]:
+    return {date.fromisoformat(day) for (day,) in partitions}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
 from tierflow.feeds import find_feed
+from tierflow.functions.times import as_days
 from tierflow.lake import Lake
 from tierflow.operators.quarantine import quarantine_rows
 from tierflow.operators.refine import ROW_COUNTS, as_silver, load_counts, load_outcomes, refine
@@ -40,9 +41,7 @@ class LoadedDay:
 
 def load_silver(lake: Lake, source: str | Feed, days: date | Sequence[date]) -> list[LoadedDay]:
     """Load the bronze folders of one day or many into ``silver/<source>``."""
-    if days is None:
-        raise ValueError("name the days to load")
-    days = [days] if isinstance(days, date) else days
+    days = as_days(days)
     return load_records(lake, source, read_bronze(lake, source, days), days)
 
 
@@ -57,20 +56,19 @@ def load_records(
     """
     feed, run = find_feed(source), Run()
     if days is not None:
-        if not all(type(day) is date for day in days):
-            raise TypeError(f"the days to load must be dates, not {days!r}")
-        bronze = bronze.where(F.col("_date").isin(list(days)))
+        days = as_days(days)
+        bronze = bronze.where(F.col("_date").isin(days))
     silver, quarantine, results = lake.silver(feed.name), lake.quarantine, lake.rule_results
 
     with cached(refine(bronze, feed)) as refined:
         counts = DailyCounts.collect(load_counts(refined, feed), days)
+        days = list(counts.rows)
         staged_rejects, staged_results, staged_rows = in_parallel(
             lake.spark,
             lambda: quarantine.stage(quarantine_rows(refined, feed.name)),
             lambda: results.stage(run.stamp(load_outcomes(counts.frame, feed))),
-            lambda: silver.stage(as_silver(refined, feed)),
+            lambda: silver.stage(as_silver(refined, feed), within=days),
         )
-    days = list(counts.rows)
     quarantine.publish(staged_rejects, replacing=[(feed.name, day) for day in days])
     results.publish(staged_results, replacing=())
     silver.publish(staged_rows, replacing=days, marks={_mark(day): run.id for day in days})
@@ -85,9 +83,10 @@ def load_records(
 
 
 def require_loaded(lake: Lake, source: str, days: Sequence[date]) -> None:
-    """Raise unless the silver load of each day has succeeded, if only with no rows."""
-    marks = lake.silver(source).snapshot().marks
-    missing = [str(day) for day in days if _mark(day) not in marks]
+    """Raise unless each day was loaded into silver, if only with no rows, or streamed there."""
+    silver = lake.silver(source).snapshot()
+    unmarked = {str(day) for day in days if _mark(day) not in silver.marks}
+    missing = sorted(unmarked - {day for (day,) in silver.partitions()})
     if missing:
         raise SilverNotLoadedError(f"silver {source} is not loaded for {', '.join(missing)}")
 

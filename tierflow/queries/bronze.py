@@ -9,7 +9,7 @@ from tierflow.feeds import INVENTORY, PARTNER_DROPS, PARTNER_RESTATEMENT_DAYS, S
 from tierflow.functions.json_text import text_members
 from tierflow.lake import Lake
 from tierflow.monitoring import deliveries
-from tierflow.plans.ingest import audit_files, ingest_api, land_feed_files, land_files
+from tierflow.plans.ingest import audit_files, feed_uploads, ingest_api, land_files
 from tierflow.queries.dataset import read_records, read_table
 from tierflow.session import small_frame
 from tierflow.sources.api import pull_outcomes, record_lines, source_pages, with_records
@@ -59,14 +59,14 @@ def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_read_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order NDJSON files and read them with the fixed schema, keeping bad lines."""
     lake = Lake.scratch(spark)
-    land_feed_files(lake, read_table(spark, data_dir, "landed_files"), SALES)
+    land_files(lake, feed_uploads(read_table(spark, data_dir, "landed_files"), SALES))
     return read_bronze(lake, SALES).drop("_arrival")
 
 
 def bronze_read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order CSV files and read them with the fixed schema, keeping bad lines."""
     lake, feed = Lake.scratch(spark), replace(SALES, file_formats=("csv",))
-    land_feed_files(lake, read_table(spark, data_dir, "landed_files"), feed)
+    land_files(lake, feed_uploads(read_table(spark, data_dir, "landed_files"), feed))
     return read_bronze(lake, feed).select(*feed.fields, "_corrupt_record", "_date")
 
 
@@ -91,6 +91,11 @@ def api_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return pull_outcomes(read_table(spark, data_dir, "api_pages"))
 
 
+def api_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many API requests had to be retried or never succeeded, and for what reason."""
+    return deliveries.api_health(read_table(spark, data_dir, "api_pages"))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records came on time, late, or too late for their restatement window."""
     sales, inventory = (

@@ -194,6 +194,23 @@ SELECT pull_id, coalesce(len(seen), 0) AS pages_reached,
 FROM pulls LEFT JOIN ends USING (pull_id)
 """
 
+REQUEST_HEALTH = """
+WITH answers AS (
+    SELECT *, (pull_id, url) AS request,
+        bool_or(http_status // 100 = 2) OVER same_request AS answered,
+        count(*) FILTER (http_status // 100 != 2) OVER same_request AS failures
+    FROM api_pages WINDOW same_request AS (PARTITION BY source, _date, pull_id, url)
+)
+SELECT source, _date, count(DISTINCT request) AS requests,
+    count(DISTINCT request) FILTER (answered AND failures > 0) AS retried_requests,
+    count(DISTINCT request) FILTER (NOT answered) AS failed_requests,
+    max(failures) AS most_failures,
+    count(*) FILTER (http_status IN (401, 403)) AS refusals,
+    count(*) FILTER (http_status = 429) AS throttles,
+    count(*) FILTER (http_status >= 500) AS server_errors
+FROM answers GROUP BY source, _date
+"""
+
 EVENT_TIMES = f"""
 SELECT 'sales' AS source, 7 AS window_days, _date, {instant("order_date")} AS happened,
     {instant("ingested_at")} AS picked_up

@@ -1,11 +1,12 @@
 """Building and checking the gold tables."""
 
 from datetime import date
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.feed import Feed
 from tierflow.feeds import INVENTORY, SALES
 from tierflow.functions.money import money_sum
 from tierflow.functions.times import days_ending
@@ -20,6 +21,7 @@ from tierflow.marts.tables import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
     FACT_ORDERS,
+    GoldTable,
 )
 from tierflow.operators import dimensions
 from tierflow.operators.refine import silver_rows
@@ -55,10 +57,9 @@ def bronze_to_gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold from nothing, then report revenue by day and category from gold."""
     lake = Lake.scratch(spark)
     records = {feed.name: read_records(spark, data_dir, feed) for feed in (SALES, INVENTORY)}
-    days = reduce(DataFrame.union, (bronze.select("_date") for bronze in records.values()))
-    first, last = days.agg(F.min("_date"), F.max("_date")).first()
-    backfill(lake, first or LOAD_DAY, last or LOAD_DAY, records)
-    orders = views.orders_with_products(lake.gold(FACT_ORDERS).read(), lake.gold(DIM_PRODUCT).read())
+    backfill(lake, records=records)
+    facts, products = (lake.gold(table).read() for table in (FACT_ORDERS, DIM_PRODUCT))
+    orders = views.orders_with_products(facts, products)
     return orders.groupBy("order_date", "product_category").agg(
         F.count("*").alias("fact_rows"),
         money_sum(F.col("amount")).alias("total_revenue"),
@@ -194,14 +195,17 @@ def daily_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold(DAILY_REVENUE_SUMMARY).read()
 
 
-def metric_recompute_affected(spark: SparkSession, data_dir: str, day: date = LOAD_DAY) -> DataFrame:
+def metric_recompute_affected(
+    spark: SparkSession, data_dir: str, day: date = LOAD_DAY
+) -> DataFrame:
     """Load a window of facts, then recompute only the revenue days that the load touched."""
     lake = Lake.scratch(spark)
     import_stored(lake, data_dir, FACT_ORDERS)
     metrics.refresh_affected_revenue(lake)
     before = lake.gold(DAILY_REVENUE_SUMMARY).snapshot()
 
-    gold.replace_facts(lake, _silver_sales(spark, data_dir), days_ending(day, SALES.restatement_days))
+    window = days_ending(day, SALES.restatement_days)
+    gold.replace_facts(lake, _silver_sales(spark, data_dir), window)
     metrics.refresh_affected_revenue(lake)
     after = lake.gold(DAILY_REVENUE_SUMMARY).snapshot()
 
@@ -223,13 +227,16 @@ def customer_features_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the gold rules over the stored facts and products; one result per rule."""
+    """Split the stored facts and products by the gold rules; one result per rule."""
     lake, run = Lake.scratch(spark), Run()
-    facts, products = (read_stored(spark, data_dir, table) for table in (FACT_ORDERS, DIM_PRODUCT))
+
+    def validate(table: GoldTable, feed: Feed) -> None:
+        stored = read_stored(spark, data_dir, table)
+        clean = checks.validate_table(lake, stored, table.name, feed.gold_rules, run)
+        Table(spark, lake.path("gold", f"{table.name}_clean")).overwrite(clean)
+
     in_parallel(
-        spark,
-        lambda: checks.validate_table(lake, facts, FACT_ORDERS.name, SALES.gold_rules, run),
-        lambda: checks.validate_table(lake, products, DIM_PRODUCT.name, INVENTORY.gold_rules, run),
+        spark, partial(validate, FACT_ORDERS, SALES), partial(validate, DIM_PRODUCT, INVENTORY)
     )
     return lake.rule_results.read().select(
         "table_name", "rule_name", "severity", "checked_count", "failing_count", "passed"

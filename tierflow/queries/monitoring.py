@@ -66,6 +66,11 @@ def registry_freshness(
     return registry.freshness(read_table(spark, data_dir, "registry_writes"), now)
 
 
+def registry_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest refresh of each gold table, even where a later write carried an older time."""
+    return registry.latest_refreshes(read_table(spark, data_dir, "registry_writes"))
+
+
 def registry_daily_sla(
     spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
 ) -> DataFrame:

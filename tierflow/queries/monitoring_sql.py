@@ -111,6 +111,11 @@ SELECT table_name, owner_team,
 FROM ({REGISTRY_ENTRIES}) AS entry ORDER BY table_name
 """
 
+NEWEST_REFRESHES = f"""
+SELECT table_name, newest_refresh AS last_refreshed FROM ({REGISTRY_ENTRIES})
+ORDER BY last_refreshed DESC NULLS LAST, table_name
+"""
+
 DAILY_DEADLINES = rf"""
 WITH firsts AS (
     SELECT table_name, last_refreshed_at::DATE AS sla_date, last_refreshed_at AS first_refresh,

@@ -51,6 +51,11 @@ def v_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rls_fact_orders(spark: SparkSession, data_dir: str, role: str = "RegionalAnalyst") -> DataFrame:
+    """The order view as a restricted report role reads it, row by row."""
+    return measures.visible_orders(v_fact_orders(spark, data_dir), role)
+
+
 def v_dim_customer_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open version of each customer."""
     return views.current_customers(read_stored(spark, data_dir, DIM_CUSTOMER))

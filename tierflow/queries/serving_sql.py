@@ -10,6 +10,10 @@ FROM stored_orders AS fact LEFT JOIN stored_products AS item ON fact.product_id
 WHERE order_date IS NOT NULL
 """
 
+ORDERS_NOT_CANCELLED = f"""
+SELECT * FROM ({ORDERS_WITH_PRODUCTS}) WHERE status IS NULL OR lower(status) != 'cancelled'
+"""
+
 CURRENT_CUSTOMERS = """
 SELECT customer_id, last_known_status, valid_from FROM stored_customers WHERE is_current
 """

@@ -14,7 +14,7 @@ from tierflow.monitoring import quality
 from tierflow.operators import refine
 from tierflow.operators.quarantine import quarantine_rows
 from tierflow.operators.validation import Rule, Severity
-from tierflow.plans.ingest import land_feed_files
+from tierflow.plans.ingest import feed_uploads, land_files
 from tierflow.plans.run import Run
 from tierflow.plans.silver import LoadedDay, load_records, load_silver
 from tierflow.queries.dataset import read_records, read_table
@@ -45,7 +45,7 @@ def bronze_to_silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take customer CSV files through the same job, which knows them only by their ``Feed``."""
     lake = Lake.scratch(spark)
-    land_feed_files(lake, read_table(spark, data_dir, "landed_files"), CUSTOMERS)
+    land_files(lake, feed_uploads(read_table(spark, data_dir, "landed_files"), CUSTOMERS))
     _load_all_folders(lake, CUSTOMERS)
     return lake.silver(CUSTOMERS.name).read().select(*CUSTOMERS.fields, "_date")
 
@@ -53,7 +53,7 @@ def bronze_to_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order and stock NDJSON folders side by side and return the run summaries."""
     lake, feeds = Lake.scratch(spark), (SALES, INVENTORY)
-    land_feed_files(lake, read_table(spark, data_dir, "landed_files"), *feeds)
+    land_files(lake, feed_uploads(read_table(spark, data_dir, "landed_files"), *feeds))
     reports = in_parallel(spark, *(partial(_load_all_folders, lake, feed) for feed in feeds))
     columns = ["source string", "day date", *(f"{name} bigint" for name in refine.ROW_COUNTS)]
     days = (asdict(loaded) for report in reports for loaded in report)
@@ -62,7 +62,8 @@ def bronze_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records with stripped ids, a lower-case status and their times as instants."""
-    return refine.normalize(read_records(spark, data_dir, SALES), SALES).select("_id", *SALES.fields)
+    records = read_records(spark, data_dir, SALES)
+    return refine.normalize(records, SALES).select("_id", *SALES.fields)
 
 
 def business_key_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +100,13 @@ def validate_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the rejects of both sources and both stages to one quarantine table."""
     quarantine = Lake.scratch(spark).quarantine
-    sales, inventory = (
-        quarantine_rows(refine.refine(read_records(spark, data_dir, feed), feed, ["_raw"]), feed.name)
-        for feed in (SALES, INVENTORY)
-    )
-    log.info("quarantined %d rows", quarantine.append(sales.union(inventory)))
-    return quarantine.read(like=sales).drop("_dq_flags")
+
+    def rejects(feed: Feed) -> DataFrame:
+        refined = refine.refine(read_records(spark, data_dir, feed), feed, fields=["_raw"])
+        return quarantine_rows(refined, feed.name)
+
+    log.info("quarantined %d rows", quarantine.append(rejects(SALES).union(rejects(INVENTORY))))
+    return quarantine.read().drop("_dq_flags")
 
 
 def dq_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +121,15 @@ def dq_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read().drop("checked_count")
 
 
+def rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each rule of the three stages finds on its own, and for how many rows it decides."""
+    sales, inventory = (
+        quality.rule_impact(read_records(spark, data_dir, feed), feed)
+        for feed in (SALES, INVENTORY)
+    )
+    return sales.union(inventory)
+
+
 def custom_range_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load sales with a team's own range rule added and list the orders that it quarantines."""
     feed = replace(SALES, silver_rules=(*SALES.silver_rules, AMOUNT_RANGE))

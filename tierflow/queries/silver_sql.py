@@ -101,8 +101,7 @@ SELECT 'inventory', _id, _date, stage, _rule_name, NULL, raw.product_id,
 FROM ({INVENTORY_FATES}) WHERE outcome = 'quarantined'
 """
 
-RULE_RESULTS = f"""
-WITH rules (source, tier, rule_name, severity) AS (VALUES
+_LOAD_RULES = """
     ('sales', 'bronze', 'no_corrupt_record', 'ERROR'),
     ('sales', 'bronze', 'no_null_order_id', 'ERROR'),
     ('sales', 'bronze', 'positive_unit_price', 'ERROR'),
@@ -117,7 +116,18 @@ WITH rules (source, tier, rule_name, severity) AS (VALUES
     ('inventory', 'silver', 'no_null_sku', 'ERROR'),
     ('inventory', 'silver', 'positive_unit_cost', 'ERROR'),
     ('inventory', 'silver', 'reorder_level_positive', 'WARNING')
-), counted AS (
+"""
+
+_GOLD_RULES = """
+    ('sales', 'gold', 'non_negative_amount', 'ERROR'),
+    ('sales', 'gold', 'valid_order_date', 'ERROR'),
+    ('sales', 'gold', 'known_status', 'WARNING'),
+    ('inventory', 'gold', 'non_negative_unit_cost', 'ERROR'),
+    ('inventory', 'gold', 'non_null_sku_gold', 'ERROR')
+"""
+
+RULE_RESULTS = f"""
+WITH rules (source, tier, rule_name, severity) AS (VALUES {_LOAD_RULES}), counted AS (
     SELECT _date, tier || '_' || source AS table_name, rule_name, severity,
         count(*) FILTER (_rule_name = rule_name OR list_contains(_dq_flags, rule_name)) AS failing
     FROM ({_ALL_FATES}) JOIN rules USING (source) GROUP BY ALL
@@ -125,6 +135,45 @@ WITH rules (source, tier, rule_name, severity) AS (VALUES
 SELECT * EXCLUDE (failing), failing = 0 AS passed, failing AS failing_count FROM counted
 """
 
+RULE_IMPACT = f"""
+WITH verdicts AS (
+    SELECT 'sales' AS source, _id, unnest([
+        ('no_corrupt_record', _corrupt_record IS NOT NULL),
+        ('no_null_order_id', order_id IS NULL),
+        ('positive_unit_price', coalesce(unit_price, 0) <= 0),
+        ('valid_status', raw.status NOT IN {KNOWN_STATUSES}),
+        ('no_null_order_date', order_date IS NULL),
+        ('positive_amount', coalesce(amount, 0) <= 0),
+        ('quantity_at_least_one', coalesce(quantity, 0) < 1),
+        ('non_negative_amount', coalesce(amount, -1) < 0),
+        ('valid_order_date', order_date IS NULL),
+        ('known_status', status NOT IN {KNOWN_STATUSES})]) AS verdict
+    FROM ({SALES_FATES})
+    UNION ALL
+    SELECT 'inventory', _id, unnest([
+        ('no_corrupt_record', _corrupt_record IS NOT NULL),
+        ('no_null_product_id', product_id IS NULL),
+        ('non_negative_stock_qty', stock_qty < 0),
+        ('valid_category', coalesce(category, 'UNKNOWN') = 'UNKNOWN'),
+        ('no_null_sku', coalesce(sku, '') = ''),
+        ('positive_unit_cost', coalesce(unit_cost, 0) <= 0),
+        ('reorder_level_positive', coalesce(reorder_level, -1) < 0),
+        ('non_negative_unit_cost', coalesce(unit_cost, -1) < 0),
+        ('non_null_sku_gold', coalesce(sku, '') = '')])
+    FROM ({INVENTORY_FATES})
+), rules (source, tier, rule_name, severity) AS (VALUES {_LOAD_RULES}, {_GOLD_RULES}
+), failures AS (
+    SELECT rules.*, count(*) FILTER (severity = 'ERROR') OVER (
+        PARTITION BY rules.source, _id ORDER BY list_position(['bronze', 'silver', 'gold'], tier)
+    ) - (severity = 'ERROR')::INT AS other_errors
+    FROM verdicts JOIN rules ON rules.source = verdicts.source AND rule_name = verdict[1]
+    WHERE verdict[2]
+)
+SELECT tier || '_' || source AS table_name, rule_name, severity,
+    count(other_errors) AS failing_rows, count(*) FILTER (other_errors = 0) AS decisive_rows
+FROM rules LEFT JOIN failures USING (source, tier, rule_name, severity) GROUP BY ALL
+"""
+
 OUT_OF_RANGE_ORDERS = f"""
 SELECT _date, order_id, customer_id, amount, _dq_flags, 'amount_positive_range' AS _rule_name
 FROM ({SILVER_SALES}) WHERE amount NOT BETWEEN 0 AND 1000000

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tierflow.feeds import INVENTORY, SALES
 from tierflow.lake import Lake
-from tierflow.operators.refine import silver_rows
 from tierflow.plans.ingest import feed_uploads, land_files
+from tierflow.plans.silver import load_silver
 from tierflow.queries.dataset import read_records, read_table
 from tierflow.session import cached
-from tierflow.sources.bronze import read_bronze
 from tierflow.sources.uploads import standing_files
 from tierflow.streaming.batches import LiveTable
 from tierflow.streaming.logs import FailureBursts, HourlySuccess, RunOutcomes, SourceSilences
@@ -27,7 +26,10 @@ def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
             if land_files(lake, files.where(F.col("delivery") == number)):
                 promote_files(lake, INVENTORY).awaitTermination()
     silver = lake.silver(INVENTORY.name)
-    return silver.read() if silver.exists() else silver_rows(read_bronze(lake, INVENTORY), INVENTORY)
+    if not silver.exists():
+        # Without a single file the stream never ran, and a load of no days creates the table.
+        load_silver(lake, INVENTORY, [])
+    return silver.read()
 
 
 def stream_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ A response is a row with ``response_id``, ``pull_id`` (one walk through the page
 ``_date``, ``url``, ``is_first``, ``http_status`` and ``body``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
@@ -15,15 +15,19 @@ from tierflow.session import materialize
 
 # The members of a response that may link to the next page, in order of preference.
 LINK_KEYS = ("next", "next_url")
+# Responses that agree in these columns answer the same request.
+REQUEST = ("pull_id", "url")
+
+
+def succeeded() -> Column:
+    """True for a response with a success status."""
+    return F.col("http_status").between(200, 299)
 
 
 def final_pages(responses: DataFrame, *columns: str) -> DataFrame:
     """The last successful answer to each request of a pull, with the given columns."""
-    succeeded = responses.where(F.col("http_status").between(200, 299))
-    request = ["pull_id", "url"]
-    return latest_per_key(
-        succeeded.select(*request, "response_id", *columns), request, ["response_id"]
-    )
+    pages = responses.where(succeeded()).select(*REQUEST, "response_id", *columns)
+    return latest_per_key(pages, REQUEST, ["response_id"])
 
 
 def source_pages(responses: DataFrame, feed: Feed) -> DataFrame:

@@ -96,11 +96,16 @@ def parse_lines(lake: Lake, feed: Feed, lines: DataFrame) -> DataFrame:
 
 
 def _with_upload_number(lake: Lake, feed: Feed, lines: DataFrame) -> DataFrame:
-    log = lake.upload_log
-    if not log.exists():
+    log = lake.upload_log.snapshot()
+    if not log.folders:
         return lines.withColumn("file_id", F.lit(None).cast("bigint"))
-    uploads = log.read().where(F.col("source") == feed.name)
-    return lines.join(uploads.groupBy(_FILE).agg(F.max("file_id").alias("file_id")), _FILE, "left")
+    numbers = (
+        log.read()
+        .where(F.col("source") == feed.name)
+        .groupBy("_date", F.col("stored_as").alias("file_name"))
+        .agg(F.max("file_id").alias("file_id"))
+    )
+    return lines.join(numbers, _FILE, "left")
 
 
 def _parse_ndjson(lines: DataFrame, feed: Feed) -> DataFrame:

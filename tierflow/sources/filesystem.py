@@ -85,6 +85,7 @@ class OwnFolder:
 
     def __init__(self, path: str, hadoop_fs, hadoop_path):
         self.path = path
+        self.name = path.rpartition("/")[2]
         self._fs = hadoop_fs
         self._hadoop_path = hadoop_path
 

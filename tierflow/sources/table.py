@@ -9,10 +9,12 @@ file lists the folders that make up the table::
 
 Creating the next list publishes the write. Published files are never changed or removed, so a
 stopped job leaves the table as it was and a job may read the table that it replaces.
+
+A partition is named by its value, or by a tuple of values if there are several partition columns.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -29,6 +31,9 @@ Marks = Mapping[str, Any]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Up to this many files per task are still large enough to be worth more than a shuffle.
+_FEW_PARTITIONS = 8
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the rows that this write was computed from."""
@@ -42,13 +47,6 @@ class Staged:
     folders: tuple[str, ...]
     row_count: int
 
-    def require_within(self, partitions: Iterable) -> None:
-        """Raise if any row lies outside the given partitions."""
-        inside = _selector(partitions)
-        strays = [_partition_of(folder) for folder in self.folders if not inside(folder)]
-        if strays:
-            raise ValueError(f"rows lie outside the partitions to replace: {strays}")
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -81,7 +79,7 @@ class Snapshot:
     def read(self, partitions: Iterable | None = None, like: DataFrame | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other folders are not even listed.
 
-        A table that was never written is an error, unless ``like`` gives it columns.
+        A table that was never written is an error, unless it or ``like`` declares the columns.
         """
         if self.schema is None and like is None:
             raise FileNotFoundError(f"there is no table at {self.table.path}")
@@ -94,10 +92,13 @@ class Snapshot:
 
 
 class Table:
-    """A table folder. Partitions are named by a value, or by a tuple if there are several columns.
+    """A table folder.
 
-    Set ``tiny_partitions`` where each partition holds a few rows at any scale: writing is then
-    bound by the number of files, and is spread over all cores instead of being sized by bytes.
+    Args:
+        partition_by: The columns that name the folders below a write.
+        tiny_partitions: Each partition holds a few rows at any scale. Writing is then bound by
+            the number of files, and is spread over all cores instead of being sized by bytes.
+        columns: Declared columns, for a table that counts as empty until it gets its first row.
     """
 
     def __init__(
@@ -106,6 +107,7 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         tiny_partitions: bool = False,
+        columns: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -114,12 +116,14 @@ class Table:
         self.files = FileSystem(spark, path)
         self._versions_path = f"{path}/_versions"
         self._tiny_partitions = tiny_partitions
+        self._columns = columns
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The current version, or an earlier one. A damaged table raises; it is never empty."""
         number = self._current_number() if number is None else number
         if number == 0:
-            return Snapshot(self, 0, None, (), {})
+            declared = StructType.fromDDL(self._columns) if self._columns else None
+            return Snapshot(self, 0, declared, (), {})
         listed = json.loads(self.files.read_text(self._version_path(number)))
         schema = StructType.fromJson(listed["schema"])
         return Snapshot(self, number, schema, tuple(listed["folders"]), listed["marks"])
@@ -144,25 +148,32 @@ class Table:
     def replace_partitions(
         self,
         rows: DataFrame,
-        partitions: Iterable,
+        partitions: Collection,
         marks: Marks | None = None,
         based_on: Snapshot | None = None,
     ) -> int:
         """Make ``rows`` the content of the partitions; those that get no row are emptied."""
-        partitions, staged = list(partitions), self.stage(rows)
-        staged.require_within(partitions)
-        return self.publish(staged, partitions, marks, based_on)
+        return self.publish(self.stage(rows, within=partitions), partitions, marks, based_on)
+
+    def stage(self, rows: DataFrame, within: Collection | None = None) -> Staged:
+        """Write rows where no reader sees them yet.
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write rows where no reader sees them yet."""
+        ``within`` names the partitions that the rows may fall into. A row outside them is an
+        error, and if they are few, each task writes its own rows without a shuffle.
+        """
         target = self.files.new_folder(self.data_path, "write=")
         written = Observation()
-        counted = self._spread(rows).observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*self.partition_by).parquet(target.path)
-        row_count = written.get["rows"]
-        if row_count == 0:
+        counted = self._spread(rows, within).observe(written, F.count("*").alias("rows"))
+        try:
+            counted.write.partitionBy(*self.partition_by).parquet(target.path)
+            row_count = written.get["rows"]
+            folders = self._leaf_folders(target.name) if row_count else ()
+            _require_within(folders, within)
+        except Exception:
+            target.discard()
+            raise
+        if not folders:
             target.discard()
-        folders = self._leaf_folders(target.path.rpartition("/")[2]) if row_count else ()
         return Staged(rows.schema.toNullable(), folders, row_count)
 
     def publish(
@@ -175,30 +186,37 @@ class Table:
         """Swap staged rows in for the partitions in ``replacing``, or for everything if None.
 
         Give ``based_on`` if the rows were computed from the table itself: the write then fails
-        rather than undo what another job has put into those partitions since.
+        rather than undo what another job has put into those partitions since. A write that would
+        change nothing leaves no trace. Returns the number of staged rows.
         """
         replaced = _selector(replacing)
         while True:
             current = self.snapshot()
             if based_on and any(map(replaced, set(current.folders) ^ set(based_on.folders))):
                 raise ConcurrentWriteError(f"{self.path} changed during the write; run it again")
-            kept = [folder for folder in current.folders if not replaced(folder)]
-            if kept and _column_types(current.schema) != _column_types(staged.schema):
+            kept = tuple(folder for folder in current.folders if not replaced(folder))
+            same_columns = _column_types(current.schema) == _column_types(staged.schema)
+            if kept and not same_columns:
                 raise ValueError(f"the new rows do not have the columns of {self.path}")
             listed = {
                 "schema": (current.schema if kept else staged.schema).jsonValue(),
-                "folders": [*kept, *staged.folders],
+                "folders": kept + staged.folders,
                 "marks": {**current.marks, **(marks or {})},
             }
+            same_content = (listed["folders"], listed["marks"]) == (current.folders, current.marks)
+            if same_columns and same_content:
+                return staged.row_count
             if self.files.create_text(self._version_path(current.number + 1), json.dumps(listed)):
                 return staged.row_count
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def _spread(self, rows: DataFrame, within: Collection | None) -> DataFrame:
         """Bring each partition's rows together, splitting large ones over many tasks."""
         if not self.partition_by:
             return rows
         if self._tiny_partitions:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        if within is not None and len(within) <= _FEW_PARTITIONS:
+            return rows
         return rows.hint("rebalance", *self.partition_by)
 
     def _leaf_folders(self, write: str) -> tuple[str, ...]:
@@ -228,14 +246,31 @@ def _partition_of(folder: str) -> Partition:
     return tuple(None if value == NULL_PARTITION else value for value in values)
 
 
+def _as_partition(values: Any) -> Partition:
+    """A caller's name for a partition, with its values spelled as Spark spells them in a path."""
+
+    def text(value: Any) -> str | None:
+        if isinstance(value, bool):
+            return str(value).lower()
+        return None if value is None or value == "" else str(value)
+
+    return tuple(map(text, values if isinstance(values, tuple) else (values,)))
+
+
 def _selector(partitions: Iterable | None) -> Callable[[str], bool]:
     """A test for the folders of the given partitions; None selects every folder."""
     if partitions is None:
         return lambda folder: True
-    tuples = (values if isinstance(values, tuple) else (values,) for values in partitions)
-    wanted = {tuple(None if value is None else str(value) for value in values) for values in tuples}
+    wanted = set(map(_as_partition, partitions))
     return lambda folder: _partition_of(folder) in wanted
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+def _require_within(folders: Iterable[str], partitions: Iterable | None) -> None:
+    inside = _selector(partitions)
+    strays = [_partition_of(folder) for folder in folders if not inside(folder)]
+    if strays:
+        raise ValueError(f"rows lie outside the partitions to replace: {strays}")
+
+
+def _column_types(schema: StructType | None) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema or ()}

@@ -1,0 +1,36 @@
+"""Keeping tables quick to read and finding the storage that they no longer need."""
+
+from collections import Counter
+
+from tierflow.sources.table import Table
+
+
+def compact(table: Table) -> int:
+    """Rewrite the partitions that appends have scattered over several folders.
+
+    Returns how many partitions that were. The rows stay the same.
+    """
+    stored = table.snapshot()
+    folders = Counter(partition for partition, _ in stored.locations())
+    scattered = [partition for partition, count in folders.items() if count > 1]
+    if scattered:
+        table.replace_partitions(stored.read(scattered), scattered, based_on=stored)
+    return len(scattered)
+
+
+def retired_folders(table: Table, keep_versions: int, since_version: int = 1) -> list[str]:
+    """The folders that earlier versions used and the last ``keep_versions`` do not.
+
+    The library never removes published files; hand this list to whatever manages the storage. A
+    write that is still under way belongs to no version and so is never listed.
+    """
+    if keep_versions < 1:
+        raise ValueError("the current version must be kept")
+    oldest_kept = table.snapshot().number - keep_versions + 1
+    retired = set()
+    for number in range(since_version, oldest_kept):
+        retired.update(path for _, path in table.snapshot(number).locations())
+    if retired:
+        # A folder never comes back once it has left, so later versions need not be read.
+        retired.difference_update(path for _, path in table.snapshot(oldest_kept).locations())
+    return sorted(retired)

@@ -31,7 +31,7 @@ def readable_name(name: Column) -> Column:
 
 
 def write_files(files: DataFrame, root_uri: str) -> DataFrame:
-    """Have the executors write each file to ``<root>/<source>/<date>/<file_name>``.
+    """Have the executors write each file to ``<root>/<source>/<date>/<stored_as>``.
 
     Spark's writers can neither name a file nor leave its bytes alone, hence the Python task.
     Nothing is written until the result is computed. In it, ``content`` is replaced by the
@@ -60,14 +60,14 @@ def write_files(files: DataFrame, root_uri: str) -> DataFrame:
             yield receipt.append_column("sha256", pa.array(digests, pa.string()))
 
     size = F.octet_length("content").cast("bigint").alias("size_bytes")
-    path = F.concat_ws("/", _segment("source"), "_date", _segment("file_name")).alias("path")
+    path = F.concat_ws("/", _segment("source"), "_date", _segment("stored_as")).alias("path")
     return files.select(*described.columns, size, path, F.col("content").cast("binary")).mapInArrow(
         write, f"{described.schema.toDDL()}, size_bytes bigint, sha256 string"
     )
 
 
 def scan_files(folders: DataFrame, root_uri: str) -> DataFrame:
-    """The ``file_name``, ``size_bytes`` and ``sha256`` of all files in some day folders.
+    """The name (``stored_as``), ``size_bytes`` and ``sha256`` of all files in some day folders.
 
     ``folders`` has ``source`` and ``_date``. Spark's binary file source would skip empty files
     and names with a leading underscore. Executors list the folders, and the files are spread
@@ -80,7 +80,7 @@ def scan_files(folders: DataFrame, root_uri: str) -> DataFrame:
         for folder in (row for batch in batches for row in batch.to_pylist()):
             path = f"{root}/{folder['source']}/{folder['_date']}"
             entries = storage.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True))
-            if names := [{**folder, "file_name": e.base_name} for e in entries if e.is_file]:
+            if names := [{**folder, "stored_as": e.base_name} for e in entries if e.is_file]:
                 yield pa.RecordBatch.from_pylist(names)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,19 +88,19 @@ def scan_files(folders: DataFrame, root_uri: str) -> DataFrame:
         for batch in batches:
             files = batch.to_pylist()
             for file in files:
-                path = f"{root}/{file['source']}/{file['_date']}/{file['file_name']}"
+                path = f"{root}/{file['source']}/{file['_date']}/{file['stored_as']}"
                 with storage.open_input_file(path) as stream:
                     digest = hashlib.file_digest(stream, "sha256").hexdigest()
                     file.update(size_bytes=stream.size(), sha256=digest)
             yield pa.RecordBatch.from_pylist(files)
 
     tasks = folders.sparkSession.sparkContext.defaultParallelism
-    located = "source string, _date date, file_name string"
+    located = "source string, _date date, stored_as string"
     return (
         folders.select("source", "_date")
         .repartition(tasks, "source", "_date")
         .mapInArrow(list_names, located)
-        .repartition(tasks, *FILE_KEY)
+        .repartition(tasks, "source", "_date", "stored_as")
         .mapInArrow(measure, f"{located}, size_bytes bigint, sha256 string")
     )
 

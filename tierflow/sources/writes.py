@@ -1,6 +1,5 @@
 """Row-level changes to tables, each rewriting no more partitions than it must."""
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -64,11 +63,11 @@ def merge_into(
     key: Sequence[str],
     combine: Transform,
     marks: Marks | None = None,
-) -> None:
+) -> set[Partition]:
     """Upsert into a partitioned table; ``combine`` reduces old and new rows to one per key.
 
-    Only the partitions of the batch and of its keys' stored rows are rewritten. Where a key can
-    move between partitions, the latter are found by a scan of the key columns alone.
+    Only the partitions of the batch and of its keys' stored rows are rewritten, and those are
+    returned. Where a key can move between partitions, a scan of the key columns alone finds it.
     """
     stored = table.snapshot()
     places = batch.select(*table.partition_by)
@@ -78,6 +77,7 @@ def merge_into(
     touched = partitions_of(table, places)
     merged = combine(stored.read(touched, like=batch).unionByName(batch))
     table.replace_partitions(merged, touched, marks, based_on=stored)
+    return touched
 
 
 def refresh_partitions(target: Table, source: Table, derive: Transform) -> None:
@@ -92,12 +92,3 @@ def refresh_partitions(target: Table, source: Table, derive: Transform) -> None:
         changed = current.changed_since(reflected)
         rows = derive(current.read(changed))
         target.replace_partitions(rows, changed, {_SOURCE_VERSION: current.number})
-
-
-def compact(table: Table) -> None:
-    """Rewrite the partitions that appends have scattered over several folders."""
-    stored = table.snapshot()
-    folders = Counter(partition for partition, _ in stored.locations())
-    scattered = [partition for partition, count in folders.items() if count > 1]
-    if scattered:
-        table.replace_partitions(stored.read(scattered), scattered, based_on=stored)

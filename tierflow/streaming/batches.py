@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -55,13 +56,14 @@ def for_each_batch(
 
 
 class LiveTable(ABC):
-    """The table ``gold/<name>``, kept current by a stream with its own checkpoint and state."""
+    """The table ``gold/<name>``, kept current by a stream with its own checkpoint and state.
 
-    def __init__(
-        self, lake: Lake, name: str, partition_by: Sequence[str] = (), tiny_partitions: bool = False
-    ):
+    The layout arguments are those of ``Table``.
+    """
+
+    def __init__(self, lake: Lake, name: str, partition_by: Sequence[str] = (), **layout: Any):
         self.lake = lake
-        self.table = Table(lake.spark, lake.path("gold", name), partition_by, tiny_partitions)
+        self.table = Table(lake.spark, lake.path("gold", name), partition_by, **layout)
         self._home = lake.path("gold", "_streams", name)
 
     @abstractmethod

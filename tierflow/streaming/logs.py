@@ -1,5 +1,7 @@
 """Monitoring tables that follow the scheduler, storage and application logs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,8 +118,9 @@ class FailureBursts(LiveTable):
 
     def apply(self, batch: Batch) -> None:
         key = ["resource_name", "window_start", "window_end", "day"]
+        highest_count = partial(latest_per_key, key=key, order=["failures"])
         with cached(batch.rows.withColumn("day", utc_day(F.col("window_start")))) as windows:
-            merge_into(self.table, windows, key, lambda rows: latest_per_key(rows, key, ["failures"]))
+            merge_into(self.table, windows, key, highest_count)
 
 
 def _success_by_hour(events: DataFrame) -> DataFrame:

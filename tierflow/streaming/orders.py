@@ -4,6 +4,8 @@ A record is *usable* if no ERROR rule of either stage objects to it. Unlike in t
 an unusable record never displaces a good one.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,15 @@ from tierflow.functions.money import money_sum
 from tierflow.functions.times import utc_day
 from tierflow.lake import Lake
 from tierflow.marts.inputs import CUSTOMER_ATTRIBUTES, CUSTOMER_KEY
-from tierflow.operators.dimensions import build_history
+from tierflow.marts.tables import DIM_CUSTOMER
+from tierflow.operators.dimensions import rebuild_history
 from tierflow.operators.latest import latest_per_key
 from tierflow.operators.quarantine import quarantine_rows
 from tierflow.operators.refine import judge
 from tierflow.operators.validation import accepted
 from tierflow.session import cached, in_parallel
-from tierflow.sources.table import Table
-from tierflow.sources.writes import merge_into, refresh_partitions, rewrite
+from tierflow.sources.table import Partition, Table
+from tierflow.sources.writes import merge_into, refresh_partitions
 from tierflow.streaming.batches import Batch, LiveTable
 
 _NEWEST = ("_date", "ingested_at", "_id")
@@ -89,30 +92,39 @@ class CustomerHistory(LiveTable):
     """The versioned customer dimension, repaired whenever a record arrives out of order.
 
     Versions alone cannot be repaired, as they forget the days on which nothing changed. So each
-    customer's status per day is kept, and the customers in a batch are versioned anew from it.
+    customer's status per day is kept too. A batch rebuilds the versions from its earliest day on,
+    and the table is partitioned by ``valid_to`` so that older ones are not even read.
     """
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, "live_dim_customer")
+        super().__init__(lake, "live_dim_customer", ["valid_to"], columns=DIM_CUSTOMER.columns)
         self._statuses = self._state("statuses", ["_date"])
 
     def apply(self, batch: Batch) -> None:
-        customer, customer_day = list(CUSTOMER_KEY), [*CUSTOMER_KEY, "_date"]
+        customer_day = [*CUSTOMER_KEY, "_date"]
 
         def latest(rows: DataFrame) -> DataFrame:
             return latest_per_key(rows, customer_day, _NEWEST)
 
-        usable = _usable(batch.rows).dropna(subset=customer)
-        seen = usable.select(*customer, F.col("status").alias("last_known_status"), *_NEWEST)
+        usable = _usable(batch.rows).dropna(subset=list(CUSTOMER_KEY))
+        seen = usable.select(*CUSTOMER_KEY, F.col("status").alias("last_known_status"), *_NEWEST)
         with cached(latest(seen)) as statuses:
-            merge_into(self._statuses, statuses, customer_day, latest)
-            their_days = self._statuses.read().join(statuses, customer, "left_semi")
-            versions = build_history(their_days, customer, CUSTOMER_ATTRIBUTES, F.col("_date"))
-            rewrite(
-                self.table,
-                lambda stored: stored.join(statuses, customer, "left_anti").unionByName(versions),
-                like=versions,
-            )
+            days = merge_into(self._statuses, statuses, customer_day, latest)
+        if days:
+            self._rebuild(since=min(days))
+
+    def _rebuild(self, since: Partition) -> None:
+        stored, statuses = self.table.snapshot(), self._statuses.snapshot()
+        outdated = [end for end in stored.partitions() if end >= since]
+        versions = rebuild_history(
+            stored.read(outdated),
+            statuses.read(day for day in statuses.partitions() if day >= since),
+            CUSTOMER_KEY,
+            CUSTOMER_ATTRIBUTES,
+            F.col("_date"),
+            date.fromisoformat(*since),
+        )
+        self.table.publish(self.table.stage(versions), outdated, based_on=stored)
 
 
 def _usable(records: DataFrame) -> DataFrame:

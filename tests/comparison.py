@@ -52,6 +52,9 @@ CASES = [
     Case(silver.bronze_to_silver_customers, silver_sql.SILVER_CUSTOMERS),
     Case(silver.bronze_files_to_silver, silver_sql.FILE_LOAD_SUMMARY),
     Case(silver.normalize_sales, silver_sql.NORMALIZED_SALES),
+    Case(silver.normalize_inventory, silver_sql.NORMALIZED_INVENTORY),
+    Case(silver.dedup_sales, silver_sql.LATEST_ORDER_RECORDS),
+    Case(silver.dedup_inventory, silver_sql.LATEST_STOCK_RECORDS),
     Case(silver.business_key_hash, silver_sql.KEY_HASHES),
     Case(silver.status_enum_map, silver_sql.MAPPED_STATUSES),
     Case(silver.validate_sales, silver_sql.SALES_RECORD_FATES),
@@ -85,6 +88,7 @@ CASES = [
     Case(gold.validate_gold, gold_sql.GOLD_RULE_RESULTS),
     Case(gold.check_violations, gold_sql.CONSTRAINT_VIOLATIONS),
     Case(gold.fact_orphan_keys, gold_sql.ORPHAN_KEYS),
+    Case(gold.fact_reconciliation, gold_sql.FACTS_AGAINST_SILVER),
     Case(gold.revenue_overcount, gold_sql.OVERCOUNTED_REVENUE),
     Case(gold.registry_upsert, gold_sql.REGISTRY_ENTRIES),
     Case(serving.gold_catalog_publish, serving_sql.PUBLISHED_RELATIONS),
@@ -103,8 +107,10 @@ CASES = [
     Case(monitoring.job_success_rate, monitoring_sql.HOURLY_SUCCESS_RATE),
     Case(monitoring.failure_rate_alert, monitoring_sql.FAILURE_RATE_ALERTS),
     Case(monitoring.recent_failures, monitoring_sql.FAILED_RUNS),
+    Case(monitoring.job_incidents, monitoring_sql.INCIDENTS),
     Case(monitoring.source_freshness, monitoring_sql.LAST_WRITES),
     Case(monitoring.bronze_absence_alert, monitoring_sql.ABSENCE_ALERTS),
+    Case(monitoring.load_volume_check, monitoring_sql.LOAD_VOLUMES),
     Case(monitoring.function_failure_alert, monitoring_sql.FAILURE_BURSTS),
     Case(monitoring.heartbeat_absence_alert, monitoring_sql.MISSED_HEARTBEATS),
     Case(monitoring.dq_log_failures, monitoring_sql.LOGGED_RULE_FAILURES),

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,11 @@ def march(day: int) -> date:
     return date(2024, 3, day)
 
 
+def at(hours: float) -> datetime:
+    """The instant so many hours into March."""
+    return datetime(2024, 3, 1, tzinfo=UTC) + timedelta(hours=hours)
+
+
 def order(order_id: str | None, day: int = 1, **changes: Any) -> dict:
     """A raw order that passes every rule, delivered on the given day of March."""
     return {

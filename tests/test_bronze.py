@@ -55,7 +55,9 @@ def test_a_file_name_cannot_lead_out_of_its_folder(lake):
         land(lake, PARTNER_DROPS, ("../outside", "text"))
 
 
-def test_record_files_are_read_whatever_their_names(lake):
+@pytest.mark.parametrize("broadcast_files", [0, 100])
+def test_record_files_are_read_whatever_their_names(lake, monkeypatch, broadcast_files):
+    monkeypatch.setattr("tierflow.sources.bronze.BROADCAST_FILES", broadcast_files)
     names = ["_a.ndjson", ".b.ndjson", "%5Fa.ndjson", "c:d.ndjson", "e [1]+*.ndjson"]
     land(lake, "sales", *((name, json.dumps({"order_id": name})) for name in [*names, "f.txt"]))
     read = rows_of(read_bronze(lake, "sales"), "_arrival.file_id", "order_id")

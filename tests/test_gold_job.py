@@ -20,7 +20,7 @@ from tierflow.operators.dimensions import OPEN_END
 from tierflow.plans.catalog import publish_catalog
 from tierflow.plans.checks import ConstraintViolationError, write_checked
 from tierflow.plans.gold import load_gold
-from tierflow.plans.recovery import backfill, lost_fact_days, recover_facts
+from tierflow.plans.recovery import backfill, lost_fact_days, reconcile_days, recover_facts
 from tierflow.plans.silver import SilverNotLoadedError, load_records
 
 DAYS = [march(1), march(2), march(9)]
@@ -147,6 +147,21 @@ def test_a_partition_lost_from_storage_is_found_and_restored(after, copy_of, exp
     assert gold_rows(lake) == expected
 
 
+def test_a_day_loaded_into_silver_again_shows_as_outdated_until_it_is_recovered(
+    spark, after, copy_of
+):
+    lake = copy_of(after[-2])
+    restated = [order("A", amount=12.5), order("E")]
+    load_records(lake, "sales", bronze(spark, "sales", restated), [march(1)])
+    assert rows_of(reconcile_days(lake)) == [
+        (march(1), 2, 2, 1, 1, 1, -12.48, "OUTDATED"),
+        (march(2), 2, 2, 0, 0, 0, 0.0, "OK"),
+        (march(9), 1, 0, 1, 0, 0, -10.0, "MISSING"),
+    ]
+    recover_facts(lake, [march(1), march(9)])
+    assert rows_of(reconcile_days(lake), "status") == [("OK",)] * 3
+
+
 def test_only_the_affected_revenue_days_are_rewritten(spark, after, copy_of):
     lake = copy_of(after[-1])
     before = lake.gold(DAILY_REVENUE_SUMMARY).snapshot()

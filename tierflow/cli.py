@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
 from tierflow.feeds import SALES, find_feed
@@ -20,25 +21,46 @@ from tierflow.plans.catalog import publish_catalog
 from tierflow.plans.gold import OnViolation, load_gold
 from tierflow.plans.silver import load_silver
 from tierflow.queries import bronze, gold, monitoring, serving, silver, streams
+from tierflow.queries.dataset import SCHEMAS
 from tierflow.session import build_session
 from tierflow.sources.seed import seed_bronze
 from tierflow.sources.table import Table
 from tierflow.sources.upkeep import compact, retired_folders
+from tierflow.streaming.batches import read_inbox
+from tierflow.streaming.logs import FailureBursts, HourlySuccess, RunOutcomes, SourceSilences
+from tierflow.streaming.orders import CustomerHistory, DailyRevenue, LatestOrders
 from tierflow.streaming.silver import promote_files
 
 _SHOWN_ROWS = 50
 
-_QUERIES = {
+QUERIES = {
     name: query
     for module in (bronze, silver, gold, serving, monitoring, streams)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Each live table with the dataset table whose columns its input has.
+_LIVE_TABLES = {
+    "latest-orders": (LatestOrders, "bronze_sales"),
+    "daily-revenue": (DailyRevenue, "bronze_sales"),
+    "customer-history": (CustomerHistory, "bronze_sales"),
+    "job-success": (HourlySuccess, "run_log"),
+    "run-outcomes": (RunOutcomes, "run_log"),
+    "source-silences": (SourceSilences, "storage_log"),
+    "failure-bursts": (FailureBursts, "app_traces"),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Its arguments are checked before Spark starts or anything is written."""
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
+    if "parameters" in options:
+        try:
+            options["parameters"] = _typed(QUERIES[options["name"]], options["parameters"])
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tierflow").setLevel(logging.INFO)
     command, handler = options.pop("command"), options.pop("handler")
@@ -70,8 +92,11 @@ def _parser() -> argparse.ArgumentParser:
         "--sql": {"help": "a statement to run on the published names"},
         "--table": {"required": True, "help": "the table's folder or URI"},
         "--keep": {"type": int, "default": 30, "help": "how many versions must stay readable"},
-        "name": {"choices": sorted(_QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
+        "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
         "--data": {"required": True, "help": "the folder of an exported dataset"},
+        "--set": {"nargs": "+", "default": [], "dest": "parameters", "metavar": "PARAMETER=VALUE"},
+        "live_table": {"choices": list(_LIVE_TABLES)},
+        "--inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     }
     parser = argparse.ArgumentParser("tierflow")
@@ -92,6 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     gold_options = ("--window-days", "--on-violation", "--affected-only")
     add("gold", _gold, "--root", "--date", "--since", *gold_options)
     add("backfill", _backfill, "--root", "--date", "--since")
+    add("follow", _follow, "live_table", "--root", "--inbox", "--every")
+    add("reconcile", _reconcile, "--root", "--dates")
     add("recover-facts", recovery.recover_facts, "--root", "--dates")
     add("recover-bronze", _recover_bronze, "--root", "--source", "--responses", "--dates")
     add("publish", _publish, "--root", "--database", "--sql")
@@ -99,10 +126,29 @@ def _parser() -> argparse.ArgumentParser:
     add("audit-bronze", _audit_bronze, "--root")
     add("compact", _compact, "--root")
     add("retired", _retired, "--table", "--keep")
-    add("query", _query, "name", "--data", "--output")
+    add("query", _query, "name", "--data", "--set", "--output")
     return parser
 
 
+def _typed(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """``name=value`` texts as keyword arguments, each of the type of the parameter's default."""
+    parameters = inspect.signature(query).parameters.values()
+    types = {each.name: type(each.default) for each in parameters if each.default is not each.empty}
+    readers = {date: date.fromisoformat, datetime: _instant}
+    values = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in types:
+            raise ValueError(f"{query.__name__} takes the parameters {list(types)}, not {name!r}")
+        values[name] = readers.get(types[name], types[name])(text)
+    return values
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _seed(lake: Lake, day: date, since: date | None, orders: int) -> None:
     """Fill bronze with sample records."""
     for each in days_between(since or day, day):
@@ -139,6 +185,17 @@ def _backfill(lake: Lake, day: date, since: date | None) -> dict:
     return recovery.backfill(lake, since or day, day)
 
 
+def _follow(lake: Lake, live_table: str, inbox: str, every: str | None) -> None:
+    """Keep a live table current from the files that arrive in a folder."""
+    job, layout = _LIVE_TABLES[live_table]
+    job(lake).start(read_inbox(lake.spark, inbox, SCHEMAS[layout]), every).awaitTermination()
+
+
+def _reconcile(lake: Lake, days: list[date] | None) -> DataFrame:
+    """Show the load days whose facts do not agree with silver."""
+    return recovery.reconcile_days(lake, days).where("status != 'OK'").orderBy(F.desc("_date"))
+
+
 def _recover_bronze(lake: Lake, source: Feed, responses: str, days: list[date] | None) -> list:
     """Rebuild days from API responses, from bronze through to gold."""
     return recovery.recover_bronze(lake, source, lake.spark.read.parquet(responses), days)
@@ -176,7 +233,9 @@ def _retired(spark: SparkSession, table: str, keep: int) -> list[str]:
     return retired_folders(Table(spark, table), keep)
 
 
-def _query(spark: SparkSession, name: str, data: str, output: str | None) -> DataFrame | None:
+def _query(
+    spark: SparkSession, name: str, data: str, parameters: dict, output: str | None
+) -> DataFrame | None:
     """Run a job or report over an exported dataset."""
-    result = _QUERIES[name](spark, data)
+    result = QUERIES[name](spark, data, **parameters)
     return result.write.parquet(output) if output else result

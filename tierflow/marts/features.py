@@ -1,8 +1,9 @@
 """Per-customer features for model training."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierflow.functions.money import cents, money_mean, money_sum
@@ -26,27 +27,24 @@ def lifetime_features(facts: DataFrame, refreshed_at: datetime) -> DataFrame:
 def rolling_features(facts: DataFrame, days: int = 30) -> DataFrame:
     """A customer's features on each of their order days, from what was known before that day.
 
-    A row counts from the day after it was both ordered and loaded until its order is more than
-    ``days`` old. Rather than join each day to its rows, every row posts a change where it starts
-    and stops counting. Changes are summed per customer and day before a running total reads
-    them, so even the busiest customer's window holds one row per calendar day.
+    A row counts after the day on which it was both ordered and loaded, until its order is
+    ``days`` old. Rather than join each day to its rows, every row posts a change on those two
+    days. Changes are summed per customer and day before a running total reads them, so even the
+    busiest customer's window holds one row per calendar day.
     """
     rows = facts.dropna(subset=["customer_id", "order_date"]).withColumns(
-        {
-            "start": F.date_add(F.greatest("order_date", "_date"), 1),
-            "stop": F.date_add("order_date", days + 1),
-        }
+        {"known_on": F.greatest("order_date", "_date"), "last_day": F.date_add("order_date", days)}
     )
-    changes = _value_changes(rows).unionByName(_distinct_changes(rows), allowMissingColumns=True)
+    changes = _row_changes(rows).unionByName(_repeat_changes(rows), allowMissingColumns=True)
     daily = changes.groupBy("customer_id", "day").agg(
         F.bool_or("ordered").alias("ordered"),
         F.max("known_order").alias("known_order"),
         *(F.sum(name).alias(name) for name in ("orders", "products", "spend")),
     )
-    so_far = Window.partitionBy("customer_id").orderBy("day")
+    earlier = _preceding_rows(["customer_id"], "day")
 
     def running(name: str) -> Column:
-        return F.coalesce(F.sum(name).over(so_far), F.lit(0))
+        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
     return (
         daily.select(
@@ -55,7 +53,7 @@ def rolling_features(facts: DataFrame, days: int = 30) -> DataFrame:
             running("orders").alias(f"orders_{days}d"),
             running("products").alias(f"products_{days}d"),
             (running("spend").cast("double") / 100).alias(f"spend_{days}d"),
-            F.datediff("day", F.max("known_order").over(so_far)).alias("days_since_last_order"),
+            F.datediff("day", F.max("known_order").over(earlier)).alias("days_since_last_order"),
             "ordered",
         )
         .where("ordered")
@@ -63,44 +61,49 @@ def rolling_features(facts: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def _value_changes(rows: DataFrame) -> DataFrame:
-    """Order days, the days on which they become known, and the spend that enters and leaves."""
+def _row_changes(rows: DataFrame) -> DataFrame:
+    """Each row marks its order day, adds itself once it is known and leaves when it is too old."""
     # Spend is added and later subtracted, which only decimals undo exactly at any size.
-    amount = F.when(F.col("start") < F.col("stop"), cents(F.col("amount")).cast("decimal(38,0)"))
-    cells = rows.groupBy("customer_id", "order_date", "start", "stop").agg(
-        F.sum(amount).alias("cents")
-    )
-    return cells.selectExpr(
+    shares = {
+        "orders": F.col("order_id").isNotNull().cast("bigint"),
+        "products": F.col("product_id").isNotNull().cast("bigint"),
+        "spend": cents(F.col("amount")).cast("decimal(38,0)"),
+    }
+    counted = {name: F.when(_ever_counts(), share) for name, share in shares.items()}
+    return rows.withColumns(counted).selectExpr(
         "customer_id",
         """stack(3,
-            order_date, true,  NULL,       NULL,
-            start,      false, order_date, cents,
-            stop,       false, NULL,       -cents
-        ) AS (day, ordered, known_order, spend)""",
+            order_date, true,  NULL,       NULL,    NULL,      NULL,
+            known_on,   false, order_date, orders,  products,  spend,
+            last_day,   false, NULL,       -orders, -products, -spend
+        ) AS (day, ordered, known_order, orders, products, spend)""",
     )
 
 
-def _distinct_changes(rows: DataFrame) -> DataFrame:
-    """+1 where an order or product enters a customer's window and -1 where it leaves."""
+def _repeat_changes(rows: DataFrame) -> DataFrame:
+    """Take back an order or product on the days on which several rows have added it.
+
+    Of an item's rows with the same span only one counts, and only from where the item's earlier
+    spans have ended. Most items have a single row and post nothing.
+    """
     item = ["customer_id", "is_order", "item"]
     spans = (
-        rows.where(F.col("start") < F.col("stop"))
+        rows.where(_ever_counts())
         .selectExpr("*", "stack(2, true, order_id, false, product_id) AS (is_order, item)")
         .where(F.col("item").isNotNull())
-        .groupBy(*item, "start")
-        .agg(F.max("stop").alias("stop"))
-    )
-    # An item counts once, so a span begins only where the item's earlier spans have ended.
-    earlier = (
-        Window.partitionBy(F.xxhash64(*item), *item)
-        .orderBy("start")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .groupBy(*item, "known_on", "last_day")
+        .agg(F.count("*").alias("copies"))
     )
+    covered = F.max("last_day").over(_preceding_rows(item, "known_on"))
     step = F.col("step")
     return (
-        spans.withColumn("start", F.greatest("start", F.max("stop").over(earlier)))
-        .where(F.col("start") < F.col("stop"))
-        .selectExpr("customer_id", "is_order", "stack(2, start, 1, stop, -1) AS (day, step)")
+        spans.withColumn("new_after", F.least("last_day", F.greatest("known_on", covered)))
+        .where("copies > 1 OR new_after > known_on")
+        .selectExpr(
+            "customer_id",
+            "is_order",
+            "stack(3, known_on, -copies, new_after, 1L, last_day, copies - 1) AS (day, step)",
+        )
         .select(
             "customer_id",
             "day",
@@ -108,3 +111,13 @@ def _distinct_changes(rows: DataFrame) -> DataFrame:
             F.when(~F.col("is_order"), step).alias("products"),
         )
     )
+
+
+def _ever_counts() -> Column:
+    return F.col("known_on") < F.col("last_day")
+
+
+def _preceding_rows(key: Sequence[str], order: str) -> WindowSpec:
+    # Ids share long prefixes, so a leading hash makes the window's sort cheap.
+    window = Window.partitionBy(F.xxhash64(*key), *key).orderBy(order)
+    return window.rowsBetween(Window.unboundedPreceding, -1)

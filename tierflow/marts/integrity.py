@@ -39,6 +39,49 @@ def orphan_keys(facts: DataFrame, dimension: DataFrame, key: str, name: str) ->
     return missing.select(F.lit(name).alias("dimension"), "*").withColumnRenamed(key, "missing_key")
 
 
+def reconcile_facts(expected: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per load day, how the fact table differs from the facts that silver gives now.
+
+    A day is OK, MISSING from the facts, OUTDATED since silver was loaded again, or has NO_SILVER
+    to be checked against. Both sides go through one aggregation as a fingerprint per row, so
+    there is no join for a much-repeated order to blow up.
+    """
+    key = ["_date", "order_id"]
+    values = [F.col(name) for name in expected.columns if name not in key]
+    # The hash skips nulls, so it is also told where they are.
+    fingerprint = F.xxhash64(*values, *map(F.isnull, values)).alias("fingerprint")
+    described = (*key, fingerprint, cents(F.col("amount")).alias("cents"))
+    both = expected.select(*described, F.lit(False).alias("stored")).union(
+        facts.select(*described, F.lit(True))
+    )
+    stored, silver_rows, fact_rows = map(F.col, ("stored", "silver_rows", "fact_rows"))
+    orders = both.groupBy(key).agg(
+        F.count_if(~stored).alias("silver_rows"),
+        F.count_if(stored).alias("fact_rows"),
+        (F.min("fingerprint") != F.max("fingerprint")).alias("differs"),
+        F.sum(F.when(stored, F.col("cents")).otherwise(-F.col("cents"))).alias("cents"),
+    )
+    status = (
+        F.when(silver_rows == 0, "NO_SILVER")
+        .when(fact_rows == 0, "MISSING")
+        .when(F.expr("missing_orders + changed_orders + surplus_rows > 0"), "OUTDATED")
+        .otherwise("OK")
+    )
+    on_both_sides = F.least(silver_rows, fact_rows) > 0
+    return (
+        orders.groupBy("_date")
+        .agg(
+            F.sum(silver_rows).alias("silver_rows"),
+            F.sum(fact_rows).alias("fact_rows"),
+            F.count_if(fact_rows == 0).alias("missing_orders"),
+            F.count_if(on_both_sides & F.col("differs")).alias("changed_orders"),
+            F.sum(F.greatest(fact_rows - silver_rows, F.lit(0))).alias("surplus_rows"),
+            (F.sum(F.zeroifnull("cents")) / 100).alias("revenue_error"),
+        )
+        .withColumn("status", status)
+    )
+
+
 def restated_revenue(facts: DataFrame) -> DataFrame:
     """Per order day, how much of the reported revenue comes from outdated rows of its orders.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierflow.feed import Feed
 from tierflow.functions.json_text import member_types
 from tierflow.functions.times import HOUR, elapsed, parse_instant, utc_day
+from tierflow.operators.lookup import look_up
 from tierflow.sources.api import REQUEST, succeeded
 from tierflow.sources.uploads import FILE_KEY, standing_files
 
@@ -44,11 +45,11 @@ def resends(uploads: DataFrame, window_days: int) -> DataFrame:
     one original, however many copies there are.
     """
     digest = F.when(F.col("content") != "", F.unhex(F.sha2("content", 256)))
-    files = standing_files(uploads.select(*FILE_KEY, "file_id", digest.alias("digest")))
+    files = standing_files(uploads.select(*FILE_KEY, "file_id", digest.alias("digest"))).dropna()
     originals = files.groupBy("digest").agg(F.min(F.struct("_date", "file_id")).alias("original"))
     days_after = F.datediff("_date", "original._date")
     return (
-        files.join(originals, "digest")
+        look_up(files, originals, ["digest"])
         .where(F.col("file_id") != F.col("original.file_id"))
         .select(
             *("file_id", "_date", "file_name"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
 from tierflow.functions.times import parse_instant, utc_day
+from tierflow.operators.lookup import look_up
 from tierflow.operators.refine import load_counts, normalize, refine
 from tierflow.operators.validation import Rule, Severity
 
@@ -116,7 +117,7 @@ def resolutions(bronze: DataFrame, feed: Feed) -> DataFrame:
     each reject joins a single row.
     """
     key = list(feed.key)
-    # Both sides filter the key alike, so Spark can serve them from one scan and one shuffle.
+    # All uses filter the key alike, so Spark can serve them from one scan and one shuffle.
     has_key = reduce(and_, (F.col(name).isNotNull() for name in key))
     settled = refine(bronze, feed, fields=()).where(has_key)
     is_reject = F.col("_rule_name").isNotNull()
@@ -124,7 +125,7 @@ def resolutions(bronze: DataFrame, feed: Feed) -> DataFrame:
     good = settled.where(~is_reject).groupBy(key).agg(F.collect_list("_date").alias("good_days"))
     resolved_on = F.array_min(F.filter("good_days", lambda day: day >= F.col("_date")))
     return (
-        rejects.join(good, key, "left")
+        look_up(rejects, good, key)
         .select("_id", "_date", *key, "_rule_name", resolved_on.alias("resolved_on"))
         .withColumn("days_open", F.datediff("resolved_on", "_date"))
     )

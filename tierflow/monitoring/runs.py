@@ -2,10 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.functions.times import HOUR, ceil_units, from_units, hour_start, within_last
+from tierflow.functions.times import (
+    HOUR,
+    MINUTE,
+    ceil_units,
+    elapsed,
+    floor_units,
+    from_units,
+    hour_start,
+    within_last,
+)
 
 STARTED, SUCCEEDED, FAILED, CANCELLED = "InProgress", "Succeeded", "Failed", "Cancelled"
 INGEST_PREFIX = "ingest_"
@@ -65,6 +74,50 @@ def last_results(run_log: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def incidents(run_log: DataFrame) -> DataFrame:
+    """Each stretch of a job's failures, with the first later success, which ends it.
+
+    ``recovered_at`` and ``minutes_down`` are null while the incident lasts. The success is looked
+    for among the job's results of the same hour and then among one row for each later hour, so
+    no window holds a job's whole log.
+    """
+    time, failed = F.col("time_generated"), F.col("status") == FAILED
+    results = (
+        run_log.where(F.col("status").isin(SUCCEEDED, FAILED))
+        .select("job_name", "run_id", "status", time)
+        .distinct()
+        .withColumn("hour", floor_units(time, HOUR))
+    )
+    # Newest first, and a failure before a success of the same instant, which does not end it.
+    rest_of_hour = Window.partitionBy("job_name", "hour").orderBy(time.desc(), failed.desc())
+    success = F.when(~failed, time)
+    stretches = (
+        results.withColumn("next_success", F.min(success).over(rest_of_hour))
+        .groupBy("job_name", "hour", "next_success")
+        .agg(F.min(F.when(failed, time)).alias("started_at"), F.count_if(failed).alias("failures"))
+    )
+    later_hours = (
+        Window.partitionBy("job_name")
+        .orderBy(F.desc("hour"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    hours = (
+        stretches.groupBy("job_name", "hour")
+        .agg(F.min("next_success").alias("first_success"))
+        .select("job_name", "hour", F.min("first_success").over(later_hours).alias("later_success"))
+    )
+    return (
+        stretches.where("failures > 0")
+        .join(hours, ["job_name", "hour"])
+        .groupBy("job_name", F.coalesce("next_success", "later_success").alias("recovered_at"))
+        .agg(F.min("started_at").alias("started_at"), F.sum("failures").alias("failures"))
+        .select(
+            *("job_name", "started_at", "recovered_at", "failures"),
+            elapsed(F.col("started_at"), F.col("recovered_at"), MINUTE).alias("minutes_down"),
+        )
+    )
+
+
 def ingest_jobs(jobs: DataFrame) -> DataFrame:
     """The rows whose ``job_name`` is ``ingest_<source>``, with that ``source`` added."""
     name = F.col("job_name")

@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.json_text import text_members
-from tierflow.functions.times import MINUTE, floor_units, from_units, within_last
+from tierflow.functions.times import MINUTE, floor_units, from_units, utc_day, within_last
 from tierflow.operators.silences import silent_checks
 from tierflow.session import small_frame
 
@@ -84,12 +84,45 @@ def logged_rule_failures(traces: DataFrame, now: datetime, hours: int = 2) -> Da
 
 def rows_loaded(traces: DataFrame, now: datetime, hours: int) -> DataFrame:
     """Per ``source``, the records that ingestion has reported in the last hours."""
+    loads = _completed_loads(traces.where(within_last(F.col("time_generated"), hours, now)))
+    return loads.groupBy("source").agg(F.sum("records").alias("rows_loaded"))
+
+
+def load_volumes(traces: DataFrame, days: int = 7, factor: float = 2) -> DataFrame:
+    """Per source and day with a load, its records against the median of the ``days`` before.
+
+    A load that succeeds with a fraction of the usual records trips no other alert. A day is LOW
+    or HIGH if it is off by more than ``factor``, and has NO_BASELINE while under half of the
+    days before it have a load.
+    """
+    daily = (
+        _completed_loads(traces)
+        .groupBy("source", utc_day(F.col("time_generated")).alias("load_date"))
+        .agg(F.count("records").alias("loads"), F.sum("records").alias("records"))
+        .dropna()
+    )
+    before = Window.partitionBy("source").orderBy(F.unix_date("load_date")).rangeBetween(-days, -1)
+    median = F.percentile("records", 0.5).over(before)
+    records, usual = F.col("records"), F.col("usual_records")
+    status = (
+        F.when(usual.isNull(), "NO_BASELINE")
+        .when(records < usual / factor, "LOW")
+        .when(records > usual * factor, "HIGH")
+        .otherwise("OK")
+    )
+    baseline = F.when(F.count("*").over(before) >= days / 2, median)
+    return daily.withColumn("usual_records", baseline).withColumn("status", status)
+
+
+def _completed_loads(traces: DataFrame) -> DataFrame:
     return (
-        traces.where(within_last(F.col("time_generated"), hours, now))
-        .where(F.col("message") == "ingestion.complete")
-        .select(text_members(F.col("properties"), "source", "record_count").alias("details"))
-        .groupBy(F.col("details.source").alias("source"))
-        .agg(F.sum(_number(F.col("details.record_count"), r"\d+", "bigint")).alias("rows_loaded"))
+        traces.where(F.col("message") == "ingestion.complete")
+        .withColumn("details", text_members(F.col("properties"), "source", "record_count"))
+        .select(
+            "time_generated",
+            F.col("details.source").alias("source"),
+            _number(F.col("details.record_count"), r"\d+", "bigint").alias("records"),
+        )
     )
 
 

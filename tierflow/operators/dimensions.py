@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierflow.operators.lookup import look_up
+
 OPEN_END = date(9999, 12, 31)
 
 
@@ -82,7 +84,7 @@ def merge_history(
     closes_on = F.when(~values.eqNullSafe(following["values"]), following["valid_from"]).when(
         ~following["is_current"], following["valid_to"]
     )
-    continued = current.join(firsts, list(key), "left").withColumns(
+    continued = look_up(current, firsts, key).withColumns(
         {"valid_to": F.coalesce(closes_on, "valid_to"), "is_current": closes_on.isNull()}
     )
 
@@ -181,8 +183,7 @@ def join_as_of(
 
     Of overlapping versions the latest ``valid_from`` wins, then the greatest values. Facts never
     meet the range condition: it is decided once per distinct key and day, and only against
-    versions that can win. The facts then join that answer on key and day, which also spreads
-    a busy key over the calendar.
+    versions that can win. The facts then look that answer up by key and day.
     """
     spans = dimension.groupBy(*key, "valid_from", "valid_to").agg(
         F.max(F.struct("valid_from", *tracked)).alias("version")
@@ -205,7 +206,7 @@ def join_as_of(
         .groupBy(*key, day)
         .agg(F.max("version").alias("version"))
     )
-    return facts.join(answers, [*key, day], "left").select(*facts.columns, "version")
+    return look_up(facts, answers, [*key, day]).select(*facts.columns, "version")
 
 
 def _with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

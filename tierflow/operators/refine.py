@@ -49,6 +49,12 @@ def with_row_hash(records: DataFrame, feed: Feed) -> DataFrame:
     return records.withColumn("_row_hash", key_hash(*(cleaned(feed, name) for name in feed.key)))
 
 
+def deduplicate(versions: DataFrame, feed: Feed) -> DataFrame:
+    """Of cleaned records, keep the latest version of each business key and ``_date``."""
+    order = ["ingested_at", _arrival_column(versions)]
+    return latest_per_key(versions, [*feed.key, "_date"], order)
+
+
 def judge(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Clean each record and tell what the rules of both stages would do with it.
 
@@ -57,8 +63,7 @@ def judge(bronze: DataFrame, feed: Feed) -> DataFrame:
     quarantined.
     """
     raw = F.struct(*feed.fields, "_corrupt_record")
-    arrival = F.col("_arrival" if "_arrival" in bronze.columns else "_id")
-    records = bronze.withColumns({"_raw": raw, "_arrival": arrival})
+    records = bronze.withColumns({"_raw": raw, "_arrival": F.col(_arrival_column(bronze))})
     screened = apply_rules(records, feed.bronze_rules).withColumns(
         {"_bronze_rule": F.col("_rule_name"), "_bronze_flags": F.col("_dq_flags")}
     )
@@ -151,9 +156,8 @@ def record_fates(bronze: DataFrame, feed: Feed) -> DataFrame:
     """
     judged = judge(bronze, feed)
     versions = normalize(accepted(apply_rules(bronze, feed.bronze_rules)), feed)
-    order = [name for name in (*VERSION_ORDER, "_id") if name in versions.columns]
-    key = [*feed.key, "_date"]
-    winners = latest_per_key(versions.select(*key, *order), key, order)
+    arrival = F.col(_arrival_column(bronze)).alias("_arrival")
+    winners = deduplicate(versions.select(*feed.key, "_date", "ingested_at", "_id", arrival), feed)
     settled = F.col("_won").isNotNull() | _rejected_at("bronze")
     outcome = F.when(~settled, "superseded").when(F.col("stage").isNull(), "clean")
     return judged.join(winners.select("_id", F.lit(True).alias("_won")), "_id", "left").select(
@@ -166,6 +170,10 @@ def record_fates(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _arrival_column(records: DataFrame) -> str:
+    return "_arrival" if "_arrival" in records.columns else "_id"
+
+
 def _rejected_at(stage: str) -> Column:
     return F.col("stage").eqNullSafe(stage)
 

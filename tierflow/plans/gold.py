@@ -127,6 +127,7 @@ def _not_outdated(
     merged_through = date.fromisoformat(stored.marks.get(_MERGED_THROUGH, str(date.min)))
     if any(day < merged_through for day in days):
         is_old = F.col("_date") < merged_through
-        unknown = rows.where(is_old).join(stored.read(), list(key), "left_anti")
+        known = stored.read().select(*key).distinct()
+        unknown = rows.where(is_old).join(known, list(key), "left_anti")
         rows = rows.where(~is_old).unionByName(unknown)
     return rows, {_MERGED_THROUGH: str(max([merged_through, *days]))}

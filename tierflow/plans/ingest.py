@@ -85,8 +85,11 @@ def land_files(
     root, name = lake.path("bronze"), F.col("file_name")
     stored_as = F.when(F.col("source").isin(list(unparsed)), name).otherwise(readable_name(name))
     named = uploads.select("file_id", *FILE_KEY, stored_as.alias("stored_as"), "content")
-    receipts = write_files(standing_files(named), FileSystem(lake.spark, root).uri(root))
-    with cached(receipts) as landed:
+    files = FileSystem(lake.spark, root)
+    with (
+        files.new_folder(root, "_landing-") as drafts,
+        cached(write_files(standing_files(named), files.uri(root), drafts.name)) as landed,
+    ):
         file_counts = dict(sorted(landed.groupBy("_date").count().collect()))
         lake.upload_log.append(landed.hint("rebalance"))
     for day, count in file_counts.items():

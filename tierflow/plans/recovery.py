@@ -11,7 +11,10 @@ from tierflow.feed import Feed
 from tierflow.feeds import INVENTORY, SALES, find_feed
 from tierflow.functions.times import windows_ending
 from tierflow.lake import Lake
+from tierflow.marts.inputs import order_facts
+from tierflow.marts.integrity import reconcile_facts
 from tierflow.marts.tables import DIM_PRODUCT, FACT_ORDERS
+from tierflow.operators.validation import accepted, apply_rules
 from tierflow.plans.gold import checked_silver, load_gold, merge_products, replace_facts
 from tierflow.plans.ingest import ingest_api
 from tierflow.plans.metrics import refresh_metrics
@@ -65,6 +68,17 @@ def lost_fact_days(lake: Lake) -> list[date]:
     return sorted(_days_of(lost))
 
 
+def reconcile_days(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
+    """Compare the facts of the given days, or of all, with what a load would write now.
+
+    A day that is MISSING or OUTDATED is put right by ``recover_facts``.
+    """
+    feed = find_feed(SALES.name)
+    sales = accepted(apply_rules(lake.silver(feed.name).read(days), feed.gold_rules))
+    expected = order_facts(sales)
+    return reconcile_facts(expected, lake.gold(FACT_ORDERS).read(days, like=expected))
+
+
 def recover_facts(lake: Lake, days: Sequence[date] | None = None) -> list[date]:
     """Run the fact load again for the given days, by default the lost ones.
 

@@ -228,3 +228,10 @@ SELECT source, _date,
     count(*) AS records, max(lag_days)::INT AS max_lag_days
 FROM (SELECT *, _date - happened::DATE AS lag_days FROM ({EVENT_TIMES})) GROUP BY ALL
 """
+
+# What the estimated quantiles are measured against.
+SORTED_LAGS = f"""
+SELECT source, _date, list(lag ORDER BY lag) AS lags
+FROM (SELECT *, (epoch_us(picked_up) - epoch_us(happened)) / 3600e6 AS lag FROM ({EVENT_TIMES}))
+WHERE lag IS NOT NULL GROUP BY source, _date
+"""

@@ -13,7 +13,7 @@ from tierflow.functions.times import days_ending
 from tierflow.lake import Lake
 from tierflow.marts import inputs, views
 from tierflow.marts.features import lifetime_features, rolling_features
-from tierflow.marts.integrity import audit_tables, orphan_keys, restated_revenue
+from tierflow.marts.integrity import audit_tables, orphan_keys, reconcile_facts, restated_revenue
 from tierflow.marts.metrics import daily_revenue
 from tierflow.marts.tables import (
     CUSTOMER_FEATURES,
@@ -179,12 +179,13 @@ def checked_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("_date")
         .agg(F.count("*").alias("written_rows"), money_sum(F.col("amount")).alias("written_amount"))
     )
-    refused = (F.col("offered_rows") - F.col("written_rows")).alias("refused_rows")
+    refused = lake.quarantine.read().groupBy("_date").agg(F.count("*").alias("refused_rows"))
     return (
         small_frame(spark, offered, per_day.schema)
         .join(written, "_date", "left")
+        .join(refused, "_date", "left")
         .fillna(0)
-        .select("_date", "offered_rows", "written_rows", refused, "written_amount")
+        .select("_date", "offered_rows", "written_rows", "refused_rows", "written_amount")
     )
 
 
@@ -266,6 +267,12 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which load days of the fact table are missing or no longer agree with silver."""
+    expected = inputs.order_facts(_silver_sales(spark, data_dir))
+    return reconcile_facts(expected, read_stored(spark, data_dir, FACT_ORDERS))
+
+
 def revenue_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's revenue is counted twice because an order was delivered again."""
     return restated_revenue(read_stored(spark, data_dir, FACT_ORDERS))

@@ -6,6 +6,7 @@ from tierflow.queries.shared_sql import (
     KNOWN_STATUSES,
     SILVER_FACTS,
     facts_of,
+    in_cents,
     in_utc,
     money_average,
     money_total,
@@ -262,6 +263,30 @@ FROM (
 WHERE missing_key IS NOT NULL GROUP BY ALL
 """
 
+FACTS_AGAINST_SILVER = f"""
+WITH silver AS ({SILVER_FACTS}), facts AS (
+    SELECT *, row_number() OVER (PARTITION BY _date, order_id) AS copy FROM stored_orders
+), paired AS (
+    SELECT _date, order_id, copy, silver._date IS NOT NULL AS in_silver,
+        in_silver AND coalesce(copy, 1) = 1 AS expected,
+        coalesce(facts.amount, 0) AS stored, if(expected, silver.amount, 0) AS due,
+        row(silver.customer_id, silver.product_id, silver.quantity, silver.unit_price,
+            silver.amount, silver.status, silver.order_date)
+        IS DISTINCT FROM row(facts.customer_id, facts.product_id, facts.quantity, facts.unit_price,
+            facts.amount, facts.status, facts.order_date) AS differs
+    FROM silver FULL JOIN facts USING (_date, order_id)
+)
+SELECT _date, count(*) FILTER (expected) AS silver_rows, count(copy) AS fact_rows,
+    count(*) FILTER (copy IS NULL) AS missing_orders,
+    count(DISTINCT order_id) FILTER (in_silver AND copy > 0 AND differs) AS changed_orders,
+    count(*) FILTER (NOT expected) AS surplus_rows,
+    sum({in_cents("stored")} - {in_cents("due")})::DOUBLE / 100 AS revenue_error,
+    CASE WHEN silver_rows = 0 THEN 'NO_SILVER' WHEN fact_rows = 0 THEN 'MISSING'
+        WHEN missing_orders + changed_orders + surplus_rows > 0 THEN 'OUTDATED' ELSE 'OK'
+    END AS status
+FROM paired GROUP BY _date
+"""
+
 OVERCOUNTED_REVENUE = f"""
 SELECT order_date, count(*) AS fact_rows, count(*) FILTER (NOT stands) AS outdated_rows,
     coalesce({money_total("amount")}, 0) AS reported_revenue,

@@ -23,6 +23,11 @@ def recent_failures(spark: SparkSession, data_dir: str, now: datetime = REPORT_T
     return runs.failed_runs(read_table(spark, data_dir, "run_log"), now)
 
 
+def job_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of failures of a job, and how long it took to recover."""
+    return runs.incidents(read_table(spark, data_dir, "run_log"))
+
+
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """When each source last wrote to bronze, and whether that is too long ago."""
     return storage.freshness(read_table(spark, data_dir, "storage_log"), now)
@@ -34,6 +39,11 @@ def bronze_absence_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.absence_alerts(read_table(spark, data_dir, "storage_log"), expected)
 
 
+def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's daily record count, marked where it is far from that of the week before."""
+    return traces.load_volumes(read_table(spark, data_dir, "app_traces"))
+
+
 def function_failure_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute windows in which an ingestion app failed more than ten times."""
     return traces.failure_bursts(read_table(spark, data_dir, "app_traces"))

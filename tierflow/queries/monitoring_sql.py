@@ -47,6 +47,40 @@ SELECT time_generated, job_name, run_id, error_message FROM {_RUNS}
 WHERE status = 'Failed' AND {_recent(2)} ORDER BY time_generated DESC
 """
 
+INCIDENTS = f"""
+WITH failures AS (
+    SELECT DISTINCT job_name, run_id, time_generated FROM {_RUNS} WHERE status = 'Failed'
+), successes AS (
+    SELECT DISTINCT job_name, time_generated AS recovered_at FROM {_RUNS} WHERE status = 'Succeeded'
+)
+SELECT failures.job_name, min(time_generated) AS started_at, recovered_at, count(*) AS failures,
+    (epoch_us(recovered_at) - epoch_us(started_at)) / 60e6 AS minutes_down
+FROM failures ASOF LEFT JOIN successes
+    ON failures.job_name = successes.job_name AND time_generated < recovered_at
+GROUP BY failures.job_name, recovered_at
+"""
+
+LOAD_VOLUMES = rf"""
+WITH loads AS (
+    SELECT doc ->> 'source' AS source, time_generated::DATE AS load_date,
+        TRY_CAST(regexp_extract(doc ->> 'record_count', '^\d+$') AS BIGINT) AS loaded
+    FROM {_TRACES} WHERE message = 'ingestion.complete'
+), daily AS (
+    SELECT source, load_date, count(*) AS loads, sum(loaded)::BIGINT AS records
+    FROM loads WHERE source IS NOT NULL AND loaded IS NOT NULL GROUP BY ALL
+), compared AS (
+    SELECT *, (
+        SELECT if(count(*) >= 4, median(earlier.records), NULL) FROM daily AS earlier
+        WHERE earlier.source = daily.source AND daily.load_date - earlier.load_date BETWEEN 1 AND 7
+    ) AS usual_records
+    FROM daily
+)
+SELECT *, CASE WHEN usual_records IS NULL THEN 'NO_BASELINE'
+    WHEN records < usual_records / 2 THEN 'LOW' WHEN records > usual_records * 2 THEN 'HIGH'
+    ELSE 'OK' END AS status
+FROM compared
+"""
+
 LAST_WRITES = f"""
 SELECT source, max(time_generated) AS last_write, date_diff('hour', last_write, {NOW}) AS age_hours,
     count(*) AS file_count, if(age_hours > 6, 'STALE', 'OK') AS status

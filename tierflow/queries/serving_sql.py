@@ -128,3 +128,36 @@ PUBLISHED_RELATIONS = " UNION ALL ".join(
         ("v_daily_revenue_summary", "view", REVENUE_TREND),
     )
 )
+
+# The remaining statements give what the estimates and models are measured against.
+EXACT_ACTIVE_CUSTOMERS = """
+WITH facts AS (
+    SELECT * FROM stored_orders WHERE order_date IS NOT NULL AND customer_id IS NOT NULL
+), recent AS (
+    SELECT day, day - order_date AS age, customer_id
+    FROM (SELECT DISTINCT order_date AS day FROM facts)
+    JOIN facts ON order_date BETWEEN day - 29 AND day
+)
+SELECT day AS order_date, count(*) FILTER (age = 0) AS fact_rows,
+    count(DISTINCT customer_id) FILTER (age = 0) AS customers_1d,
+    count(DISTINCT customer_id) FILTER (age < 7) AS customers_7d,
+    count(DISTINCT customer_id) AS customers_30d
+FROM recent GROUP BY day
+"""
+
+CUSTOMER_PROFILES = f"""
+SELECT customer_id, ln(1 + total_orders) AS orders, ln(1 + greatest(total_spend, 0)) AS spend,
+    ln(1 + distinct_products) AS products,
+    greatest(least(DATE '2024-03-01' - last_order_date, 365), 0)::DOUBLE AS idle_days
+FROM ({LIFETIME_FEATURES}) WHERE customer_id IS NOT NULL
+"""
+
+KNOWN_CUSTOMERS = """
+SELECT customer_id, count(DISTINCT order_id) FILTER (known) AS known_orders,
+    max(order_date) FILTER (known) AS last_order,
+    bool_or(order_date BETWEEN DATE '2024-02-01' AND DATE '2024-02-28') AS ordered_again
+FROM (
+    SELECT *, order_date < DATE '2024-02-01' AND _date < DATE '2024-02-01' AS known
+    FROM stored_orders WHERE customer_id IS NOT NULL)
+GROUP BY customer_id HAVING bool_or(known)
+"""

@@ -62,8 +62,22 @@ def bronze_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records with stripped ids, a lower-case status and their times as instants."""
-    records = read_records(spark, data_dir, SALES)
-    return refine.normalize(records, SALES).select("_id", *SALES.fields)
+    return _normalized(spark, data_dir, SALES).drop("_date")
+
+
+def normalize_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock snapshots with stripped keys and names and their times as instants."""
+    return _normalized(spark, data_dir, INVENTORY).drop("_date")
+
+
+def dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest record of each order and day, whether or not it would pass the rules."""
+    return refine.deduplicate(_normalized(spark, data_dir, SALES), SALES)
+
+
+def dedup_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest snapshot of each product, sku and day, whether or not it would pass the rules."""
+    return refine.deduplicate(_normalized(spark, data_dir, INVENTORY), INVENTORY)
 
 
 def business_key_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +168,11 @@ def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.resolutions(read_records(spark, data_dir, SALES), SALES)
 
 
+def _normalized(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    records = read_records(spark, data_dir, feed)
+    return refine.normalize(records, feed).select("_id", "_date", *feed.fields)
+
+
 def _load(spark: SparkSession, data_dir: str, feed: Feed) -> Lake:
     lake = Lake.scratch(spark)
     load_records(lake, feed, read_records(spark, data_dir, feed))

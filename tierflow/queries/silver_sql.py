@@ -63,6 +63,26 @@ SELECT _id, order_id, customer_id, product_id, quantity, unit_price, amount, sta
 FROM ({SALES_FATES})
 """
 
+NORMALIZED_INVENTORY = f"""
+SELECT _id, product_id, sku, name, category, stock_qty, reorder_level, unit_cost, last_updated,
+    ingested_at
+FROM ({INVENTORY_FATES})
+"""
+
+LATEST_ORDER_RECORDS = f"""
+SELECT _id, _date, cleaned.* EXCLUDE (_id)
+FROM ({NORMALIZED_SALES}) AS cleaned JOIN (SELECT _id, _date FROM bronze_sales) USING (_id)
+QUALIFY row_number() OVER (
+    PARTITION BY _date, order_id ORDER BY ingested_at DESC NULLS LAST, _id DESC) = 1
+"""
+
+LATEST_STOCK_RECORDS = f"""
+SELECT _id, _date, cleaned.* EXCLUDE (_id)
+FROM ({NORMALIZED_INVENTORY}) AS cleaned JOIN (SELECT _id, _date FROM bronze_inventory) USING (_id)
+QUALIFY row_number() OVER (
+    PARTITION BY _date, product_id, sku ORDER BY ingested_at DESC NULLS LAST, _id DESC) = 1
+"""
+
 KEY_HASHES = """
 SELECT 'sales' AS _source, _id, sha256(coalesce(trim(order_id, ' '), chr(0))) AS _row_hash
 FROM bronze_sales

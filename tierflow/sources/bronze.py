@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
@@ -19,9 +19,13 @@ from tierflow.functions.csv_text import cell_text, cell_value, split_cells
 from tierflow.functions.json_text import parse_json
 from tierflow.functions.text import is_blank
 from tierflow.lake import Lake
+from tierflow.operators.lookup import look_up
 from tierflow.session import small_frame
 from tierflow.sources.filesystem import FileSystem
 
+# The upload numbers of this many files are broadcast, which spares the records a shuffle.
+BROADCAST_FILES = 200_000
+
 _LINES = "line string, _id bigint, _date date, file_name string, split_start bigint"
 _FILE = ["_date", "file_name"]
 
@@ -36,7 +40,7 @@ def bronze_days(lake: Lake, source: str) -> list[date]:
 def read_bronze(lake: Lake, source: str | Feed, days: Sequence[date] | None = None) -> DataFrame:
     """The records of the given days, or of all. A day without a folder has none."""
     feed = find_feed(source)
-    return parse_lines(lake, feed, read_lines(lake, feed, days))
+    return parse_lines(lake, feed, read_lines(lake, feed, days), days)
 
 
 def read_lines(lake: Lake, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
@@ -72,21 +76,24 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lake: Lake, feed: Feed, lines: DataFrame) -> DataFrame:
-    """Turn located lines into bronze records.
+def parse_lines(
+    lake: Lake, feed: Feed, lines: DataFrame, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Turn located lines, which are from the given days or from any, into bronze records.
 
     ``_arrival`` orders them by upload number, then by file name and position in the file. Files
     that are not in the upload log count as the earliest.
     """
     parsers = {"ndjson": _parse_ndjson, "csv": _parse_csv}
-    numbered = _with_upload_number(lake, feed, lines)
+    corrupt = F.when(F.col("record").isNull(), F.col("line")).alias("_corrupt_record")
+    columns = ("record", corrupt, "_id", *_FILE, "split_start")
     parsed = (
-        parsers[name](numbered.where(has_format(name)), feed).select(*numbered.columns, "record")
+        parsers[name](lines.where(has_format(name)), feed).select(*columns)
         for name in feed.file_formats
     )
-    return reduce(DataFrame.union, parsed).select(
+    return _with_upload_number(lake, feed, reduce(DataFrame.union, parsed), days).select(
         "record.*",
-        F.when(F.col("record").isNull(), F.col("line")).alias("_corrupt_record"),
+        "_corrupt_record",
         "_id",
         F.lit(feed.name).alias("_source"),
         "_date",
@@ -95,17 +102,21 @@ def parse_lines(lake: Lake, feed: Feed, lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_upload_number(lake: Lake, feed: Feed, lines: DataFrame) -> DataFrame:
+def _with_upload_number(
+    lake: Lake, feed: Feed, records: DataFrame, days: Sequence[date] | None
+) -> DataFrame:
     log = lake.upload_log.snapshot()
     if not log.folders:
-        return lines.withColumn("file_id", F.lit(None).cast("bigint"))
-    numbers = (
-        log.read()
-        .where(F.col("source") == feed.name)
-        .groupBy("_date", F.col("stored_as").alias("file_name"))
-        .agg(F.max("file_id").alias("file_id"))
+        return records.withColumn("file_id", F.lit(None).cast("bigint"))
+    logged = log.read().where(F.col("source") == feed.name)
+    if days is not None:
+        logged = logged.where(F.col("_date").isin(list(days)))
+    numbers = logged.groupBy("_date", F.col("stored_as").alias("file_name")).agg(
+        F.max("file_id").alias("file_id")
     )
-    return lines.join(numbers, _FILE, "left")
+    if logged.count() <= BROADCAST_FILES:
+        return records.join(F.broadcast(numbers), _FILE, "left")
+    return look_up(records, numbers, _FILE)
 
 
 def _parse_ndjson(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -115,9 +126,10 @@ def _parse_ndjson(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _parse_csv(lines: DataFrame, feed: Feed) -> DataFrame:
-    # Both scans cut the same file listing into the same splits, so their line numbers agree.
-    headers = lines.where("split_start = 0").groupBy(_FILE).agg(F.min("_id").alias("_id"))
-    body = lines.join(headers.select("_id"), "_id", "left_anti").where(~is_blank(F.col("line")))
+    # Lines are numbered within their file split, so a window is never larger than one split.
+    in_split = F.row_number().over(Window.partitionBy(*_FILE, "split_start").orderBy("_id"))
+    marked = lines.withColumn("is_header", (F.col("split_start") == 0) & (in_split == 1))
+    body = marked.where(~F.col("is_header") & ~is_blank(F.col("line")))
 
     texts = {f"text_{at}": cell_text(F.get("cells", at)) for at in range(len(feed.fields))}
     values = {

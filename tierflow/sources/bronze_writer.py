@@ -47,8 +47,7 @@ def _replacing_folders(lake: Lake, source: str, days: Sequence[date], ending: st
     Raw data cannot be made again, so a replaced folder is kept under ``bronze/_superseded``.
     """
     files = FileSystem(lake.spark, lake.path("bronze"))
-    staging = files.new_folder(lake.path("bronze"), "_landing-")
-    try:
+    with files.new_folder(lake.path("bronze"), "_landing-") as staging:
         yield staging.path
         for day in days:
             ready, target = f"{staging.path}/_date={day}", lake.path("bronze", source, day)
@@ -59,5 +58,3 @@ def _replacing_folders(lake: Lake, source: str, days: Sequence[date], ending: st
             if files.exists(target):
                 files.move(target, lake.path("bronze", "_superseded", source, day, uuid.uuid4()))
             files.move(ready, target)
-    finally:
-        staging.discard()

@@ -1,6 +1,7 @@
 """Small metadata operations on any file system that Spark can reach."""
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,12 @@ class FileSystem:
         statuses = self._fs.listStatus(self._path(folder))
         return sorted(status.getPath().getName() for status in statuses)
 
+    def last_child(self, folder: str, ending: str) -> str | None:
+        """The greatest name in a folder that has the ending, without fetching all the others."""
+        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        matches = self._fs.globStatus(self._path(f"{escaped}/*{ending}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -81,7 +88,10 @@ class FileSystem:
 
 
 class OwnFolder:
-    """A folder that this run named. These are the only folders that the library removes."""
+    """A folder that this run named. These are the only folders that the library removes.
+
+    As a context manager it lasts until the end of the block.
+    """
 
     def __init__(self, path: str, hadoop_fs, hadoop_path):
         self.path = path
@@ -89,6 +99,12 @@ class OwnFolder:
         self._fs = hadoop_fs
         self._hadoop_path = hadoop_path
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
     def discard(self) -> None:
         self._fs.delete(self._hadoop_path, True)
 

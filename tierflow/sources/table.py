@@ -231,11 +231,12 @@ class Table:
         return tuple(folders)
 
     def _current_number(self) -> int:
-        names = self.files.children(self._versions_path)
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers and set(self.files.children(self.path)) - {"_data", "_versions"}:
+        newest = self.files.last_child(self._versions_path, ".json")
+        if newest:
+            return int(newest.removesuffix(".json"))
+        if set(self.files.children(self.path)) - {"_data", "_versions"}:
             raise OSError(f"{self.path} holds files but is not a table of this library")
-        return max(numbers, default=0)
+        return 0
 
     def _version_path(self, number: int) -> str:
         return f"{self._versions_path}/{number:010d}.json"

@@ -30,18 +30,19 @@ def readable_name(name: Column) -> Column:
     return name
 
 
-def write_files(files: DataFrame, root_uri: str) -> DataFrame:
+def write_files(files: DataFrame, root_uri: str, drafts: str) -> DataFrame:
     """Have the executors write each file to ``<root>/<source>/<date>/<stored_as>``.
 
     Spark's writers can neither name a file nor leave its bytes alone, hence the Python task.
     Nothing is written until the result is computed. In it, ``content`` is replaced by the
-    ``size_bytes`` and ``sha256`` of what was written. Each file is renamed into place, so a lost
-    or repeated task leaves no partial file under a real name.
+    ``size_bytes`` and ``sha256`` of what was written. Each file is written in ``<root>/<drafts>``
+    and renamed into place, so a lost or repeated task leaves no partial file in a day's folder.
     """
     root_uri, described = _arrow_uri(root_uri), files.drop("content")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = pyarrow.fs.FileSystem.from_uri(root_uri)
+        storage.create_dir(f"{root}/{drafts}")
         made = set()
         for batch in batches:
             digests = []
@@ -51,7 +52,7 @@ def write_files(files: DataFrame, root_uri: str) -> DataFrame:
                 if folder not in made:
                     storage.create_dir(folder)
                     made.add(folder)
-                draft = f"{folder}/.{uuid.uuid4().hex}.landing"
+                draft = f"{root}/{drafts}/{uuid.uuid4().hex}"
                 with storage.open_output_stream(draft, compression=None) as stream:
                     stream.write(data)
                 storage.move(draft, target)

@@ -72,7 +72,7 @@ def merge_into(
     stored = table.snapshot()
     places = batch.select(*table.partition_by)
     if stored.folders and not set(table.partition_by) <= set(key):
-        known = stored.read().join(batch, list(key), "left_semi")
+        known = stored.read().join(batch.select(*key).distinct(), list(key), "left_semi")
         places = places.union(known.select(*table.partition_by))
     touched = partitions_of(table, places)
     merged = combine(stored.read(touched, like=batch).unionByName(batch))

@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tierflow.lake import Lake
 from tierflow.sources.table import Marks, Table
@@ -37,6 +38,11 @@ class Batch:
         return f"stream {self.stream_id}"
 
 
+def read_inbox(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
+    """The stream of the Parquet files that arrive in a folder or below it."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

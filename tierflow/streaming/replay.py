@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.session import scratch_folder
 from tierflow.sources.filesystem import FileSystem
+from tierflow.streaming.batches import read_inbox
 
 DELIVERIES = 3
 
@@ -44,5 +45,4 @@ def replay(
         rows.write.parquet(f"{waiting}/delivery=0")
     for number in due:
         files.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        start(reader.parquet(inbox)).awaitTermination()
+        start(read_inbox(spark, inbox, rows.schema)).awaitTermination()

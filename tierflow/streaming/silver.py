@@ -1,17 +1,18 @@
 """Promoting bronze files to silver as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.feed import Feed
 from tierflow.feeds import find_feed
 from tierflow.lake import Lake
-from tierflow.operators.latest import latest_per_key
 from tierflow.operators.quarantine import quarantine_rows
 from tierflow.operators.refine import (
-    VERSION_ORDER,
     as_silver,
     contenders,
+    deduplicate,
     load_counts,
     load_outcomes,
     refine,
@@ -34,10 +35,7 @@ def promote_files(lake: Lake, source: str | Feed, every: str | None = None) -> S
     feed = find_feed(source)
     home = lake.path("silver", "_streams", feed.name)
     winners = Table(lake.spark, f"{home}/winners", ["_date"])
-    key = [*feed.key, "_date"]
-
-    def latest(versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, key, VERSION_ORDER)
+    key, latest = [*feed.key, "_date"], partial(deduplicate, feed=feed)
 
     def update_silver(refined: DataFrame) -> None:
         columns = [*feed.fields, "_date", "_arrival", "_rule_name", "_dq_flags"]

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from tests.faults import Stopped
 from tests.samples import bronze, frame, march, order, rows_of, side_by_side, stock
 from tierflow.feed import NO_CORRUPT_RECORD, Feed
+from tierflow.feeds import register_feed
 from tierflow.lake import Lake
 from tierflow.operators.validation import Rule
 from tierflow.plans.silver import LoadedDay, load_records, load_silver
@@ -134,5 +135,7 @@ def test_a_new_source_needs_only_a_declaration(spark, lake, file_format):
     dated = frame(spark, columns, [(march(1), *record) for record in records])
     write_records(lake, returns, dated, [march(1)])
 
-    assert load_silver(lake, returns, march(1)) == [LoadedDay("returns", march(1), 3, 1, 1, 0, 1, 0)]
+    register_feed(returns)
+    report = load_silver(lake, "returns", march(1))
+    assert report == [LoadedDay("returns", march(1), 3, 1, 1, 0, 1, 0)]
     assert rows_of(lake.silver("returns").read(), "return_id", "reason") == [(1, '"late", too')]

@@ -15,11 +15,14 @@ _NUMBER_PATTERNS = {
 
 
 def split_cells(line: Column) -> Column:
-    """The line's cells, still in their quotes; null if a quoted cell is not closed properly."""
+    """The line's cells, still in their quotes. They end before one that is not closed properly."""
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        F.array_join(cells, ",") == line, cells
-    )
+    return F.when(line.contains('"'), cells).otherwise(F.split(line, ","))
+
+
+def is_whole_line(cells: Column, line: Column) -> Column:
+    """True if ``split_cells`` got to the end of the line."""
+    return F.array_join(cells, ",") == line
 
 
 def cell_text(cell: Column) -> Column:

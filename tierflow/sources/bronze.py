@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
 from tierflow.feeds import find_feed
-from tierflow.functions.csv_text import cell_text, cell_value, split_cells
+from tierflow.functions.csv_text import cell_text, cell_value, is_whole_line, split_cells
 from tierflow.functions.json_text import parse_json
 from tierflow.functions.text import is_blank
 from tierflow.lake import Lake
@@ -137,6 +137,7 @@ def _parse_csv(lines: DataFrame, feed: Feed) -> DataFrame:
         for at, data_type in enumerate(feed.fields.values())
     }
     fits = F.array_size("cells") == len(feed.fields)
+    fits &= is_whole_line(F.col("cells"), F.col("line"))
     for text, value in zip(texts, values):
         fits &= F.col(text).isNull() | F.col(value).isNotNull()
     record = F.struct(*(F.col(value).alias(name) for value, name in zip(values, feed.fields)))

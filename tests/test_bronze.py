@@ -14,6 +14,7 @@ from tests.samples import frame, march, rows_of
 from tierflow.feeds import PARTNER_DROPS, SALES
 from tierflow.lake import Lake
 from tierflow.plans.ingest import LandedDay, audit_files, ingest_api, land_files
+from tierflow.queries.dataset import read_table
 from tierflow.sources.bronze import read_bronze
 
 
@@ -42,6 +43,12 @@ def landed_records(lake: Lake, day: int) -> list:
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
+@pytest.fixture(params=[0, 3400, 2**20], ids=["in splits", "by size", "whole"])
+def any_file_size(request, monkeypatch) -> None:
+    """Runs a test with its files counted as large, as some of each kind, and as small."""
+    monkeypatch.setattr("tierflow.sources.lines.SMALL_FILE_BYTES", request.param)
+
+
 def test_partner_files_land_byte_for_byte_and_the_last_upload_stands(lake):
     files = {"_hidden": "a\r\nb", "100% #1 é.gz": "☕\x00", "empty": "", "again": "second"}
     for _ in range(2):
@@ -56,6 +63,7 @@ def test_a_file_name_cannot_lead_out_of_its_folder(lake):
 
 
 @pytest.mark.parametrize("broadcast_files", [0, 100])
+@pytest.mark.usefixtures("any_file_size")
 def test_record_files_are_read_whatever_their_names(lake, monkeypatch, broadcast_files):
     monkeypatch.setattr("tierflow.sources.bronze.BROADCAST_FILES", broadcast_files)
     names = ["_a.ndjson", ".b.ndjson", "%5Fa.ndjson", "c:d.ndjson", "e [1]+*.ndjson"]
@@ -78,11 +86,22 @@ def test_lines_that_do_not_fit_the_schema_are_kept_whole(lake):
     }
 
 
+@pytest.mark.parametrize("file_format", ["ndjson", "csv"])
+def test_large_and_small_files_give_the_same_records(lake, awkward_dir, monkeypatch, file_format):
+    feed = replace(SALES, file_formats=(file_format,))
+    land_files(lake, read_table(lake.spark, awkward_dir, "landed_files"))
+    land(lake, "sales", (f"marked.{file_format}", '\ufeff{"order_id": "A"}\r\n\ufeff{}\r\r\n\n'))
+    as_small = rows_of(read_bronze(lake, feed).drop("_id", "_arrival"))
+    monkeypatch.setattr("tierflow.sources.lines.SMALL_FILE_BYTES", 0)
+    assert rows_of(read_bronze(lake, feed).drop("_id", "_arrival")) == as_small
+
+
 def test_an_unknown_source_cannot_be_read(lake):
     with pytest.raises(ValueError, match="unknown source"):
         read_bronze(lake, "nowhere")
 
 
+@pytest.mark.usefixtures("any_file_size")
 def test_files_split_over_many_tasks_keep_their_order_and_lose_only_their_header(lake, settings):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     ids = [f"O{number}" for number in range(300)]

@@ -68,7 +68,7 @@ def test_rows_that_a_report_uses_several_times_are_scanned_once(spark, sample_di
 @pytest.mark.parametrize("read", [bronze.bronze_read_ndjson, bronze.bronze_read_csv])
 def test_bronze_files_are_scanned_and_parsed_once(spark, awkward_dir, plan, read):
     text = plan(read(spark, awkward_dir))
-    assert text.count("FileScan text") == 1
+    assert len(re.findall("FileScan (text|binaryFile)", text)) == 1
     assert len(re.findall(r"from_json\(|regexp_extract_all\(", text)) == 1
 
 

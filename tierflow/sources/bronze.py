@@ -1,8 +1,8 @@
 """Reading ``bronze/<source>/<date>/`` with a source's fixed schema.
 
-Files are read as splittable text and parsed line by line, so nothing is inferred and no file
-has to fit into one task. A line that does not fit the schema becomes a record whose fields are
-null and whose ``_corrupt_record`` holds the line.
+Files are cut into lines and each line is parsed by itself, so nothing is inferred. A line that
+does not fit the schema becomes a record whose fields are null and whose ``_corrupt_record`` holds
+the line.
 """
 
 import re
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
@@ -20,13 +20,12 @@ from tierflow.functions.json_text import parse_json
 from tierflow.functions.text import is_blank
 from tierflow.lake import Lake
 from tierflow.operators.lookup import look_up
-from tierflow.session import small_frame
 from tierflow.sources.filesystem import FileSystem
+from tierflow.sources.lines import read_day_folders
 
 # The upload numbers of this many files are broadcast, which spares the records a shuffle.
 BROADCAST_FILES = 200_000
 
-_LINES = "line string, _id bigint, _date date, file_name string, split_start bigint"
 _FILE = ["_date", "file_name"]
 
 
@@ -44,42 +43,20 @@ def read_bronze(lake: Lake, source: str | Feed, days: Sequence[date] | None = No
 
 
 def read_lines(lake: Lake, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
-    """The unparsed lines of a source's files, as ``locate_lines`` describes them."""
+    """The unparsed lines of a source's files, as ``sources.lines`` describes them."""
     present = [day for day in bronze_days(lake, feed.name) if days is None or day in days]
-    if not present:
-        return small_frame(lake.spark, [], _LINES)
-    folders = [lake.path("bronze", feed.name, day) for day in present]
-    return locate_lines(lake.spark.read.options(**text_options(feed)).text(folders))
-
-
-def text_options(feed: Feed) -> dict[str, str]:
-    """Reader options that select a source's files and end lines at LF only."""
-    return {"lineSep": "\n", "pathGlobFilter": "*.{" + ",".join(feed.file_formats) + "}"}
+    return read_day_folders(lake.spark, lake.path("bronze", feed.name), present, feed.file_formats)
 
 
 def has_format(file_format: str) -> Column:
+    """True if ``file_name`` ends in the format."""
     return F.col("file_name").endswith(f".{file_format}")
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of a text scan and tell the day, file and file split of each."""
-    day = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    # The scan gives names in URI form, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    line = F.col("value")
-    return text.select(
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-        F.monotonically_increasing_id().alias("_id"),
-        day.cast("date").alias("_date"),
-        name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
-
-
 def parse_lines(
     lake: Lake, feed: Feed, lines: DataFrame, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Turn located lines, which are from the given days or from any, into bronze records.
+    """Turn lines, which are from the given days or from any, into bronze records.
 
     ``_arrival`` orders them by upload number, then by file name and position in the file. Files
     that are not in the upload log count as the earliest.
@@ -126,11 +103,7 @@ def _parse_ndjson(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _parse_csv(lines: DataFrame, feed: Feed) -> DataFrame:
-    # Lines are numbered within their file split, so a window is never larger than one split.
-    in_split = F.row_number().over(Window.partitionBy(*_FILE, "split_start").orderBy("_id"))
-    marked = lines.withColumn("is_header", (F.col("split_start") == 0) & (in_split == 1))
-    body = marked.where(~F.col("is_header") & ~is_blank(F.col("line")))
-
+    body = lines.where(~F.col("is_first") & ~is_blank(F.col("line")))
     texts = {f"text_{at}": cell_text(F.get("cells", at)) for at in range(len(feed.fields))}
     values = {
         f"value_{at}": cell_value(F.col(f"text_{at}"), data_type)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierflow.session import small_frame
+from tierflow.session import small_frame, task_count
 from tierflow.sources.filesystem import FileSystem
 
 Partition = tuple[str | None, ...]
@@ -214,7 +214,7 @@ class Table:
         if not self.partition_by:
             return rows
         if self._tiny_partitions:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+            return rows.repartition(task_count(self.spark), *self.partition_by)
         if within is not None and len(within) <= _FEW_PARTITIONS:
             return rows
         return rows.hint("rebalance", *self.partition_by)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.latest import latest_per_key
+from tierflow.session import task_count
 
 FILE_KEY = ("source", "_date", "file_name")
 
@@ -42,8 +43,9 @@ def write_files(files: DataFrame, root_uri: str, drafts: str) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = pyarrow.fs.FileSystem.from_uri(root_uri)
-        storage.create_dir(f"{root}/{drafts}")
-        made = set()
+        workspace = f"{root}/{drafts}/{uuid.uuid4().hex}"
+        storage.create_dir(workspace)
+        draft, made = f"{workspace}/draft", set()
         for batch in batches:
             digests = []
             for path, content in zip(batch["path"], batch["content"]):
@@ -52,7 +54,6 @@ def write_files(files: DataFrame, root_uri: str, drafts: str) -> DataFrame:
                 if folder not in made:
                     storage.create_dir(folder)
                     made.add(folder)
-                draft = f"{root}/{drafts}/{uuid.uuid4().hex}"
                 with storage.open_output_stream(draft, compression=None) as stream:
                     stream.write(data)
                 storage.move(draft, target)
@@ -95,7 +96,7 @@ def scan_files(folders: DataFrame, root_uri: str) -> DataFrame:
                     file.update(size_bytes=stream.size(), sha256=digest)
             yield pa.RecordBatch.from_pylist(files)
 
-    tasks = folders.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(folders.sparkSession)
     located = "source string, _date date, stored_as string"
     return (
         folders.select("source", "_date")

@@ -18,8 +18,9 @@ from tierflow.operators.refine import (
     refine,
 )
 from tierflow.plans.run import Run
-from tierflow.session import cached, in_parallel
-from tierflow.sources.bronze import locate_lines, parse_lines, text_options
+from tierflow.session import cached, in_parallel, task_count
+from tierflow.sources.bronze import parse_lines
+from tierflow.sources.lines import lines_of_splits, reader_options
 from tierflow.sources.table import Table
 from tierflow.sources.writes import merge_into, refresh_partitions
 from tierflow.streaming.batches import Batch, for_each_batch
@@ -43,7 +44,8 @@ def promote_files(lake: Lake, source: str | Feed, every: str | None = None) -> S
         refresh_partitions(lake.silver(feed.name), winners, lambda rows: as_silver(rows, feed))
 
     def handle(batch: Batch) -> None:
-        with cached(refine(parse_lines(lake, feed, locate_lines(batch.rows)), feed)) as refined:
+        records = parse_lines(lake, feed, lines_of_splits(batch.rows))
+        with cached(refine(records, feed)) as refined:
             results = Run().stamp(load_outcomes(load_counts(refined, feed), feed))
             batch.append_once(lake.rule_results, results)
             in_parallel(
@@ -53,5 +55,6 @@ def promote_files(lake: Lake, source: str | Feed, every: str | None = None) -> S
             )
 
     day_folders = lake.path("bronze", feed.name, "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]")
-    text = lake.spark.readStream.options(**text_options(feed)).text(day_folders)
-    return for_each_batch(text.select("value", "_metadata"), handle, f"{home}/checkpoint", every)
+    text = lake.spark.readStream.options(**reader_options(feed.file_formats)).text(day_folders)
+    lines = text.select("value", "_metadata").coalesce(task_count(lake.spark))
+    return for_each_batch(lines, handle, f"{home}/checkpoint", every)

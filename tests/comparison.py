@@ -65,6 +65,7 @@ CASES = [
     Case(silver.rule_failures, silver_sql.RULE_IMPACT),
     Case(silver.tier_attrition, silver_sql.ROWS_PER_TIER),
     Case(silver.quarantine_resolution, silver_sql.RESOLVED_REJECTS),
+    Case(silver.restatement_window_fit, silver_sql.CORRECTION_DELAYS),
     Case(
         gold.silver_to_gold_daily,
         gold_sql.REGISTRY_AFTER_LOAD,
@@ -110,6 +111,7 @@ CASES = [
     Case(monitoring.job_incidents, monitoring_sql.INCIDENTS),
     Case(monitoring.source_freshness, monitoring_sql.LAST_WRITES),
     Case(monitoring.bronze_absence_alert, monitoring_sql.ABSENCE_ALERTS),
+    Case(monitoring.bronze_cadence_alert, monitoring_sql.UNUSUAL_SILENCES),
     Case(monitoring.load_volume_check, monitoring_sql.LOAD_VOLUMES),
     Case(monitoring.function_failure_alert, monitoring_sql.FAILURE_BURSTS),
     Case(monitoring.heartbeat_absence_alert, monitoring_sql.MISSED_HEARTBEATS),

@@ -11,7 +11,7 @@ from tierflow.session import build_session
 pytest.register_assert_rewrite("tests.comparison")
 
 # Each plan runs once on a few rows, so the optimizing compiler would never pay off.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +38,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "a lake, 100% é"))
 
 
 @pytest.fixture

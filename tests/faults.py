@@ -1,6 +1,8 @@
-"""Stopping jobs at chosen points."""
+"""Stopping jobs at chosen points, and making their tasks fail."""
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from tierflow.sources.table import Table
 
@@ -26,3 +28,14 @@ class Faults:
 
     def stop_before_publishing(self, path: str) -> None:
         self._doomed.add(path)
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but each task that computes them dies at the end of its first attempt."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this task is made to fail for the test")
+
+    return rows.mapInArrow(die_once, rows.schema)

@@ -10,12 +10,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from tests.faults import failing_once
 from tests.samples import frame, march, rows_of
 from tierflow.feeds import PARTNER_DROPS, SALES
 from tierflow.lake import Lake
 from tierflow.plans.ingest import LandedDay, audit_files, ingest_api, land_files
 from tierflow.queries.dataset import read_table
 from tierflow.sources.bronze import read_bronze
+from tierflow.sources.uploads import write_files
 
 
 def land(lake: Lake, source: str, *files: tuple[str, str], first_id: int = 0) -> dict:
@@ -57,6 +59,17 @@ def test_partner_files_land_byte_for_byte_and_the_last_upload_stands(lake):
         assert found == {name: content.encode() for name, content in files.items()}
 
 
+def test_a_landing_task_that_is_run_again_leaves_nothing_extra(lake, monkeypatch):
+    def unreliable(*arguments):
+        return failing_once(write_files(*arguments))
+
+    monkeypatch.setattr("tierflow.plans.ingest.write_files", unreliable)
+    assert land(lake, PARTNER_DROPS, ("a", "1"), ("b", "2")) == {march(1): 2}
+    assert rows_of(audit_files(lake), "file_name", "status") == [("a", "OK"), ("b", "OK")]
+    left = {path.name for path in Path(lake.path("bronze")).iterdir()}
+    assert left == {PARTNER_DROPS, "_upload_log"}
+
+
 def test_a_file_name_cannot_lead_out_of_its_folder(lake):
     with pytest.raises(PySparkException, match="not usable as one path segment"):
         land(lake, PARTNER_DROPS, ("../outside", "text"))

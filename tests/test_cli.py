@@ -22,7 +22,7 @@ def run(spark, capsys):
 
 
 def test_a_seeded_day_goes_through_all_tiers_into_sql(run, lake):
-    root, day = f"--root {lake.root}", "--date 2024-03-01"
+    root, day = f"--root '{lake.root}'", "--date 2024-03-01"
     run(f"seed {root} {day} --orders 100")
     assert "quarantine_rows=5" in run(f"silver {root} {day} --source sales")
     assert "silver_rows=48" in run(f"silver {root} {day} --source customers")
@@ -35,12 +35,12 @@ def test_a_seeded_day_goes_through_all_tiers_into_sql(run, lake):
     assert "positive_unit_price" in run(f"status {root}")
     assert "2024-03-01" not in run(f"reconcile {root}")
     run(f"compact {root}")
-    assert "_data/write=" in run(f"retired --table {lake.rule_results.path} --keep 1")
+    assert "_data/write=" in run(f"retired --table '{lake.rule_results.path}' --keep 1")
 
 
 def test_a_live_table_follows_its_inbox(spark, run, lake, tmp_path):
     bronze(spark, "sales", [order("A"), order("A", day=2)]).write.parquet(f"{tmp_path}/inbox/1")
-    run(f"follow latest-orders --root {lake.root} --inbox {tmp_path}/inbox")
+    run(f"follow latest-orders --root '{lake.root}' --inbox {tmp_path}/inbox")
     assert rows_of(LatestOrders(lake).read(), "_date", "versions") == [(march(2), 2)]
 
 

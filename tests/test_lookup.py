@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.faults import failing_once
 from tests.samples import frame, rows_of
 from tierflow.operators.lookup import look_up
 
@@ -42,6 +43,13 @@ def test_identical_rows_of_a_busy_key_are_spread_over_the_tasks(spark, settings)
     assert largest_task(look_up(rows, answers, ["key"], rows_per_part=200)) < 5_500
 
 
+def test_tasks_that_are_run_again_lose_no_row(spark, settings):
+    settings(SHUFFLED_JOINS)
+    rows = failing_once(spark.range(900, numPartitions=3).select((F.col("id") % 2).alias("id")))
+    found = look_up(rows, spark.range(1).withColumn("known", F.lit(True)), ["id"], 100)
+    assert rows_of(found.groupBy("id", "known").count()) == [(0, True, 450), (1, None, 450)]
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same types"):
         look_up(frame(spark, "key int", []), frame(spark, "key bigint", []), ["key"])

@@ -51,14 +51,21 @@ def test_a_source_that_never_wrote_is_reported_as_absent(spark):
     writes = [(at(hours), "PutBlob", "https://store.example/bronze/shop/f") for hours in (0, 7)]
     expected = frame(spark, "source string", [("shop",), ("never",)])
     assert rows_of(storage.absence_alerts(frame(spark, "storage_log", writes), expected)) == [
-        (at(6), "never", None),
-        (at(6), "shop", at(0)),
-        (at(7), "never", None),
+        (at(6), "never", 6, None),
+        (at(6), "shop", 6, at(0)),
+        (at(7), "never", 6, None),
     ]
 
 
-def test_one_odd_day_is_marked_and_does_not_shift_the_usual_volume(spark):
-    counts = {1: 100, 2: 100, 3: 100, 4: 100, 5: 5000, 6: 49, 7: 50, 8: 200, 20: 1}
+def test_a_nightly_source_alerts_under_its_own_limit_only_when_it_skips_a_night(spark):
+    nights = [(at(24 * night), "PutBlob", "/bronze/shop/f") for night in (0, 1, 2, 3, 5)]
+    requests = frame(spark, "storage_log", nights)
+    expected = frame(spark, "source string", [("shop",)])
+    alerts = storage.absence_alerts(requests, expected, storage.usual_limits(requests))
+    assert rows_of(alerts) == [(at(hour), "shop", 36, at(72)) for hour in range(108, 120)]
+
+
+def daily_loads(spark, counts: dict[int, int]):
     loads = (
         {
             "time_generated": at(24 * (day - 1)),
@@ -67,7 +74,18 @@ def test_one_odd_day_is_marked_and_does_not_shift_the_usual_volume(spark):
         }
         for day, count in counts.items()
     )
-    volumes = traces.load_volumes(frame(spark, "app_traces", loads))
+    return frame(spark, "app_traces", loads)
+
+
+def test_an_unsteady_source_gets_more_room(spark):
+    counts = dict(enumerate([100, 1000] * 4 + [20, 0], 1))
+    volumes = traces.load_volumes(daily_loads(spark, counts))
+    assert rows_of(volumes, "load_date", "status")[-2:] == [(march(9), "OK"), (march(10), "LOW")]
+
+
+def test_one_odd_day_is_marked_and_does_not_shift_the_usual_volume(spark):
+    counts = {1: 100, 2: 100, 3: 100, 4: 100, 5: 5000, 6: 49, 7: 50, 8: 200, 20: 1}
+    volumes = traces.load_volumes(daily_loads(spark, counts), days=7)
     assert rows_of(volumes, "load_date", "usual_records", "status")[3:] == [
         (march(4), None, "NO_BASELINE"),
         (march(5), 100.0, "HIGH"),

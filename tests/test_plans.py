@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.samples import march
 from tierflow.feeds import SALES
 from tierflow.marts.views import orders_with_products
-from tierflow.operators.refine import judge, refine
+from tierflow.operators.refine import assess, refine
 from tierflow.queries import bronze, gold, monitoring, serving, silver
 from tierflow.queries.dataset import read_table
 
@@ -54,7 +54,7 @@ def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, sample_dir, plan, rep
 def test_all_rules_cost_no_shuffle_and_deduplication_one_with_a_combiner(spark, sample_dir, plan):
     records = read_table(spark, sample_dir, "bronze_sales")
     steps = "Exchange|partial_max_by|FileScan"
-    assert re.findall(steps, plan(judge(records, SALES))) == ["FileScan"]
+    assert re.findall(steps, plan(assess(records, SALES))) == ["FileScan"]
     assert re.findall(steps, plan(refine(records, SALES))) == steps.split("|")
 
 

@@ -4,9 +4,8 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark import TaskContext
 
-from tests.faults import Stopped
+from tests.faults import Stopped, failing_once
 from tests.samples import bronze, frame, march, order, rows_of, side_by_side, stock
 from tierflow.feed import NO_CORRUPT_RECORD, Feed
 from tierflow.feeds import register_feed
@@ -94,12 +93,7 @@ def test_a_load_stopped_at_any_write_is_simply_started_again(spark, tmp_path, or
 
 
 def test_a_task_that_dies_halfway_changes_neither_rows_nor_counts(lake, orders):
-    def die_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("this task is made to fail for the test")
-
-    assert load_records(lake, "sales", orders.mapInArrow(die_once, orders.schema)) == REPORT
+    assert load_records(lake, "sales", failing_once(orders)) == REPORT
     assert contents(lake) == LOADED
 
 

@@ -79,6 +79,13 @@ def test_partition_values_with_signs_come_back_unchanged(spark, tmp_path):
     assert rows_of(table.read()) == list(enumerate(names))
 
 
+def test_the_newest_of_many_versions_is_current(table, rows):
+    nothing = table.stage(rows())
+    for count in range(1, 25):
+        table.publish(nothing, replacing=(), marks={"count": count})
+        assert (table.snapshot().number, table.snapshot().marks) == (count + 1, {"count": count})
+
+
 def test_a_missing_table_or_a_foreign_folder_is_never_taken_for_empty(spark, tmp_path, rows):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
@@ -129,6 +136,28 @@ def test_replace_where_crosses_partitions_and_keeps_rows_where_the_condition_is_
     assert rows_of(table.read(), "name") == [("b",), ("d",)]
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_a_merge_matches_null_keys_and_keeps_the_others(table, rows, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(writes, "BROADCAST_KEYS", broadcast_keys)
+    largest = partial(latest_per_key, key=["name"], order=["amount"])
+    writes.merge_into(table, rows((None, 1, march(1)), ("a", 0, march(5))), ["name"], largest)
+    writes.merge_into(table, rows((None, 2, march(2)), ("d", 7, march(2))), ["name"], largest)
+    assert rows_of(table.read()) == [(None, 2, march(2)), *STORED[:3], ("d", 7, march(2))]
+
+
+def test_a_refused_write_leaves_no_file(table, rows):
+    outdated = table.snapshot()
+    table.append(rows(("e", 5, march(1))))
+    before = files_in(table)
+    with pytest.raises(ConcurrentWriteError):
+        table.overwrite(rows(*STORED), based_on=outdated)
+    with pytest.raises(ValueError, match="columns"):
+        table.append(rows(*STORED).drop("amount"))
+    with pytest.raises(ValueError, match="outside the replaced condition"):
+        writes.replace_where(table, rows(*STORED), F.col("amount") == 1)
+    assert files_in(table) == before
+
+
 def test_a_merge_follows_a_key_into_another_partition(table, rows):
     latest = partial(latest_per_key, key=["name"], order=["day"])
     touched = writes.merge_into(table, rows(("c", 9, march(3))), ["name"], latest)

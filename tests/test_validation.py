@@ -25,7 +25,7 @@ RULES = [
     Rule("second_warning", "WARNING", "c"),
     Rule("second_error", "ERROR", "d"),
 ]
-VERDICTS = "a boolean, b boolean, c boolean, d boolean"
+FINDINGS = "a boolean, b boolean, c boolean, d boolean"
 
 
 def one_rule_after_another(row: tuple) -> tuple:
@@ -39,15 +39,15 @@ def one_rule_after_another(row: tuple) -> tuple:
 
 def test_one_pass_equals_applying_the_rules_in_turn(spark):
     rows = list(itertools.product([True, False, None], repeat=len(RULES)))
-    given, expected = frame(spark, VERDICTS, rows), in_order(map(one_rule_after_another, rows))
+    given, expected = frame(spark, FINDINGS, rows), in_order(map(one_rule_after_another, rows))
     assert rows_of(apply_rules(given, RULES)) == expected
     assert rows_of(apply_rules(apply_rules(given, RULES[:2]), RULES[2:])) == expected
 
 
 def test_repeated_rows_never_collapse(spark):
     good, bad = (False,) * 4, (False, True, False, False)
-    judged = apply_rules(frame(spark, VERDICTS, [good] * 3 + [bad] * 2), RULES)
-    assert (accepted(judged).count(), rejected(judged).count()) == (3, 2)
+    assessed = apply_rules(frame(spark, FINDINGS, [good] * 3 + [bad] * 2), RULES)
+    assert (accepted(assessed).count(), rejected(assessed).count()) == (3, 2)
 
 
 def test_constraints_are_counted_each_alone_and_null_passes(spark):

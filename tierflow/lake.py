@@ -33,6 +33,7 @@ class Lake:
         return cls(spark, scratch_folder(spark))
 
     def path(self, tier: str, *parts: object) -> str:
+        """The location of a tier, or of something below it."""
         template = self.root if "{tier}" in self.root else self.root + "/{tier}"
         return "/".join([template.replace("{tier}", tier), *map(str, parts)])
 
@@ -41,6 +42,7 @@ class Lake:
         return Table(self.spark, self.path("silver", source), ["_date"])
 
     def gold(self, table: GoldTable) -> Table:
+        """The stored form of a declared gold table."""
         path = self.path("gold", table.name)
         return Table(self.spark, path, table.partition_by, table.tiny_partitions)
 

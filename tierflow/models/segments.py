@@ -44,12 +44,14 @@ class SegmentModel:
         return points.select(*customers.columns, _nearest(self.centres)["segment"].alias("segment"))
 
     def save(self, table: Table) -> None:
+        """Make the model the table's one row."""
         vector = "array<double>"
         schema = f"as_of date, means {vector}, deviations {vector}, centres array<{vector}>"
         table.overwrite(small_frame(table.spark, [asdict(self)], schema))
 
     @classmethod
     def load(cls, table: Table) -> "SegmentModel":
+        """The model that ``save`` last wrote."""
         return cls(**table.read().first().asDict())
 
 

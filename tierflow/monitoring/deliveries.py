@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
 from tierflow.functions.json_text import member_types
 from tierflow.functions.times import HOUR, elapsed, parse_instant, utc_day
+from tierflow.operators.dimensions import build_history
 from tierflow.operators.lookup import look_up
 from tierflow.sources.api import REQUEST, succeeded
 from tierflow.sources.uploads import FILE_KEY, standing_files
@@ -121,6 +122,30 @@ def arrival_profile(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def correction_delays(silver: DataFrame, feed: Feed) -> DataFrame:
+    """How many corrections come how many days after their event, to size the restatement window.
+
+    A correction delivers a key again for the same event day, on a later load day and with other
+    values; a plain resend is none. ``share_caught`` is the part of all corrections that a window
+    reaching to that delay would take in.
+    """
+    key = [*feed.key, "event_day"]
+    values = [name for name in feed.fields if name not in (*feed.key, *feed.times)]
+    dated = silver.withColumn("event_day", utc_day(F.col(feed.event_time)))
+    corrected = build_history(dated, key, values, F.col("_date")).where("NOT is_current")
+    delay = F.greatest(F.datediff("valid_to", "event_day"), F.lit(0)).alias("delay_days")
+    corrections = F.sum("corrections")
+    all_delays = Window.partitionBy("source")
+    caught = corrections.over(all_delays.orderBy("delay_days")) / corrections.over(all_delays)
+    return (
+        corrected.groupBy(F.lit(feed.name).alias("source"), delay)
+        .agg(F.count("*").alias("corrections"))
+        .withColumns(
+            {"share_caught": caught, "in_window": F.col("delay_days") < feed.restatement_days}
+        )
+    )
+
+
 def lag_quantiles(
     bronze: DataFrame, feed: Feed, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:

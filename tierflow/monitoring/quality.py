@@ -71,11 +71,11 @@ def rule_impact(bronze: DataFrame, feed: Feed) -> DataFrame:
     """
     stages = {"bronze": feed.bronze_rules, "silver": feed.silver_rules, "gold": feed.gold_rules}
 
-    def verdicts(*rules: Rule) -> dict[str, Column]:
+    def failures(*rules: Rule) -> dict[str, Column]:
         return {f"_fails_{rule.name}": F.expr(rule.fails).eqNullSafe(True) for rule in rules}
 
-    cleaned = normalize(bronze.withColumns(verdicts(*feed.bronze_rules)), feed)
-    checked = cleaned.withColumns(verdicts(*feed.silver_rules, *feed.gold_rules))
+    cleaned = normalize(bronze.withColumns(failures(*feed.bronze_rules)), feed)
+    checked = cleaned.withColumns(failures(*feed.silver_rules, *feed.gold_rules))
     findings, rejecting = [], []
     for stage, rules in stages.items():
         rejecting += [rule for rule in rules if rule.rejects]

@@ -19,6 +19,7 @@ def standing_entries(writes: DataFrame, *columns: str) -> DataFrame:
 
 
 def is_stale(now: datetime) -> Column:
+    """True for an entry whose refresh is overdue; null if it carries no time."""
     return F.col("last_refreshed_at") < now - STALE_AFTER
 
 

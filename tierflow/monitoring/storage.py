@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.functions.times import HOUR, floor_units
-from tierflow.operators.silences import silent_checks
+from tierflow.functions.times import HOUR, elapsed, floor_units, utc_day
+from tierflow.operators.silences import hourly_spans, silent_checks
 
 WRITE_OPERATIONS = ("PutBlob", "PutBlock")
 SILENCE_HOURS = 6
@@ -35,11 +35,36 @@ def freshness(storage_log: DataFrame, now: datetime, hours: int = SILENCE_HOURS)
     )
 
 
+def usual_limits(storage_log: DataFrame, margin: float = 1.5) -> DataFrame:
+    """For each source, the ``limit_hours`` after which a silence is unusual for it.
+
+    A source that only writes at night breaks the common limit every day. Its own is ``margin``
+    times the longest pause of its median day, which a few real outages do not move.
+    """
+    last_write = F.lag("last").over(Window.partitionBy("source").orderBy("first"))
+    limit = F.greatest(F.ceil(F.median("pause") * margin), F.lit(SILENCE_HOURS))
+    return (
+        hourly_spans(bronze_writes(storage_log), "source", "time_generated")
+        .withColumn("pause", elapsed(last_write, F.col("first"), HOUR))
+        .groupBy("source", utc_day(F.col("first")))
+        .agg(F.ceil(F.max("pause")).alias("pause"))
+        .groupBy("source")
+        .agg(limit.alias("limit_hours"))
+    )
+
+
 def absence_alerts(
-    storage_log: DataFrame, expected: DataFrame, hours: int = SILENCE_HOURS
+    storage_log: DataFrame, expected: DataFrame, limits: DataFrame | None = None
 ) -> DataFrame:
-    """The hourly checks at which an expected ``source`` had not written for ``hours``, or ever."""
+    """The hourly checks at which an expected ``source`` had not written for too long, or ever.
+
+    ``limits`` gives sources their own ``limit_hours``; all others get six.
+    """
     sources = expected.select("source").distinct()
+    if limits is None:
+        sources = sources.withColumn("limit_hours", F.lit(SILENCE_HOURS))
+    else:
+        sources = sources.join(limits, "source", "left").fillna(SILENCE_HOURS, "limit_hours")
     writes = bronze_writes(storage_log)
-    alerts = silent_checks(writes, sources, storage_log, "source", "time_generated", hours)
+    alerts = silent_checks(writes, sources, storage_log, "source", "time_generated")
     return alerts.withColumnRenamed("last_seen", "last_write")

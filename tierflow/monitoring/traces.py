@@ -59,8 +59,9 @@ def heartbeats(traces: DataFrame) -> DataFrame:
 def missed_heartbeats(traces: DataFrame, hours: int = 1) -> DataFrame:
     """The hourly checks at which no report server had logged anything for ``hours``."""
     key = "resource_type"
-    expected = small_frame(traces.sparkSession, [{key: REPORT_SERVER}], f"{key} string")
-    alerts = silent_checks(heartbeats(traces), expected, traces, key, "time_generated", hours)
+    servers = [{key: REPORT_SERVER, "limit_hours": hours}]
+    expected = small_frame(traces.sparkSession, servers, f"{key} string, limit_hours int")
+    alerts = silent_checks(heartbeats(traces), expected, traces, key, "time_generated")
     return alerts.select("checked_at", F.col("last_seen").alias("last_heartbeat"))
 
 
@@ -88,12 +89,13 @@ def rows_loaded(traces: DataFrame, now: datetime, hours: int) -> DataFrame:
     return loads.groupBy("source").agg(F.sum("records").alias("rows_loaded"))
 
 
-def load_volumes(traces: DataFrame, days: int = 7, factor: float = 2) -> DataFrame:
+def load_volumes(traces: DataFrame, days: int = 14, least_factor: float = 2) -> DataFrame:
     """Per source and day with a load, its records against the median of the ``days`` before.
 
     A load that succeeds with a fraction of the usual records trips no other alert. A day is LOW
-    or HIGH if it is off by more than ``factor``, and has NO_BASELINE while under half of the
-    days before it have a load.
+    or HIGH if it is off by more than ``least_factor`` and by more than the square of the ratio
+    between those days' quartiles, which gives an unsteady source more room. It has NO_BASELINE
+    while under half of the days before it have a load.
     """
     daily = (
         _completed_loads(traces)
@@ -102,16 +104,19 @@ def load_volumes(traces: DataFrame, days: int = 7, factor: float = 2) -> DataFra
         .dropna()
     )
     before = Window.partitionBy("source").orderBy(F.unix_date("load_date")).rangeBetween(-days, -1)
-    median = F.percentile("records", 0.5).over(before)
-    records, usual = F.col("records"), F.col("usual_records")
+    quartiles = F.percentile("records", [0.25, 0.5, 0.75]).over(before)
+    lower, usual, upper = (F.col("quartiles")[at] for at in range(3))
+    factor = F.greatest(((upper + 1) / (lower + 1)) ** 2, F.lit(least_factor))
     status = (
         F.when(usual.isNull(), "NO_BASELINE")
-        .when(records < usual / factor, "LOW")
-        .when(records > usual * factor, "HIGH")
+        .when(F.col("records") < usual / factor, "LOW")
+        .when(F.col("records") > usual * factor, "HIGH")
         .otherwise("OK")
     )
-    baseline = F.when(F.count("*").over(before) >= days / 2, median)
-    return daily.withColumn("usual_records", baseline).withColumn("status", status)
+    enough = F.count("*").over(before) >= days / 2
+    return daily.withColumn("quartiles", F.when(enough, quartiles)).select(
+        *daily.columns, usual.alias("usual_records"), status.alias("status")
+    )
 
 
 def _completed_loads(traces: DataFrame) -> DataFrame:

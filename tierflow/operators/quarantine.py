@@ -32,14 +32,14 @@ _PAYLOAD_OPTIONS = {
 }
 
 
-def quarantine_rows(judged: DataFrame, source: str) -> DataFrame:
-    """The rejects among judged records; ``payload`` keeps all their raw fields as JSON."""
-    raw, present = F.col("_raw"), judged.schema["_raw"].dataType.names
+def quarantine_rows(assessed: DataFrame, source: str) -> DataFrame:
+    """The rejects among assessed records; ``payload`` keeps all their raw fields as JSON."""
+    raw, present = F.col("_raw"), assessed.schema["_raw"].dataType.names
     lookups = (
         (raw[name] if name in present else F.lit(None)).try_cast(data_type).alias(name)
         for name, data_type in LOOKUP_FIELDS.items()
     )
-    return rejected(judged).select(
+    return rejected(assessed).select(
         F.lit(source).alias("_source"),
         *("_id", "_date", "stage", "_rule_name", "_dq_flags"),
         *lookups,
@@ -47,10 +47,10 @@ def quarantine_rows(judged: DataFrame, source: str) -> DataFrame:
     )
 
 
-def quarantine_table_rows(judged: DataFrame, source: str, stage: str) -> DataFrame:
+def quarantine_table_rows(assessed: DataFrame, source: str, stage: str) -> DataFrame:
     """Like ``quarantine_rows`` for rows of a cleaned table, which have no record number."""
-    fields = [name for name in judged.columns if not name.startswith("_")]
-    described = judged.withColumns(
+    fields = [name for name in assessed.columns if not name.startswith("_")]
+    described = assessed.withColumns(
         {"_raw": F.struct(*fields), "_id": F.lit(None).cast("bigint"), "stage": F.lit(stage)}
     )
     return quarantine_rows(described, source)

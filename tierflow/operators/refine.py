@@ -55,10 +55,10 @@ def deduplicate(versions: DataFrame, feed: Feed) -> DataFrame:
     return latest_per_key(versions, [*feed.key, "_date"], order)
 
 
-def judge(bronze: DataFrame, feed: Feed) -> DataFrame:
+def assess(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Clean each record and tell what the rules of both stages would do with it.
 
-    The silver verdict only counts for a record that wins deduplication. Reaching it beforehand
+    The silver rules only count for a record that wins deduplication. Applying them beforehand
     means that the raw values (``_raw``) travel on only for the few records that may be
     quarantined.
     """
@@ -77,9 +77,9 @@ def judge(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def contenders(judged: DataFrame) -> DataFrame:
+def contenders(assessed: DataFrame) -> DataFrame:
     """The records that passed the bronze rules and so take part in deduplication."""
-    return judged.where(~_rejected_at("bronze"))
+    return assessed.where(~_rejected_at("bronze"))
 
 
 def refine(bronze: DataFrame, feed: Feed, fields: Sequence[str] | None = None) -> DataFrame:
@@ -89,9 +89,9 @@ def refine(bronze: DataFrame, feed: Feed, fields: Sequence[str] | None = None) -
     Superseded records live on as tallies on the row that beat them, for ``load_counts``. Naming
     ``fields`` leaves the others, and ``_raw`` unless it is named, out of the shuffle.
     """
-    judged = judge(bronze, feed)
+    assessed = assess(bronze, feed)
     if fields is not None:
-        judged = judged.drop(*({*feed.fields, "_raw"} - {*feed.key, *VERSION_ORDER, *fields}))
+        assessed = assessed.drop(*({*feed.fields, "_raw"} - {*feed.key, *VERSION_ORDER, *fields}))
     warned = {
         _tally_name(rule.name): rule.failed("_bronze_flags")
         for rule in feed.bronze_rules
@@ -99,7 +99,7 @@ def refine(bronze: DataFrame, feed: Feed, fields: Sequence[str] | None = None) -
     }
     apart = F.when(_rejected_at("bronze"), F.col("_id"))
     return latest_per_key(
-        judged.withColumns({"_apart": apart, **warned}).drop("_bronze_flags"),
+        assessed.withColumns({"_apart": apart, **warned}).drop("_bronze_flags"),
         [*feed.key, "_date", "_apart"],
         VERSION_ORDER,
         _records=F.count("*"),
@@ -154,13 +154,13 @@ def record_fates(bronze: DataFrame, feed: Feed) -> DataFrame:
     Winners are joined back on the unique ``_id``. Ranking in a window instead would send all
     copies of a much-repeated key to one task.
     """
-    judged = judge(bronze, feed)
+    assessed = assess(bronze, feed)
     versions = normalize(accepted(apply_rules(bronze, feed.bronze_rules)), feed)
     arrival = F.col(_arrival_column(bronze)).alias("_arrival")
     winners = deduplicate(versions.select(*feed.key, "_date", "ingested_at", "_id", arrival), feed)
     settled = F.col("_won").isNotNull() | _rejected_at("bronze")
     outcome = F.when(~settled, "superseded").when(F.col("stage").isNull(), "clean")
-    return judged.join(winners.select("_id", F.lit(True).alias("_won")), "_id", "left").select(
+    return assessed.join(winners.select("_id", F.lit(True).alias("_won")), "_id", "left").select(
         "_id",
         "_date",
         outcome.otherwise("quarantined").alias("outcome"),

@@ -7,34 +7,34 @@ from tierflow.functions.times import HOUR, ceil_units, elapsed, floor_units, fro
 
 
 def silent_checks(
-    events: DataFrame, expected: DataFrame, log: DataFrame, key: str, time: str, hours: int
+    events: DataFrame, expected: DataFrame, log: DataFrame, key: str, time: str
 ) -> DataFrame:
-    """The hourly checks at which an expected key had no event within the last ``hours``.
+    """The hourly checks at which an expected key had no event within its ``limit_hours``.
 
-    Checks fall on the full hours from ``hours`` after the log's first row up to its last. The
-    result has ``checked_at``, the key and ``last_seen``. Events are reduced to one row per key
-    and hour and only the gaps between those are expanded, so no grid of all checks is built.
+    ``expected`` has one row per key with that limit. Checks fall on the full hours from the limit
+    after the log's first row up to its last. The result has ``checked_at``, the key, its limit and
+    ``last_seen``. Events are reduced to one row per key and hour and only the gaps between those
+    are expanded, so no grid of all checks is built.
     """
     bounds = F.struct(
-        (ceil_units(F.min(time), HOUR) + hours).alias("first"),
-        floor_units(F.max(time), HOUR).alias("last"),
+        ceil_units(F.min(time), HOUR).alias("first"), floor_units(F.max(time), HOUR).alias("last")
     )
     seen = events.groupBy(key, ceil_units(F.col(time), HOUR).alias("hour")).agg(
         F.max(time).alias("last_seen")
     )
     # An expected key's own row has a null hour and stands for the time before its first event.
-    marks = seen.join(expected, key, "left_semi").unionByName(expected, allowMissingColumns=True)
+    marks = seen.join(expected, key).unionByName(expected, allowMissingColumns=True)
     next_hour = F.lead("hour").over(Window.partitionBy(key).orderBy("hour"))
-    gaps = marks.withColumn("checks", log.agg(bounds).scalar()).select(
-        key,
-        "last_seen",
-        F.greatest(F.col("hour") + hours, F.col("checks.first")).alias("first"),
-        F.least(next_hour - 1, F.col("checks.last")).alias("last"),
+    described = (key, "limit_hours", "last_seen")
+    gaps = marks.withColumn("log", log.agg(bounds).scalar()).select(
+        *described,
+        (F.coalesce("hour", "log.first") + F.col("limit_hours")).alias("first"),
+        F.least(next_hour - 1, F.col("log.last")).alias("last"),
     )
     return (
         gaps.where(F.col("first") <= F.col("last"))
         .withColumn("hour", F.explode(F.sequence("first", "last")))
-        .select(from_units(F.col("hour"), HOUR).alias("checked_at"), key, "last_seen")
+        .select(from_units(F.col("hour"), HOUR).alias("checked_at"), *described)
     )
 
 

@@ -16,6 +16,8 @@ _OUTCOME = """struct<table_name: string, rule_name: string, severity: string,
 
 
 class Severity(StrEnum):
+    """What failing a rule means for a row: the quarantine or a flag."""
+
     ERROR = "ERROR"
     WARNING = "WARNING"
 
@@ -37,6 +39,7 @@ class Rule:
 
     @property
     def rejects(self) -> bool:
+        """Whether a failing row is taken out and not merely flagged."""
         return self.severity is Severity.ERROR
 
     def failed(self, flags: str = "_dq_flags") -> Column:
@@ -69,20 +72,20 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.withColumns({"_rule_name": error, "_dq_flags": F.split(listed, ",")})
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(assessed: DataFrame) -> DataFrame:
     """The rows that no ERROR rule took out, with their flags."""
-    return judged.where(F.col("_rule_name").isNull()).drop("_rule_name")
+    return assessed.where(F.col("_rule_name").isNull()).drop("_rule_name")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(assessed: DataFrame) -> DataFrame:
     """The rows that an ERROR rule took out."""
-    return judged.where(F.col("_rule_name").isNotNull())
+    return assessed.where(F.col("_rule_name").isNotNull())
 
 
-def count_failures(judged: DataFrame, rules: Sequence[Rule], *by: str) -> DataFrame:
+def count_failures(assessed: DataFrame, rules: Sequence[Rule], *by: str) -> DataFrame:
     """Per group, the rows checked and rejected, and a struct ``failures`` of counts by rule."""
     failures = F.struct(*(F.count_if(rule.failed()).alias(rule.name) for rule in rules))
-    return judged.groupBy(*by).agg(
+    return assessed.groupBy(*by).agg(
         F.count("*").alias("checked_rows"),
         F.count("_rule_name").alias("rejected_rows"),
         failures.alias("failures"),

@@ -40,8 +40,8 @@ def validate_days(
     of the same days in the quarantine, both under ``name``. Counting comes first because it
     needs only the checked columns and usually shows that there are no rejects to look for.
     """
-    judged = apply_rules(rows, rules)
-    per_day = DailyCounts.collect(count_failures(judged, rules, "_date"), days)
+    assessed = apply_rules(rows, rules)
+    per_day = DailyCounts.collect(count_failures(assessed, rules, "_date"), days)
     outcomes = per_day.frame.select(
         "_date", F.inline(rule_outcomes(name, rules, F.col("checked_rows")))
     )
@@ -50,10 +50,10 @@ def validate_days(
     partitions = {(name, str(day)) for day in days}
     any_rejects = any(counts["rejected_rows"] for counts in per_day.rows.values())
     if any_rejects or partitions & lake.quarantine.snapshot().partitions():
-        rejects = quarantine_table_rows(judged, name, "gold")
+        rejects = quarantine_table_rows(assessed, name, "gold")
         steps.append(lambda: replace_rejects(lake, name, rejects, days))
     in_parallel(lake.spark, *steps)
-    return accepted(judged)
+    return accepted(assessed)
 
 
 def validate_table(
@@ -86,11 +86,11 @@ def write_checked(
     if strict:
         require_constraints(rows, table)
     origin = f"{table.name}_refused"
-    judged = apply_rules(rows, table.constraints)
+    assessed = apply_rules(rows, table.constraints)
     refused, kept = in_parallel(
         lake.spark,
-        lambda: quarantine.stage(quarantine_table_rows(judged, origin, "constraint")),
-        lambda: target.stage(accepted(judged).select(*rows.columns), within=days),
+        lambda: quarantine.stage(quarantine_table_rows(assessed, origin, "constraint")),
+        lambda: target.stage(accepted(assessed).select(*rows.columns), within=days),
     )
     quarantine.publish(refused, replacing=[(origin, day) for day in days])
     return target.publish(kept, replacing=days)

@@ -14,7 +14,7 @@ from tierflow.lake import Lake
 from tierflow.operators.quarantine import quarantine_rows
 from tierflow.plans.checks import replace_rejects
 from tierflow.session import cached, in_parallel
-from tierflow.sources.api import record_lines, source_pages, with_records
+from tierflow.sources.api import parse_pages, record_lines
 from tierflow.sources.bronze import has_format
 from tierflow.sources.bronze_writer import write_json_lines
 from tierflow.sources.filesystem import FileSystem
@@ -49,27 +49,31 @@ def ingest_api(
     quarantine under the source ``<source>_api``.
     """
     feed = find_feed(source)
-    pages = source_pages(responses, feed)
-    if days is not None:
-        pages = pages.where(F.col("_date").isin(list(days)))
+    pages = parse_pages(responses, feed)
+    with cached(pages if days is None else pages.where(F.col("_date").isin(list(days)))) as wanted:
+        return land_pages(lake, feed.name, wanted, days)
+
+
+def land_pages(
+    lake: Lake, source: str, pages: DataFrame, days: Sequence[date] | None = None
+) -> list[LandedDay]:
+    """The writing half of ``ingest_api``, for the kept result of ``parse_pages``."""
     unreadable = F.col("records").isNull()
-    parsed = with_records(pages, feed).withColumn("body", F.when(unreadable, F.col("body")))
-    with cached(parsed):
-        counts = parsed.groupBy("_date").agg(
-            F.count("*"), F.count_if(unreadable), F.sum(F.zeroifnull(F.array_size("records")))
-        )
-        counted = {row["_date"]: LandedDay(*row) for row in counts.collect()}
-        days = sorted(counted if days is None else set(days))
-        origin = f"{feed.name}_api"
-        rejects = _page_rejects(parsed.where(unreadable), origin)
-        in_parallel(
-            lake.spark,
-            lambda: write_json_lines(lake, feed.name, _in_arrival_order(parsed), days),
-            lambda: replace_rejects(lake, origin, rejects, days),
-        )
+    counts = pages.groupBy("_date").agg(
+        F.count("*"), F.count_if(unreadable), F.sum(F.zeroifnull(F.array_size("records")))
+    )
+    counted = {row["_date"]: LandedDay(*row) for row in counts.collect()}
+    days = sorted(counted if days is None else set(days))
+    origin = f"{source}_api"
+    rejects = _page_rejects(pages.where(unreadable), origin)
+    in_parallel(
+        lake.spark,
+        lambda: write_json_lines(lake, source, _in_arrival_order(pages), days),
+        lambda: replace_rejects(lake, origin, rejects, days),
+    )
     report = [counted.get(day, LandedDay(day)) for day in days]
     for landed in report:
-        log.info("landed %s: %s", feed.name, landed)
+        log.info("landed %s: %s", source, landed)
     return report
 
 
@@ -136,7 +140,7 @@ def _in_arrival_order(pages: DataFrame) -> DataFrame:
 
 
 def _page_rejects(pages: DataFrame, origin: str) -> DataFrame:
-    judged = pages.select(
+    assessed = pages.select(
         F.col("response_id").alias("_id"),
         "_date",
         F.lit("ingest").alias("stage"),
@@ -144,4 +148,4 @@ def _page_rejects(pages: DataFrame, origin: str) -> DataFrame:
         F.lit(None).cast("array<string>").alias("_dq_flags"),
         F.struct(F.col("body").alias("_corrupt_record")).alias("_raw"),
     )
-    return quarantine_rows(judged, origin)
+    return quarantine_rows(assessed, origin)

@@ -9,20 +9,19 @@ from tierflow.feeds import INVENTORY, PARTNER_DROPS, PARTNER_RESTATEMENT_DAYS, S
 from tierflow.functions.json_text import text_members
 from tierflow.lake import Lake
 from tierflow.monitoring import deliveries
-from tierflow.plans.ingest import audit_files, feed_uploads, ingest_api, land_files
+from tierflow.plans.ingest import audit_files, feed_uploads, ingest_api, land_files, land_pages
 from tierflow.queries.dataset import read_records, read_table
-from tierflow.session import small_frame
-from tierflow.sources.api import pull_outcomes, record_lines, source_pages, with_records
+from tierflow.session import materialize, small_frame
+from tierflow.sources.api import parse_pages, pull_outcomes, record_lines
 from tierflow.sources.bronze import read_bronze, read_lines
 
 
 def ingest_sales_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the orders API's pages as daily NDJSON folders; one row per landed record."""
-    responses = read_table(spark, data_dir, "api_pages")
-    ingest_api(Lake.scratch(spark), SALES, responses)
-    order_id = text_members(F.col("record"), "order_id")["order_id"]
-    records = record_lines(with_records(source_pages(responses, SALES), SALES))
-    return records.select("_date", "response_id", "position", order_id.alias("order_id"), "record")
+    pages = materialize(parse_pages(read_table(spark, data_dir, "api_pages"), SALES))
+    land_pages(Lake.scratch(spark), SALES.name, pages)
+    order_id = text_members(F.col("record"), "order_id")["order_id"].alias("order_id")
+    return record_lines(pages).select("_date", "response_id", "position", order_id, "record")
 
 
 def ingest_inventory_api(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +105,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the delay from event to pick-up, to judge the restatement windows."""
+    """Estimated quantiles of the delay from event to pick-up, to size the restatement windows."""
     sales, inventory = (
         deliveries.lag_quantiles(read_records(spark, data_dir, feed), feed)
         for feed in (SALES, INVENTORY)

@@ -35,12 +35,19 @@ def source_freshness(spark: SparkSession, data_dir: str, now: datetime = REPORT_
 
 def bronze_absence_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours at which a source that has a load job had not written for six hours."""
-    expected = runs.ingest_jobs(read_table(spark, data_dir, "run_log"))
-    return storage.absence_alerts(read_table(spark, data_dir, "storage_log"), expected)
+    requests, run_log = _read_all(spark, data_dir, "storage_log", "run_log")
+    return storage.absence_alerts(requests, runs.ingest_jobs(run_log)).drop("limit_hours")
+
+
+def bronze_cadence_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The absence alert with each source's own limit, learned from how it usually writes."""
+    requests, run_log = _read_all(spark, data_dir, "storage_log", "run_log")
+    limits = storage.usual_limits(requests)
+    return storage.absence_alerts(requests, runs.ingest_jobs(run_log), limits)
 
 
 def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's daily record count, marked where it is far from that of the week before."""
+    """Each source's daily record count, marked where it is far from that of the weeks before."""
     return traces.load_volumes(read_table(spark, data_dir, "app_traces"))
 
 

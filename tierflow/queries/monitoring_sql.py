@@ -70,15 +70,16 @@ WITH loads AS (
     FROM loads WHERE source IS NOT NULL AND loaded IS NOT NULL GROUP BY ALL
 ), compared AS (
     SELECT *, (
-        SELECT if(count(*) >= 4, median(earlier.records), NULL) FROM daily AS earlier
-        WHERE earlier.source = daily.source AND daily.load_date - earlier.load_date BETWEEN 1 AND 7
-    ) AS usual_records
+        SELECT if(count(*) >= 7, quantile_cont(earlier.records, [0.25, 0.5, 0.75]), NULL)
+        FROM daily AS earlier
+        WHERE earlier.source = daily.source AND daily.load_date - earlier.load_date BETWEEN 1 AND 14
+    ) AS quartiles
     FROM daily
 )
-SELECT *, CASE WHEN usual_records IS NULL THEN 'NO_BASELINE'
-    WHEN records < usual_records / 2 THEN 'LOW' WHEN records > usual_records * 2 THEN 'HIGH'
-    ELSE 'OK' END AS status
-FROM compared
+SELECT source, load_date, loads, records, quartiles[2] AS usual_records,
+    CASE WHEN quartiles IS NULL THEN 'NO_BASELINE' WHEN records < usual_records / factor THEN 'LOW'
+        WHEN records > usual_records * factor THEN 'HIGH' ELSE 'OK' END AS status
+FROM (SELECT *, greatest(((quartiles[3] + 1) / (quartiles[1] + 1)) ** 2, 2) AS factor FROM compared)
 """
 
 LAST_WRITES = f"""
@@ -100,6 +101,28 @@ FROM due ASOF LEFT JOIN ({BRONZE_WRITES}) AS written
 WHERE time_generated IS NULL OR time_generated <= checked_at - INTERVAL 6 HOURS
 """
 
+UNUSUAL_SILENCES = f"""
+WITH writes AS ({BRONZE_WRITES}), pauses AS (
+    SELECT *, lag(time_generated) OVER (PARTITION BY source ORDER BY time_generated) AS before
+    FROM writes
+), daily AS (
+    SELECT source, time_generated::DATE,
+        ceil(max(epoch_us(time_generated) - epoch_us(before)) / 3600e6) AS pause
+    FROM pauses WHERE before < date_trunc('hour', time_generated) GROUP BY ALL
+), limits AS (
+    SELECT source, greatest(ceil(median(pause) * 1.5), 6)::BIGINT AS limit_hours
+    FROM (SELECT DISTINCT job_name[8:] AS source FROM run_log WHERE job_name[:7] = 'ingest_')
+    LEFT JOIN daily USING (source) WHERE source != '' GROUP BY source
+), checks AS (
+    SELECT checked_at, source, limit_hours FROM ({_hourly_checks("storage_log", 0)}), limits
+    WHERE checked_at - to_hours(limit_hours)
+        >= (SELECT min(time_generated) FROM {in_utc("storage_log")})
+)
+SELECT checks.*, time_generated AS last_write
+FROM checks ASOF LEFT JOIN writes ON checks.source = writes.source AND checked_at >= time_generated
+WHERE last_write IS NULL OR last_write <= checked_at - to_hours(limit_hours)
+"""
+
 FAILURE_BURSTS = f"""
 SELECT resource_name, date_trunc('minute', time_generated) - to_minutes(back) AS window_start,
     window_start + INTERVAL 5 MINUTES AS window_end, count(*) AS failures

@@ -28,14 +28,17 @@ def in_utc(table: str, column: str = "time_generated") -> str:
 
 
 def in_cents(amount: str) -> str:
+    """The amount in whole cents, rounded as a decimal."""
     return f"(round({amount}::VARCHAR::DECIMAL(30, 8), 2) * 100)::HUGEINT"
 
 
 def money_total(amount: str) -> str:
+    """Aggregate: the exact sum of the amounts, each taken to the cent."""
     return f"sum({in_cents(amount)})::DOUBLE / 100"
 
 
 def money_average(amount: str) -> str:
+    """Aggregate: the mean to the cent, in integer arithmetic."""
     total, count = f"sum({in_cents(amount)})", f"nullif(count({amount}), 0)"
     return f"(sign({total}) * ((2 * abs({total}) + {count}) // (2 * {count})))::DOUBLE / 100"
 
@@ -107,6 +110,7 @@ def inventory_fates(records: str, arrival: str = "_id") -> str:
 
 
 def silver_inventory(fates: str) -> str:
+    """The silver rows among ``inventory_fates``."""
     return f"""
     SELECT product_id, sku, name, category, stock_qty, reorder_level, unit_cost, last_updated,
         ingested_at, 'inventory' AS _source, _date, _dq_flags
@@ -115,6 +119,7 @@ def silver_inventory(fates: str) -> str:
 
 
 def facts_of(fates: str) -> str:
+    """The fact rows that ``sales_fates`` lead to."""
     return f"""
     SELECT order_id, customer_id, product_id, quantity, unit_price, amount, status,
         order_date::DATE AS order_date, _date
@@ -123,6 +128,7 @@ def facts_of(fates: str) -> str:
 
 
 def revenue_of(facts: str) -> str:
+    """The daily revenue figures of a fact relation."""
     return f"""
     SELECT order_date, {money_total("amount")} AS total_revenue,
         count(DISTINCT order_id) AS order_count, {money_average("amount")} AS avg_order_value,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierflow.feed import Feed
 from tierflow.feeds import CUSTOMERS, INVENTORY, ORDER_STATUSES, SALES, STATUS_SPELLINGS
 from tierflow.lake import Lake
-from tierflow.monitoring import quality
+from tierflow.monitoring import deliveries, quality
 from tierflow.operators import refine
 from tierflow.operators.quarantine import quarantine_rows
 from tierflow.operators.validation import Rule, Severity
@@ -168,6 +168,16 @@ def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.resolutions(read_records(spark, data_dir, SALES), SALES)
 
 
+def restatement_window_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the event each source's corrections come, and how many its window catches."""
+
+    def delays(feed: Feed) -> DataFrame:
+        silver = refine.silver_rows(read_records(spark, data_dir, feed), feed)
+        return deliveries.correction_delays(silver, feed)
+
+    return delays(SALES).union(delays(INVENTORY))
+
+
 def _normalized(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     records = read_records(spark, data_dir, feed)
     return refine.normalize(records, feed).select("_id", "_date", *feed.fields)

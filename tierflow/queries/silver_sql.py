@@ -156,7 +156,7 @@ SELECT * EXCLUDE (failing), failing = 0 AS passed, failing AS failing_count FROM
 """
 
 RULE_IMPACT = f"""
-WITH verdicts AS (
+WITH findings AS (
     SELECT 'sales' AS source, _id, unnest([
         ('no_corrupt_record', _corrupt_record IS NOT NULL),
         ('no_null_order_id', order_id IS NULL),
@@ -167,7 +167,7 @@ WITH verdicts AS (
         ('quantity_at_least_one', coalesce(quantity, 0) < 1),
         ('non_negative_amount', coalesce(amount, -1) < 0),
         ('valid_order_date', order_date IS NULL),
-        ('known_status', status NOT IN {KNOWN_STATUSES})]) AS verdict
+        ('known_status', status NOT IN {KNOWN_STATUSES})]) AS finding
     FROM ({SALES_FATES})
     UNION ALL
     SELECT 'inventory', _id, unnest([
@@ -186,8 +186,8 @@ WITH verdicts AS (
     SELECT rules.*, count(*) FILTER (severity = 'ERROR') OVER (
         PARTITION BY rules.source, _id ORDER BY list_position(['bronze', 'silver', 'gold'], tier)
     ) - (severity = 'ERROR')::INT AS other_errors
-    FROM verdicts JOIN rules ON rules.source = verdicts.source AND rule_name = verdict[1]
-    WHERE verdict[2]
+    FROM findings JOIN rules ON rules.source = findings.source AND rule_name = finding[1]
+    WHERE finding[2]
 )
 SELECT tier || '_' || source AS table_name, rule_name, severity,
     count(other_errors) AS failing_rows, count(*) FILTER (other_errors = 0) AS decisive_rows
@@ -218,3 +218,23 @@ FROM fates AS reject LEFT JOIN (SELECT * FROM fates WHERE outcome = 'clean') AS
 WHERE reject.outcome = 'quarantined' AND reject.order_id IS NOT NULL
 GROUP BY reject._id, reject._date, reject.order_id, reject._rule_name
 """
+
+CORRECTION_DELAYS = f"""
+WITH delivered AS (
+    SELECT 'sales' AS source, 7 AS window_days, [order_id] AS id, order_date::DATE AS event_day,
+        _date, json_array(customer_id, product_id, quantity, unit_price, amount, status) AS content
+    FROM ({SILVER_SALES})
+    UNION ALL
+    SELECT 'inventory', 2, [product_id, sku], last_updated::DATE,
+        _date, json_array(name, category, stock_qty, reorder_level, unit_cost)
+    FROM ({SILVER_INVENTORY})
+), corrected AS (
+    SELECT source, window_days, greatest(_date - event_day, 0)::INT AS delay_days
+    FROM delivered WHERE event_day IS NOT NULL
+    QUALIFY content != lag(content) OVER (PARTITION BY source, id, event_day ORDER BY _date)
+)
+SELECT source, delay_days, count(*) AS corrections, max(rank) AS share_caught,
+    delay_days < any_value(window_days) AS in_window
+FROM (SELECT *, cume_dist() OVER (PARTITION BY source ORDER BY delay_days) AS rank FROM corrected)
+GROUP BY source, delay_days
+"""

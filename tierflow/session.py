@@ -20,7 +20,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Spark would otherwise start one task for each folder or streamed file that it lists.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # One gold load or streaming batch compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -58,10 +63,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions need. Lost blocks are recomputed from the lineage."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep rows that several actions need. Lost blocks are recomputed from the lineage.
+
+    Be ``eager`` if the first actions run side by side, or each would compute the rows itself.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

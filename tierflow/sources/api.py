@@ -30,15 +30,15 @@ def final_pages(responses: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(pages, REQUEST, ["response_id"])
 
 
-def source_pages(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The ``_date``, ``response_id`` and ``body`` of one source's pages."""
-    pages = final_pages(responses.where(F.col("source") == feed.name), "_date", "body")
-    return pages.select("_date", "response_id", "body")
-
+def parse_pages(responses: DataFrame, feed: Feed) -> DataFrame:
+    """One source's pages with their ``_date``, ``response_id`` and ``records`` as JSON lines.
 
-def with_records(pages: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``records``, an array of JSON lines that is null for an unreadable page."""
-    return pages.withColumn("records", list_items(F.col("body"), feed.records_key))
+    For a page that cannot be read, ``records`` is null and the ``body`` is kept.
+    """
+    pages = final_pages(responses.where(F.col("source") == feed.name), "_date", "body")
+    unread = F.when(F.col("records").isNull(), F.col("body")).alias("body")
+    parsed = pages.withColumn("records", list_items(F.col("body"), feed.records_key))
+    return parsed.select("_date", "response_id", "records", unread)
 
 
 def record_lines(pages: DataFrame) -> DataFrame:

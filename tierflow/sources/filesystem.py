@@ -109,5 +109,6 @@ class OwnFolder:
         self._fs.delete(self._hadoop_path, True)
 
     def discard_at_exit(self) -> None:
+        """Create the folder and have it removed when the application ends."""
         self._fs.mkdirs(self._hadoop_path)
         self._fs.deleteOnExit(self._hadoop_path)

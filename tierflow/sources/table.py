@@ -41,11 +41,12 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet part of the table."""
+    """Rows that are written but not yet part of the table; ``discard`` removes them again."""
 
     schema: StructType
     folders: tuple[str, ...]
     row_count: int
+    discard: Callable[[], None]
 
 
 @dataclass(frozen=True)
@@ -129,6 +130,7 @@ class Table:
         return Snapshot(self, number, schema, tuple(listed["folders"]), listed["marks"])
 
     def exists(self) -> bool:
+        """Whether a write was ever published."""
         return self._current_number() > 0
 
     def read(self, partitions: Iterable | None = None, like: DataFrame | None = None) -> DataFrame:
@@ -174,7 +176,7 @@ class Table:
             raise
         if not folders:
             target.discard()
-        return Staged(rows.schema.toNullable(), folders, row_count)
+        return Staged(rows.schema.toNullable(), folders, row_count, target.discard)
 
     def publish(
         self,
@@ -193,10 +195,12 @@ class Table:
         while True:
             current = self.snapshot()
             if based_on and any(map(replaced, set(current.folders) ^ set(based_on.folders))):
+                staged.discard()
                 raise ConcurrentWriteError(f"{self.path} changed during the write; run it again")
             kept = tuple(folder for folder in current.folders if not replaced(folder))
             same_columns = _column_types(current.schema) == _column_types(staged.schema)
             if kept and not same_columns:
+                staged.discard()
                 raise ValueError(f"the new rows do not have the columns of {self.path}")
             listed = {
                 "schema": (current.schema if kept else staged.schema).jsonValue(),

@@ -9,15 +9,18 @@ from tierflow.sources.table import ConcurrentWriteError, Marks, Partition, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A batch of up to this many rows has its keys broadcast, as hashes of eight bytes each.
+BROADCAST_KEYS = 1_000_000
+
 _REWRITE_ATTEMPTS = 5
 _SOURCE_VERSION = "source version"
 
 
-def partitions_of(table: Table, rows: DataFrame) -> set[Partition]:
-    """The table's partitions into which the rows fall."""
-    values = rows.select(*table.partition_by).distinct()
-    texts = values.select(*(F.col(name).cast("string") for name in table.partition_by))
-    return {tuple(row) for row in texts.collect()}
+def partitions_of(table: Table, rows: DataFrame) -> dict[Partition, int]:
+    """The table's partitions into which the rows fall, each with its number of them."""
+    values = rows.groupBy(*table.partition_by).agg(F.count("*").alias("_rows"))
+    texts = values.select(*(F.col(name).cast("string") for name in table.partition_by), "_rows")
+    return {tuple(partition): count for *partition, count in texts.collect()}
 
 
 def rewrite(table: Table, change: Transform, like: DataFrame) -> int:
@@ -53,6 +56,7 @@ def replace_where(table: Table, batch: DataFrame, condition: Column) -> None:
     checked = Observation()
     staged = table.stage(rows.observe(checked, F.count_if("_stray").alias("strays")).drop("_stray"))
     if staged.row_count and checked.get["strays"]:
+        staged.discard()
         raise ValueError(f"{checked.get['strays']} batch rows lie outside the replaced condition")
     table.publish(staged, touched, based_on=stored)
 
@@ -68,14 +72,28 @@ def merge_into(
 
     Only the partitions of the batch and of its keys' stored rows are rewritten, and those are
     returned. Where a key can move between partitions, a scan of the key columns alone finds it.
+    With a small batch, the stored rows of other keys are copied without being combined. The batch
+    is read several times.
     """
-    stored = table.snapshot()
-    places = batch.select(*table.partition_by)
-    if stored.folders and not set(table.partition_by) <= set(key):
-        known = stored.read().join(batch.select(*key).distinct(), list(key), "left_semi")
-        places = places.union(known.select(*table.partition_by))
-    touched = partitions_of(table, places)
-    merged = combine(stored.read(touched, like=batch).unionByName(batch))
+    stored, sizes = table.snapshot(), partitions_of(table, batch)
+    is_small = sum(sizes.values()) <= BROADCAST_KEYS
+    # Hashes match null keys too, and a collision only sends a row through combine by itself.
+    key_hash = F.xxhash64(*key)
+    keys = batch.select(key_hash.alias("_key"))
+    keys = F.broadcast(keys) if is_small else keys.distinct()
+
+    def against_batch(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys, key_hash == F.col("_key"), how)
+
+    touched, others = set(sizes), stored.partitions() - set(sizes)
+    if touched and others and not set(table.partition_by) <= set(key):
+        touched.update(partitions_of(table, against_batch(stored.read(others), "left_semi")))
+    old = stored.read(touched, like=batch)
+    if is_small and touched & stored.partitions():
+        combined = combine(against_batch(old, "left_semi").unionByName(batch))
+        merged = against_batch(old, "left_anti").unionByName(combined)
+    else:
+        merged = combine(old.unionByName(batch))
     table.replace_partitions(merged, touched, marks, based_on=stored)
     return touched
 

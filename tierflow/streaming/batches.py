@@ -27,9 +27,11 @@ class Batch:
         return {self._mark: self.number}
 
     def is_new_to(self, table: Table) -> bool:
+        """False if the table got this batch before the stream was stopped."""
         return table.snapshot().marks.get(self._mark, -1) < self.number
 
     def append_once(self, table: Table, rows: DataFrame) -> None:
+        """Append rows derived from this batch, unless the table already has them."""
         if self.is_new_to(table):
             table.append(rows, self.marks)
 
@@ -81,6 +83,7 @@ class LiveTable(ABC):
         return for_each_batch(stream, self.apply, f"{self._home}/checkpoint", every)
 
     def read(self) -> DataFrame:
+        """The table as of the last finished batch, without its bookkeeping columns."""
         return self.table.read()
 
     def _state(self, name: str, partition_by: Sequence[str] = ()) -> Table:

@@ -41,7 +41,8 @@ class HourlySuccess(LiveTable):
             *("run_id", "job_name", "status", "time_generated"),
             utc_day(F.col("time_generated")).alias("day"),
         )
-        merge_into(self._events, events, events.columns, lambda rows: rows.distinct())
+        with cached(events):
+            merge_into(self._events, events, events.columns, lambda rows: rows.distinct())
         refresh_partitions(self.table, self._events, _success_by_hour)
 
 

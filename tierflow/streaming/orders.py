@@ -18,7 +18,7 @@ from tierflow.marts.tables import DIM_CUSTOMER
 from tierflow.operators.dimensions import rebuild_history
 from tierflow.operators.latest import latest_per_key
 from tierflow.operators.quarantine import quarantine_rows
-from tierflow.operators.refine import judge
+from tierflow.operators.refine import assess
 from tierflow.operators.validation import accepted
 from tierflow.session import cached, in_parallel
 from tierflow.sources.table import Partition, Table
@@ -38,12 +38,12 @@ class LatestOrders(LiveTable):
         return self.table.read().select(*SALES.fields, "_date", "versions")
 
     def apply(self, batch: Batch) -> None:
-        with cached(judge(batch.rows, SALES)) as judged:
-            unusable = quarantine_rows(judged, f"{SALES.name}_stream")
+        with cached(assess(batch.rows, SALES), eager=True) as assessed:
+            unusable = quarantine_rows(assessed, f"{SALES.name}_stream")
             in_parallel(
                 self.lake.spark,
                 lambda: batch.append_once(self.lake.quarantine, unusable),
-                lambda: self._upsert(batch, accepted(judged)),
+                lambda: self._upsert(batch, accepted(assessed)),
             )
 
     def _upsert(self, batch: Batch, usable: DataFrame) -> None:
@@ -72,7 +72,7 @@ class DailyRevenue(LiveTable):
 
     def apply(self, batch: Batch) -> None:
         in_time = F.datediff("_date", utc_day(F.col("order_date"))) < self._window_days
-        with cached(_usable(batch.rows)) as usable:
+        with cached(_usable(batch.rows), eager=True) as usable:
             in_parallel(
                 self.lake.spark,
                 lambda: batch.append_once(self.too_late, usable.where(~in_time).hint("rebalance")),
@@ -128,7 +128,7 @@ class CustomerHistory(LiveTable):
 
 
 def _usable(records: DataFrame) -> DataFrame:
-    return accepted(judge(records, SALES)).select(*SALES.fields, "_id", "_date")
+    return accepted(assess(records, SALES)).select(*SALES.fields, "_id", "_date")
 
 
 def _revenue_by_day(orders: DataFrame) -> DataFrame:

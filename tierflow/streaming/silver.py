@@ -45,11 +45,11 @@ def promote_files(lake: Lake, source: str | Feed, every: str | None = None) -> S
 
     def handle(batch: Batch) -> None:
         records = parse_lines(lake, feed, lines_of_splits(batch.rows))
-        with cached(refine(records, feed)) as refined:
+        with cached(refine(records, feed), eager=True) as refined:
             results = Run().stamp(load_outcomes(load_counts(refined, feed), feed))
-            batch.append_once(lake.rule_results, results)
             in_parallel(
                 lake.spark,
+                lambda: batch.append_once(lake.rule_results, results),
                 lambda: batch.append_once(lake.quarantine, quarantine_rows(refined, feed.name)),
                 lambda: update_silver(refined),
             )

@@ -10,9 +10,6 @@ from tierflow.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# Each plan runs once on a few rows, so the optimizing compiler would never pay off.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +19,8 @@ def spark(tmp_path_factory):
             # A failed task is tried again, as on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _QUICK_JVM,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -38,6 +38,18 @@ def test_a_seeded_day_goes_through_all_tiers_into_sql(run, lake):
     assert "_data/write=" in run(f"retired --table '{lake.rule_results.path}' --keep 1")
 
 
+def test_uploads_and_api_responses_can_be_landed_audited_and_recovered(run, lake, awkward_dir):
+    root, day = f"--root '{lake.root}'", "2024-03-01"
+    pages = f"--source inventory --responses {awkward_dir}/api_pages.parquet --dates {day}"
+    run(f"land {root} --uploads {awkward_dir}/landed_files.parquet")
+    assert day not in run(f"audit-bronze {root}")
+    assert run(f"ingest-api {root} {pages}").count("LandedDay") == 1
+    assert run(f"recover-bronze {root} {pages}").count("LoadedDay") == 1
+    assert rows_of(lake.registry.read(), "table_name") == [("dim_product",)]
+    assert "fact_orders" in run(f"backfill {root} --date {day} --on-violation quarantine")
+    assert run(f"recover-facts {root}") == ""
+
+
 def test_a_live_table_follows_its_inbox(spark, run, lake, tmp_path):
     bronze(spark, "sales", [order("A"), order("A", day=2)]).write.parquet(f"{tmp_path}/inbox/1")
     run(f"follow latest-orders --root '{lake.root}' --inbox {tmp_path}/inbox")

@@ -112,6 +112,14 @@ def test_a_backfill_equals_daily_loads_and_may_be_repeated(lake, records, expect
         assert gold_rows(lake) == expected
 
 
+def test_a_backfill_keeps_the_silver_of_days_whose_bronze_is_gone(
+    after, copy_of, records, expected
+):
+    lake = copy_of(after[0])
+    backfill(lake, records=records | {"sales": records["sales"].where("_date > '2024-03-02'")})
+    assert gold_rows(lake) == expected
+
+
 def test_running_any_day_again_changes_nothing(after, copy_of, expected):
     def again(day: date) -> dict:
         lake = copy_of(after[-1])
@@ -186,6 +194,12 @@ def test_rows_that_break_a_constraint_can_fail_the_load_or_go_to_the_quarantine(
         ("B", "fact_orders_quantity_positive")
     ]
 
+    with pytest.raises(ConstraintViolationError):
+        recover_facts(lake, [march(1)], on_violation="fail")
+    recover_facts(lake, [march(1)], on_violation="quarantine")
+    compared = reconcile_days(lake, [march(1)], on_violation="quarantine")
+    assert rows_of(compared, "fact_rows", "status") == [(1, "OK")]
+
 
 def test_a_strict_write_leaves_the_table_as_it_was(after, copy_of):
     lake = copy_of(after[-1])

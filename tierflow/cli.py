@@ -85,7 +85,11 @@ def _parser() -> argparse.ArgumentParser:
         "--uploads": {"required": True, "help": "a Parquet table of uploaded files"},
         "--orders": {"type": int, "default": 200, "help": "orders per day"},
         "--window-days": {"type": int, "default": SALES.restatement_days, "help": "days replaced"},
-        "--on-violation": {"choices": list(map(str, OnViolation)), "default": OnViolation.KEEP},
+        "--on-violation": {
+            "choices": list(map(str, OnViolation)),
+            "default": OnViolation.KEEP,
+            "help": "what becomes of a fact that breaks a constraint",
+        },
         "--affected-only": {"action": "store_true", "help": "recompute only changed revenue days"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
         "--database": {"default": "gold", "help": "the catalog database"},
@@ -94,7 +98,13 @@ def _parser() -> argparse.ArgumentParser:
         "--keep": {"type": int, "default": 30, "help": "how many versions must stay readable"},
         "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
         "--data": {"required": True, "help": "the folder of an exported dataset"},
-        "--set": {"nargs": "+", "default": [], "dest": "parameters", "metavar": "PARAMETER=VALUE"},
+        "--set": {
+            "nargs": "+",
+            "default": [],
+            "dest": "parameters",
+            "metavar": "NAME=VALUE",
+            "help": "parameters of the query, such as now=2024-03-21T12:00",
+        },
         "live_table": {"choices": list(_LIVE_TABLES)},
         "--inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -116,11 +126,12 @@ def _parser() -> argparse.ArgumentParser:
     add("stream-silver", _stream_silver, "--root", "--source", "--every")
     gold_options = ("--window-days", "--on-violation", "--affected-only")
     add("gold", _gold, "--root", "--date", "--since", *gold_options)
-    add("backfill", _backfill, "--root", "--date", "--since")
+    add("backfill", _backfill, "--root", "--date", "--since", "--on-violation")
     add("follow", _follow, "live_table", "--root", "--inbox", "--every")
-    add("reconcile", _reconcile, "--root", "--dates")
-    add("recover-facts", recovery.recover_facts, "--root", "--dates")
-    add("recover-bronze", _recover_bronze, "--root", "--source", "--responses", "--dates")
+    repair_options = ("--root", "--dates", "--on-violation")
+    add("reconcile", _reconcile, *repair_options)
+    add("recover-facts", recovery.recover_facts, *repair_options)
+    add("recover-bronze", _recover_bronze, "--source", "--responses", *repair_options)
     add("publish", _publish, "--root", "--database", "--sql")
     add("status", _status, "--root")
     add("audit-bronze", _audit_bronze, "--root")
@@ -180,9 +191,9 @@ def _gold(lake: Lake, day: date, since: date | None, **options) -> dict:
     return load_gold(lake, days_between(since or day, day), **options)
 
 
-def _backfill(lake: Lake, day: date, since: date | None) -> dict:
+def _backfill(lake: Lake, day: date, since: date | None, **options) -> dict:
     """Load a range of days into silver and gold."""
-    return recovery.backfill(lake, since or day, day)
+    return recovery.backfill(lake, since or day, day, **options)
 
 
 def _follow(lake: Lake, live_table: str, inbox: str, every: str | None) -> None:
@@ -191,14 +202,14 @@ def _follow(lake: Lake, live_table: str, inbox: str, every: str | None) -> None:
     job(lake).start(read_inbox(lake.spark, inbox, SCHEMAS[layout]), every).awaitTermination()
 
 
-def _reconcile(lake: Lake, days: list[date] | None) -> DataFrame:
+def _reconcile(lake: Lake, **options) -> DataFrame:
     """Show the load days whose facts do not agree with silver."""
-    return recovery.reconcile_days(lake, days).where("status != 'OK'").orderBy(F.desc("_date"))
+    return recovery.reconcile_days(lake, **options).where("status != 'OK'").orderBy(F.desc("_date"))
 
 
-def _recover_bronze(lake: Lake, source: Feed, responses: str, days: list[date] | None) -> list:
+def _recover_bronze(lake: Lake, source: Feed, responses: str, **options) -> list:
     """Rebuild days from API responses, from bronze through to gold."""
-    return recovery.recover_bronze(lake, source, lake.spark.read.parquet(responses), days)
+    return recovery.recover_bronze(lake, source, lake.spark.read.parquet(responses), **options)
 
 
 def _publish(lake: Lake, database: str, sql: str | None) -> DataFrame | dict:

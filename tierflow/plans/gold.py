@@ -65,12 +65,14 @@ def load_gold(
         lambda: checked_silver(lake, inventory_feed, days, run),
     )
     if on_violation is OnViolation.FAIL:
+        # Checked here so that the dimensions stay as they are too. Past it, no row violates.
         require_constraints(inputs.order_facts(sales), FACT_ORDERS)
+        on_violation = OnViolation.KEEP
     products, customers, facts = in_parallel(
         lake.spark,
         lambda: merge_products(lake, inventory, days),
         lambda: merge_customers(lake, sales.where(F.col("_date").isin(days)), days),
-        lambda: replace_facts(lake, sales, window, on_violation is OnViolation.QUARANTINE),
+        lambda: replace_facts(lake, sales, window, on_violation),
     )
     row_counts = {DIM_PRODUCT: products, DIM_CUSTOMER: customers, FACT_ORDERS: facts}
     row_counts |= refresh_metrics(lake, run, affected_only)
@@ -101,16 +103,16 @@ def merge_customers(lake: Lake, sales: DataFrame, days: Sequence[date]) -> int:
     return table.read([True]).count()
 
 
-def replace_facts(lake: Lake, sales: DataFrame, days: Sequence[date], checked: bool = False) -> int:
-    """Make the silver sales of ``days`` the facts of those days. Returns the rows inserted.
-
-    If ``checked``, rows that break a constraint of the table go to the quarantine instead.
-    """
+def replace_facts(
+    lake: Lake, sales: DataFrame, days: Sequence[date], on_violation: OnViolation = OnViolation.KEEP
+) -> int:
+    """Make the silver sales of ``days`` the facts of those days. Returns the rows inserted."""
     facts = inputs.order_facts(sales.where(F.col("_date").isin(list(days))))
-    if checked:
-        inserted = write_checked(lake, FACT_ORDERS, facts, days)
-    else:
+    if OnViolation(on_violation) is OnViolation.KEEP:
         inserted = lake.gold(FACT_ORDERS).replace_partitions(facts, days)
+    else:
+        strict = on_violation == OnViolation.FAIL
+        inserted = write_checked(lake, FACT_ORDERS, facts, days, strict)
     log.info("replaced %d days of %s with %d rows", len(days), FACT_ORDERS.name, inserted)
     return inserted
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +15,13 @@ from tierflow.marts.inputs import order_facts
 from tierflow.marts.integrity import reconcile_facts
 from tierflow.marts.tables import DIM_PRODUCT, FACT_ORDERS
 from tierflow.operators.validation import accepted, apply_rules
-from tierflow.plans.gold import checked_silver, load_gold, merge_products, replace_facts
+from tierflow.plans.gold import (
+    OnViolation,
+    checked_silver,
+    load_gold,
+    merge_products,
+    replace_facts,
+)
 from tierflow.plans.ingest import ingest_api
 from tierflow.plans.metrics import refresh_metrics
 from tierflow.plans.registry import register_refresh
@@ -33,30 +39,35 @@ def backfill(
     first: date = date.min,
     last: date = date.max,
     records: Mapping[str, DataFrame] | None = None,
+    on_violation: OnViolation = OnViolation.KEEP,
 ) -> dict[str, int]:
     """Load a range of days into silver and then into gold. Returns the gold row counts.
 
     Bronze records come from the lake's folders, or from ``records`` by source name. Only the
-    days that some source has in bronze or silver are loaded, so a wide range costs nothing.
+    days that some source has are loaded, so a wide range costs nothing. Where a source's bronze
+    is gone but its silver remains, that silver is kept and goes into gold as it is.
     """
     if last < first:
         raise ValueError(f"the date range {first} to {last} is reversed")
     sources = (SALES.name, INVENTORY.name)
-    if records is None:
-        found = {day for source in sources for day in bronze_days(lake, source)}
-    else:
-        dates = reduce(DataFrame.union, (records[source].select("_date") for source in sources))
-        found = {day for (day,) in dates.distinct().collect()}
-    for source in sources:
-        found |= _days_of(lake.silver(source).snapshot().partitions())
+
+    def delivered(source: str) -> set[date]:
+        if records is None:
+            return set(bronze_days(lake, source))
+        return {day for (day,) in records[source].select("_date").distinct().collect()}
+
+    in_bronze = {source: delivered(source) for source in sources}
+    in_silver = {name: _days_of(lake.silver(name).snapshot().partitions()) for name in sources}
+    found = set().union(*in_bronze.values(), *in_silver.values())
     days = sorted(day for day in found if first <= day <= last)
 
     def load(source: str) -> None:
-        bronze = read_bronze(lake, source, days) if records is None else records[source]
-        load_records(lake, source, bronze, days)
+        due = [day for day in days if day in in_bronze[source] or day not in in_silver[source]]
+        bronze = read_bronze(lake, source, due) if records is None else records[source]
+        load_records(lake, source, bronze, due)
 
     in_parallel(lake.spark, *(partial(load, source) for source in sources))
-    return load_gold(lake, days)
+    return load_gold(lake, days, on_violation=on_violation)
 
 
 def lost_fact_days(lake: Lake) -> list[date]:
@@ -68,7 +79,9 @@ def lost_fact_days(lake: Lake) -> list[date]:
     return sorted(_days_of(lost))
 
 
-def reconcile_days(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
+def reconcile_days(
+    lake: Lake, days: Sequence[date] | None = None, on_violation: OnViolation = OnViolation.KEEP
+) -> DataFrame:
     """Compare the facts of the given days, or of all, with what a load would write now.
 
     A day that is MISSING or OUTDATED is put right by ``recover_facts``.
@@ -76,10 +89,14 @@ def reconcile_days(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
     feed = find_feed(SALES.name)
     sales = accepted(apply_rules(lake.silver(feed.name).read(days), feed.gold_rules))
     expected = order_facts(sales)
+    if OnViolation(on_violation) is OnViolation.QUARANTINE:
+        expected = accepted(apply_rules(expected, FACT_ORDERS.constraints)).drop("_dq_flags")
     return reconcile_facts(expected, lake.gold(FACT_ORDERS).read(days, like=expected))
 
 
-def recover_facts(lake: Lake, days: Sequence[date] | None = None) -> list[date]:
+def recover_facts(
+    lake: Lake, days: Sequence[date] | None = None, on_violation: OnViolation = OnViolation.KEEP
+) -> list[date]:
     """Run the fact load again for the given days, by default the lost ones.
 
     Each day's whole restatement window is read from silver, the same window that is replaced,
@@ -90,19 +107,23 @@ def recover_facts(lake: Lake, days: Sequence[date] | None = None) -> list[date]:
     window = windows_ending(days, SALES.restatement_days)
     if window:
         log.info("recovering the facts of %s", ", ".join(map(str, days)))
-        _reload_facts(lake, window)
+        _reload_facts(lake, window, on_violation)
     return window
 
 
 def recover_bronze(
-    lake: Lake, source: str | Feed, responses: DataFrame, days: Sequence[date] | None = None
+    lake: Lake,
+    source: str | Feed,
+    responses: DataFrame,
+    days: Sequence[date] | None = None,
+    on_violation: OnViolation = OnViolation.KEEP,
 ) -> list[LoadedDay]:
     """Land a source's API responses again and carry those days through silver into gold."""
     feed = find_feed(source)
     days = [landed.day for landed in ingest_api(lake, feed, responses, days)]
     report = load_silver(lake, feed, days)
     if feed.name == SALES.name:
-        _reload_facts(lake, days)
+        _reload_facts(lake, days, on_violation)
     elif feed.name == INVENTORY.name and days:
         run = Run()
         products = merge_products(lake, checked_silver(lake, feed, days, run), days)
@@ -110,9 +131,10 @@ def recover_bronze(
     return report
 
 
-def _reload_facts(lake: Lake, days: Sequence[date]) -> None:
+def _reload_facts(lake: Lake, days: Sequence[date], on_violation: OnViolation) -> None:
     run = Run()
-    inserted = replace_facts(lake, checked_silver(lake, find_feed(SALES.name), days, run), days)
+    sales = checked_silver(lake, find_feed(SALES.name), days, run)
+    inserted = replace_facts(lake, sales, days, on_violation)
     register_refresh(lake, run, {FACT_ORDERS: inserted} | refresh_metrics(lake, run))
 
 

@@ -163,7 +163,8 @@ class Table:
         ``within`` names the partitions that the rows may fall into. A row outside them is an
         error, and if they are few, each task writes its own rows without a shuffle.
         """
-        target = self.files.new_folder(self.data_path, "write=")
+        # The letter keeps Spark from ever taking the random id for a number such as 12e34.
+        target = self.files.new_folder(self.data_path, "write=w")
         written = Observation()
         counted = self._spread(rows, within).observe(written, F.count("*").alias("rows"))
         try:

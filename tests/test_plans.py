@@ -72,6 +72,11 @@ def test_bronze_files_are_scanned_and_parsed_once(spark, awkward_dir, plan, read
     assert len(re.findall(r"from_json\(|regexp_extract_all\(", text)) == 1
 
 
+def test_the_lines_of_an_upload_are_spread_before_they_are_parsed(spark, sample_dir, plan):
+    text = plan(bronze.bronze_schema_drift(spark, sample_dir))
+    assert re.search(r"(?s)from_json.*Exchange hashpartitioning\(file_id\S* position", text)
+
+
 def test_a_panel_reads_only_its_columns_and_its_hours(spark, sample_dir, plan):
     text = plan(monitoring.job_success_rate(spark, sample_dir), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThan\(time_generated", text)

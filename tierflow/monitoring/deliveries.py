@@ -10,6 +10,7 @@ from tierflow.functions.json_text import member_types
 from tierflow.functions.times import HOUR, elapsed, parse_instant, utc_day
 from tierflow.operators.dimensions import build_history
 from tierflow.operators.lookup import look_up
+from tierflow.session import task_count
 from tierflow.sources.api import REQUEST, succeeded
 from tierflow.sources.uploads import FILE_KEY, standing_files
 
@@ -88,15 +89,21 @@ def api_health(responses: DataFrame) -> DataFrame:
 
 
 def schema_drift(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Per source and day, the keys and JSON types that it sent, and whether its schema has them."""
+    """Per source and day, the keys and JSON types that it sent, and whether its schema has them.
+
+    Parsing costs far more than moving the lines, so they are spread first and a huge file is not
+    left to one task.
+    """
     source = F.col("source")
     wanted = source.isin([feed.name for feed in feeds]) & F.col("file_name").endswith(".ndjson")
     in_schema = F.lit(False)
     for feed in feeds:
         in_schema |= (source == feed.name) & F.col("field_name").isin(*feed.fields)
+    lines = F.posexplode(F.split("content", "\n")).alias("position", "line")
     return (
         standing_files(uploads.where(wanted).select(*FILE_KEY, "file_id", "content"))
-        .select("source", "_date", F.explode(F.split("content", "\n")).alias("line"))
+        .select("file_id", "source", "_date", lines)
+        .repartition(task_count(uploads.sparkSession), "file_id", "position")
         .select("source", "_date", F.inline(member_types(F.col("line"))))
         .groupBy("source", "_date", "field_name", "json_type")
         .agg(F.count("*").alias("records"))

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from tierflow.sources.filesystem import FileSystem
 
+# Unless this is set, Spark starts one task for each folder or streamed file that it lists.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Results depend on none of these; they only make jobs faster or their output easier to read.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,8 +25,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Spark would otherwise start one task for each folder or streamed file that it lists.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    LISTING_TASKS: "32",
     # One gold load or streaming batch compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,8 +38,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for ``settings``, which leaves the caller's as it is."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that is bound by the number of files, not by their size."""
+    """How many tasks to use for work that its bytes understate, such as opening many files."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 

@@ -18,7 +18,7 @@ from tierflow.operators.refine import (
     refine,
 )
 from tierflow.plans.run import Run
-from tierflow.session import cached, in_parallel, task_count
+from tierflow.session import LISTING_TASKS, cached, in_parallel, sibling_session, task_count
 from tierflow.sources.bronze import parse_lines
 from tierflow.sources.lines import lines_of_splits, reader_options
 from tierflow.sources.table import Table
@@ -55,6 +55,8 @@ def promote_files(lake: Lake, source: str | Feed, every: str | None = None) -> S
             )
 
     day_folders = lake.path("bronze", feed.name, "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]")
-    text = lake.spark.readStream.options(**reader_options(feed.file_formats)).text(day_folders)
-    lines = text.select("value", "_metadata").coalesce(task_count(lake.spark))
+    tasks = task_count(lake.spark)
+    reader = sibling_session(lake.spark, {LISTING_TASKS: str(tasks)}).readStream
+    text = reader.options(**reader_options(feed.file_formats)).text(day_folders)
+    lines = text.select("value", "_metadata").coalesce(tasks)
     return for_each_batch(lines, handle, f"{home}/checkpoint", every)

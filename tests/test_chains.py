@@ -17,7 +17,8 @@ def walk(links: dict[str, str | None], node: str) -> tuple:
 
 
 @pytest.mark.parametrize("walk_limit", [0, 5, 100])
-def test_every_way_of_following_gives_the_same_ends(spark, walk_limit):
+def test_every_way_of_following_gives_the_same_ends(spark, monkeypatch, walk_limit):
+    monkeypatch.setattr("tierflow.operators.chains.WALK_LIMIT", walk_limit)
     draw = random.Random(3)
     chains = []
     for size in (1, 2, 3, 4, 5, 8, 9, 17):
@@ -31,7 +32,6 @@ def test_every_way_of_following_gives_the_same_ends(spark, walk_limit):
     ends = follow_chains(
         frame(spark, "chain int, node string, link string", nodes),
         frame(spark, "chain int, node string", starts),
-        walk_limit,
     )
     expected = in_order((number, *walk(chains[number], start)) for number, start in starts[2:])
     assert rows_of(ends, "chain", "reached", "node", "loops") == expected

@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.samples import frame, in_order, march, rows_of
 from tierflow.operators import dimensions
@@ -131,3 +133,15 @@ def test_a_first_merge_creates_the_table_but_an_unreadable_one_is_not_replaced(s
     with pytest.raises(ValueError):
         upsert_dimension(table, batch, KEY, TRACKED)
     assert not (tmp_path / "_versions" / "0000000004.json").exists()
+
+
+def test_a_key_that_comes_twice_fails_the_merge_instead_of_damaging_the_table(spark, tmp_path):
+    batch = frame(spark, "id string, colour string", [("a", "red"), ("b", "red"), ("a", "blue")])
+    plain = Table(spark, str(tmp_path / "plain"))
+    versioned = Table(spark, str(tmp_path / "versioned"), ["is_current"])
+    refusal = 'more than one incoming row for {"id":"a"}'
+    with pytest.raises(PySparkException, match=refusal):
+        upsert_dimension(plain, batch, ["id"], ["colour"])
+    with pytest.raises(PySparkException, match=refusal):
+        version_dimension(versioned, batch, ["id"], ["colour"], F.lit(march(1)))
+    assert not plain.exists() and not versioned.exists()

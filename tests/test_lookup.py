@@ -1,6 +1,7 @@
 """The join that splits busy keys, compared with a plain one."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +16,15 @@ SHUFFLED_JOINS = {
 }
 
 
+@pytest.fixture
+def split_above(monkeypatch):
+    """Call it to set from how many rows on a key is busy."""
+    return partial(monkeypatch.setattr, "tierflow.operators.lookup.ROWS_PER_PART")
+
+
 @pytest.mark.parametrize("rows_per_part", [1, 40, 10_000])
-def test_the_rows_are_those_of_a_left_join(spark, rows_per_part):
+def test_the_rows_are_those_of_a_left_join(spark, split_above, rows_per_part):
+    split_above(rows_per_part)
     draw = random.Random(5)
     keys = [("busy", 1)] * 300 + [(None, 1)] * 100 + [(None, None), ("busy", None), ("", 1)] * 30
     keys += [(f"k{draw.randrange(1500)}", 1) for _ in range(6000)]
@@ -25,11 +33,12 @@ def test_the_rows_are_those_of_a_left_join(spark, rows_per_part):
     answers = frame(spark, "name string, part int, at int", ((*k, n) for n, k in enumerate(known)))
 
     key = ["name", "part"]
-    found, plain = look_up(rows, answers, key, rows_per_part), rows.join(answers, key, "left")
+    found, plain = look_up(rows, answers, key), rows.join(answers, key, "left")
     assert (found.columns, rows_of(found)) == (plain.columns, rows_of(plain))
 
 
-def test_identical_rows_of_a_busy_key_are_spread_over_the_tasks(spark, settings):
+def test_identical_rows_of_a_busy_key_are_spread_over_the_tasks(spark, settings, split_above):
+    split_above(200)
     settings(SHUFFLED_JOINS)
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
     rows = spark.range(30_000, numPartitions=50).select(key)
@@ -40,13 +49,14 @@ def test_identical_rows_of_a_busy_key_are_spread_over_the_tasks(spark, settings)
         return max(size for _, size in tasks.collect())
 
     assert largest_task(rows.join(answers, "key", "left")) > 10_000
-    assert largest_task(look_up(rows, answers, ["key"], rows_per_part=200)) < 5_500
+    assert largest_task(look_up(rows, answers, ["key"])) < 5_500
 
 
-def test_tasks_that_are_run_again_lose_no_row(spark, settings):
+def test_tasks_that_are_run_again_lose_no_row(spark, settings, split_above):
+    split_above(100)
     settings(SHUFFLED_JOINS)
     rows = failing_once(spark.range(900, numPartitions=3).select((F.col("id") % 2).alias("id")))
-    found = look_up(rows, spark.range(1).withColumn("known", F.lit(True)), ["id"], 100)
+    found = look_up(rows, spark.range(1).withColumn("known", F.lit(True)), ["id"])
     assert rows_of(found.groupBy("id", "known").count()) == [(0, True, 450), (1, None, 450)]
 
 

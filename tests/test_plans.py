@@ -1,12 +1,15 @@
 """Properties of the physical plans that small inputs would never reveal by their run time."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import march
 from tierflow.feeds import SALES
+from tierflow.marts.tables import FACT_ORDERS
 from tierflow.marts.views import orders_with_products
 from tierflow.operators.refine import assess, refine
 from tierflow.queries import bronze, gold, monitoring, serving, silver
@@ -94,6 +97,14 @@ def test_reading_one_day_of_a_table_opens_only_its_files(spark, awkward_dir, lak
     assert folders == {"_date=2024-03-08"}
 
 
+def test_fact_files_are_sorted_by_order_day(spark, awkward_dir, lake):
+    facts = lake.gold(FACT_ORDERS)
+    facts.overwrite(read_table(spark, awkward_dir, "stored_orders"))
+    files = Path(facts.path).rglob("*.parquet")
+    contents = [pq.ParquetFile(file).read()["order_date"].drop_null().to_pylist() for file in files]
+    assert contents and contents == list(map(sorted, contents))
+
+
 def test_spark_can_split_a_busy_product_in_the_order_view(spark, sample_dir, plan, settings):
     settings(
         {

@@ -10,7 +10,6 @@ from tests.faults import Stopped
 from tests.samples import frame, in_order, march, rows_of, side_by_side
 from tierflow.lake import Lake
 from tierflow.operators.latest import latest_per_key
-from tierflow.session import materialize, scratch_folder, sibling_session
 from tierflow.sources import upkeep, writes
 from tierflow.sources.table import ConcurrentWriteError, Table
 
@@ -187,21 +186,6 @@ def test_compacting_keeps_the_rows_and_retires_the_scattered_folders(table, rows
     assert all(Path(path).exists() for path in scattered)
 
 
-def test_scratch_data_lies_in_the_shared_checkpoint_folder(spark, rows):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert scratch_folder(spark) != scratch_folder(spark)
-    assert Lake.scratch(spark).root.startswith(shared)
-    assert all(shared in path for path in materialize(rows(*STORED)).inputFiles())
-
-
-def test_a_sibling_session_inherits_the_settings_and_changes_only_its_own(spark, settings):
-    inherited, changed = "spark.sql.shuffle.partitions", "spark.sql.session.timeZone"
-    settings({inherited: "3"})
-    sibling = sibling_session(spark, {changed: "Asia/Tokyo"})
-    assert (sibling.conf.get(inherited), sibling.conf.get(changed)) == ("3", "Asia/Tokyo")
-    assert spark.conf.get(changed) != "Asia/Tokyo"
-
-
 def test_each_tier_may_have_a_root_of_its_own(spark):
     assert Lake(spark, "/data/").path("gold", "t") == "/data/gold/t"
     assert Lake(spark, "hdfs://nn/{tier}-zone").path("gold", "t") == "hdfs://nn/gold-zone/t"

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The span of the calendar, both ends included.
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2030, 12, 31)
 

@@ -43,8 +43,13 @@ class Lake:
 
     def gold(self, table: GoldTable) -> Table:
         """The stored form of a declared gold table."""
-        path = self.path("gold", table.name)
-        return Table(self.spark, path, table.partition_by, table.tiny_partitions)
+        return Table(
+            self.spark,
+            self.path("gold", table.name),
+            table.partition_by,
+            tiny_partitions=table.tiny_partitions,
+            sort_by=table.sort_by,
+        )
 
     @property
     def upload_log(self) -> Table:

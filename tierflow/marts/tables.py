@@ -9,7 +9,10 @@ from tierflow.operators.validation import Rule, constraint
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A gold table's declaration. ``sla_by_utc`` is the time of day by which it is due."""
+    """A gold table's declaration. ``sla_by_utc`` is the time of day by which it is due.
+
+    The layout attributes are those of ``sources.table.Table``.
+    """
 
     name: str
     description: str
@@ -17,6 +20,7 @@ class GoldTable:
     constraints: tuple[Rule, ...]
     partition_by: tuple[str, ...] = ()
     tiny_partitions: bool = False
+    sort_by: tuple[str, ...] = ()
     owner_team: str = "data-engineering"
     sla_by_utc: str = "06:00"
 
@@ -60,6 +64,8 @@ FACT_ORDERS = GoldTable(
         constraint("fact_orders_order_date_not_null", "order_date IS NOT NULL"),
     ),
     partition_by=("_date",),
+    # Loads go by load day, but reports and the revenue refresh ask by order day.
+    sort_by=("order_date",),
 )
 
 DAILY_REVENUE_SUMMARY = GoldTable(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierflow.session import cached, small_frame
 
+# An order within this many days of the cut-off counts as ordering again.
 HORIZON_DAYS = 28
 
 _RECENT_SPANS = (28, 84)

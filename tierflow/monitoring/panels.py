@@ -14,8 +14,11 @@ from tierflow.monitoring.storage import SILENCE_HOURS
 from tierflow.monitoring.traces import heartbeats, rows_loaded
 from tierflow.operators.validation import Severity
 
+# How far the panels look back.
 LOOKBACK_HOURS = 12
+# A table is escalated when more of its ERROR checks than this fail.
 ERROR_RATE_PERCENT = 5
+# The success rate from which the dashboard's light is green.
 GREEN_FROM_PERCENT = 95
 
 # Within how many minutes the engineer on call must respond, by reason.

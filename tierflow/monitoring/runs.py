@@ -16,7 +16,9 @@ from tierflow.functions.times import (
     within_last,
 )
 
+# The scheduler's names for the states of a run.
 STARTED, SUCCEEDED, FAILED, CANCELLED = "InProgress", "Succeeded", "Failed", "Cancelled"
+# A source's load job is named by this prefix and the source.
 INGEST_PREFIX = "ingest_"
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tierflow.functions.times import HOUR, elapsed, floor_units, utc_day
 from tierflow.operators.silences import hourly_spans, silent_checks
 
+# The requests that put data into the store.
 WRITE_OPERATIONS = ("PutBlob", "PutBlock")
+# How long a source may go without writing, unless it has a limit of its own.
 SILENCE_HOURS = 6
 
 

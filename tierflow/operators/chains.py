@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from tierflow.session import materialize
 
+# The most nodes that are gathered into one row; walking them takes quadratic time.
 WALK_LIMIT = 512
 
 
-def follow_chains(nodes: DataFrame, starts: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame:
+def follow_chains(nodes: DataFrame, starts: DataFrame) -> DataFrame:
     """Walk each chain from its start until a link leads nowhere or to a visited node.
 
     ``nodes`` has one row per ``chain`` and ``node`` with its ``link``, and is read several times.
     ``starts`` has one ``node`` per ``chain``. The result has a row for each chain whose start
     exists: ``reached`` (nodes visited), the last new ``node`` and whether its link ``loops``.
 
-    A chain of up to ``walk_limit`` nodes is walked within one row. Larger ones stay spread over
+    A chain of up to ``WALK_LIMIT`` nodes is walked within one row. Larger ones stay spread over
     the cluster and are resolved by pointer doubling, so no length is too great.
     """
-    large = materialize(nodes.groupBy("chain").count().where(F.col("count") > walk_limit))
+    large = materialize(nodes.groupBy("chain").count().where(F.col("count") > WALK_LIMIT))
     if large.isEmpty():
         return _walk(nodes, starts)
     walked = _walk(nodes.join(large, "chain", "left_anti"), starts)

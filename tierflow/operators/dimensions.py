@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tierflow.operators.lookup import look_up
 
+# The valid_to of a version that has not ended.
 OPEN_END = date(9999, 12, 31)
 
 
@@ -20,12 +21,13 @@ def upsert(
 ) -> DataFrame:
     """Give stored rows the batch's ``update`` columns, nulls too, and insert its new keys.
 
-    The batch holds one row per key, as ``latest_per_key`` leaves it.
+    The batch must hold one row per key, as ``latest_per_key`` leaves it; a second is an error.
     """
     values = [name for name in stored.columns if name not in key]
-    incoming = _with_key(batch, key).to(stored.schema.toNullable())
+    only_row = _unless_repeated(F.count("*") > 1, key, F.any_value(F.struct(*values)))
+    incoming = _with_key(batch, key).to(stored.schema.toNullable()).groupBy(*key)
     joined = stored.select(*key, F.struct(*values).alias("_old")).join(
-        incoming.select(*key, F.struct(*values).alias("_new")), list(key), "full"
+        incoming.agg(only_row.alias("_new")), list(key), "full"
     )
 
     def merged(name: str) -> Column:
@@ -41,15 +43,17 @@ def build_history(
 ) -> DataFrame:
     """Versions from snapshots: one opens whenever a tracked value differs from the day before.
 
-    There is at most one snapshot per key and day, so the calendar bounds each window.
+    A key may have one snapshot per day, so the calendar bounds each window; a second is an error.
     """
     timeline = Window.partitionBy(*key).orderBy("valid_from")
     values = F.struct(*tracked)
+    repeated = F.lag("valid_from").over(timeline) == F.col("valid_from")
+    opens = _unless_repeated(repeated, key, ~values.eqNullSafe(F.lag(values).over(timeline)))
     successor = F.lead("valid_from").over(timeline)
     return (
         _with_key(snapshots, key)
         .select(*key, *tracked, effective.alias("valid_from"))
-        .withColumn("_opens", ~values.eqNullSafe(F.lag(values).over(timeline)))
+        .withColumn("_opens", opens)
         .where("_opens")
         .drop("_opens")
         .withColumns(
@@ -209,5 +213,10 @@ def join_as_of(
     return look_up(facts, answers, [*key, day]).select(*facts.columns, "version")
 
 
+def _unless_repeated(repeated: Column, key: Sequence[str], value: Column) -> Column:
+    message = F.concat(F.lit("more than one incoming row for "), F.to_json(F.struct(*key)))
+    return F.when(repeated, F.raise_error(message)).otherwise(value)
+
+
 def _with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=list(key))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is busy, and is split into parts of about this size.
 ROWS_PER_PART = 50_000
 
 # Any key after this many holds less than a thousandth of the rows and is joined unsplit.
@@ -16,9 +17,7 @@ _MOST_BUSY_KEYS = 1000
 _MOST_PARTS = 4096
 
 
-def look_up(
-    rows: DataFrame, answers: DataFrame, key: Sequence[str], rows_per_part: int = ROWS_PER_PART
-) -> DataFrame:
+def look_up(rows: DataFrame, answers: DataFrame, key: Sequence[str]) -> DataFrame:
     """The same rows as ``rows.join(answers, key, "left")``, with busy keys split over tasks.
 
     A count of the key column finds the busy keys, and their answers are repeated for each part.
@@ -28,11 +27,11 @@ def look_up(
     if rows.select(*key).dtypes != answers.select(*key).dtypes:
         raise TypeError(f"the key {list(key)} must have the same types on both sides")
     key_hash = F.xxhash64(*key)
-    needed = F.least(F.ceil(F.col("count") / rows_per_part), F.lit(_MOST_PARTS)).cast("int")
+    needed = F.least(F.ceil(F.col("count") / ROWS_PER_PART), F.lit(_MOST_PARTS)).cast("int")
     busy = (
         rows.groupBy(key_hash.alias("_busy"))
         .count()
-        .where(F.col("count") > rows_per_part)
+        .where(F.col("count") > ROWS_PER_PART)
         .orderBy(F.desc("count"), "_busy")
         .limit(_MOST_BUSY_KEYS)
         .select("_busy", needed.alias("_parts"))

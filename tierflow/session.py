@@ -18,31 +18,37 @@ from tierflow.sources.filesystem import FileSystem
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Results depend on none of these; they only make jobs faster or their output easier to read.
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One gold load or streaming batch compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     LISTING_TASKS: "32",
-    # One gold load or streaming batch compiles more classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults, overridden by ``settings``."""
+    """A session with the library's defaults, where neither ``settings`` nor the cluster has any."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, DEFAULT_SETTINGS[key])
+    return spark
 
 
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like the given one but for ``settings``, which leaves the caller's as it is."""
+    """A session with the caller's SQL and storage settings, and ``settings`` for itself alone."""
     sibling = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
-        sibling.conf.set(name, value)
+    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        if sibling.conf.isModifiable(key) or not key.startswith("spark."):
+            sibling.conf.set(key, value)
     return sibling
 
 

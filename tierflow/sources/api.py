@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
 from tierflow.functions.json_text import is_json, list_items, string_members
-from tierflow.operators.chains import WALK_LIMIT, follow_chains
+from tierflow.operators.chains import follow_chains
 from tierflow.operators.latest import latest_per_key
 from tierflow.session import materialize
 
@@ -48,7 +48,7 @@ def record_lines(pages: DataFrame) -> DataFrame:
     return pages.select("_date", "response_id", lines).where(F.col("position").isNotNull())
 
 
-def pull_outcomes(responses: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame:
+def pull_outcomes(responses: DataFrame) -> DataFrame:
     """Follow each pull's links: did it end complete, unreadable, broken or in a loop?"""
     links = (F.nullif(F.col("links")[key], F.lit("")) for key in LINK_KEYS)
     linked = responses.withColumn("links", string_members(F.col("body"), *LINK_KEYS)).withColumns(
@@ -62,7 +62,7 @@ def pull_outcomes(responses: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFra
     opening = F.min_by("url", F.when(F.col("is_first"), F.col("response_id")))
     starts = responses.groupBy("pull_id").agg(opening.alias("url")).withColumnsRenamed(as_graph)
 
-    ends = follow_chains(pages, starts, walk_limit).join(pages, ["chain", "node"])
+    ends = follow_chains(pages, starts).join(pages, ["chain", "node"])
     reached = F.coalesce("reached", F.lit(0))
     outcome = (
         F.when(F.col("loops"), "loop")

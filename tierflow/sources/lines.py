@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tierflow.session import small_frame, task_count
 
+# Files of up to this size are read whole.
 SMALL_FILE_BYTES = 2**20
 
 _COLUMNS = """line string, _id bigint, _date date, file_name string, split_start bigint,

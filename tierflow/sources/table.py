@@ -100,6 +100,7 @@ class Table:
         tiny_partitions: Each partition holds a few rows at any scale. Writing is then bound by
             the number of files, and is spread over all cores instead of being sized by bytes.
         columns: Declared columns, for a table that counts as empty until it gets its first row.
+        sort_by: The order of the rows in a file, which lets filters on it skip most of the file.
     """
 
     def __init__(
@@ -109,6 +110,7 @@ class Table:
         partition_by: Sequence[str] = (),
         tiny_partitions: bool = False,
         columns: str | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -118,6 +120,7 @@ class Table:
         self._versions_path = f"{path}/_versions"
         self._tiny_partitions = tiny_partitions
         self._columns = columns
+        self._sort_by = tuple(sort_by)
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The current version, or an earlier one. A damaged table raises; it is never empty."""
@@ -167,6 +170,8 @@ class Table:
         target = self.files.new_folder(self.data_path, "write=w")
         written = Observation()
         counted = self._spread(rows, within).observe(written, F.count("*").alias("rows"))
+        if self._sort_by:
+            counted = counted.sortWithinPartitions(*self.partition_by, *self._sort_by)
         try:
             counted.write.partitionBy(*self.partition_by).parquet(target.path)
             row_count = written.get["rows"]

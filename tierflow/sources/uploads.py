@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tierflow.operators.latest import latest_per_key
 from tierflow.session import task_count
 
+# Uploads that agree in these columns go to the same path.
 FILE_KEY = ("source", "_date", "file_name")
 
 

@@ -17,6 +17,7 @@ from tierflow.session import cached
 from tierflow.sources.writes import merge_into, refresh_partitions
 from tierflow.streaming.batches import Batch, LiveTable
 
+# The time that a load is allowed to take.
 RUN_LIMIT_SECONDS = 3600
 
 _LOG_END = "log end"

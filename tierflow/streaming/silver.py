@@ -30,8 +30,10 @@ def promote_files(lake: Lake, source: str | Feed, every: str | None = None) -> S
     """Upsert the records of each new file below ``bronze/<source>/`` into ``silver/<source>``.
 
     Every key's latest version is remembered even if a silver rule rejects it. That keeps an
-    older good version out of silver when its file arrives afterwards. Like any file stream this
-    reads a path once; load a day in batch if one of its files was overwritten.
+    older good version out of silver when its file arrives afterwards.
+
+    Like any file stream this reads a path once. If a file was overwritten, load its day in batch
+    once that day gets no more files; until then the stream's own versions would replace the load's.
     """
     feed = find_feed(source)
     home = lake.path("silver", "_streams", feed.name)

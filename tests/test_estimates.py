@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import connect
 from tests.samples import march, rows_of
+from tierflow.feeds import SALES
 from tierflow.marts.metrics import active_customers
+from tierflow.monitoring.deliveries import lag_quantiles
 from tierflow.queries.bronze import approx_arrival_lag_quantiles
 from tierflow.queries.bronze_sql import SORTED_LAGS
 from tierflow.queries.serving import approx_active_customers
@@ -47,3 +49,15 @@ def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert bisect_left(lags, value) / records <= share + 0.005
             assert bisect_right(lags, value) / records >= share - 0.005
+
+
+def test_lag_quantiles_stay_close_on_a_day_too_large_to_keep_whole(spark):
+    count = 400_000
+    picked_up = F.expr("TIMESTAMP_NTZ '2024-03-01 00:00:00' + make_dt_interval(0, 0, 0, id)")
+    records = spark.range(count, numPartitions=4).select(
+        F.lit(march(1)).alias("_date"),
+        F.lit("2024-03-01").alias("order_date"),
+        picked_up.cast("string").alias("ingested_at"),
+    )
+    (hours,) = rows_of(lag_quantiles(records, SALES), "p50_hours", "p90_hours", "p99_hours")
+    assert [each * 3600 / count for each in hours] == pytest.approx([0.5, 0.9, 0.99], abs=0.005)

@@ -4,8 +4,10 @@ import json
 
 import pytest
 
-from tests.samples import at, frame, march, rows_of
-from tierflow.monitoring import runs, storage, traces
+from tests.samples import at, bronze, frame, march, order, rows_of
+from tierflow.feeds import SALES
+from tierflow.monitoring import deliveries, runs, storage, traces
+from tierflow.operators.refine import silver_rows
 from tierflow.queries import monitoring
 
 
@@ -94,3 +96,13 @@ def test_one_odd_day_is_marked_and_does_not_shift_the_usual_volume(spark):
         (march(8), 100.0, "OK"),
         (march(20), None, "NO_BASELINE"),
     ]
+
+
+def test_only_a_delivery_with_other_values_is_a_correction(spark):
+    statuses = {1: "pending", 2: "pending", 7: "shipped", 8: "delivered"}
+    sent = (order("A", day, status=it, order_date="2024-03-01") for day, it in statuses.items())
+    silver = silver_rows(bronze(spark, "sales", sent), SALES)
+    assert rows_of(deliveries.correction_delays(silver, SALES)) == [
+        ("sales", 6, 1, 0.5, True),
+        ("sales", 7, 1, 1.0, False),
+    ]

@@ -7,6 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The URI by which Arrow opens the same location inside a task."""
+    return re.sub(r"\As3a:", "s3:", hadoop_uri)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``. Rows never pass through this class."""
 

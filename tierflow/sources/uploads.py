@@ -4,7 +4,6 @@ An upload is a row with ``file_id``, ``source``, ``_date``, ``file_name`` and ``
 """
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tierflow.operators.latest import latest_per_key
 from tierflow.session import task_count
+from tierflow.sources.filesystem import arrow_uri
 
 # Uploads that agree in these columns go to the same path.
 FILE_KEY = ("source", "_date", "file_name")
@@ -40,7 +40,7 @@ def write_files(files: DataFrame, root_uri: str, drafts: str) -> DataFrame:
     ``size_bytes`` and ``sha256`` of what was written. Each file is written in ``<root>/<drafts>``
     and renamed into place, so a lost or repeated task leaves no partial file in a day's folder.
     """
-    root_uri, described = _arrow_uri(root_uri), files.drop("content")
+    root_uri, described = arrow_uri(root_uri), files.drop("content")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = pyarrow.fs.FileSystem.from_uri(root_uri)
@@ -76,7 +76,7 @@ def scan_files(folders: DataFrame, root_uri: str) -> DataFrame:
     and names with a leading underscore. Executors list the folders, and the files are spread
     again before they are read, in pieces, so neither a full folder nor a large file piles up.
     """
-    root_uri = _arrow_uri(root_uri)
+    root_uri = arrow_uri(root_uri)
 
     def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = pyarrow.fs.FileSystem.from_uri(root_uri)
@@ -108,10 +108,6 @@ def scan_files(folders: DataFrame, root_uri: str) -> DataFrame:
     )
 
 
-def _arrow_uri(hadoop_uri: str) -> str:
-    return re.sub(r"\As3a:", "s3:", hadoop_uri)
-
-
 def _segment(column: str) -> Column:
     """The column's value, refusing one that would lead out of its folder."""
     value = F.col(column)

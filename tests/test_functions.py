@@ -158,4 +158,5 @@ def test_json_must_be_exactly_one_value(spark):
     # The broken texts are made up for the test.
     good = ["{}", " [1] ", "null", '"text"']
     bad = [None, "", "{} x", "{}{}", "{},{}", "{}]}", "{'a': 1}", '{"a": NaN}', '{"a": 1']
+    bad += ['{"order_id":"A"}],"x":[1', '{}]}} x', '1]},"body":{"a":[{}', '{}],"closed":true} x']
     assert evaluate(spark, json_text.is_json, good + bad) == [True] * len(good) + [False] * len(bad)

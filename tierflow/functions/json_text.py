@@ -1,13 +1,14 @@
 """Strict JSON reading on top of ``from_json``.
 
-``from_json`` has two habits that raw data cannot live with. It stops after the first value and
-ignores what follows, so each text is parsed inside an envelope whose closing field is only
-reached if the text is exactly one value. And read as a string, ``"12"`` and ``12`` look alike,
-so where the difference matters every JSON string is first tagged with a leading space, which no
-other value can have. Variants would keep that difference but lose the one between 2 and 2.0.
+``from_json`` has three habits that raw data cannot live with. It stops after the first value and
+ignores what follows, so each text is parsed inside an envelope that only stays whole if the text
+is exactly one value. Read as a string, ``"12"`` and ``12`` look alike, so where the difference
+matters every JSON string is first tagged with a leading space, which no other value can have. And
+it passes fractions through a double, so a number whose digits matter is first put in quotes.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
 }
 _TAG = " "
+_NUMBER_TAG = "#"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# All that precedes the next number with a fraction or an exponent, outside strings.
+_BEFORE_FRACTION = r'\G(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+'
 
 
 def parse_json(text: Column, data_type: str) -> Column:
@@ -26,6 +31,14 @@ def parse_json(text: Column, data_type: str) -> Column:
     return F.get(_single_value(text, data_type), 0)
 
 
+def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
+    """A struct of the fields, by name and type. A number in a string field keeps its digits."""
+    if names := [re.escape(name) for name, data_type in fields.items() if data_type == "string"]:
+        member = rf'("(?:{"|".join(names)})"\s*+:\s*+)({_NUMBER})'
+        text = F.regexp_replace(text, member, '$1"$2"')
+    return parse_json(text, _struct_of(fields))
+
+
 def is_json(text: Column) -> Column:
     """True if the text is exactly one JSON value of any kind."""
     return _single_value(text, "string").isNotNull()
@@ -33,7 +46,7 @@ def is_json(text: Column) -> Column:
 
 def text_members(text: Column, *keys: str) -> Column:
     """A struct of an object's top-level values as text; null if the text is no JSON object."""
-    return parse_json(text, _struct_of("string", *keys))
+    return parse_object(text, dict.fromkeys(keys, "string"))
 
 
 def string_members(text: Column, *keys: str) -> Column:
@@ -43,7 +56,8 @@ def string_members(text: Column, *keys: str) -> Column:
         values = (_string_content(members[_TAG + key]).alias(key) for key in keys)
         return F.when(members.isNotNull(), F.struct(*values))
 
-    return _using(text_members(_tag_strings(text), *(_TAG + key for key in keys)), untagged)
+    tagged = _struct_of({_TAG + key: "string" for key in keys})
+    return _using(parse_json(_tag_strings(text), tagged), untagged)
 
 
 def member_types(text: Column) -> Column:
@@ -68,15 +82,15 @@ def member_types(text: Column) -> Column:
 def list_items(text: Column, key: str) -> Column:
     """The items of a JSON array, or of the value under ``key``, each as one line of JSON.
 
-    A value under the key that is no array is a single item. The result is null if the text is
-    unreadable or the key is missing or null.
+    A value under the key that is no array is a single item. Numbers keep their digits. The result
+    is null if the text is unreadable or the key is missing or null.
     """
     member = _TAG + key
 
     def items(tagged: Column) -> Column:
-        single = text_members(tagged, member)[member]
+        single = parse_json(tagged, _struct_of({member: "string"}))[member]
         return F.coalesce(
-            parse_json(tagged, _struct_of("array<string>", member))[member],
+            parse_json(tagged, _struct_of({member: "array<string>"}))[member],
             parse_json(tagged, "array<string>"),
             _using(single, lambda value: F.when(value.isNotNull(), F.array(value))),
         )
@@ -86,10 +100,13 @@ def list_items(text: Column, key: str) -> Column:
         return (
             F.when(item.isNull(), "null")
             .when(item.startswith(_TAG), quoted)
-            .otherwise(_remove_tags(item))
+            .when(item.startswith(_NUMBER_TAG), F.substr(item, F.lit(2)))
+            .otherwise(_remove_tags(F.regexp_replace(item, f'"{_NUMBER_TAG}([^"]*+)"', "$1")))
         )
 
-    return F.transform(_using(_tag_strings(text), items), as_json)
+    fraction = rf"({_BEFORE_FRACTION})({_NUMBER})(?!\s*+:)"
+    tagged = F.regexp_replace(_tag_strings(text), fraction, f'$1"{_NUMBER_TAG}$2"')
+    return F.transform(_using(tagged, items), as_json)
 
 
 def _using(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -98,17 +115,29 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _single_value(text: Column, data_type: str) -> Column:
-    """An array that holds the text's one value, or null."""
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    schema = f"items array<{data_type}>, closed boolean, malformed string"
-    return _using(
-        F.from_json(envelope, schema, _STRICT),
-        lambda it: F.when(it.closed & it.malformed.isNull() & (F.size(it.items) == 1), it.items),
-    )
+    """An array that holds the text's one value, or null.
+
+    The keys before and after the text hold its hash. A text cannot spell its own hash, so it can
+    neither close the envelope early nor open another.
+    """
+    schema = f"body map<string, array<{data_type}>>, malformed string"
+
+    def parse(text: Column) -> Column:
+        before, after = (F.concat(F.lit(side), F.xxhash64(text).cast("string")) for side in "<>")
+        parts = '{"body":{"', before, '":[', text, '],"', after, '":[]}}'
+
+        def content(parsed: Column) -> Column:
+            is_whole = F.map_keys(parsed.body) == F.array(before, after)
+            items = F.get(F.map_values(parsed.body), 0)
+            return F.when(is_whole & parsed.malformed.isNull() & (F.size(items) == 1), items)
+
+        return _using(F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT), content)
+
+    return _using(text, parse)
 
 
-def _struct_of(data_type: str, *names: str) -> str:
-    return "struct<" + ",".join(f"`{name}`:{data_type}" for name in names) + ">"
+def _struct_of(fields: Mapping[str, str]) -> str:
+    return "struct<" + ",".join(f"`{name}`:{kind}" for name, kind in fields.items()) + ">"
 
 
 def _tag_strings(text: Column) -> Column:

@@ -52,6 +52,17 @@ def test_identical_rows_of_a_busy_key_are_spread_over_the_tasks(spark, settings,
     assert largest_task(look_up(rows, answers, ["key"])) < 5_500
 
 
+@pytest.mark.parametrize("busy_keys", [1, 1500])
+def test_every_busy_key_is_spread_even_from_one_partition(spark, settings, split_above, busy_keys):
+    split_above(4)
+    settings(SHUFFLED_JOINS)
+    first_partition = spark.range(180_000, numPartitions=2).where("id < 90000")
+    rows = first_partition.withColumn("key", F.col("id") % busy_keys)
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"])
+    placed = joined.select("key", "count", F.spark_partition_id().alias("task")).distinct()
+    assert placed.groupBy("key", "count").agg(F.count("task").alias("n")).where("n = 1").isEmpty()
+
+
 def test_tasks_that_are_run_again_lose_no_row(spark, settings, split_above):
     split_above(100)
     settings(SHUFFLED_JOINS)

@@ -9,40 +9,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is busy, and is split into parts of about this size.
+# A key with more rows than a part is busy, and is split. A part has at least so many rows, and
+# at least one in so many of all rows, so that no more keys than that can ever be busy.
 ROWS_PER_PART = 50_000
+_SMALLEST_SHARE = 100_000
 
-# Any key after this many holds less than a thousandth of the rows and is joined unsplit.
-_MOST_BUSY_KEYS = 1000
-_MOST_PARTS = 4096
 
+def look_up(
+    rows: DataFrame, answers: DataFrame, key: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """The same rows as ``rows.join(answers, key, "left")``, with every busy key split over tasks.
 
-def look_up(rows: DataFrame, answers: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The same rows as ``rows.join(answers, key, "left")``, with busy keys split over tasks.
-
-    A count of the key column finds the busy keys, and their answers are repeated for each part.
-    A row's part follows from the partition that it is in. So identical rows are spread too, and
-    a task that is run again sends its rows where it sent them before.
+    The rows' ``count`` per key finds the busy keys; pass ``counts`` if they are at hand. Their
+    answers are repeated for each part. A row's part follows from its values and the partition that
+    it is in. So a key is spread whether its rows are clustered or identical, and a task that is
+    run again sends its rows where it sent them before.
     """
     if rows.select(*key).dtypes != answers.select(*key).dtypes:
         raise TypeError(f"the key {list(key)} must have the same types on both sides")
     key_hash = F.xxhash64(*key)
-    needed = F.least(F.ceil(F.col("count") / ROWS_PER_PART), F.lit(_MOST_PARTS)).cast("int")
+    if counts is None:
+        counts = rows.groupBy(key_hash.alias("_busy")).count()
+    else:
+        counts = counts.withColumn("_busy", key_hash)
+    part_size = F.greatest(F.sum("count") / _SMALLEST_SHARE, F.lit(ROWS_PER_PART))
+    needed = F.ceil(F.col("count") / counts.agg(part_size).scalar()).cast("int")
     busy = (
-        rows.groupBy(key_hash.alias("_busy"))
-        .count()
-        .where(F.col("count") > ROWS_PER_PART)
-        .orderBy(F.desc("count"), "_busy")
-        .limit(_MOST_BUSY_KEYS)
-        .select("_busy", needed.alias("_parts"))
+        counts.select("_busy", needed.alias("_parts"))
+        .where("_parts > 1")
+        .groupBy("_busy")
+        .agg(F.max("_parts").alias("_parts"))
     )
 
     def with_parts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(busy), key_hash == F.col("_busy"), "left")
 
-    parts = F.coalesce("_parts", F.lit(1))
-    one_part = F.spark_partition_id() % parts
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    drawn = F.pmod(F.hash(F.spark_partition_id(), *hashable), "_parts")
+    one_part = F.when(F.isnull("_parts"), 0).otherwise(drawn)
+    every_part = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
     split = with_parts(rows).select(*rows.columns, one_part.alias("_part"))
     repeated = with_parts(answers).select(*answers.columns, every_part.alias("_part"))
     return split.join(repeated, [*key, "_part"], "left").drop("_part")

@@ -81,7 +81,7 @@ def score(history: DataFrame, path: str) -> DataFrame:
 def area_under_roc(scored: DataFrame) -> float:
     """How well the scores rank those who ordered again above those who did not."""
     labelled = scored.select("score", F.col("ordered_again").cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
+    return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(labelled)
 
 
 def _known(day: date) -> Column:

@@ -5,6 +5,7 @@ give other segments, and it cannot be given centres to start from. Here the star
 from a fixed grid that summarises all customers, and each of Lloyd's iterations is one aggregation.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tierflow.session import cached, small_frame
 from tierflow.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("orders", "spend", "products", "idle_days")
 
 _MAX_IDLE_DAYS = 365
@@ -160,4 +163,5 @@ def _settle(points: DataFrame, centres: list[list[float]], count: int) -> list[l
             point = F.array(*FEATURES).alias("point")
             worst = F.max(F.struct(_nearest(centres)["distance"], point))
             centres.append(points.agg(worst["point"]).first()[0])
+    log.warning("the segments still moved by %.2g after %d passes", shift, _MAX_ITERATIONS)
     return centres

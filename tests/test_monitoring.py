@@ -59,12 +59,21 @@ def test_a_source_that_never_wrote_is_reported_as_absent(spark):
     ]
 
 
-def test_a_nightly_source_alerts_under_its_own_limit_only_when_it_skips_a_night(spark):
-    nights = [(at(24 * night), "PutBlob", "/bronze/shop/f") for night in (0, 1, 2, 3, 5)]
-    requests = frame(spark, "storage_log", nights)
+def cadence_alerts(spark, *hours: float) -> list[tuple]:
+    requests = frame(spark, "storage_log", [(at(h), "PutBlob", "/bronze/shop/f") for h in hours])
     expected = frame(spark, "source string", [("shop",)])
-    alerts = storage.absence_alerts(requests, expected, storage.usual_limits(requests))
-    assert rows_of(alerts) == [(at(hour), "shop", 36, at(72)) for hour in range(108, 120)]
+    return rows_of(storage.absence_alerts(requests, expected, storage.usual_limits(requests)))
+
+
+def test_a_known_nightly_source_alerts_only_when_it_skips_a_night(spark):
+    alerts = cadence_alerts(spark, *(24 * night for night in (0, 1, 2, 3, 4, 5, 7)))
+    learning = [(at(hour), "shop", 6, at(hour // 24 * 24)) for hour in range(96) if hour % 24 >= 6]
+    assert alerts == learning + [(at(hour), "shop", 36, at(120)) for hour in range(156, 168)]
+
+
+def test_an_outage_does_not_raise_its_own_limit(spark):
+    alerts = cadence_alerts(spark, 0, 1, 2, 3, 243)
+    assert alerts == [(at(hour), "shop", 6, at(3)) for hour in range(9, 243)]
 
 
 def daily_loads(spark, counts: dict[int, int]):
@@ -79,6 +88,11 @@ def daily_loads(spark, counts: dict[int, int]):
     return frame(spark, "app_traces", loads)
 
 
+def test_a_redelivered_log_row_is_no_further_load(spark):
+    once = daily_loads(spark, {1: 100})
+    assert rows_of(traces.load_volumes(once.union(once)), "loads", "records") == [(1, 100)]
+
+
 def test_an_unsteady_source_gets_more_room(spark):
     counts = dict(enumerate([100, 1000] * 4 + [20, 0], 1))
     volumes = traces.load_volumes(daily_loads(spark, counts))

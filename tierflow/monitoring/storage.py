@@ -37,21 +37,25 @@ def freshness(storage_log: DataFrame, now: datetime, hours: int = SILENCE_HOURS)
     )
 
 
-def usual_limits(storage_log: DataFrame, margin: float = 1.5) -> DataFrame:
-    """For each source, the ``limit_hours`` after which a silence is unusual for it.
+def usual_limits(
+    storage_log: DataFrame, margin: float = 1.5, least_days: int = 3, days: int = 28
+) -> DataFrame:
+    """Per source and ``day`` with a write, the ``limit_hours`` for a silence that begins then.
 
     A source that only writes at night breaks the common limit every day. Its own is ``margin``
-    times the longest pause of its median day, which a few real outages do not move.
+    times the longest pause of its median day among the ``days`` before, so a silence never raises
+    its own limit. Until ``least_days`` of them have ended a pause, the common limit holds.
     """
     last_write = F.lag("last").over(Window.partitionBy("source").orderBy("first"))
-    limit = F.greatest(F.ceil(F.median("pause") * margin), F.lit(SILENCE_HOURS))
+    before = Window.partitionBy("source").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    is_learned = F.count("pause").over(before) >= least_days
+    usual = F.when(is_learned, F.ceil(F.percentile("pause", 0.5).over(before) * margin))
     return (
         hourly_spans(bronze_writes(storage_log), "source", "time_generated")
         .withColumn("pause", elapsed(last_write, F.col("first"), HOUR))
-        .groupBy("source", utc_day(F.col("first")))
+        .groupBy("source", utc_day(F.col("first")).alias("day"))
         .agg(F.ceil(F.max("pause")).alias("pause"))
-        .groupBy("source")
-        .agg(limit.alias("limit_hours"))
+        .select("source", "day", F.greatest(usual, F.lit(SILENCE_HOURS)).alias("limit_hours"))
     )
 
 
@@ -60,13 +64,9 @@ def absence_alerts(
 ) -> DataFrame:
     """The hourly checks at which an expected ``source`` had not written for too long, or ever.
 
-    ``limits`` gives sources their own ``limit_hours``; all others get six.
+    That is six hours, unless ``limits`` has another for the source and the day of its last write.
     """
-    sources = expected.select("source").distinct()
-    if limits is None:
-        sources = sources.withColumn("limit_hours", F.lit(SILENCE_HOURS))
-    else:
-        sources = sources.join(limits, "source", "left").fillna(SILENCE_HOURS, "limit_hours")
+    sources = expected.select("source").distinct().withColumn("limit_hours", F.lit(SILENCE_HOURS))
     writes = bronze_writes(storage_log)
-    alerts = silent_checks(writes, sources, storage_log, "source", "time_generated")
+    alerts = silent_checks(writes, sources, storage_log, "source", "time_generated", limits)
     return alerts.withColumnRenamed("last_seen", "last_write")

@@ -24,15 +24,19 @@ def failed_executions(traces: DataFrame) -> DataFrame:
     return executions.select("resource_name", "time_generated")
 
 
-def failure_bursts(traces: DataFrame, limit: int = 10, minutes: int = 5) -> DataFrame:
-    """The windows, one starting every minute, in which an app failed more than ``limit`` times."""
+def failures_per_minute(traces: DataFrame) -> DataFrame:
+    """Each app's ``failures`` in the minute that starts at ``time_generated``."""
     minute = from_units(floor_units(F.col("time_generated"), MINUTE), MINUTE)
-    per_minute = (
+    return (
         failed_executions(traces)
         .groupBy("resource_name", minute.alias("time_generated"))
         .agg(F.count("*").alias("failures"))
     )
-    return busy_windows(per_minute, limit, minutes)
+
+
+def failure_bursts(traces: DataFrame, limit: int = 10, minutes: int = 5) -> DataFrame:
+    """The windows, one starting every minute, in which an app failed more than ``limit`` times."""
+    return busy_windows(failures_per_minute(traces), limit, minutes)
 
 
 def busy_windows(failures: DataFrame, limit: int, minutes: int) -> DataFrame:
@@ -95,10 +99,10 @@ def load_volumes(traces: DataFrame, days: int = 14, least_factor: float = 2) ->
     A load that succeeds with a fraction of the usual records trips no other alert. A day is LOW
     or HIGH if it is off by more than ``least_factor`` and by more than the square of the ratio
     between those days' quartiles, which gives an unsteady source more room. It has NO_BASELINE
-    while under half of the days before it have a load.
+    while under half of the days before it have a load. A log row that came twice counts once.
     """
     daily = (
-        _completed_loads(traces)
+        _completed_loads(traces.distinct())
         .groupBy("source", utc_day(F.col("time_generated")).alias("load_date"))
         .agg(F.count("records").alias("loads"), F.sum("records").alias("records"))
         .dropna()

@@ -3,18 +3,24 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.functions.times import HOUR, ceil_units, elapsed, floor_units, from_units
+from tierflow.functions.times import HOUR, ceil_units, elapsed, floor_units, from_units, utc_day
 
 
 def silent_checks(
-    events: DataFrame, expected: DataFrame, log: DataFrame, key: str, time: str
+    events: DataFrame,
+    expected: DataFrame,
+    log: DataFrame,
+    key: str,
+    time: str,
+    daily_limits: DataFrame | None = None,
 ) -> DataFrame:
     """The hourly checks at which an expected key had no event within its ``limit_hours``.
 
     ``expected`` has one row per key with that limit. Checks fall on the full hours from the limit
     after the log's first row up to its last. The result has ``checked_at``, the key, its limit and
     ``last_seen``. Events are reduced to one row per key and hour and only the gaps between those
-    are expanded, so no grid of all checks is built.
+    are expanded, so no grid of all checks is built. ``daily_limits`` gives a key other
+    ``limit_hours`` for the silences that begin on a ``day``.
     """
     bounds = F.struct(
         ceil_units(F.min(time), HOUR).alias("first"), floor_units(F.max(time), HOUR).alias("last")
@@ -22,8 +28,13 @@ def silent_checks(
     seen = events.groupBy(key, ceil_units(F.col(time), HOUR).alias("hour")).agg(
         F.max(time).alias("last_seen")
     )
+    seen = seen.join(expected, key)
+    if daily_limits is not None:
+        own = daily_limits.withColumnRenamed("limit_hours", "own")
+        seen = seen.withColumn("day", utc_day(F.col("last_seen"))).join(own, [key, "day"], "left")
+        seen = seen.withColumn("limit_hours", F.coalesce("own", "limit_hours"))
     # An expected key's own row has a null hour and stands for the time before its first event.
-    marks = seen.join(expected, key).unionByName(expected, allowMissingColumns=True)
+    marks = seen.unionByName(expected, allowMissingColumns=True)
     next_hour = F.lead("hour").over(Window.partitionBy(key).orderBy("hour"))
     described = (key, "limit_hours", "last_seen")
     gaps = marks.withColumn("log", log.agg(bounds).scalar()).select(

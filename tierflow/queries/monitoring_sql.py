@@ -64,7 +64,7 @@ LOAD_VOLUMES = rf"""
 WITH loads AS (
     SELECT doc ->> 'source' AS source, time_generated::DATE AS load_date,
         TRY_CAST(regexp_extract(doc ->> 'record_count', '^\d+$') AS BIGINT) AS loaded
-    FROM {_TRACES} WHERE message = 'ingestion.complete'
+    FROM (SELECT DISTINCT * FROM {_TRACES}) WHERE message = 'ingestion.complete'
 ), daily AS (
     SELECT source, load_date, count(*) AS loads, sum(loaded)::BIGINT AS records
     FROM loads WHERE source IS NOT NULL AND loaded IS NOT NULL GROUP BY ALL
@@ -106,20 +106,24 @@ WITH writes AS ({BRONZE_WRITES}), pauses AS (
     SELECT *, lag(time_generated) OVER (PARTITION BY source ORDER BY time_generated) AS before
     FROM writes
 ), daily AS (
-    SELECT source, time_generated::DATE,
+    SELECT source, time_generated::DATE AS day,
         ceil(max(epoch_us(time_generated) - epoch_us(before)) / 3600e6) AS pause
     FROM pauses WHERE before < date_trunc('hour', time_generated) GROUP BY ALL
 ), limits AS (
-    SELECT source, greatest(ceil(median(pause) * 1.5), 6)::BIGINT AS limit_hours
-    FROM (SELECT DISTINCT job_name[8:] AS source FROM run_log WHERE job_name[:7] = 'ingest_')
-    LEFT JOIN daily USING (source) WHERE source != '' GROUP BY source
+    SELECT source, day, (
+        SELECT if(count(*) >= 3, ceil(median(pause) * 1.5), NULL) FROM daily
+        WHERE daily.source = written.source AND written.day - daily.day BETWEEN 1 AND 28) AS usual
+    FROM (SELECT DISTINCT source, time_generated::DATE AS day FROM writes) AS written
 ), checks AS (
-    SELECT checked_at, source, limit_hours FROM ({_hourly_checks("storage_log", 0)}), limits
-    WHERE checked_at - to_hours(limit_hours)
-        >= (SELECT min(time_generated) FROM {in_utc("storage_log")})
+    SELECT checked_at, due.source, time_generated AS last_write, last_write::DATE AS day
+    FROM (
+        SELECT * FROM ({_hourly_checks("storage_log", 6)}),
+            (SELECT DISTINCT job_name[8:] AS source FROM run_log WHERE job_name[:7] = 'ingest_')
+        WHERE source != '') AS due
+    ASOF LEFT JOIN writes ON due.source = writes.source AND checked_at >= time_generated
 )
-SELECT checks.*, time_generated AS last_write
-FROM checks ASOF LEFT JOIN writes ON checks.source = writes.source AND checked_at >= time_generated
+SELECT checked_at, source, greatest(usual, 6)::BIGINT AS limit_hours, last_write
+FROM checks LEFT JOIN limits USING (source, day)
 WHERE last_write IS NULL OR last_write <= checked_at - to_hours(limit_hours)
 """
 

@@ -28,55 +28,63 @@ def rolling_features(facts: DataFrame, days: int = 30) -> DataFrame:
     """A customer's features on each of their order days, from what was known before that day.
 
     A row counts after the day on which it was both ordered and loaded, until its order is
-    ``days`` old. Rather than join each day to its rows, every row posts a change on those two
-    days. Changes are summed per customer and day before a running total reads them, so even the
-    busiest customer's window holds one row per calendar day.
+    ``days`` old. Rather than join each day to its rows, every row posts a change to the counts on
+    those two days. Spend is summed per order day and day known, and each window adds those sums up
+    afresh, so a huge amount affects only the days on which it counts. All is summed before any
+    window reads it, so the calendar bounds even the busiest customer's window.
     """
     rows = facts.dropna(subset=["customer_id", "order_date"]).withColumns(
         {"known_on": F.greatest("order_date", "_date"), "last_day": F.date_add("order_date", days)}
     )
     changes = _row_changes(rows).unionByName(_repeat_changes(rows), allowMissingColumns=True)
-    daily = changes.groupBy("customer_id", "day").agg(
-        F.bool_or("ordered").alias("ordered"),
-        F.max("known_order").alias("known_order"),
+    daily = changes.groupBy("customer_id", F.unix_date("day").alias("day"), "counts_after").agg(
+        F.max(F.unix_date("known_order")).alias("known_order"),
         *(F.sum(name).alias(name) for name in ("orders", "products", "spend")),
     )
-    earlier = _preceding_rows(["customer_id"], "day")
+    daily = daily.withColumn("hash", F.xxhash64("customer_id"))
+    timeline = Window.partitionBy("hash", "customer_id").orderBy("day")
+    earlier = timeline.rangeBetween(Window.unboundedPreceding, -1)
 
     def running(name: str) -> Column:
         return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
+    def add_if_known(total: Column, part: Column) -> Column:
+        return total + F.when(part.counts_after < F.col("feature_date"), part.spend).otherwise(0)
+
+    spent = F.when(F.col("spend").isNotNull(), F.struct("counts_after", "spend"))
+    first_of_day = F.min("counts_after").over(timeline.rangeBetween(0, 0))
+    spend = f"spend_{days}d"
     return (
         daily.select(
             "customer_id",
-            F.col("day").alias("feature_date"),
+            F.date_from_unix_date("day").alias("feature_date"),
             running("orders").alias(f"orders_{days}d"),
             running("products").alias(f"products_{days}d"),
-            (running("spend").cast("double") / 100).alias(f"spend_{days}d"),
-            F.datediff("day", F.max("known_order").over(earlier)).alias("days_since_last_order"),
-            "ordered",
+            F.collect_list(spent).over(timeline.rangeBetween(-days, -1)).alias(spend),
+            (F.col("day") - F.max("known_order").over(earlier)).alias("days_since_last_order"),
+            (F.col("counts_after") == first_of_day).alias("ordered"),
         )
         .where("ordered")
         .drop("ordered")
+        .withColumn(spend, F.aggregate(spend, F.lit(0.0), add_if_known) / 100)
     )
 
 
 def _row_changes(rows: DataFrame) -> DataFrame:
-    """Each row marks its order day, adds itself once it is known and leaves when it is too old."""
-    # Spend is added and later subtracted, which only decimals undo exactly at any size.
+    """Each row posts its spend on its order day, counts once it is known and leaves when old."""
     shares = {
         "orders": F.col("order_id").isNotNull().cast("bigint"),
         "products": F.col("product_id").isNotNull().cast("bigint"),
-        "spend": cents(F.col("amount")).cast("decimal(38,0)"),
+        "spend": cents(F.col("amount")),
     }
     counted = {name: F.when(_ever_counts(), share) for name, share in shares.items()}
-    return rows.withColumns(counted).selectExpr(
+    return rows.withColumns({**counted, "after": F.least("known_on", "last_day")}).selectExpr(
         "customer_id",
         """stack(3,
-            order_date, true,  NULL,       NULL,    NULL,      NULL,
-            known_on,   false, order_date, orders,  products,  spend,
-            last_day,   false, NULL,       -orders, -products, -spend
-        ) AS (day, ordered, known_order, orders, products, spend)""",
+            order_date, after, NULL,       NULL,    NULL,      spend,
+            known_on,   NULL,  order_date, orders,  products,  NULL,
+            last_day,   NULL,  NULL,       -orders, -products, NULL
+        ) AS (day, counts_after, known_order, orders, products, spend)""",
     )
 
 

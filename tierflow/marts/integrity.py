@@ -86,23 +86,21 @@ def restated_revenue(facts: DataFrame) -> DataFrame:
     """Per order day, how much of the reported revenue comes from outdated rows of its orders.
 
     The fact table has a row for each day on which an order was delivered, and the revenue table
-    adds them all. Here an order stands with its last loaded row, or that row's highest amount
-    if there are several. Rows without an order id cannot be matched and all stand.
+    adds them all. Here an order stands with its last loaded row, of several with the highest
+    amount and then the latest order day. Each other row is charged to its own order day, which
+    differs if the date was corrected. Rows without an order id cannot be matched and all stand.
     """
     amounts = facts.select("order_date", "order_id", "_date", cents(F.col("amount")).alias("cents"))
-    orders = latest_per_key(
-        amounts,
-        ["order_id", "order_date"],
-        ["_date", "cents"],
-        copies=F.count("*"),
-        reported=F.sum("cents"),
-    )
     matched = F.col("order_id").isNotNull()
-    reported = F.sum(F.zeroifnull("reported"))
-    standing = F.sum(F.zeroifnull(F.when(matched, F.col("cents")).otherwise(F.col("reported"))))
-    return orders.groupBy("order_date").agg(
-        F.sum("copies").alias("fact_rows"),
-        F.sum(F.when(matched, F.col("copies") - 1).otherwise(0)).alias("outdated_rows"),
+    winners = latest_per_key(amounts.where(matched), ["order_id"], ["_date", "cents", "order_date"])
+    every = amounts.withColumns({"is_row": F.lit(True), "stands": ~matched})
+    both = every.unionByName(winners.withColumns({"is_row": F.lit(False), "stands": F.lit(True)}))
+    reported, standing = (
+        F.sum(F.zeroifnull(F.when(F.col(side), F.col("cents")))) for side in ("is_row", "stands")
+    )
+    return both.groupBy("order_date").agg(
+        F.count_if("is_row").alias("fact_rows"),
+        (F.count_if("is_row") - F.count_if("stands")).alias("outdated_rows"),
         (reported / 100).alias("reported_revenue"),
         (standing / 100).alias("standing_revenue"),
         ((reported - standing) / 100).alias("overcount"),

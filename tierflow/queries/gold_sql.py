@@ -19,16 +19,24 @@ from tierflow.queries.silver_sql import SILVER_INVENTORY, SILVER_SALES
 _IN_WINDOW = "_date BETWEEN DATE '2024-03-02' AND DATE '2024-03-08'"
 _IN_MARCH = "order_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"
 
-NEWEST_PRODUCTS = f"""
-SELECT product_id, sku, name, category, unit_cost FROM ({SILVER_INVENTORY})
-QUALIFY row_number() OVER (
-    PARTITION BY product_id ORDER BY _date DESC, ingested_at DESC NULLS LAST, sku DESC) = 1
-"""
 
-MERGED_PRODUCTS = f"""
-WITH batch AS ({NEWEST_PRODUCTS})
-SELECT * FROM batch UNION ALL SELECT * FROM stored_products ANTI JOIN batch USING (product_id)
-"""
+def _newest_products(days: str = "true") -> str:
+    return f"""
+    SELECT product_id, sku, name, category, unit_cost FROM ({SILVER_INVENTORY}) WHERE {days}
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id ORDER BY _date DESC, ingested_at DESC NULLS LAST, sku DESC) = 1
+    """
+
+
+def merged_products(days: str = "true") -> str:
+    """The product dimension after the silver days that meet the condition were merged."""
+    return f"""
+    WITH batch AS ({_newest_products(days)})
+    SELECT * FROM batch UNION ALL SELECT * FROM stored_products ANTI JOIN batch USING (product_id)
+    """
+
+
+MERGED_PRODUCTS = merged_products()
 
 DAILY_STATUSES = f"""
 SELECT customer_id, status AS last_known_status, _date FROM ({SILVER_SALES})
@@ -61,6 +69,20 @@ def _merged_customers(statuses: str) -> str:
 
 MERGED_CUSTOMERS = _merged_customers(DAILY_STATUSES)
 
+FACTS_AS_AFTER_A_BACKFILL = f"""
+WITH facts AS ({SILVER_FACTS})
+SELECT _date, order_id, facts.customer_id, product_id, order_date, amount, sku, category, unit_cost,
+    last_known_status, valid_from, valid_to, customer_orders, total_revenue AS day_revenue
+FROM facts
+LEFT JOIN ({_newest_products()}) USING (product_id)
+LEFT JOIN ({revenue_of("facts")}) USING (order_date)
+LEFT JOIN (
+    SELECT customer_id, count(DISTINCT order_id) AS customer_orders FROM facts GROUP BY ALL
+) USING (customer_id)
+LEFT JOIN ({versions_of(f"({DAILY_STATUSES})", "customer_id", "last_known_status")}) AS held
+    ON held.customer_id = facts.customer_id AND valid_from <= _date AND _date < valid_to
+"""
+
 CUSTOMER_CHANGES = f"""
 WITH batch AS (
     SELECT customer_id, last_known_status AS new_status FROM ({DAILY_STATUSES})
@@ -165,7 +187,7 @@ REVENUE_BY_CATEGORY = f"""
 SELECT order_date, category AS product_category, count(*) AS fact_rows,
     {money_total("amount")} AS total_revenue, count(DISTINCT order_id) AS order_count,
     count(DISTINCT customer_id) AS distinct_customers
-FROM ({SILVER_FACTS}) LEFT JOIN ({NEWEST_PRODUCTS}) USING (product_id) GROUP BY ALL
+FROM ({SILVER_FACTS}) LEFT JOIN ({_newest_products()}) USING (product_id) GROUP BY ALL
 """
 
 _LOAD_DAY_STATUSES = f"SELECT * FROM ({DAILY_STATUSES}) WHERE _date = DATE '2024-03-08'"
@@ -250,6 +272,25 @@ CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
     for name, violated in constraints.items()
 )
 
+
+def _write_outcomes(table: str, rows: str, constraints: dict[str, str]) -> str:
+    """The metric tables are computed from the written facts only."""
+    if not rows.startswith("stored_"):
+        violated = " OR ".join(_VIOLATED_WHEN["fact_orders", "stored_orders"].values())
+        rows = rows.replace("stored_orders", f"(FROM stored_orders WHERE ({violated}) IS NOT TRUE)")
+    cases = " ".join(f"WHEN {violated} THEN '{name}'" for name, violated in constraints.items())
+    return f"""
+    SELECT '{table}' AS table_name, outcome, count(found) AS row_count
+    FROM (SELECT unnest({["written", *constraints]}) AS outcome)
+    LEFT JOIN (SELECT CASE {cases} ELSE 'written' END AS found FROM {rows}) ON found = outcome
+    GROUP BY outcome
+    """
+
+
+CHECKED_LOAD_OUTCOMES = " UNION ALL ".join(
+    _write_outcomes(*offered, constraints) for offered, constraints in _VIOLATED_WHEN.items()
+)
+
 ORPHAN_KEYS = f"""
 SELECT dimension, missing_key, count(*) AS fact_rows, {money_total("amount")} AS total_amount,
     min(_date) AS first_loaded, max(_date) AS last_loaded
@@ -294,7 +335,9 @@ SELECT order_date, count(*) AS fact_rows, count(*) FILTER (NOT stands) AS outdat
     coalesce({money_total("if(stands, NULL, amount)")}, 0) AS overcount
 FROM (
     SELECT *, order_id IS NULL OR row_number() OVER (
-        PARTITION BY order_date, order_id ORDER BY _date DESC, amount DESC NULLS LAST) = 1 AS stands
+        PARTITION BY order_id
+        ORDER BY _date DESC, {in_cents("amount")} DESC NULLS LAST, order_date DESC NULLS LAST
+    ) = 1 AS stands
     FROM stored_orders)
 GROUP BY order_date
 """

@@ -15,6 +15,12 @@ def follow_chains(nodes: DataFrame, starts: DataFrame) -> DataFrame:
     ``nodes`` has one row per ``chain`` and ``node`` with its ``link``, and is read several times.
     ``starts`` has one ``node`` per ``chain``. The result has a row for each chain whose start
     exists: ``reached`` (nodes visited), the last new ``node`` and whether its link ``loops``.
+    """
+    return chain_ends(nodes, visited_nodes(nodes, starts))
+
+
+def visited_nodes(nodes: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``chain`` and ``node`` that such a walk visits, with its ``steps`` from the start.
 
     A chain of up to ``WALK_LIMIT`` nodes is walked within one row. Larger ones stay spread over
     the cluster and are resolved by pointer doubling, so no length is too great.
@@ -26,6 +32,19 @@ def follow_chains(nodes: DataFrame, starts: DataFrame) -> DataFrame:
     return walked.unionByName(_double_pointers(nodes.join(large, "chain", "left_semi"), starts))
 
 
+def chain_ends(nodes: DataFrame, visited: DataFrame) -> DataFrame:
+    """The result of ``follow_chains``. A last link that leads to any node leads back."""
+    ends = visited.groupBy("chain").agg(
+        F.count("*").alias("reached"), F.max_by("node", "steps").alias("node")
+    )
+    targets = nodes.select("chain", F.col("node").alias("link"), F.lit(True).alias("loops"))
+    return (
+        ends.join(nodes.select("chain", "node", "link"), ["chain", "node"])
+        .join(targets, ["chain", "link"], "left")
+        .select("chain", "reached", "node", F.col("loops").isNotNull().alias("loops"))
+    )
+
+
 def _walk(nodes: DataFrame, starts: DataFrame) -> DataFrame:
     def position(name: Column) -> Column:
         return F.coalesce(F.array_position("names", name), F.lit(0)).cast("int")
@@ -46,13 +65,10 @@ def _walk(nodes: DataFrame, starts: DataFrame) -> DataFrame:
         .select("chain", F.col("all.node").alias("names"), F.col("all.link").alias("links"))
         .join(starts, "chain")
         .where(F.array_contains("names", F.col("node")))
-        .withColumn("walk", F.aggregate("names", outset, step))
-        .select(
-            "chain",
-            F.size("walk.seen").cast("bigint").alias("reached"),
-            F.try_element_at("names", F.try_element_at("walk.seen", F.lit(-1))).alias("node"),
-            (F.col("walk.at") > 0).alias("loops"),
-        )
+        .withColumn("seen", F.aggregate("names", outset, step)["seen"])
+        .withColumn("path", F.transform("seen", lambda at: F.element_at("names", at)))
+        .select("chain", F.posexplode_outer("path").alias("steps", "node"))
+        .select("chain", "node", F.col("steps").cast("bigint"))
     )
 
 
@@ -71,13 +87,7 @@ def _double_pointers(nodes: DataFrame, starts: DataFrame) -> DataFrame:
         stride *= 2
         unfinished = reached.where(F.col("steps") == stride - 1).select("chain")
         if unfinished.isEmpty():
-            break
+            return reached
         onward = jumps.select("chain", F.col("node").alias("link"), F.col("link").alias("far"))
         doubled = jumps.join(unfinished, "chain", "left_semi").join(onward, ["chain", "link"])
         jumps = materialize(doubled.select(*node, F.col("far").alias("link")))
-    ends = reached.groupBy("chain").agg(
-        F.count("*").alias("reached"), F.max_by("node", "steps").alias("node")
-    )
-    return ends.join(links, node, "left").select(
-        "chain", "reached", "node", F.col("link").isNotNull().alias("loops")
-    )

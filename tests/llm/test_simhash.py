@@ -66,8 +66,9 @@ def test_one_row_of_each_group_stays_with_its_columns(spark, as_on_a_cluster):
     long = prose(0, 300_000, vocabulary=10**6)
     rows = [(n, "a hot text", None) for n in range(10, 200)] + [(10, "a hot text", None)]
     rows += [(None, "a hot text", "a"), (2, long + " more", "a"), (3, long, "a")]
-    rows += [(4, None, "a"), (5, "", "a"), (6, "alone", "a")]
+    rows += [(4, None, "a"), (5, "", "a"), (6, "alone", "a"), (6, "same id", "a")]
+    rows += [(None, "no id", "a")] * 2
     docs = with_clashing_columns(frame(spark, rows, DOCUMENT))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(tuples(kept.select("doc_id", "rank"))) == [(n, "mine") for n in (2, 4, 6, 10)]
+    assert tuples(kept.select("doc_id", "rank")) == [(n, "mine") for n in (10, 2, 4, 6, 6, None)]

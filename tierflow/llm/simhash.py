@@ -82,16 +82,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the smallest id of each component, with all its columns.
 
-    Rows that share an id are one document, and that with the smallest text stays. Rows without
-    an id cannot be chosen, so they go.
+    Exactly one row stays, also among repeated rows or ids. A row without an id stays only if its
+    component has none with one.
     """
-    names = [f"c{position}" for position in range(len(docs.columns))]
-    key, text = (names[docs.columns.index(name)] for name in (id_col, text_col))
-    rows = docs.toDF(*names)
-    components = near_duplicates(rows, shingle_words, max_distance, key, text)
-    kept = rows.join(components.where(F.col(key) == F.col("component_id")), key, "left_semi")
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(text))
-    return kept.withColumn("rank", rank).where("rank = 1").select(*names).toDF(*docs.columns)
+    doc_id, text = F.col(id_col), F.col(text_col)
+    parts = {"unnamed": doc_id.isNull(), "id": doc_id, "text": F.xxhash64(text)}
+    key = F.struct(*(part.alias(name) for name, part in parts.items()))
+    texts = docs.select(key.alias("key"), text.alias("text"))
+    components = near_duplicates(texts, shingle_words, max_distance, id_col="key")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    kept = rows.join(components.where("key = component_id"), "key", "left_semi")
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return kept.withColumn("rank", rank).where("rank = 1").select("doc.*")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, crowded: int = CROWDED) -> DataFrame:

@@ -102,10 +102,13 @@ def fit(
         odds = (available[0] + 0.5) / (available[1] + 1)
         return ToxicityModel(np.empty(0, np.int64), np.log(odds), np.empty(0), np.empty((0, 0)))
 
-    def sample(of_class: Column) -> DataFrame:
-        return marks.where(of_class).orderBy(F.xxhash64("id")).limit(training.max_per_class)
+    def sample(of_class: Column, count: int) -> DataFrame:
+        """The smallest hashes. A filter first leaves about twice as many for the sort."""
+        place = (F.xxhash64("id") / 2.0**64 + 0.5) * count
+        likely = marks.where(of_class & (place <= 2 * training.max_per_class + 100))
+        return likely.orderBy(F.xxhash64("id")).limit(training.max_per_class)
 
-    picked = sample(F.col("toxic")).union(sample(~F.col("toxic")))
+    picked = sample(F.col("toxic"), available[0]).union(sample(~F.col("toxic"), available[1]))
     examples = texts.join(F.broadcast(picked), "id").groupBy("id", "toxic")
     examples = materialize(examples.agg(whole_text(F.max("text")).alias("text")))
     terms = _choose_terms(examples, toxic, clean, training)

@@ -38,7 +38,7 @@ CASES = [
     Case(bronze.ingest_sales_api, bronze_sql.LANDED_ORDERS, ("record",)),
     Case(bronze.ingest_inventory_api, bronze_sql.LANDED_STOCK_DAYS),
     Case(bronze.ingest_partner_drops, bronze_sql.PARTNER_FILES),
-    Case(bronze.bronze_file_audit, bronze_sql.INTACT_FILES),
+    Case(bronze.ingest_whole_pulls, bronze_sql.RECORDS_OF_WHOLE_PULLS, ("record",)),
     Case(bronze.bronze_read_ndjson, bronze_sql.NDJSON_ORDERS, ("_id", "_bronze_path")),
     Case(bronze.bronze_read_csv, bronze_sql.CSV_ORDERS),
     Case(bronze.bronze_schema_drift, bronze_sql.FIELD_TYPES),
@@ -51,6 +51,7 @@ CASES = [
     Case(silver.bronze_to_silver_inventory, silver_sql.SILVER_INVENTORY),
     Case(silver.bronze_to_silver_customers, silver_sql.SILVER_CUSTOMERS),
     Case(silver.bronze_files_to_silver, silver_sql.FILE_LOAD_SUMMARY),
+    Case(silver.mixed_files_to_silver, silver_sql.HASHED_SALES_FROM_ALL_FILES),
     Case(silver.normalize_sales, silver_sql.NORMALIZED_SALES),
     Case(silver.normalize_inventory, silver_sql.NORMALIZED_INVENTORY),
     Case(silver.dedup_sales, silver_sql.LATEST_ORDER_RECORDS),
@@ -73,6 +74,8 @@ CASES = [
     ),
     Case(gold.bronze_to_gold_backfill, gold_sql.REVENUE_BY_CATEGORY),
     Case(gold.bronze_partition_recovery, gold_sql.FACTS_FROM_API),
+    Case(gold.gold_late_day_load, gold_sql.FACTS_AS_AFTER_A_BACKFILL),
+    Case(gold.checked_gold_load, gold_sql.CHECKED_LOAD_OUTCOMES),
     Case(gold.dim_product_merge, gold_sql.MERGED_PRODUCTS),
     Case(gold.dim_customer_merge, gold_sql.MERGED_CUSTOMERS),
     Case(gold.dim_customer_changes, gold_sql.CUSTOMER_CHANGES),
@@ -93,6 +96,7 @@ CASES = [
     Case(gold.revenue_overcount, gold_sql.OVERCOUNTED_REVENUE),
     Case(gold.registry_upsert, gold_sql.REGISTRY_ENTRIES),
     Case(serving.gold_catalog_publish, serving_sql.PUBLISHED_RELATIONS),
+    Case(serving.role_views_follow_load, serving_sql.CATEGORIES_BY_ROLE_AROUND_A_LOAD),
     Case(serving.v_fact_orders, serving_sql.ORDERS_WITH_PRODUCTS),
     Case(serving.rls_fact_orders, serving_sql.ORDERS_NOT_CANCELLED),
     Case(serving.v_dim_customer_current, serving_sql.CURRENT_CUSTOMERS),

@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tierflow.sources.table import Table
+from tierflow.sources.table import Log, Table
 
 
 class Stopped(Exception):
@@ -16,15 +16,17 @@ class Faults:
 
     def __init__(self, monkeypatch: pytest.MonkeyPatch):
         self._doomed: set[str] = set()
-        publish = Table.publish
+        for kind in (Table, Log):
+            monkeypatch.setattr(kind, "publish", self._or_stop(kind.publish))
 
-        def publish_or_stop(table: Table, *args, **kwargs) -> int:
+    def _or_stop(self, publish):
+        def publish_or_stop(table: Table | Log, *args, **kwargs) -> int:
             if table.path in self._doomed:
                 self._doomed.remove(table.path)
                 raise Stopped(table.path)
             return publish(table, *args, **kwargs)
 
-        monkeypatch.setattr(Table, "publish", publish_or_stop)
+        return publish_or_stop
 
     def stop_before_publishing(self, path: str) -> None:
         self._doomed.add(path)

@@ -77,6 +77,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rewritten(before: dict, after: dict) -> set:
+    """The partitions that differ between two results of ``Table.locations``."""
+    return {key for key in before | after if before.get(key) != after.get(key)}
+
+
 def side_by_side(step: Callable[[Any], Any], inputs: Iterable) -> list:
     """Run a step for each input at the same time, as one small job leaves most cores idle."""
     with ThreadPoolExecutor(8) as pool:

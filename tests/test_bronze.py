@@ -10,13 +10,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.faults import failing_once
-from tests.samples import frame, march, rows_of
+from tests.faults import Stopped, failing_once
+from tests.samples import frame, march, order, rows_of
 from tierflow.feeds import PARTNER_DROPS, SALES
 from tierflow.lake import Lake
-from tierflow.plans.ingest import LandedDay, audit_files, ingest_api, land_files
+from tierflow.marts.tables import FACT_ORDERS
+from tierflow.plans.ingest import LandedDay, audit_files, ingest_api, ingest_pulls, land_files
+from tierflow.plans.recovery import recover_bronze
+from tierflow.plans.silver import load_silver
 from tierflow.queries.dataset import read_table
-from tierflow.sources.bronze import read_bronze
+from tierflow.sources.bronze import MissingInputError, read_bronze
+from tierflow.sources.filesystem import FileSystem
 from tierflow.sources.uploads import write_files
 
 
@@ -41,7 +45,7 @@ def folder(lake: Lake, source: str, day: int = 1) -> Path:
 
 
 def landed_records(lake: Lake, day: int) -> list:
-    files = sorted(folder(lake, "sales", day).glob("*.ndjson"))
+    files = sorted(folder(lake, "sales", day).glob("part-*"))
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
@@ -104,6 +108,8 @@ def test_large_and_small_files_give_the_same_records(lake, awkward_dir, monkeypa
     feed = replace(SALES, file_formats=(file_format,))
     land_files(lake, read_table(lake.spark, awkward_dir, "landed_files"))
     land(lake, "sales", (f"marked.{file_format}", '\ufeff{"order_id": "A"}\r\n\ufeff{}\r\r\n\n'))
+    land(lake, "sales", (f"twice.{file_format}", '\ufeff\ufeff{"order_id": "A"}'))
+    (folder(lake, "sales") / f"bytes.{file_format}").write_bytes(b'\n{"order_id": "\xff\xc3"}\r')
     as_small = rows_of(read_bronze(lake, feed).drop("_id", "_arrival"))
     monkeypatch.setattr("tierflow.sources.lines.SMALL_FILE_BYTES", 0)
     assert rows_of(read_bronze(lake, feed).drop("_id", "_arrival")) == as_small
@@ -148,7 +154,7 @@ def test_ingesting_a_day_again_replaces_only_that_day_and_keeps_the_old_files(la
 
     assert (landed_records(lake, 1), landed_records(lake, 2)) == ([3], [2])
     assert lake.quarantine.read().isEmpty()
-    superseded = Path(lake.path("bronze", "_superseded")).rglob("*.ndjson")
+    superseded = Path(lake.path("bronze", "_superseded")).rglob("part-*")
     assert [file.read_text() for file in superseded] == ["1\n"]
 
 
@@ -156,9 +162,92 @@ def test_the_audit_finds_lost_changed_and_unlogged_files(lake):
     land(lake, "sales", ("_intact", "a"), ("changed", "b"), ("lost", "c"))
     (folder(lake, "sales") / "changed").write_text("B")
     (folder(lake, "sales") / "lost").rename(folder(lake, "sales") / "unlogged")
+    folder(lake, "stock", day=9).mkdir(parents=True)
+    (folder(lake, "stock", day=9) / "_far").write_text("in a folder that the log never names")
+    ingest_api(lake, "sales", responses(lake.spark, (2, "[1]")))
     assert rows_of(audit_files(lake), "file_name", "status") == [
+        ("_far", "UNLOGGED"),
         ("_intact", "OK"),
         ("changed", "CHANGED"),
         ("lost", "LOST"),
         ("unlogged", "UNLOGGED"),
     ]
+
+
+def test_an_older_upload_never_replaces_a_newer_one(lake):
+    land(lake, PARTNER_DROPS, ("a", "newer"), first_id=9)
+    assert land(lake, PARTNER_DROPS, ("a", "older"), first_id=2) == {}
+    assert (folder(lake, PARTNER_DROPS) / "a").read_text() == "newer"
+
+
+def test_numbers_keep_their_digits_when_landed_and_when_read_as_text(lake):
+    lines = [
+        '{"order_id":12345678.5,"status":1e999,"amount":1.50}',
+        '{"order_id":"1.0 \\" 2.50","x":[12345678901234567.89,{"#":-0.10E+2}]}',
+        "2.50",
+    ]
+    ingest_api(lake, "sales", responses(lake.spark, (1, f'{{"orders": [{" , ".join(lines)}]}}')))
+    (file,) = folder(lake, "sales").glob("part-*")
+    assert file.read_text().splitlines() == lines
+    assert rows_of(read_bronze(lake, "sales"), "order_id", "status", "amount")[1:] == [
+        ('1.0 " 2.50', None, None),
+        ("12345678.5", "1e999", 1.5),
+    ]
+
+
+def test_a_missing_input_never_empties_a_day_but_an_empty_one_does(lake, tmp_path):
+    page = responses(lake.spark, (1, json.dumps([order("A")], default=str)))
+    recover_bronze(lake, "sales", page)
+    for failed in (page.replace(200, 503, "http_status"), responses(lake.spark, (1, "<html>"))):
+        with pytest.raises(MissingInputError, match="no readable page"):
+            recover_bronze(lake, "sales", failed, [march(1)])
+    assert len(landed_records(lake, 1)) == 1
+
+    folder(lake, "sales").rename(tmp_path / "lost")
+    with pytest.raises(MissingInputError, match="no folder for 2024-03-01"):
+        load_silver(lake, "sales", march(1))
+    assert lake.silver("sales").read().count() == lake.gold(FACT_ORDERS).read().count() == 1
+
+    land(lake, "sales", ("empty.ndjson", ""))
+    assert [day.silver_rows for day in load_silver(lake, "sales", [march(1), march(2)])] == [0, 0]
+    assert lake.silver("sales").read().isEmpty()
+
+
+def test_only_folders_are_moved_and_the_next_job_finishes_a_stopped_swap(lake, monkeypatch):
+    ingest_api(lake, "sales", responses(lake.spark, (1, "[1]")))
+    move = FileSystem.move
+
+    def move_until_the_last_step(files: FileSystem, source: str, target: str) -> None:
+        assert Path(source).is_dir()
+        if target == str(folder(lake, "sales")):
+            raise Stopped
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FileSystem, "move", move_until_the_last_step)
+        ingest_api(lake, "sales", responses(lake.spark, (1, "[2]")))
+    ingest_api(lake, "sales", responses(lake.spark, (2, "[3]")))
+    assert (landed_records(lake, 1), landed_records(lake, 2)) == ([2], [3])
+
+
+def test_only_whole_pulls_land_and_a_day_without_one_keeps_its_folder(lake):
+    ingest_api(lake, "sales", responses(lake.spark, (2, '["earlier"]')))
+    pages = [
+        (1, 1, "a", {"items": [], "more": "c", "next": "b"}),
+        (1, 1, "b", {"items": ["unreached"]}),
+        (1, 1, "c", {"items": [1, 2]}),
+        (2, 1, "a", {"items": [3], "more": "lost"}),
+        (3, 2, "a", {"more": "b"}),
+        (3, 2, "b", {"items": [4]}),
+    ]
+    answers = (
+        (number, pull, "sales", march(day), url, url == "a", None, 200, json.dumps(body))
+        for number, (pull, day, url, body) in enumerate(pages)
+    )
+    feed = replace(SALES, records_key="items", link_keys=("more",))
+    landed = ingest_pulls(lake, [feed], frame(lake.spark, "api_pages", answers))
+
+    assert [(day.day, day.record_count) for day in landed.days] == [(march(1), 2), (march(2), None)]
+    assert rows_of(landed.records, "page_number", "record") == [(2, "1"), (2, "2")]
+    assert (landed_records(lake, 1), landed_records(lake, 2)) == ([1, 2], ["earlier"])
+    assert rows_of(lake.quarantine.read(), "_id", "_rule_name") == [(2, "broken"), (3, "bad_page")]

@@ -34,8 +34,7 @@ def test_a_seeded_day_goes_through_all_tiers_into_sql(run, lake):
     assert "| 95|" in run(f"publish {root} --database shop --sql '{count}'")
     assert "positive_unit_price" in run(f"status {root}")
     assert "2024-03-01" not in run(f"reconcile {root}")
-    run(f"compact {root}")
-    assert "_data/write=" in run(f"retired --table '{lake.rule_results.path}' --keep 1")
+    assert "|sales|2024-03-01|100|5|95|95|0.05|0|" in run(f"count-tiers {root}").replace(" ", "")
 
 
 def test_uploads_and_api_responses_can_be_landed_audited_and_recovered(run, lake, awkward_dir):

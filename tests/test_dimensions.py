@@ -7,9 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.samples import frame, in_order, march, rows_of
+from tierflow.marts.tables import DIM_CUSTOMER, DIM_PRODUCT
 from tierflow.operators import dimensions
 from tierflow.operators.dimensions import OPEN_END
-from tierflow.plans.dimensions import upsert_dimension, version_dimension
+from tierflow.plans.checks import ConstraintViolationError, Gate
+from tierflow.plans.dimensions import HISTORY_LAYOUT, upsert_dimension, version_dimension
 from tierflow.sources.table import Table
 
 KEY, TRACKED = ["shop", "item"], ["colour", "size"]
@@ -112,14 +114,15 @@ def test_the_as_of_join_equals_a_search_through_all_versions(spark, damaged_vers
 
 
 def test_a_written_history_only_adds_to_its_closed_versions(spark, tmp_path, snapshots):
-    table = Table(spark, str(tmp_path), ["is_current"])
-    closed = []
+    table = Table(spark, str(tmp_path), HISTORY_LAYOUT)
+    closed = {}
     for days in ([10, 11, 12], [13, 14], [15], [15]):
         batch = frame(spark, SNAPSHOTS, [row for row in snapshots if row[-1].day in days])
         version_dimension(table, batch, KEY, TRACKED, batch.day)
-        earlier, closed = closed, table.snapshot().locations([False])
-        assert closed[: len(earlier)] == earlier
-    assert closed == earlier
+        earlier = {key: path for key, path in closed.items() if key[0] < str(march(days[0]))}
+        closed = {key: path for key, path in table.locations().items() if key[1] == "false"}
+        assert earlier.items() <= closed.items()
+    assert len(earlier) == len(closed) - 1 > 0
     merged = [row for row in snapshots if row[-1] <= march(15)]
     assert rows_of(table.read()) == merge_day_by_day([], merged)
 
@@ -129,19 +132,48 @@ def test_a_first_merge_creates_the_table_but_an_unreadable_one_is_not_replaced(s
     assert upsert_dimension(table, batch, KEY, TRACKED) == 1
     assert upsert_dimension(table, batch, KEY, TRACKED) == 1
 
-    (tmp_path / "_versions" / "0000000003.json").write_text("damaged on purpose")
+    (tmp_path / "_current.json").write_text("damaged on purpose")
     with pytest.raises(ValueError):
         upsert_dimension(table, batch, KEY, TRACKED)
-    assert not (tmp_path / "_versions" / "0000000004.json").exists()
+    assert (tmp_path / "_current.json").read_text() == "damaged on purpose"
 
 
 def test_a_key_that_comes_twice_fails_the_merge_instead_of_damaging_the_table(spark, tmp_path):
     batch = frame(spark, "id string, colour string", [("a", "red"), ("b", "red"), ("a", "blue")])
     plain = Table(spark, str(tmp_path / "plain"))
-    versioned = Table(spark, str(tmp_path / "versioned"), ["is_current"])
+    versioned = Table(spark, str(tmp_path / "versioned"), HISTORY_LAYOUT)
     refusal = 'more than one incoming row for {"id":"a"}'
     with pytest.raises(PySparkException, match=refusal):
         upsert_dimension(plain, batch, ["id"], ["colour"])
     with pytest.raises(PySparkException, match=refusal):
         version_dimension(versioned, batch, ["id"], ["colour"], F.lit(march(1)))
     assert not plain.exists() and not versioned.exists()
+
+
+def test_a_merge_that_would_reverse_a_span_fails_or_leaves_that_customer_alone(spark, lake):
+    table = lake.gold(DIM_CUSTOMER)
+
+    def merge(day: int, status: str, on_violation: str, *customers: str) -> None:
+        rows = [(customer, status) for customer in customers]
+        batch = frame(spark, "customer_id string, last_known_status string", rows)
+        gate = Gate(lake, DIM_CUSTOMER, on_violation, [march(day)])
+        version_dimension(table, batch, ["customer_id"], batch.columns[1:], F.lit(march(day)), gate)
+
+    merge(5, "pending", "fail", "C1")
+    with pytest.raises(ConstraintViolationError, match="valid_to_after_from"):
+        merge(2, "shipped", "fail", "C1", "C2")
+    stored = ("C1", "pending", march(5), OPEN_END, True)
+    assert rows_of(table.read()) == [stored]
+
+    merge(2, "shipped", "quarantine", "C1", "C2")
+    assert rows_of(table.read()) == [stored, ("C2", "shipped", march(2), OPEN_END, True)]
+    assert rows_of(lake.quarantine.read(), "_rule_name") == [("dim_customer_valid_to_after_from",)]
+
+
+def test_a_refused_product_keeps_its_stored_values(spark, lake):
+    table, gate = lake.gold(DIM_PRODUCT), Gate(lake, DIM_PRODUCT, "quarantine", [march(1)])
+    for cost in (1.0, -1.0):
+        batch = frame(spark, DIM_PRODUCT.columns, [("P1", "S1", "saw", "tools", cost)])
+        upsert_dimension(table, batch, ["product_id"], ["unit_cost"], gate)
+    assert rows_of(table.read(), "unit_cost") == [(1.0,)]
+    assert rows_of(lake.quarantine.read(), "product_id", "unit_cost") == [("P1", -1.0)]

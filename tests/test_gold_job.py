@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.faults import Stopped
-from tests.samples import bronze, march, order, rows_of, side_by_side, stock
+from tests.samples import bronze, march, order, rewritten, rows_of, side_by_side, stock
 from tierflow.lake import Lake
 from tierflow.marts.tables import (
     DAILY_REVENUE_SUMMARY,
@@ -18,9 +18,17 @@ from tierflow.marts.tables import (
 )
 from tierflow.operators.dimensions import OPEN_END
 from tierflow.plans.catalog import publish_catalog
-from tierflow.plans.checks import ConstraintViolationError, write_checked
-from tierflow.plans.gold import load_gold
-from tierflow.plans.recovery import backfill, lost_fact_days, reconcile_days, recover_facts
+from tierflow.plans.checks import ConstraintViolationError
+from tierflow.plans.gold import load_gold, replace_facts
+from tierflow.plans.metrics import refresh_metrics
+from tierflow.plans.recovery import (
+    backfill,
+    count_tiers,
+    lost_fact_days,
+    reconcile_days,
+    recover_facts,
+)
+from tierflow.plans.run import Run
 from tierflow.plans.silver import SilverNotLoadedError, load_records
 
 DAYS = [march(1), march(2), march(9)]
@@ -94,9 +102,12 @@ def test_daily_loads_fill_all_five_tables_and_the_registry(after, expected):
 
 
 def test_a_load_keeps_the_earlier_days_of_its_window_and_leaves_older_ones_alone(after):
-    second, third = (lake.gold(FACT_ORDERS).snapshot() for lake in after[2:])
-    assert second.partitions() == {("2024-03-01",), ("2024-03-02",)}
-    assert third.changed_since(second) == {("2024-03-09",)}
+    second, third = (
+        {day: at.removeprefix(lake.root) for day, at in lake.gold(FACT_ORDERS).locations().items()}
+        for lake in after[2:]
+    )
+    assert second.keys() == {("2024-03-01",), ("2024-03-02",)}
+    assert rewritten(second, third) == {("2024-03-09",)}
 
 
 def test_gold_waits_for_silver(after, copy_of):
@@ -129,6 +140,41 @@ def test_running_any_day_again_changes_nothing(after, copy_of, expected):
     assert side_by_side(again, DAYS) == [expected] * len(DAYS)
 
 
+def test_a_late_or_restated_day_gives_the_tables_of_a_backfill(spark, tmp_path):
+    days = [march(1), march(2), march(3)]
+    around = {
+        "sales": [order("A"), order("B", customer_id="C2"), order("C", day=3)],
+        "inventory": [stock("P1", unit_cost=1.0), stock("P2"), stock("P2", day=3, unit_cost=3.0)],
+    }
+    right = {
+        "sales": [order("D", day=2, status="shipped")],
+        "inventory": [stock("P1", day=2, unit_cost=2.0), stock("P2", day=2, unit_cost=9.0)],
+    }
+    wrong = {
+        "sales": [order(key, day=2, customer_id=key, status="cancelled") for key in ("C2", "C3")],
+        "inventory": [stock("P1", day=2, unit_cost=7.0), stock("P3", day=2)],
+    }
+
+    def load(name: str) -> dict:
+        lake = Lake(spark, str(tmp_path / name))
+        for second_day, loaded in steps[name]:
+            for source, rows in around.items():
+                load_records(lake, source, bronze(spark, source, rows + second_day[source]), loaded)
+            load_gold(lake, days[2:] if name == "in window" and second_day is right else loaded)
+        return gold_rows(lake)
+
+    steps = {
+        "backfill": [(right, days)],
+        "late": [(right, days[::2]), (right, [march(2)])],
+        "restated": [(wrong, days), (right, [march(2)])],
+        "in window": [(wrong, days), (right, [march(2)])],
+    }
+    expected, *others = side_by_side(load, steps)
+    assert [(row[0], row[-1]) for row in expected["dim_product"]] == [("P1", 2.0), ("P2", 3.0)]
+    assert ("C1", "shipped", march(2), march(3), False) in expected["dim_customer"]
+    assert others == [expected] * 3
+
+
 def test_a_load_stopped_at_any_write_is_simply_started_again(after, copy_of, expected, faults):
     lakes = [copy_of(after[-2]) for _ in range(len(GOLD_TABLES) + 2)]
     for at, lake in enumerate(lakes):
@@ -147,9 +193,13 @@ def test_a_load_stopped_at_any_write_is_simply_started_again(after, copy_of, exp
 def test_a_partition_lost_from_storage_is_found_and_restored(after, copy_of, expected, tmp_path):
     lake = copy_of(after[-1])
     assert lost_fact_days(lake) == []
-    ((_, path),) = lake.gold(FACT_ORDERS).snapshot().locations([march(2)])
-    Path(path).rename(tmp_path / "lost")
+    Path(lake.gold(FACT_ORDERS).locations()["2024-03-02",]).rename(tmp_path / "lost")
     assert lost_fact_days(lake) == [march(2)]
+    assert rows_of(count_tiers(lake).where("source = 'sales'").drop("source")) == [
+        (march(1), 2, 0, 2, 2, 0.0, 0),
+        (march(2), 2, 0, 2, 0, 1.0, 2),
+        (march(9), 1, 0, 1, 1, 0.0, 0),
+    ]
 
     recover_facts(lake)
     assert gold_rows(lake) == expected
@@ -170,15 +220,20 @@ def test_a_day_loaded_into_silver_again_shows_as_outdated_until_it_is_recovered(
     assert rows_of(reconcile_days(lake), "status") == [("OK",)] * 3
 
 
-def test_only_the_affected_revenue_days_are_rewritten(spark, after, copy_of):
+def test_only_the_affected_revenue_days_are_rewritten_also_after_a_stop(
+    spark, after, copy_of, expected, faults
+):
     lake = copy_of(after[-1])
-    before = lake.gold(DAILY_REVENUE_SUMMARY).snapshot()
+    revenue = lake.gold(DAILY_REVENUE_SUMMARY)
+    before = revenue.locations()
     load_records(lake, "sales", bronze(spark, "sales", ORDERS[2:3]), [march(2)])
+    faults.stop_before_publishing(revenue.path)
+    with pytest.raises(Stopped):
+        load_gold(lake, march(2), window_days=1, affected_only=True)
     row_counts = load_gold(lake, march(2), window_days=1, affected_only=True)
 
-    revenue = lake.gold(DAILY_REVENUE_SUMMARY).snapshot()
-    assert revenue.changed_since(before) == {("2024-02-01",), ("2024-03-01",)}
-    assert rows_of(revenue.read()) == rows_of(before.read())[1:]
+    assert rewritten(before, revenue.locations()) == {("2024-02-01",), ("2024-03-01",)}
+    assert rows_of(revenue.read()) == expected["daily_revenue_summary"][1:]
     assert row_counts["daily_revenue_summary"] == 2
 
 
@@ -203,17 +258,38 @@ def test_rows_that_break_a_constraint_can_fail_the_load_or_go_to_the_quarantine(
 
 def test_a_strict_write_leaves_the_table_as_it_was(after, copy_of):
     lake = copy_of(after[-1])
-    before = lake.gold(FACT_ORDERS).snapshot()
+    before = lake.gold(FACT_ORDERS).locations()
     with pytest.raises(ConstraintViolationError):
-        write_checked(lake, FACT_ORDERS, before.read(), DAYS, strict=True)
-    assert lake.gold(FACT_ORDERS).snapshot().number == before.number
+        replace_facts(lake, lake.silver("sales").read(), DAYS, "fail")
+    assert lake.gold(FACT_ORDERS).locations() == before
 
 
-def test_sql_users_see_the_declared_columns_and_the_last_published_rows(
-    spark, after, copy_of, expected
-):
-    for lake in (after[1], after[-1]):
-        publish_catalog(copy_of(lake), "reports")
+def test_metric_rows_are_checked_too(after, copy_of, expected):
+    lake = copy_of(after[-1])
+    with pytest.raises(ConstraintViolationError, match="customer_features_id_not_null"):
+        refresh_metrics(lake, Run(), on_violation="fail")
+    assert gold_rows(lake) == expected
+    refresh_metrics(lake, Run(), on_violation="quarantine")
+    assert gold_rows(lake)["customer_features"] == expected["customer_features"][1:]
+    assert rows_of(lake.quarantine.read(), "_source", "_rule_name") == [
+        ("customer_features_refused", "customer_features_id_not_null")
+    ]
+
+
+def test_sql_users_see_the_declared_columns_and_every_load(spark, after, copy_of, expected):
+    def data_files() -> set:
+        return set(Path(lake.root).rglob("*.parquet"))
+
+    publish_catalog(copy_of(after[1]), "reports")
+    lake = copy_of(after[-2])
+    files = data_files()
+    for _ in range(2):
+        publish_catalog(lake, "reports")
+    assert data_files() == files
+    assert spark.table("reports.v_fact_orders_regional_analyst").count() == len(ORDERS) - 1
+
+    load_gold(Lake(spark, lake.root), DAYS[-1])
+    assert spark.table("reports.v_fact_orders_regional_analyst").count() == len(ORDERS)
     for table in (DIM_PRODUCT, DIM_CUSTOMER, FACT_ORDERS, DAILY_REVENUE_SUMMARY):
         published = spark.table(f"reports.{table.name}")
         assert (published.schema, rows_of(published)) == (table.schema, expected[table.name])

@@ -9,13 +9,16 @@ THRESHOLDS = {
     "tierflow.operators.lookup.ROWS_PER_PART": 1,
     "tierflow.sources.bronze.BROADCAST_FILES": 0,
     "tierflow.sources.lines.SMALL_FILE_BYTES": 2500,
+    "tierflow.sources.uploads.BROADCAST_PATHS": -1,
     "tierflow.sources.writes.BROADCAST_KEYS": 0,
 }
 AFFECTED = {
     bronze.api_page_chains,
+    bronze.ingest_whole_pulls,
     bronze.partner_drop_resends,
     silver.bronze_files_to_silver,
     silver.bronze_to_silver_customers,
+    silver.mixed_files_to_silver,
     silver.quarantine_resolution,
     gold.dim_customer_merge,
     gold.orders_asof_customer,
@@ -32,7 +35,8 @@ def test_queries_still_match_sql(spark, awkward_dir, monkeypatch, settings):
         monkeypatch.setattr(name, value)
 
     def compare(case: Case) -> None:
-        assert_matches_sql(case.query(spark, awkward_dir), case.sql, awkward_dir)
+        result = case.query(spark, awkward_dir).drop(*case.open_columns)
+        assert_matches_sql(result, case.sql, awkward_dir)
 
     cases = [case for case in CASES if case.query in AFFECTED]
     assert len(side_by_side(compare, cases)) == len(AFFECTED)

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import march
+from tests.samples import march, rows_of
 from tierflow.feeds import SALES
 from tierflow.marts.tables import FACT_ORDERS
 from tierflow.marts.views import orders_with_products
 from tierflow.operators.refine import assess, refine
 from tierflow.queries import bronze, gold, monitoring, serving, silver
 from tierflow.queries.dataset import read_table
+from tierflow.sources.bronze import read_bronze
 
 REPORTS = [
     bronze.bronze_presence,
@@ -75,6 +76,17 @@ def test_bronze_files_are_scanned_and_parsed_once(spark, awkward_dir, plan, read
     assert len(re.findall(r"from_json\(|regexp_extract_all\(", text)) == 1
 
 
+def test_large_csv_files_lose_their_header_without_a_shuffle(spark, lake, plan, monkeypatch):
+    monkeypatch.setattr("tierflow.sources.lines.SMALL_FILE_BYTES", 0)
+    folder = Path(lake.path("bronze", "sales", march(1)))
+    folder.mkdir(parents=True)
+    for number in range(20):
+        (folder / f"{number}.csv").write_text(f"header\nO{number},C,P,1,1,1,pending,,")
+    records = read_bronze(lake, SALES)
+    assert "Exchange" not in plan(records)
+    assert rows_of(records, "_corrupt_record") == [(None,)] * 20
+
+
 def test_the_lines_of_an_upload_are_spread_before_they_are_parsed(spark, sample_dir, plan):
     text = plan(bronze.bronze_schema_drift(spark, sample_dir))
     assert re.search(r"(?s)from_json.*Exchange hashpartitioning\(file_id\S* position", text)

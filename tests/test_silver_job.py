@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.faults import Stopped, failing_once
-from tests.samples import bronze, frame, march, order, rows_of, side_by_side, stock
+from tests.samples import bronze, frame, march, order, rewritten, rows_of, side_by_side, stock
 from tierflow.feed import NO_CORRUPT_RECORD, Feed
 from tierflow.feeds import register_feed
 from tierflow.lake import Lake
@@ -69,12 +69,12 @@ def test_a_load_leaves_silver_raw_rejects_and_a_result_for_every_rule(lake, orde
 
 def test_a_rerun_replaces_only_its_day_even_with_no_rows(spark, lake, orders):
     load_records(lake, "sales", orders)
-    before = lake.silver("sales").snapshot()
+    before = lake.silver("sales").locations()
     report = load_records(lake, "sales", bronze(spark, "sales", ORDERS[-1:]), [march(1)])
 
     assert report == [LoadedDay("sales", march(1), 0, 0, 0, 0, 0, 0)]
     assert contents(lake) == (LOADED[0][2:], [])
-    assert lake.silver("sales").snapshot().changed_since(before) == {("2024-03-01",)}
+    assert rewritten(before, lake.silver("sales").locations()) == {("2024-03-01",)}
     assert lake.rule_results.read().count() == 14 + 7
 
 

@@ -1,18 +1,23 @@
 """The streaming jobs under deliveries out of order, and stops in the middle of a batch."""
 
 import json
+import os
+import re
+import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql
-from tests.samples import at, bronze, frame, march, order, rows_of, side_by_side, stock
+from tests.samples import at, bronze, frame, march, order, rewritten, rows_of, side_by_side, stock
 from tierflow.lake import Lake
 from tierflow.operators.dimensions import OPEN_END, audit_history
 from tierflow.plans.ingest import land_files
-from tierflow.queries import streams_sql
+from tierflow.queries import monitoring_sql, streams_sql
 from tierflow.queries.dataset import read_table
+from tierflow.sources.table import Table
 from tierflow.streaming.batches import LiveTable, read_inbox
 from tierflow.streaming.logs import FailureBursts, HourlySuccess, RunOutcomes, SourceSilences
 from tierflow.streaming.orders import CustomerHistory, DailyRevenue, LatestOrders
@@ -25,6 +30,7 @@ JOBS = [
     (HourlySuccess, "run_log", streams_sql.DISTINCT_RESULTS_PER_HOUR),
     (RunOutcomes, "run_log", streams_sql.PAIRED_RUNS),
     (SourceSilences, "storage_log", streams_sql.SILENCES),
+    (FailureBursts, "app_traces", monitoring_sql.FAILURE_BURSTS),
 ]
 
 
@@ -73,7 +79,7 @@ def test_a_batch_that_only_one_table_got_is_not_counted_twice(spark, tmp_path, f
 def test_a_correction_moves_revenue_between_days_unless_it_comes_too_late(spark, lake):
     live = DailyRevenue(lake)
     deliver(live, bronze(spark, "sales", [order("A"), order("B", day=2), order("C", day=3)]))
-    before = live.table.snapshot()
+    before = live.table.locations()
     corrections = [
         order("A", day=8, order_date="2024-03-02", amount=5.0),
         order("C", day=10, order_date="2024-03-03", amount=99.0),
@@ -81,7 +87,7 @@ def test_a_correction_moves_revenue_between_days_unless_it_comes_too_late(spark,
     deliver(live, bronze(spark, "sales", corrections))
 
     assert rows_of(live.read()) == [(march(2), 15.0, 2, 1), (march(3), 10.0, 1, 1)]
-    assert live.table.snapshot().changed_since(before) == {("2024-03-01",), ("2024-03-02",)}
+    assert rewritten(before, live.table.locations()) == {("2024-03-01",), ("2024-03-02",)}
     assert rows_of(live.too_late.read(), "order_id", "amount") == [("C", 99.0)]
 
 
@@ -115,15 +121,63 @@ def test_a_late_write_shortens_a_silence(spark, lake):
     assert rows_of(live.read()) == [("shop", at(6), at(13), 7.0)]
 
 
-def test_a_burst_is_counted_across_batches_and_restarts(spark, lake):
-    def failures(count: int):
-        trace = (at(1), "WEB/SITES", "app", 3, None, '{"status": "Failed"}')
-        return frame(spark, "app_traces", [trace] * count)
+def test_a_late_burst_is_counted_across_batches_restarts_and_midnight(spark, lake):
+    def failures(*hours: float):
+        traces = ((at(h), "WEB/SITES", "app", 3, None, '{"status": "Failed"}') for h in hours)
+        return frame(spark, "app_traces", traces)
 
-    deliver(FailureBursts(lake), failures(10))
+    deliver(FailureBursts(lake), failures(200, *[23.99] * 10))
     assert FailureBursts(lake).read().isEmpty()
-    deliver(FailureBursts(lake), failures(1))
-    assert rows_of(FailureBursts(lake).read(), "failures") == [(11,)] * 5
+    deliver(FailureBursts(lake), failures(24))
+    assert rows_of(FailureBursts(lake).read(), "failures") == [(11,)] * 4
+
+
+def test_one_record_neither_opens_nor_rewrites_unrelated_partitions(spark, tmp_path, monkeypatch):
+    opened, scan = [], Table._scan
+
+    def watched_scan(table: Table, schema, base: str, paths: list[str]):
+        opened.extend(paths)
+        return scan(table, schema, base, paths)
+
+    def events(source: str, *keys_and_days: tuple[int, int]):
+        if source == "run_log":
+            rows = ((f"R{key}", "job", "Failed", at(24 * day - 1)) for key, day in keys_and_days)
+            return frame(spark, source, rows)
+        orders = (
+            order(f"O{key}", day, customer_id=f"C{key}", status=f"as of {day}")
+            for key, day in keys_and_days
+        )
+        return bronze(spark, "sales", orders)
+
+    def check(case) -> None:
+        job, source, _ = case
+        live = job(Lake(spark, str(tmp_path / job.__name__)))
+        deliver(live, events(source, (1, 1), (1, 2), (3, 3), (3, 4), (5, 5), (5, 6)))
+        before, seen = live.table.locations(), len(opened)
+        deliver(live, events(source, (1, 9)))
+        touched = [path for path in opened[seen:] if path.startswith(live.lake.root)]
+        changed = rewritten(before, live.table.locations())
+        assert changed and len(changed & before.keys()) <= 1 < len(before)
+        assert not re.search("2024-03-0[3-6]", str([touched, changed]))
+
+    monkeypatch.setattr(Table, "_scan", watched_scan)
+    side_by_side(check, JOBS[:5])
+
+
+def test_files_with_an_old_modification_time_are_not_skipped(spark, lake):
+    folder, live = Path(lake.path("bronze", "inventory", march(1))), HourlySuccess(lake)
+    folder.mkdir(parents=True)
+    for age in (0, 30):
+        file, inbox = folder / f"{age}.ndjson", Path(lake.root, "inbox", str(age))
+        file.write_text(json.dumps(stock(f"P{age}"), default=str))
+        event = frame(spark, "run_log", [(f"R{age}", "job", "Failed", at(0), None)])
+        event.write.parquet(str(inbox))
+        for path in (file, *inbox.iterdir()):
+            os.utime(path, (time.time() - age * 86400,) * 2)
+        promote_files(lake, "inventory").awaitTermination()
+        deliver(live, event.limit(0))
+    assert rows_of(lake.silver("inventory").read(), "product_id") == [("P0",), ("P30",)]
+    assert rows_of(live.read(), "failed") == [(2,)]
 
 
 def test_a_newer_rejected_snapshot_keeps_older_ones_out_of_silver(spark, lake, faults):

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.faults import Stopped
-from tests.samples import frame, in_order, march, rows_of, side_by_side
+from tests.samples import frame, in_order, march, rewritten, rows_of, side_by_side
 from tierflow.lake import Lake
 from tierflow.operators.latest import latest_per_key
-from tierflow.sources import upkeep, writes
-from tierflow.sources.table import ConcurrentWriteError, Table
+from tierflow.sources import writes
+from tierflow.sources.filesystem import FileSystem
+from tierflow.sources.table import Log, Table
 
 COLUMNS = "name string, amount int, day date"
 STORED = [("a", 1, march(1)), ("b", None, march(1)), ("c", 3, march(2)), ("d", 4, None)]
@@ -29,16 +30,21 @@ def table(spark, tmp_path, rows) -> Table:
     return table
 
 
-def files_in(table: Table) -> set[Path]:
+@pytest.fixture
+def log(spark, tmp_path) -> Log:
+    return Log(spark, str(tmp_path / "log"), ["day"], columns=COLUMNS)
+
+
+def files_in(table: Table | Log) -> set[Path]:
     return {path for path in Path(table.path).rglob("*") if path.is_file()}
 
 
 def test_replacing_partitions_empties_those_without_rows_and_leaves_the_rest(table, rows):
-    before = table.snapshot()
+    before, running_reader = table.locations(), table.read()
     table.replace_partitions(rows(("e", 5, march(3))), [march(2), march(3), None])
     assert rows_of(table.read()) == [*STORED[:2], ("e", 5, march(3))]
-    assert table.snapshot().locations([march(1)]) == before.locations([march(1)])
-    assert rows_of(before.read()) == STORED
+    assert rewritten(before, table.locations()) == {("2024-03-02",), ("2024-03-03",), (None,)}
+    assert rows_of(running_reader) == STORED
 
 
 def test_a_row_outside_the_partitions_fails_the_write_and_leaves_no_file(table, rows):
@@ -55,8 +61,7 @@ def test_a_stopped_write_leaves_the_table_as_it_was(table, rows, faults):
     assert rows_of(table.read()) == STORED
 
 
-def test_appending_nothing_writes_nothing(spark, tmp_path, rows):
-    log = Table(spark, str(tmp_path), ["day"], columns=COLUMNS)
+def test_appending_nothing_writes_nothing(log, rows):
     assert log.append(rows()) == 0
     assert not files_in(log)
     assert (log.read().schema, log.read().count()) == (rows().schema, 0)
@@ -65,7 +70,7 @@ def test_appending_nothing_writes_nothing(spark, tmp_path, rows):
 def test_only_an_overwrite_may_change_the_columns(table):
     wider = table.read().withColumn("more", F.lit(True))
     with pytest.raises(ValueError, match="columns"):
-        table.append(wider)
+        table.replace_partitions(wider.where("day IS NULL"), [None])
     table.overwrite(wider)
     assert rows_of(table.read()) == [(*row, True) for row in STORED]
 
@@ -74,15 +79,25 @@ def test_partition_values_with_signs_come_back_unchanged(spark, tmp_path):
     names = ["a/b", "a=b", "100%", "%41", "x y+z", "{a,b}*", "007", None]
     table = Table(spark, str(tmp_path), ["name"])
     table.overwrite(frame(spark, "at int, name string", enumerate(names)))
-    assert table.snapshot().partitions() == {(name,) for name in names}
+    assert table.partitions() == {(name,) for name in names}
     assert rows_of(table.read()) == list(enumerate(names))
 
 
-def test_the_newest_of_many_versions_is_current(table, rows):
-    nothing = table.stage(rows())
-    for count in range(1, 25):
-        table.publish(nothing, replacing=(), marks={"count": count})
-        assert (table.snapshot().number, table.snapshot().marks) == (count + 1, {"count": count})
+def test_a_write_leaves_no_history_for_later_ones_to_read(table, rows):
+    pointer = Path(table.path, "_current.json")
+    size = pointer.stat().st_size
+    for amount in range(3):
+        table.replace_partitions(rows(("c", amount, march(2))), [march(2)])
+    assert {path.name for path in Path(table.path).iterdir()} == {"_current.json", "_data"}
+    assert pointer.stat().st_size == size
+
+
+def test_a_pointer_can_be_switched_through_hadoops_rename(spark, tmp_path):
+    files, path = FileSystem(spark, str(tmp_path)), f"{tmp_path}/pointer"
+    for text in ("old", "new"):
+        files._put_and_rename(files._path(files.absolute(path)), text)
+        assert files.read_text(path) == text
+    assert files.children(str(tmp_path)) == ["pointer"]
 
 
 def test_a_missing_table_or_a_foreign_folder_is_never_taken_for_empty(spark, tmp_path, rows):
@@ -93,40 +108,34 @@ def test_a_missing_table_or_a_foreign_folder_is_never_taken_for_empty(spark, tmp
         Table(spark, str(tmp_path)).overwrite(rows(*STORED))
 
 
-def test_overlapping_appends_all_arrive(table, rows):
+def test_overlapping_appends_all_arrive_and_any_reader_sees_them(spark, log, rows):
     added = [(f"new {number}", number, march(1)) for number in range(8)]
-    staged = side_by_side(lambda row: table.stage(rows(row)), added)
-    side_by_side(lambda each: table.publish(each, replacing=()), staged)
-    assert rows_of(table.read()) == in_order(STORED + added)
-
+    side_by_side(log.publish, side_by_side(lambda row: log.stage(rows(row)), added))
+    log.stage(rows(("unpublished", 0, march(1))))
+    assert rows_of(log.read()) == rows_of(spark.read.parquet(log.path).drop("write")) == added
 
-def test_a_write_from_outdated_rows_fails_only_where_they_changed(table, rows):
-    outdated = table.snapshot()
-    table.append(rows(("e", 5, march(1))))
-    with pytest.raises(ConcurrentWriteError):
-        table.replace_partitions(rows(), [march(1)], based_on=outdated)
-    table.replace_partitions(rows(), [march(2)], based_on=outdated)
-    assert rows_of(table.read(), "name") == [("a",), ("b",), ("d",), ("e",)]
 
+def test_a_named_append_counts_once_and_replacing_sets_rows_aside(log, rows):
+    for _ in range(2):
+        log.append(rows(*STORED), name="batch-1")
+    assert rows_of(log.read()) == STORED
+    log.publish(log.stage(rows(("e", 5, march(1)))), replacing=[march(1), None])
+    assert rows_of(log.read()) == [STORED[2], ("e", 5, march(1))]
+    assert log.holds([march(2)]) and not log.holds([None])
 
-def test_a_rewrite_starts_over_when_another_job_got_in_between(table, rows):
-    intruders = [("e", 5, march(1))]
-
-    def doubled(stored):
-        if intruders:
-            table.append(rows(intruders.pop()))
-        return stored.withColumn("amount", stored.amount * 2)
 
-    writes.rewrite(table, doubled, like=rows())
-    assert rows_of(table.read(), "amount") == [(None,), (2,), (6,), (8,), (10,)]
+def test_overlapping_writes_to_other_partitions_all_arrive(table, rows):
+    added = [("new", day, march(day)) for day in range(10, 18)]
+    side_by_side(lambda row: table.replace_partitions(rows(row), [row[-1]]), added)
+    assert rows_of(table.read()) == in_order(STORED + added)
 
 
 def test_replace_where_crosses_partitions_and_keeps_rows_where_the_condition_is_null(table, rows):
-    condition, untouched = F.col("amount") < 4, table.snapshot().locations([None])
+    condition, untouched = F.col("amount") < 4, table.locations()[None,]
     for _ in range(2):
         writes.replace_where(table, rows(("e", 0, march(3))), condition)
         assert rows_of(table.read(), "name") == [("b",), ("d",), ("e",)]
-    assert table.snapshot().locations([None]) == untouched
+    assert table.locations()[None,] == untouched
 
     for stray in (4, None):
         with pytest.raises(ValueError, match="outside the replaced condition"):
@@ -139,53 +148,31 @@ def test_replace_where_crosses_partitions_and_keeps_rows_where_the_condition_is_
 def test_a_merge_matches_null_keys_and_keeps_the_others(table, rows, monkeypatch, broadcast_keys):
     monkeypatch.setattr(writes, "BROADCAST_KEYS", broadcast_keys)
     largest = partial(latest_per_key, key=["name"], order=["amount"])
-    writes.merge_into(table, rows((None, 1, march(1)), ("a", 0, march(5))), ["name"], largest)
-    writes.merge_into(table, rows((None, 2, march(2)), ("d", 7, march(2))), ["name"], largest)
+    merge = partial(writes.merge_into, table, key=["name"], combine=largest)
+    merge(rows((None, 1, march(1)), ("a", 0, march(5))))
+    merge(rows((None, 2, march(2)), ("d", 7, march(2))), elsewhere={("2024-03-01",), (None,)})
     assert rows_of(table.read()) == [(None, 2, march(2)), *STORED[:3], ("d", 7, march(2))]
 
 
-def test_a_refused_write_leaves_no_file(table, rows):
-    outdated = table.snapshot()
-    table.append(rows(("e", 5, march(1))))
+def test_a_refused_write_leaves_no_file(table, log, rows):
     before = files_in(table)
-    with pytest.raises(ConcurrentWriteError):
-        table.overwrite(rows(*STORED), based_on=outdated)
+    with pytest.raises(ValueError, match="outside the partitions"):
+        table.publish(table.stage(rows(*STORED)), replacing=[march(1)])
     with pytest.raises(ValueError, match="columns"):
-        table.append(rows(*STORED).drop("amount"))
+        log.append(rows(*STORED).drop("amount"))
     with pytest.raises(ValueError, match="outside the replaced condition"):
         writes.replace_where(table, rows(*STORED), F.col("amount") == 1)
-    assert files_in(table) == before
+    assert files_in(table) == before and not files_in(log)
 
 
 def test_a_merge_follows_a_key_into_another_partition(table, rows):
     latest = partial(latest_per_key, key=["name"], order=["day"])
-    touched = writes.merge_into(table, rows(("c", 9, march(3))), ["name"], latest)
+    moved = rows(("c", 9, march(3)))
+    touched = writes.merge_into(table, moved, ["name"], latest, elsewhere={("2024-03-02",)})
     assert touched == {("2024-03-02",), ("2024-03-03",)}
     assert rows_of(table.read()) == [*STORED[:2], ("c", 9, march(3)), STORED[3]]
 
 
-def test_a_derived_table_catches_up_on_all_changes_since_its_last_refresh(spark, tmp_path, table):
-    counts = Table(spark, str(tmp_path / "counts"), ["day"])
-    writes.refresh_partitions(counts, table, lambda rows: rows.groupBy("day").count())
-    before = counts.snapshot()
-    table.append(table.read([march(1)]))
-    table.replace_partitions(table.read([]), [None])
-    writes.refresh_partitions(counts, table, lambda rows: rows.groupBy("day").count())
-    assert rows_of(counts.read()) == [(march(1), 4), (march(2), 1)]
-    assert counts.snapshot().changed_since(before) == {("2024-03-01",), (None,)}
-
-
-def test_compacting_keeps_the_rows_and_retires_the_scattered_folders(table, rows):
-    table.append(rows(("e", 5, march(1))))
-    scattered = sorted(path for _, path in table.snapshot().locations([march(1)]))
-    assert upkeep.compact(table) == 1
-    assert rows_of(table.read()) == [*STORED, ("e", 5, march(1))]
-    assert len(table.snapshot().folders) == 3
-    assert upkeep.retired_folders(table, keep_versions=1) == scattered
-    assert upkeep.retired_folders(table, keep_versions=2) == []
-    assert all(Path(path).exists() for path in scattered)
-
-
 def test_each_tier_may_have_a_root_of_its_own(spark):
     assert Lake(spark, "/data/").path("gold", "t") == "/data/gold/t"
     assert Lake(spark, "hdfs://nn/{tier}-zone").path("gold", "t") == "hdfs://nn/gold-zone/t"

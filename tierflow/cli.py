@@ -14,18 +14,17 @@ from tierflow.feeds import SALES, find_feed
 from tierflow.functions.times import days_between
 from tierflow.lake import Lake
 from tierflow.marts.integrity import audit_tables
-from tierflow.marts.tables import DIM_CUSTOMER, GOLD_TABLES
+from tierflow.marts.tables import GOLD_TABLES
 from tierflow.monitoring import quality, registry
 from tierflow.plans import ingest, recovery
 from tierflow.plans.catalog import publish_catalog
-from tierflow.plans.gold import OnViolation, load_gold
+from tierflow.plans.checks import OnViolation
+from tierflow.plans.gold import load_gold
 from tierflow.plans.silver import load_silver
 from tierflow.queries import bronze, gold, monitoring, serving, silver, streams
 from tierflow.queries.dataset import SCHEMAS
 from tierflow.session import build_session
 from tierflow.sources.seed import seed_bronze
-from tierflow.sources.table import Table
-from tierflow.sources.upkeep import compact, retired_folders
 from tierflow.streaming.batches import read_inbox
 from tierflow.streaming.logs import FailureBursts, HourlySuccess, RunOutcomes, SourceSilences
 from tierflow.streaming.orders import CustomerHistory, DailyRevenue, LatestOrders
@@ -88,14 +87,12 @@ def _parser() -> argparse.ArgumentParser:
         "--on-violation": {
             "choices": list(map(str, OnViolation)),
             "default": OnViolation.KEEP,
-            "help": "what becomes of a fact that breaks a constraint",
+            "help": "what becomes of a row that breaks a constraint",
         },
         "--affected-only": {"action": "store_true", "help": "recompute only changed revenue days"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
         "--database": {"default": "gold", "help": "the catalog database"},
         "--sql": {"help": "a statement to run on the published names"},
-        "--table": {"required": True, "help": "the table's folder or URI"},
-        "--keep": {"type": int, "default": 30, "help": "how many versions must stay readable"},
         "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
         "--data": {"required": True, "help": "the folder of an exported dataset"},
         "--set": {
@@ -121,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("seed", _seed, "--root", "--date", "--since", "--orders")
     add("ingest-api", _ingest_api, "--root", "--source", "--responses", "--dates")
+    add("ingest-pulls", _ingest_pulls, "--root", "--source", "--responses")
     add("land", _land, "--root", "--uploads")
     add("silver", _silver, "--root", "--source", "--date", "--since")
     add("stream-silver", _stream_silver, "--root", "--source", "--every")
@@ -135,8 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, "--root", "--database", "--sql")
     add("status", _status, "--root")
     add("audit-bronze", _audit_bronze, "--root")
-    add("compact", _compact, "--root")
-    add("retired", _retired, "--table", "--keep")
+    add("count-tiers", _count_tiers, "--root")
     add("query", _query, "name", "--data", "--set", "--output")
     return parser
 
@@ -171,6 +168,12 @@ def _ingest_api(lake: Lake, source: Feed, responses: str, days: list[date] | Non
     return ingest.ingest_api(lake, source, lake.spark.read.parquet(responses), days)
 
 
+def _ingest_pulls(lake: Lake, source: Feed, responses: str) -> list:
+    """Land only those of a source's API pulls that were fetched to their end."""
+    landed = ingest.ingest_pulls(lake, [source], lake.spark.read.parquet(responses))
+    return [*landed.days, landed.refused]
+
+
 def _land(lake: Lake, uploads: str) -> None:
     """Copy uploaded files into bronze."""
     ingest.land_files(lake, lake.spark.read.parquet(uploads))
@@ -233,15 +236,9 @@ def _audit_bronze(lake: Lake) -> DataFrame:
     return ingest.audit_files(lake).where("status != 'OK'")
 
 
-def _compact(lake: Lake) -> dict:
-    """Merge the many small appends to the lake's logs and customer history."""
-    tables = (lake.upload_log, lake.quarantine, lake.rule_results, lake.gold(DIM_CUSTOMER))
-    return {table.path: compact(table) for table in tables}
-
-
-def _retired(spark: SparkSession, table: str, keep: int) -> list[str]:
-    """List the folders of a table that only its older versions use."""
-    return retired_folders(Table(spark, table), keep)
+def _count_tiers(lake: Lake) -> DataFrame:
+    """Show per source and day the rows that each tier holds, and how many were lost."""
+    return recovery.count_tiers(lake).orderBy(F.desc("lost_rows"), F.desc("_date"), "source")
 
 
 def _query(

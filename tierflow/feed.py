@@ -1,11 +1,12 @@
 """The description of a source. Jobs take everything source-specific from here."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from tierflow.operators.validation import Rule, Severity
 
 FILE_FORMATS = ("ndjson", "csv")
+LINK_KEYS = ("next", "next_url")
 
 NO_CORRUPT_RECORD = Rule(
     "no_corrupt_record",
@@ -25,6 +26,8 @@ class Feed:
         key: The business key; silver keeps one record per key and day.
         file_formats: ``ndjson``, ``csv`` or both; a file's name ends in its format.
         records_key: The member of an API response that holds the records.
+        link_keys: The members that may link to the next page, in order of preference.
+        row_hash: Whether silver gets ``_row_hash``, the SHA-256 of the business key.
         stripped: Fields that lose their outer spaces.
         empty_is_null: Whether a field that is empty after stripping becomes null.
         lowered: Fields that are lower-cased.
@@ -42,6 +45,8 @@ class Feed:
     key: tuple[str, ...]
     file_formats: tuple[str, ...] = ("ndjson",)
     records_key: str = "results"
+    link_keys: tuple[str, ...] = LINK_KEYS
+    row_hash: bool = False
     stripped: tuple[str, ...] = ()
     empty_is_null: bool = False
     lowered: tuple[str, ...] = ()
@@ -63,3 +68,7 @@ class Feed:
         names = [rule.name for rule in (*self.bronze_rules, *self.silver_rules, *self.gold_rules)]
         if len(names) != len(set(names)):
             raise ValueError(f"source {self.name!r} uses a rule name twice")
+
+    def in_format(self, file_format: str) -> "Feed":
+        """The same source with only its files of one format."""
+        return replace(self, file_formats=(file_format,))

@@ -1,6 +1,6 @@
 """The registered sources with their schemas and data quality rules."""
 
-from tierflow.feed import NO_CORRUPT_RECORD, Feed
+from tierflow.feed import FILE_FORMATS, NO_CORRUPT_RECORD, Feed
 from tierflow.operators.validation import Rule, Severity
 
 ERROR, WARNING = Severity.ERROR, Severity.WARNING
@@ -36,6 +36,7 @@ SALES = Feed(
         "ingested_at": "string",
     },
     key=("order_id",),
+    file_formats=FILE_FORMATS,
     records_key="orders",
     stripped=("order_id", "customer_id", "product_id", "status"),
     lowered=("status",),
@@ -74,6 +75,7 @@ INVENTORY = Feed(
         "ingested_at": "string",
     },
     key=("product_id", "sku"),
+    file_formats=FILE_FORMATS,
     records_key="snapshots",
     stripped=("product_id", "sku", "name", "category"),
     times=("last_updated", "ingested_at"),

@@ -5,7 +5,8 @@ from pyspark.sql import SparkSession
 from tierflow.marts.tables import GoldTable
 from tierflow.operators.quarantine import QUARANTINE_COLUMNS
 from tierflow.session import scratch_folder
-from tierflow.sources.table import Table
+from tierflow.sources.filesystem import FileSystem, Note
+from tierflow.sources.table import Log, Table
 
 UPLOAD_LOG_COLUMNS = """file_id bigint, source string, _date date, file_name string,
     stored_as string, uploads bigint, size_bytes bigint, sha256 string"""
@@ -37,6 +38,11 @@ class Lake:
         template = self.root if "{tier}" in self.root else self.root + "/{tier}"
         return "/".join([template.replace("{tier}", tier), *map(str, parts)])
 
+    def note(self, tier: str, *parts: object) -> Note:
+        """A small file of bookkeeping below a tier."""
+        path = self.path(tier, *parts)
+        return Note(FileSystem(self.spark, path), path)
+
     def silver(self, source: str) -> Table:
         """A source's cleaned records, partitioned by load day."""
         return Table(self.spark, self.path("silver", source), ["_date"])
@@ -52,20 +58,20 @@ class Lake:
         )
 
     @property
-    def upload_log(self) -> Table:
+    def upload_log(self) -> Log:
         """One row for each file that was landed in bronze."""
-        return Table(self.spark, self.path("bronze", "_upload_log"), columns=UPLOAD_LOG_COLUMNS)
+        return Log(self.spark, self.path("bronze", "_upload_log"), columns=UPLOAD_LOG_COLUMNS)
 
     @property
-    def quarantine(self) -> Table:
+    def quarantine(self) -> Log:
         """The rejects of all sources and stages."""
         path = self.path("quarantine", "rejects")
-        return Table(self.spark, path, ["_source", "_date"], columns=QUARANTINE_COLUMNS)
+        return Log(self.spark, path, ["_source", "_date"], columns=QUARANTINE_COLUMNS)
 
     @property
-    def rule_results(self) -> Table:
+    def rule_results(self) -> Log:
         """One row for each rule and run."""
-        return Table(self.spark, self.path("silver", "dq_results"), columns=RULE_RESULT_COLUMNS)
+        return Log(self.spark, self.path("silver", "dq_results"), columns=RULE_RESULT_COLUMNS)
 
     @property
     def registry(self) -> Table:

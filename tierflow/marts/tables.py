@@ -49,7 +49,7 @@ DIM_CUSTOMER = GoldTable(
         constraint("dim_customer_id_not_null", "customer_id IS NOT NULL"),
         constraint("dim_customer_valid_to_after_from", "valid_to >= valid_from"),
     ),
-    partition_by=("is_current",),
+    partition_by=("valid_to", "is_current"),
 )
 
 FACT_ORDERS = GoldTable(

@@ -1,7 +1,11 @@
 """The business views over gold. One SQL text serves both the catalog and DataFrame users."""
 
+import re
+
 from pyspark.sql import DataFrame
 
+from tierflow.marts.measures import ROLES
+
 # Names in braces are the relations that a view reads. Views come after those that they read.
 VIEWS = {
     "v_fact_orders": """
@@ -28,6 +32,12 @@ VIEWS = {
 }
 
 
+def role_view(role: str) -> tuple[str, str]:
+    """The name, such as ``v_fact_orders_data_reader``, and the text of a role's view of orders."""
+    words = "_".join(re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", role)).lower()
+    return f"v_fact_orders_{words}", f"SELECT * FROM {{v_fact_orders}} WHERE {ROLES[role]}"
+
+
 def orders_with_products(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Dated orders with their product's sku, name and category."""
     return _view("v_fact_orders", fact_orders=facts, dim_product=products)

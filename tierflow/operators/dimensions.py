@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.operators.lookup import look_up
+from tierflow.session import materialize
 
 # The valid_to of a version that has not ended.
 OPEN_END = date(9999, 12, 31)
@@ -69,16 +70,26 @@ def merge_history(
     tracked: Sequence[str],
     effective: Column,
 ) -> DataFrame:
-    """Merge any number of days of snapshots at once, as if applied one after another.
+    """Merge any number of days of snapshots at once, as if applied one after another."""
+    versions = with_first_marked(build_history(snapshots, key, tracked, effective), key)
+    return merge_versions(stored, versions, key, tracked)
 
-    The snapshots are first turned into versions of their own. Only a key's first version meets
-    the stored table: a current row with other values closes when it opens, and a current row
-    with the same values stands in for it and lasts as long. Closed rows are never shuffled.
-    """
+
+def with_first_marked(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``_first``, which is true for each key's earliest version."""
     timeline = Window.partitionBy(*key).orderBy("valid_from")
-    versions = build_history(snapshots, key, tracked, effective).withColumn(
-        "_first", F.row_number().over(timeline) == 1
-    )
+    return versions.withColumn("_first", F.row_number().over(timeline) == 1)
+
+
+def merge_versions(
+    stored: DataFrame, versions: DataFrame, key: Sequence[str], tracked: Sequence[str]
+) -> DataFrame:
+    """Merge the versions of a batch, ``with_first_marked``, which are read twice.
+
+    Only a key's first version meets the stored table: a current row with other values closes when
+    it opens, and a current row with the same values stands in for it and lasts as long. Closed
+    rows are never shuffled.
+    """
     values = F.struct(*tracked)
     current = stored.where("is_current")
 
@@ -102,6 +113,19 @@ def merge_history(
     )
 
 
+def rewind_history(stored: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Take back the merges of the last ``days``: drop what they opened, reopen what they closed."""
+    if not days:
+        return stored
+    reopened = F.col("valid_to").isin(list(days)) & ~F.col("is_current")
+    return stored.where(~F.col("valid_from").isin(list(days))).withColumns(
+        {
+            "valid_to": F.when(reopened, OPEN_END).otherwise(F.col("valid_to")),
+            "is_current": reopened | F.col("is_current"),
+        }
+    )
+
+
 def rebuild_history(
     versions: DataFrame,
     snapshots: DataFrame,
@@ -187,7 +211,8 @@ def join_as_of(
 
     Of overlapping versions the latest ``valid_from`` wins, then the greatest values. Facts never
     meet the range condition: it is decided once per distinct key and day, and only against
-    versions that can win. The facts then look that answer up by key and day.
+    versions that can win. The facts then look that answer up by key and day, so they are read
+    twice in all.
     """
     spans = dimension.groupBy(*key, "valid_from", "valid_to").agg(
         F.max(F.struct("valid_from", *tracked)).alias("version")
@@ -202,15 +227,14 @@ def join_as_of(
         .withColumn("_from", F.greatest("valid_from", F.max("valid_to").over(stronger)))
         .where(F.col("_from") < F.col("valid_to"))
     )
+    asked = materialize(facts.groupBy(*key, day).count())
     answers = (
-        facts.select(*key, day)
-        .distinct()
-        .join(visible, list(key))
+        asked.join(visible, list(key))
         .where((F.col("_from") <= F.col(day)) & (F.col(day) < F.col("valid_to")))
         .groupBy(*key, day)
         .agg(F.max("version").alias("version"))
     )
-    return look_up(facts, answers, [*key, day]).select(*facts.columns, "version")
+    return look_up(facts, answers, [*key, day], asked).select(*facts.columns, "version")
 
 
 def _unless_repeated(repeated: Column, key: Sequence[str], value: Column) -> Column:

@@ -111,7 +111,8 @@ def as_silver(refined: DataFrame, feed: Feed) -> DataFrame:
     """The winners that passed every rule, in the layout of the silver table."""
     fields = [name for name in feed.fields if name in refined.columns]
     source = F.lit(feed.name).alias("_source")
-    return accepted(refined).select(*fields, source, "_date", "_dq_flags")
+    hashed = [key_hash(*map(F.col, feed.key)).alias("_row_hash")] if feed.row_hash else []
+    return accepted(refined).select(*fields, source, "_date", "_dq_flags", *hashed)
 
 
 def silver_rows(bronze: DataFrame, feed: Feed, fields: Sequence[str] | None = None) -> DataFrame:

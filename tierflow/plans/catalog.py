@@ -1,64 +1,120 @@
-"""Publishing gold to Spark's catalog for SQL users."""
+"""Publishing gold to Spark's catalog for SQL users, and keeping it current."""
 
 from tierflow.lake import Lake
+from tierflow.marts.measures import ROLES
 from tierflow.marts.tables import GOLD_TABLES, GoldTable
-from tierflow.marts.views import VIEWS
-from tierflow.sources.table import NULL_PARTITION
-from tierflow.sources.upkeep import compact
+from tierflow.marts.views import VIEWS, role_view
+from tierflow.sources.filesystem import FileSystem, Note
+from tierflow.sources.table import NULL_PARTITION, Partition, Table
 
+# The table property that names the folder which a declaration stands for.
+_HOME = "tierflow.home"
 
-def publish_catalog(lake: Lake, database: str = "gold") -> dict[str, str]:
-    """Declare the gold tables over their folders, and the views over those tables.
 
-    The tables are external and point at the versions that are current now; publish again after
-    a load. Dropping or replacing a definition never touches data. Returns the kind of each
-    relation by name.
+def publish_catalog(lake: Lake, database: str = "gold", roles: bool = True) -> dict[str, str]:
+    """Declare the gold tables over their folders, the views over those, and a view per role.
+
+    The tables are external, so no definition ever touches data. From now on every gold load and
+    recovery points them at its new folders. Returns the kind of each relation by name.
     """
     if not database.isidentifier():
         raise ValueError(f"a database name must be an identifier, not {database!r}")
-    kinds = {table.name: "table" for table in GOLD_TABLES} | dict.fromkeys(VIEWS, "view")
+    spark, views = lake.spark, VIEWS | dict(map(role_view, ROLES if roles else ()))
+    kinds = {table.name: "table" for table in GOLD_TABLES} | dict.fromkeys(views, "view")
     names = {name: f"`{database}`.{name}" for name in kinds}
-    home = lake.gold(GOLD_TABLES[0]).files.absolute(lake.path("gold", "_catalog"))
-    statements = [f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(home)}"]
     for table in GOLD_TABLES:
-        statements += _declaration(lake, table, names[table.name])
-    for name, select in VIEWS.items():
-        statements.append(f"CREATE OR REPLACE VIEW {names[name]} AS {select.format(**names)}")
-    for statement in statements:
-        lake.spark.sql(statement)
+        if not lake.gold(table).exists():
+            raise FileNotFoundError(f"there is no table at {lake.gold(table).path}")
+        name = names[table.name]
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table, and replacing it would delete its data")
+
+    home = FileSystem(spark, lake.path("gold")).absolute(lake.path("gold", "_catalog"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(home)}")
+    for table in GOLD_TABLES:
+        if not _is_declared(lake, table, database):
+            _declare(lake, table, names[table.name])
+        _point_at_current(lake.gold(table), database, table.name)
+    for name, select in views.items():
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {names[name]} AS {select.format(**names)}")
+        # Unlike CREATE OR REPLACE, this never leaves a moment without the view.
+        spark.sql(f"ALTER VIEW {names[name]} AS {select.format(**names)}")
+    databases = _databases(lake)
+    databases.write(sorted({database, *(databases.read() or ())}))
     return kinds
 
 
-def _declaration(lake: Lake, declared: GoldTable, name: str) -> list[str]:
-    table = lake.gold(declared)
-    if not table.exists():
-        raise FileNotFoundError(f"there is no table at {table.path}")
-    catalog = lake.spark.catalog
-    if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table, and replacing it would delete its data")
-    # A catalog knows one folder per partition.
-    compact(table)
-    locations = table.snapshot().locations()
-    if locations and not table.partition_by:
-        root = locations[0][1]
-    else:
-        root = f"{table.data_path}/empty"
-        table.files.make_folder(root)
+def follow_load(lake: Lake) -> None:
+    """Point the lake's published tables at their current folders, in every database."""
+    for database in _databases(lake).read() or ():
+        for table in GOLD_TABLES:
+            if _is_declared(lake, table, database):
+                _point_at_current(lake.gold(table), database, table.name)
+
 
+def _is_declared(lake: Lake, declared: GoldTable, database: str) -> bool:
+    """Whether the name stands for this lake's table, with today's columns."""
+    name, table = f"`{database}`.{declared.name}", lake.gold(declared)
+    if not lake.spark.catalog.tableExists(name):
+        return False
+    home = dict(lake.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_HOME)
+    return home == table.files.uri(table.path) and lake.spark.table(name).schema == declared.schema
+
+
+def _declare(lake: Lake, declared: GoldTable, name: str) -> None:
+    table = lake.gold(declared)
     layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-    statements = [
-        f"DROP TABLE IF EXISTS {name}",
-        f"CREATE TABLE {name} ({declared.columns}) USING parquet {layout}"
-        f" LOCATION {_literal(table.files.absolute(root))}",
-    ]
-    if locations and table.partition_by:
-        clauses = []
-        for values, path in locations:
-            pairs = zip(table.partition_by, values)
-            spec = ", ".join(f"{key} = {_literal(value or NULL_PARTITION)}" for key, value in pairs)
-            clauses.append(f"PARTITION ({spec}) LOCATION {_literal(table.files.absolute(path))}")
-        statements.append(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
-    return statements
+    lake.spark.sql(f"DROP TABLE IF EXISTS {name}")
+    lake.spark.sql(
+        f"CREATE TABLE {name} ({declared.columns}) USING parquet {layout} LOCATION {_root(table)}"
+        f" TBLPROPERTIES ('{_HOME}' = {_literal(table.files.uri(table.path))})"
+    )
+
+
+def _point_at_current(table: Table, database: str, name: str) -> None:
+    """Change only the locations that differ. A reader finds every partition whole, old or new."""
+    spark, alter = table.spark, f"ALTER TABLE `{database}`.{name}"
+    if not table.partition_by:
+        spark.sql(f"{alter} SET LOCATION {_root(table)}")
+        return
+
+    def spec(partition: Partition) -> str:
+        values = (_literal(value or NULL_PARTITION) for value in partition)
+        return f"PARTITION ({', '.join(map(' = '.join, zip(table.partition_by, values)))})"
+
+    declared, current = _declared_writes(table, database, name), table.locations()
+    places = {key: f"LOCATION {_literal(table.files.absolute(at))}" for key, at in current.items()}
+    if added := [f"{spec(key)} {places[key]}" for key in current.keys() - declared.keys()]:
+        spark.sql(f"{alter} ADD {' '.join(added)}")
+    for key in current.keys() & declared.keys():
+        if f"/{declared[key]}/" not in current[key]:
+            spark.sql(f"{alter} {spec(key)} SET {places[key]}")
+    if gone := declared.keys() - current.keys():
+        spark.sql(f"{alter} DROP {', '.join(map(spec, gone))}")
+
+
+def _declared_writes(table: Table, database: str, name: str) -> dict[Partition, str]:
+    """The write folder that each declared partition lies in. SQL tells only one at a time."""
+    catalog = table.spark._jsparkSession.sharedState().externalCatalog()
+    listed = catalog.listPartitions(database.lower(), name, table.spark._jvm.scala.Option.empty())
+    found, partitions = {}, listed.iterator()
+    while partitions.hasNext():
+        partition = partitions.next()
+        values = map(partition.spec().apply, table.partition_by)
+        key = tuple(None if value == NULL_PARTITION else value for value in values)
+        found[key] = partition.location().getPath().split("/")[-len(key) - 1]
+    return found
+
+
+def _root(table: Table) -> str:
+    """The folder of an unpartitioned table's rows, or else an empty one."""
+    if not (root := table.locations().get(())):
+        table.files.make_folder(root := f"{table.data_path}/empty")
+    return _literal(table.files.absolute(root))
+
+
+def _databases(lake: Lake) -> Note:
+    return lake.note("gold", "_catalog", "databases.json")
 
 
 def _literal(text: str) -> str:

@@ -1,7 +1,9 @@
 """The two gates before a gold table: its data quality rules and its constraints."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +17,21 @@ from tierflow.operators.validation import (
     apply_rules,
     audit_constraints,
     count_failures,
+    rejected,
     rule_outcomes,
 )
 from tierflow.plans.run import DailyCounts, Run
 from tierflow.session import in_parallel
 
 
+class OnViolation(StrEnum):
+    """What a gold write does with a row that breaks a constraint of its table."""
+
+    KEEP = "keep"
+    QUARANTINE = "quarantine"
+    FAIL = "fail"
+
+
 class ConstraintViolationError(ValueError):
     """Rows break a table's constraints, and nothing was written."""
 
@@ -47,9 +58,8 @@ def validate_days(
     )
     steps = [lambda: lake.rule_results.append(run.stamp(outcomes))]
 
-    partitions = {(name, str(day)) for day in days}
     any_rejects = any(counts["rejected_rows"] for counts in per_day.rows.values())
-    if any_rejects or partitions & lake.quarantine.snapshot().partitions():
+    if any_rejects or lake.quarantine.holds((name, day) for day in days):
         rejects = quarantine_table_rows(assessed, name, "gold")
         steps.append(lambda: replace_rejects(lake, name, rejects, days))
     in_parallel(lake.spark, *steps)
@@ -74,23 +84,42 @@ def require_constraints(rows: DataFrame, table: GoldTable) -> None:
         raise ConstraintViolationError(f"rows for {table.name} violate {violated}")
 
 
-def write_checked(
-    lake: Lake, table: GoldTable, rows: DataFrame, days: Sequence[date], strict: bool = False
-) -> int:
-    """Replace days of a partitioned gold table without publishing a row that breaks a constraint.
+@dataclass(frozen=True)
+class Gate:
+    """Applies a gold table's constraints to the rows of one write.
 
-    Such rows go to the quarantine under the first constraint that they break. With ``strict``
-    one of them fails the write instead. The rows are read twice. Returns the number written.
+    Refused rows replace those of the same ``days`` in the quarantine, under the source
+    ``<table>_refused`` and the first constraint that they break. Facts are filed by their load
+    day, and rows of other tables under the last of the days.
     """
-    target, quarantine = lake.gold(table), lake.quarantine
-    if strict:
-        require_constraints(rows, table)
-    origin = f"{table.name}_refused"
-    assessed = apply_rules(rows, table.constraints)
-    refused, kept = in_parallel(
-        lake.spark,
-        lambda: quarantine.stage(quarantine_table_rows(assessed, origin, "constraint")),
-        lambda: target.stage(accepted(assessed).select(*rows.columns), within=days),
-    )
-    quarantine.publish(refused, replacing=[(origin, day) for day in days])
-    return target.publish(kept, replacing=days)
+
+    lake: Lake
+    table: GoldTable
+    on_violation: OnViolation
+    days: Sequence[date]
+
+    @property
+    def is_active(self) -> bool:
+        return OnViolation(self.on_violation) is not OnViolation.KEEP
+
+    @property
+    def origin(self) -> str:
+        return f"{self.table.name}_refused"
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        """The rows that break a constraint."""
+        return rejected(apply_rules(rows, self.table.constraints)).select(*rows.columns)
+
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """The rows that may be written. An active gate reads them once for itself."""
+        if not self.is_active:
+            return rows
+        if self.on_violation == OnViolation.FAIL:
+            require_constraints(rows, self.table)
+            return rows
+        assessed = dated = apply_rules(rows, self.table.constraints)
+        if ("_date", "date") not in rows.dtypes:
+            dated = assessed.withColumn("_date", F.lit(max(self.days, default=None)).cast("date"))
+        refused = quarantine_table_rows(dated, self.origin, "constraint")
+        replace_rejects(self.lake, self.origin, refused, self.days)
+        return accepted(assessed).select(*rows.columns)

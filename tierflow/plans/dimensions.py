@@ -1,11 +1,22 @@
 """Merging into written dimension tables."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
-from tierflow.operators.dimensions import build_history, merge_history, upsert
-from tierflow.sources.table import Marks, Table
+from tierflow.operators.dimensions import (
+    build_history,
+    merge_versions,
+    rewind_history,
+    upsert,
+    with_first_marked,
+)
+from tierflow.plans.checks import Gate
+from tierflow.session import cached
+from tierflow.sources.table import Partition, Staged, Table
+
+HISTORY_LAYOUT = ("valid_to", "is_current")
 
 
 def upsert_dimension(
@@ -13,12 +24,14 @@ def upsert_dimension(
     batch: DataFrame,
     key: Sequence[str],
     update: Sequence[str],
-    marks: Marks | None = None,
+    gate: Gate | None = None,
 ) -> int:
-    """Overwrite attributes and add new keys; a first run creates the table. Returns its size."""
-    stored = table.snapshot()
-    merged = upsert(stored.read(like=batch), batch, key, update)
-    return table.overwrite(merged, marks, based_on=stored)
+    """Overwrite attributes and add new keys; a first run creates the table. Returns its size.
+
+    A batch row that the ``gate`` refuses leaves its key as it was.
+    """
+    batch = gate.admit(batch) if gate else batch
+    return table.overwrite(upsert(table.read(like=batch), batch, key, update))
 
 
 def version_dimension(
@@ -27,20 +40,47 @@ def version_dimension(
     key: Sequence[str],
     tracked: Sequence[str],
     effective: Column,
-    marks: Marks | None = None,
+    gate: Gate | None = None,
 ) -> int:
     """Close changed versions and open new ones in a single write. Returns the rows written.
 
     ``effective`` is a date literal, or a column if the snapshots cover several days. The table is
-    partitioned by ``is_current``, so a merge reads and replaces the open versions and only adds
-    to the closed ones, however long the history has grown.
+    partitioned by ``HISTORY_LAYOUT``, so a merge reads only the open versions and those that
+    closed on its own days, however long the history has grown. If the ``gate`` refuses a row that
+    the merge adds or changes, that row's key stays as it was.
     """
-    if table.partition_by != ("is_current",):
-        raise ValueError(f"{table.path} must be partitioned by is_current")
-    stored, open_versions = table.snapshot(), [True]
-    if stored.folders:
-        merged = merge_history(stored.read(open_versions), snapshots, key, tracked, effective)
-    else:
-        merged = build_history(snapshots, key, tracked, effective)
-    staged = table.stage(merged, within=[True, False])
-    return table.publish(staged, open_versions, marks, based_on=stored)
+    return table.publish(*stage_versions(table, snapshots, key, tracked, effective, gate))
+
+
+def stage_versions(
+    table: Table,
+    snapshots: DataFrame,
+    key: Sequence[str],
+    tracked: Sequence[str],
+    effective: Column,
+    gate: Gate | None = None,
+    undone: Sequence[date] = (),
+) -> tuple[Staged, list[Partition]]:
+    """The unpublished write of ``version_dimension``, and the partitions that it replaces.
+
+    What earlier merges did on the ``undone`` days is taken back first.
+    """
+    if table.partition_by != HISTORY_LAYOUT:
+        raise ValueError(f"{table.path} must be partitioned by {HISTORY_LAYOUT}")
+    history = build_history(snapshots, key, tracked, effective)
+    if not (held := table.partitions()):
+        return table.stage(gate.admit(history) if gate else history), []
+
+    with cached(with_first_marked(history, key)) as versions:
+        # A stored version closes on a day on which a new one opens.
+        opening = [day for (day,) in versions.select("valid_from").distinct().collect()]
+        ends = set(map(str, [*opening, *undone]))
+        replaced = [(end, current) for end, current in held if current == "true" or end in ends]
+        stored = rewind_history(table.read(replaced), undone)
+        merged = merge_versions(stored, versions, key, tracked)
+        if gate and gate.is_active:
+            faulty = gate.violations(merged).exceptAll(gate.violations(stored))
+            gate.admit(faulty)
+            allowed = versions.join(faulty.select(*key).distinct(), list(key), "left_anti")
+            merged = merge_versions(stored, allowed, key, tracked)
+        return table.stage(merged), replaced

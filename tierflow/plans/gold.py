@@ -1,9 +1,8 @@
 """The silver-to-gold job."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,28 +12,18 @@ from tierflow.feeds import INVENTORY, SALES, find_feed
 from tierflow.functions.times import as_days, windows_ending
 from tierflow.lake import Lake
 from tierflow.marts import inputs
-from tierflow.marts.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS
-from tierflow.plans.checks import require_constraints, validate_days, write_checked
-from tierflow.plans.dimensions import upsert_dimension, version_dimension
-from tierflow.plans.metrics import refresh_metrics
+from tierflow.marts.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, GoldTable
+from tierflow.plans.catalog import follow_load
+from tierflow.plans.checks import Gate, OnViolation, require_constraints, validate_days
+from tierflow.plans.merge_days import merge_customers, merge_products
+from tierflow.plans.metrics import note_affected, refresh_metrics
 from tierflow.plans.registry import register_refresh
 from tierflow.plans.run import Run
 from tierflow.plans.silver import require_loaded
 from tierflow.session import in_parallel
-from tierflow.sources.table import Marks, Table
 
 log = logging.getLogger(__name__)
 
-_MERGED_THROUGH = "merged through"
-
-
-class OnViolation(StrEnum):
-    """What a fact load does with a row that breaks a constraint of the table."""
-
-    KEEP = "keep"
-    QUARANTINE = "quarantine"
-    FAIL = "fail"
-
 
 def load_gold(
     lake: Lake,
@@ -47,8 +36,8 @@ def load_gold(
 
     A day's silver rows are merged into both dimensions, the facts of the ``window_days`` up to
     it are replaced from silver, and the metric tables are recomputed; with ``affected_only`` the
-    revenue table only where its facts changed. Many days take the same few Spark jobs as one,
-    with the result of loading them in turn.
+    revenue table only where its facts changed. Days may come in any order and may be restated,
+    also those within the window. Many days take the same few Spark jobs as one.
 
     Every write may be repeated, so a stopped run is simply started again.
     """
@@ -59,77 +48,51 @@ def load_gold(
     require_loaded(lake, inventory_feed.name, days)
     run = Run()
 
-    sales, inventory = in_parallel(
+    sales, _ = in_parallel(
         lake.spark,
         lambda: checked_silver(lake, sales_feed, window, run),
         lambda: checked_silver(lake, inventory_feed, days, run),
     )
+    for_facts = on_violation
     if on_violation is OnViolation.FAIL:
-        # Checked here so that the dimensions stay as they are too. Past it, no row violates.
+        # Checked here so that the dimensions stay as they are too. Past it, no fact violates.
         require_constraints(inputs.order_facts(sales), FACT_ORDERS)
-        on_violation = OnViolation.KEEP
-    products, customers, facts = in_parallel(
+        for_facts = OnViolation.KEEP
+
+    def facts_and_metrics() -> dict[GoldTable, int]:
+        inserted = replace_facts(lake, sales, window, for_facts)
+        return {FACT_ORDERS: inserted} | refresh_metrics(lake, run, affected_only, on_violation)
+
+    products, customers, others = in_parallel(
         lake.spark,
-        lambda: merge_products(lake, inventory, days),
-        lambda: merge_customers(lake, sales.where(F.col("_date").isin(days)), days),
-        lambda: replace_facts(lake, sales, window, on_violation),
+        lambda: merge_products(lake, days, on_violation, watched=window),
+        lambda: merge_customers(lake, days, on_violation, watched=window),
+        facts_and_metrics,
     )
-    row_counts = {DIM_PRODUCT: products, DIM_CUSTOMER: customers, FACT_ORDERS: facts}
-    row_counts |= refresh_metrics(lake, run, affected_only)
-    register_refresh(lake, run, row_counts)
+    row_counts = {DIM_PRODUCT: products, DIM_CUSTOMER: customers} | others
+    finish_load(lake, run, row_counts)
     return {table.name: count for table, count in row_counts.items()}
 
 
+def finish_load(lake: Lake, run: Run, row_counts: Mapping[GoldTable, int]) -> None:
+    """Tell the registry and SQL readers that these tables were refreshed."""
+    register_refresh(lake, run, row_counts)
+    follow_load(lake)
+
+
 def checked_silver(lake: Lake, feed: Feed, days: Sequence[date], run: Run) -> DataFrame:
     """The silver rows of the given days that pass the source's gold rules."""
     rows = lake.silver(feed.name).read(days)
     return validate_days(lake, rows, f"gold_{feed.name}", feed.gold_rules, days, run)
 
 
-def merge_products(lake: Lake, inventory: DataFrame, days: Sequence[date]) -> int:
-    """Upsert the stock snapshots of ``days`` into the product dimension. Returns its size."""
-    table, key = lake.gold(DIM_PRODUCT), inputs.PRODUCT_KEY
-    news, marks = _not_outdated(table, inventory, key, days)
-    batch = inputs.latest_products(news)
-    return upsert_dimension(table, batch, key, inputs.PRODUCT_ATTRIBUTES, marks)
-
-
-def merge_customers(lake: Lake, sales: DataFrame, days: Sequence[date]) -> int:
-    """Merge the statuses of ``days`` into the customer dimension. Returns its current rows."""
-    table, key = lake.gold(DIM_CUSTOMER), inputs.CUSTOMER_KEY
-    news, marks = _not_outdated(table, sales, key, days)
-    statuses = inputs.daily_customer_statuses(news)
-    version_dimension(table, statuses, key, inputs.CUSTOMER_ATTRIBUTES, F.col("_date"), marks)
-    return table.read([True]).count()
-
-
 def replace_facts(
     lake: Lake, sales: DataFrame, days: Sequence[date], on_violation: OnViolation = OnViolation.KEEP
 ) -> int:
     """Make the silver sales of ``days`` the facts of those days. Returns the rows inserted."""
     facts = inputs.order_facts(sales.where(F.col("_date").isin(list(days))))
-    if OnViolation(on_violation) is OnViolation.KEEP:
-        inserted = lake.gold(FACT_ORDERS).replace_partitions(facts, days)
-    else:
-        strict = on_violation == OnViolation.FAIL
-        inserted = write_checked(lake, FACT_ORDERS, facts, days, strict)
+    facts = Gate(lake, FACT_ORDERS, on_violation, days).admit(facts)
+    note_affected(lake, facts, days)
+    inserted = lake.gold(FACT_ORDERS).replace_partitions(facts, days)
     log.info("replaced %d days of %s with %d rows", len(days), FACT_ORDERS.name, inserted)
     return inserted
-
-
-def _not_outdated(
-    dimension: Table, rows: DataFrame, key: Sequence[str], days: Sequence[date]
-) -> tuple[DataFrame, Marks]:
-    """The rows that may change a dimension, and the mark to publish with them.
-
-    Running an old day again must not turn the dimension back. Days before the last merged one
-    therefore only bring in keys that the dimension lacks.
-    """
-    stored = dimension.snapshot()
-    merged_through = date.fromisoformat(stored.marks.get(_MERGED_THROUGH, str(date.min)))
-    if any(day < merged_through for day in days):
-        is_old = F.col("_date") < merged_through
-        known = stored.read().select(*key).distinct()
-        unknown = rows.where(is_old).join(known, list(key), "left_anti")
-        rows = rows.where(~is_old).unionByName(unknown)
-    return rows, {_MERGED_THROUGH: str(max([merged_through, *days]))}

@@ -4,8 +4,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
@@ -13,13 +14,14 @@ from tierflow.feeds import PARTNER_DROPS, find_feed
 from tierflow.lake import Lake
 from tierflow.operators.quarantine import quarantine_rows
 from tierflow.plans.checks import replace_rejects
-from tierflow.session import cached, in_parallel
-from tierflow.sources.api import parse_pages, record_lines
-from tierflow.sources.bronze import has_format
-from tierflow.sources.bronze_writer import write_json_lines
+from tierflow.session import cached, in_parallel, small_frame
+from tierflow.sources.api import parse_pages, record_lines, whole_pulls
+from tierflow.sources.bronze import MissingInputError, bronze_days, has_format
+from tierflow.sources.bronze_writer import finish_swaps, write_json_lines
 from tierflow.sources.filesystem import FileSystem
 from tierflow.sources.uploads import (
     FILE_KEY,
+    newest_uploads,
     readable_name,
     scan_files,
     standing_files,
@@ -28,6 +30,8 @@ from tierflow.sources.uploads import (
 
 log = logging.getLogger(__name__)
 
+_WRITTEN_BY_SPARK = r"\A\.?part-\d+-[0-9a-f-]{36}\.c\d{3}\.(txt|csv)(\.crc)?\z"
+
 
 @dataclass(frozen=True)
 class LandedDay:
@@ -39,6 +43,28 @@ class LandedDay:
     record_count: int = 0
 
 
+@dataclass(frozen=True)
+class PulledDay:
+    """The records that a day's whole pulls have landed; None if it had no whole pull."""
+
+    source: str
+    day: date
+    record_count: int | None
+
+    @property
+    def failed(self) -> bool:
+        return self.record_count is None
+
+
+@dataclass(frozen=True)
+class LandedPulls:
+    """Each day's outcome, the landed ``records``, and the ``refused`` pulls with their reason."""
+
+    days: list[PulledDay]
+    records: DataFrame
+    refused: DataFrame
+
+
 def ingest_api(
     lake: Lake, source: str | Feed, responses: DataFrame, days: Sequence[date] | None = None
 ) -> list[LandedDay]:
@@ -46,7 +72,8 @@ def ingest_api(
 
     The folders of ``days`` are replaced; by default those are the days that have a page. Records
     keep all their keys and their order of arrival. Pages that cannot be read are kept in the
-    quarantine under the source ``<source>_api``.
+    quarantine under the source ``<source>_api``. If a day that bronze or silver already holds has
+    no readable page, the job fails before any write.
     """
     feed = find_feed(source)
     pages = parse_pages(responses, feed)
@@ -64,35 +91,67 @@ def land_pages(
     )
     counted = {row["_date"]: LandedDay(*row) for row in counts.collect()}
     days = sorted(counted if days is None else set(days))
+    report = [counted.get(day, LandedDay(day)) for day in days]
+    _require_unused(lake, source, [it.day for it in report if it.bad_pages == it.page_count])
     origin = f"{source}_api"
-    rejects = _page_rejects(pages.where(unreadable), origin)
+    body = F.struct(F.col("body").alias("_corrupt_record"))
+    bad = pages.where(unreadable).withColumn("_raw", body)
+    rejects = _as_rejects(bad, origin, "response_id", F.lit("readable_page"))
     in_parallel(
         lake.spark,
         lambda: write_json_lines(lake, source, _in_arrival_order(pages), days),
         lambda: replace_rejects(lake, origin, rejects, days),
     )
-    report = [counted.get(day, LandedDay(day)) for day in days]
     for landed in report:
         log.info("landed %s: %s", source, landed)
     return report
 
 
+def ingest_pulls(lake: Lake, sources: Sequence[str | Feed], responses: DataFrame) -> LandedPulls:
+    """Like ``ingest_api``, but land only the pulls that were fetched to their end.
+
+    Any source will do; its ``Feed`` names the keys of its records and links. A day without a whole
+    pull fails and keeps its folder, while the other days land. The other pulls are listed in the
+    quarantine under the source ``<source>_pulls``, with the reason in place of a rule.
+    """
+    feeds = list(map(find_feed, sources))
+    pages, refused = whole_pulls(responses, feeds)
+    sizes = pages.select("source", "_date", F.size("records").alias("size"))
+    per_day = sizes.unionByName(refused, allowMissingColumns=True).groupBy("source", "_date")
+    days = [PulledDay(*row) for row in sorted(per_day.agg(F.sum("size")).collect())]
+
+    def land(source: str) -> None:
+        own, origin = [it for it in days if it.source == source], f"{source}_pulls"
+        lines = _in_arrival_order(pages.where(F.col("source") == source))
+        write_json_lines(lake, source, lines, [it.day for it in own if not it.failed])
+        pulls = refused.where(F.col("source") == source).withColumn("_raw", F.struct("pull_id"))
+        rejects = _as_rejects(pulls, origin, "pull_id", F.col("reason"))
+        replace_rejects(lake, origin, rejects, [it.day for it in own])
+
+    in_parallel(lake.spark, *(partial(land, feed.name) for feed in feeds))
+    for day in days:
+        log.log(logging.ERROR if day.failed else logging.INFO, "pulled %s", day)
+    return LandedPulls(days, record_lines(pages), refused)
+
+
 def land_files(
     lake: Lake, uploads: DataFrame, unparsed: Sequence[str] = (PARTNER_DROPS,)
 ) -> dict[date, int]:
     """Copy uploads byte for byte to ``bronze/<source>/<date>/`` and log them.
 
-    A later upload overwrites a file of the same name. The ``unparsed`` sources keep their file
-    names exactly. For the others, characters that would hide a file from the silver load are
-    escaped, and the log tells what it was ``stored_as``. Returns the number of files per day.
+    Of the uploads to one path the highest ``file_id`` stands, also across calls. The ``unparsed``
+    sources keep their file names exactly. For the others, characters that would hide a file from
+    the silver load are escaped, and the log tells what it was ``stored_as``. Returns the number of
+    files written per day.
     """
     root, name = lake.path("bronze"), F.col("file_name")
     stored_as = F.when(F.col("source").isin(list(unparsed)), name).otherwise(readable_name(name))
     named = uploads.select("file_id", *FILE_KEY, stored_as.alias("stored_as"), "content")
     files = FileSystem(lake.spark, root)
+    newest = newest_uploads(named, lake.upload_log.read())
     with (
         files.new_folder(root, "_landing-") as drafts,
-        cached(write_files(standing_files(named), files.uri(root), drafts.name)) as landed,
+        cached(write_files(newest, files.uri(root), drafts.name)) as landed,
     ):
         file_counts = dict(sorted(landed.groupBy("_date").count().collect()))
         lake.upload_log.append(landed.hint("rebalance"))
@@ -111,15 +170,21 @@ def feed_uploads(uploads: DataFrame, *sources: str | Feed) -> DataFrame:
 
 
 def audit_files(lake: Lake) -> DataFrame:
-    """Compare the upload log with the files that really lie in its folders.
+    """Compare the upload log with the files that really lie in all day folders of bronze.
 
-    A file's ``status`` is OK, CHANGED, LOST, or UNLOGGED if it came by another way. The size and
-    hash are those found on storage.
+    A file's ``status`` is OK, CHANGED, LOST, or UNLOGGED if it came by another way than an upload
+    or an API job. The size and hash are those found on storage.
     """
     root, key = lake.path("bronze"), ["source", "_date", "stored_as"]
     logged = standing_files(lake.upload_log.read())
-    folders = logged.select("source", "_date").distinct()
-    found = scan_files(folders, FileSystem(lake.spark, root).uri(root))
+    files = FileSystem(lake.spark, root)
+    folders = (
+        {"source": source, "_date": day}
+        for source in files.children(root)
+        for day in bronze_days(lake, source)
+    )
+    listed = small_frame(lake.spark, folders, "source string, _date date")
+    found = scan_files(listed, files.uri(root))
     status = (
         F.when(F.col("logged_hash").isNull(), "UNLOGGED")
         .when(F.col("sha256").isNull(), "LOST")
@@ -130,6 +195,7 @@ def audit_files(lake: Lake) -> DataFrame:
     return (
         logged.select(*key, "file_name", "file_id", F.col("sha256").alias("logged_hash"))
         .join(found, key, "full")
+        .where(F.col("file_id").isNotNull() | ~F.col("stored_as").rlike(_WRITTEN_BY_SPARK))
         .select("source", "_date", name, "file_id", "size_bytes", "sha256", status.alias("status"))
     )
 
@@ -139,13 +205,22 @@ def _in_arrival_order(pages: DataFrame) -> DataFrame:
     return lines.sortWithinPartitions("_date", "response_id", "position").select("_date", "record")
 
 
-def _page_rejects(pages: DataFrame, origin: str) -> DataFrame:
-    assessed = pages.select(
-        F.col("response_id").alias("_id"),
+def _require_unused(lake: Lake, source: str, days: Sequence[date]) -> None:
+    """Raise if bronze or silver holds data of one of the days, for which nothing has come."""
+    finish_swaps(lake, source)
+    files, in_silver = FileSystem(lake.spark, lake.path("bronze")), lake.silver(source).partitions()
+    for day in days:
+        if (str(day),) in in_silver or files.children(lake.path("bronze", source, day)):
+            raise MissingInputError(f"{source} has no readable page for {day}, which holds data")
+
+
+def _as_rejects(rows: DataFrame, origin: str, number: str, rule: Column) -> DataFrame:
+    assessed = rows.select(
+        F.col(number).alias("_id"),
         "_date",
         F.lit("ingest").alias("stage"),
-        F.lit("readable_page").alias("_rule_name"),
+        rule.alias("_rule_name"),
         F.lit(None).cast("array<string>").alias("_dq_flags"),
-        F.struct(F.col("body").alias("_corrupt_record")).alias("_raw"),
+        "_raw",
     )
     return quarantine_rows(assessed, origin)

@@ -1,6 +1,8 @@
 """Refreshing the metric tables from the written fact table."""
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,67 +11,88 @@ from tierflow.lake import Lake
 from tierflow.marts.features import lifetime_features
 from tierflow.marts.metrics import daily_revenue
 from tierflow.marts.tables import CUSTOMER_FEATURES, DAILY_REVENUE_SUMMARY, FACT_ORDERS, GoldTable
+from tierflow.plans.checks import Gate, OnViolation
 from tierflow.plans.run import Run
-from tierflow.session import in_parallel
-from tierflow.sources.table import Marks
-from tierflow.sources.writes import partitions_of
+from tierflow.session import in_parallel, materialize
+from tierflow.sources.filesystem import Note
 
 log = logging.getLogger(__name__)
 
-_FACT_VERSION = "fact version"
 
-
-def write_metric(lake: Lake, table: GoldTable, rows: DataFrame, marks: Marks | None = None) -> int:
+def write_metric(lake: Lake, table: GoldTable, rows: DataFrame) -> int:
     """Overwrite a metric table, whose columns may change. Returns the number of rows written."""
-    written = lake.gold(table).overwrite(rows, marks or {_FACT_VERSION: None})
+    written = lake.gold(table).overwrite(rows)
     log.info("wrote %d rows to %s", written, table.name)
     return written
 
 
-def refresh_metrics(lake: Lake, run: Run, affected_only: bool = False) -> dict[GoldTable, int]:
+def refresh_metrics(
+    lake: Lake, run: Run, affected_only: bool = False, on_violation: OnViolation = OnViolation.KEEP
+) -> dict[GoldTable, int]:
     """Recompute both metric tables from the fact table and return their sizes.
 
-    With ``affected_only``, the revenue table is left to ``refresh_affected_revenue``.
+    Rows that break a constraint are filed under the day of the run.
     """
-    stored = lake.gold(FACT_ORDERS).snapshot()
-    facts, marks = stored.read(), {_FACT_VERSION: stored.number}
+    today = [run.started_at.date()]
 
     def revenue() -> int:
-        if not affected_only:
-            return write_metric(lake, DAILY_REVENUE_SUMMARY, daily_revenue(facts), marks)
-        refresh_affected_revenue(lake)
-        return lake.gold(DAILY_REVENUE_SUMMARY).read().count()
+        gate = Gate(lake, DAILY_REVENUE_SUMMARY, on_violation, today)
+        refresh_revenue(lake, affected_only, gate)
+        return len(lake.gold(DAILY_REVENUE_SUMMARY).partitions())
 
     def features() -> int:
-        rows = lifetime_features(facts, run.started_at)
-        return write_metric(lake, CUSTOMER_FEATURES, rows, marks)
+        rows = lifetime_features(lake.gold(FACT_ORDERS).read(), run.started_at)
+        gate = Gate(lake, CUSTOMER_FEATURES, on_violation, today)
+        return write_metric(lake, CUSTOMER_FEATURES, _admitted(rows, gate))
 
     tables = (DAILY_REVENUE_SUMMARY, CUSTOMER_FEATURES)
     return dict(zip(tables, in_parallel(lake.spark, revenue, features)))
 
 
-def refresh_affected_revenue(lake: Lake) -> int:
-    """Recompute only the order days that gained or lost a fact since the last refresh.
+def note_affected(lake: Lake, facts: DataFrame, replacing: Sequence[date]) -> None:
+    """Save the order days that change when ``facts`` replace these load days.
 
-    The revenue table remembers the fact version that it reflects. The order days in the old and
-    new content of the partitions written since then are the affected ones; a day without facts
-    left is removed. A table that reflects no known version is recomputed whole. Returns the
-    number of rows written.
+    Call it before the write, so that a restart finds them. All days count as affected until the
+    revenue table was computed once, and when the replaced rows are lost.
+    """
+    note, table = _affected_days(lake), lake.gold(FACT_ORDERS)
+    if (known := note.read()) is None:
+        return
+    if table.intact_partitions(replacing) < table.partitions() & {(str(day),) for day in replacing}:
+        note.write(None)
+        return
+    changed = table.read(replacing, like=facts).unionByName(facts)
+    days = changed.select(F.col("order_date").cast("string")).distinct().collect()
+    note.write([*{*known, *(day for (day,) in days)}])
+
+
+def refresh_revenue(
+    lake: Lake, affected_only: bool = False, gate: Gate | None = None
+) -> list[str | None] | None:
+    """Recompute the revenue table, or only the order days that ``note_affected`` has saved.
+
+    A day without facts left is removed. Returns the days recomputed, or None if that was all.
     """
-    fact_table, revenue = lake.gold(FACT_ORDERS), lake.gold(DAILY_REVENUE_SUMMARY)
-    current, reflected = fact_table.snapshot(), revenue.snapshot().marks.get(_FACT_VERSION)
-    marks = {_FACT_VERSION: current.number}
-    if reflected is None:
-        return write_metric(lake, DAILY_REVENUE_SUMMARY, daily_revenue(current.read()), marks)
-
-    previous = fact_table.snapshot(reflected)
-    changed = current.changed_since(previous)
-    touched = previous.read(changed).unionByName(current.read(changed))
-    affected = partitions_of(revenue, touched.select(F.col("order_date").alias("_date")))
-    day = F.col("order_date")
-    is_affected = day.isin([F.lit(text).cast("date") for (text,) in affected if text])
-    if (None,) in affected:
-        is_affected |= day.isNull()
-    rows = daily_revenue(current.read().where(is_affected))
-    log.info("recomputing %d days of %s", len(affected), DAILY_REVENUE_SUMMARY.name)
-    return revenue.replace_partitions(rows, affected, marks)
+    facts, note = lake.gold(FACT_ORDERS).read(), _affected_days(lake)
+    affected = note.read() if affected_only else None
+    if affected is None:
+        write_metric(lake, DAILY_REVENUE_SUMMARY, _admitted(daily_revenue(facts), gate))
+    else:
+        day = F.col("order_date")
+        is_affected = day.isin([F.lit(text).cast("date") for text in affected if text])
+        if None in affected:
+            is_affected |= day.isNull()
+        log.info("recomputing %d days of %s", len(affected), DAILY_REVENUE_SUMMARY.name)
+        rows = _admitted(daily_revenue(facts.where(is_affected)), gate)
+        lake.gold(DAILY_REVENUE_SUMMARY).replace_partitions(rows, affected)
+    note.write([])
+    return affected
+
+
+def _admitted(rows: DataFrame, gate: Gate | None) -> DataFrame:
+    """A gate reads its rows twice, so they are computed and stored first."""
+    return gate.admit(materialize(rows)) if gate and gate.is_active else rows
+
+
+def _affected_days(lake: Lake) -> Note:
+    return lake.note("gold", DAILY_REVENUE_SUMMARY.name, "_affected.json")

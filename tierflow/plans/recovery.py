@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierflow.feed import Feed
 from tierflow.feeds import INVENTORY, SALES, find_feed
@@ -13,23 +15,24 @@ from tierflow.functions.times import windows_ending
 from tierflow.lake import Lake
 from tierflow.marts.inputs import order_facts
 from tierflow.marts.integrity import reconcile_facts
-from tierflow.marts.tables import DIM_PRODUCT, FACT_ORDERS
+from tierflow.marts.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS
 from tierflow.operators.validation import accepted, apply_rules
-from tierflow.plans.gold import (
-    OnViolation,
-    checked_silver,
-    load_gold,
-    merge_products,
-    replace_facts,
-)
+from tierflow.plans.checks import OnViolation
+from tierflow.plans.gold import checked_silver, finish_load, load_gold, replace_facts
 from tierflow.plans.ingest import ingest_api
+from tierflow.plans.merge_days import merge_customers, merge_products
 from tierflow.plans.metrics import refresh_metrics
-from tierflow.plans.registry import register_refresh
 from tierflow.plans.run import Run
-from tierflow.plans.silver import LoadedDay, load_records, load_silver, require_loaded
-from tierflow.session import in_parallel
+from tierflow.plans.silver import (
+    LoadedDay,
+    load_records,
+    load_silver,
+    reported_loads,
+    require_loaded,
+)
+from tierflow.session import in_parallel, small_frame
 from tierflow.sources.bronze import bronze_days, read_bronze
-from tierflow.sources.table import Partition
+from tierflow.sources.table import Partition, Table
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +60,7 @@ def backfill(
         return {day for (day,) in records[source].select("_date").distinct().collect()}
 
     in_bronze = {source: delivered(source) for source in sources}
-    in_silver = {name: _days_of(lake.silver(name).snapshot().partitions()) for name in sources}
+    in_silver = {name: _days_of(lake.silver(name).partitions()) for name in sources}
     found = set().union(*in_bronze.values(), *in_silver.values())
     days = sorted(day for day in found if first <= day <= last)
 
@@ -72,13 +75,43 @@ def backfill(
 
 def lost_fact_days(lake: Lake) -> list[date]:
     """The days that silver sales has and the fact table lacks, or lists without having them."""
-    facts = lake.gold(FACT_ORDERS)
-    stored = facts.snapshot()
-    vanished = {day for day, path in stored.locations() if not facts.files.children(path)}
-    lost = lake.silver(SALES.name).snapshot().partitions() - (stored.partitions() - vanished)
+    lost = lake.silver(SALES.name).partitions() - lake.gold(FACT_ORDERS).intact_partitions()
     return sorted(_days_of(lost))
 
 
+def count_tiers(lake: Lake, sources: Sequence[str] = (SALES.name, INVENTORY.name)) -> DataFrame:
+    """Per source and loaded day, the rows that the written tiers hold now. It changes nothing.
+
+    The last tier is the facts for sales and silver for other sources. ``attrition`` is the share
+    of the bronze rows that is not there. ``lost_rows`` counts only those that the load reported as
+    silver rows, so it is 0 unless a write or a folder was lost.
+    """
+    loads = (asdict(loaded) for source in sources for loaded in reported_loads(lake, source))
+    columns = "source string, day date, bronze_rows bigint, silver_rows bigint"
+    reported = small_frame(lake.spark, loads, columns).toDF("source", "_date", "bronze_rows", "due")
+    rejects = lake.quarantine.read().select(F.col("_source").alias("source"), "_date")
+
+    def held(table: Table, source: str, tier: str) -> DataFrame:
+        rows = table.read(table.intact_partitions(), like=rejects)
+        return rows.select(F.lit(source), "_date", F.lit(tier))
+
+    tiers = [rejects.withColumn("tier", F.lit("quarantine_rows"))]
+    tiers += [held(lake.silver(source), source, "silver_rows") for source in sources]
+    tiers += [held(lake.gold(FACT_ORDERS), SALES.name, "gold_rows")]
+    names = ["quarantine_rows", "silver_rows", "gold_rows"]
+    counts = reduce(DataFrame.union, tiers).groupBy("source", "_date").pivot("tier", names).count()
+    last, bronze_rows = F.coalesce("gold_rows", "silver_rows"), F.col("bronze_rows")
+    return (
+        reported.where(bronze_rows > 0)
+        .join(counts, ["source", "_date"], "left")
+        .fillna(0)
+        .withColumn("gold_rows", F.when(F.col("source") == SALES.name, F.col("gold_rows")))
+        .withColumn("attrition", F.greatest(bronze_rows - last, F.lit(0)) / bronze_rows)
+        .withColumn("lost_rows", F.col("due") - last)
+        .drop("due")
+    )
+
+
 def reconcile_days(
     lake: Lake, days: Sequence[date] | None = None, on_violation: OnViolation = OnViolation.KEEP
 ) -> DataFrame:
@@ -126,16 +159,18 @@ def recover_bronze(
         _reload_facts(lake, days, on_violation)
     elif feed.name == INVENTORY.name and days:
         run = Run()
-        products = merge_products(lake, checked_silver(lake, feed, days, run), days)
-        register_refresh(lake, run, {DIM_PRODUCT: products})
+        checked_silver(lake, feed, days, run)
+        finish_load(lake, run, {DIM_PRODUCT: merge_products(lake, days, on_violation)})
     return report
 
 
 def _reload_facts(lake: Lake, days: Sequence[date], on_violation: OnViolation) -> None:
     run = Run()
     sales = checked_silver(lake, find_feed(SALES.name), days, run)
-    inserted = replace_facts(lake, sales, days, on_violation)
-    register_refresh(lake, run, {FACT_ORDERS: inserted} | refresh_metrics(lake, run))
+    row_counts = {FACT_ORDERS: replace_facts(lake, sales, days, on_violation)}
+    if lake.gold(DIM_CUSTOMER).exists():
+        row_counts[DIM_CUSTOMER] = merge_customers(lake, [], on_violation, watched=days)
+    finish_load(lake, run, row_counts | refresh_metrics(lake, run, on_violation=on_violation))
 
 
 def _days_of(partitions: Iterable[Partition]) -> set[date]:

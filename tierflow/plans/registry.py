@@ -10,7 +10,6 @@ from tierflow.marts.tables import GoldTable
 from tierflow.operators.latest import latest_per_key
 from tierflow.plans.run import Run
 from tierflow.session import small_frame
-from tierflow.sources.writes import rewrite
 
 ENTRY_COLUMNS = {
     "table_name": "string",
@@ -35,11 +34,8 @@ def upsert_entries(lake: Lake, writes: DataFrame) -> int:
         F.col("last_refreshed_at").alias("newest_refresh"),
     )
     tallies = {"writes": F.sum("writes"), "newest_refresh": F.max("newest_refresh")}
-
-    def merged(stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(batch), ["table_name"], ["write_id"], **tallies)
-
-    return rewrite(lake.registry, merged, like=batch)
+    entries = lake.registry.read(like=batch).unionByName(batch)
+    return lake.registry.overwrite(latest_per_key(entries, ["table_name"], ["write_id"], **tallies))
 
 
 def register_refresh(lake: Lake, run: Run, row_counts: Mapping[GoldTable, int]) -> None:

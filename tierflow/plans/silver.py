@@ -16,7 +16,8 @@ from tierflow.operators.quarantine import quarantine_rows
 from tierflow.operators.refine import ROW_COUNTS, as_silver, load_counts, load_outcomes, refine
 from tierflow.plans.run import DailyCounts, Run
 from tierflow.session import cached, in_parallel
-from tierflow.sources.bronze import read_bronze
+from tierflow.sources.bronze import MissingInputError, bronze_days, read_bronze
+from tierflow.sources.filesystem import Note
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +41,16 @@ class LoadedDay:
 
 
 def load_silver(lake: Lake, source: str | Feed, days: date | Sequence[date]) -> list[LoadedDay]:
-    """Load the bronze folders of one day or many into ``silver/<source>``."""
-    days = as_days(days)
-    return load_records(lake, source, read_bronze(lake, source, days), days)
+    """Load the bronze folders of one day or many into ``silver/<source>``.
+
+    A day that never had a delivery loads as empty. If silver holds rows of a day whose folder is
+    gone, the load fails before any write; only a folder without records empties such a day.
+    """
+    feed, days = find_feed(source), as_days(days)
+    absent = {(str(day),) for day in {*days} - {*bronze_days(lake, feed.name)}}
+    if lost := sorted(day for (day,) in absent & lake.silver(feed.name).partitions()):
+        raise MissingInputError(f"bronze {feed.name} has no folder for {', '.join(lost)}")
+    return load_records(lake, feed, read_bronze(lake, feed, days), days)
 
 
 def load_records(
@@ -70,26 +78,30 @@ def load_records(
             lambda: silver.stage(as_silver(refined, feed), within=days),
         )
     quarantine.publish(staged_rejects, replacing=[(feed.name, day) for day in days])
-    results.publish(staged_results, replacing=())
-    silver.publish(staged_rows, replacing=days, marks={_mark(day): run.id for day in days})
+    results.publish(staged_results)
+    silver.publish(staged_rows, replacing=days)
 
-    report = [
-        LoadedDay(feed.name, day, *(row[name] for name in ROW_COUNTS))
-        for day, row in counts.rows.items()
-    ]
+    counted = {day: {name: row[name] for name in ROW_COUNTS} for day, row in counts.rows.items()}
+    receipts = _receipts(lake, feed.name)
+    receipts.write((receipts.read() or {}) | {str(day): row for day, row in counted.items()})
+    report = [LoadedDay(feed.name, day, **row) for day, row in counted.items()]
     for loaded in report:
         log.info("loaded silver: %s", loaded)
     return report
 
 
+def reported_loads(lake: Lake, source: str) -> list[LoadedDay]:
+    """What the last load of each day has reported."""
+    receipts = sorted((_receipts(lake, source).read() or {}).items())
+    return [LoadedDay(source, date.fromisoformat(day), **counts) for day, counts in receipts]
+
+
 def require_loaded(lake: Lake, source: str, days: Sequence[date]) -> None:
     """Raise unless each day was loaded into silver, if only with no rows, or streamed there."""
-    silver = lake.silver(source).snapshot()
-    unmarked = {str(day) for day in days if _mark(day) not in silver.marks}
-    missing = sorted(unmarked - {day for (day,) in silver.partitions()})
-    if missing:
+    unreported = {*map(str, days)} - {*(_receipts(lake, source).read() or ())}
+    if missing := sorted(unreported - {day for (day,) in lake.silver(source).partitions()}):
         raise SilverNotLoadedError(f"silver {source} is not loaded for {', '.join(missing)}")
 
 
-def _mark(day: date) -> str:
-    return f"loaded {day}"
+def _receipts(lake: Lake, source: str) -> Note:
+    return lake.note("silver", source, "_loads.json")

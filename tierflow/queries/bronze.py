@@ -1,6 +1,6 @@
 """Getting data into bronze, reading it back and checking what was delivered."""
 
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tierflow.feeds import INVENTORY, PARTNER_DROPS, PARTNER_RESTATEMENT_DAYS, S
 from tierflow.functions.json_text import text_members
 from tierflow.lake import Lake
 from tierflow.monitoring import deliveries
-from tierflow.plans.ingest import audit_files, feed_uploads, ingest_api, land_files, land_pages
+from tierflow.plans.ingest import feed_uploads, ingest_api, ingest_pulls, land_files, land_pages
 from tierflow.queries.dataset import read_records, read_table
 from tierflow.session import materialize, small_frame
 from tierflow.sources.api import parse_pages, pull_outcomes, record_lines
@@ -32,13 +32,23 @@ def ingest_inventory_api(spark: SparkSession, data_dir: str) -> DataFrame:
     report = small_frame(spark, map(asdict, landed), columns).withColumnRenamed("day", "_date")
     product_id = text_members(F.col("line"), "product_id")["product_id"]
     products = (
-        read_lines(lake, INVENTORY)
+        read_lines(lake, INVENTORY.name, "ndjson")
         .groupBy("_date")
         .agg(F.count_distinct(product_id).alias("distinct_products"))
     )
     return report.join(products, "_date", "left").fillna(0)
 
 
+def ingest_whole_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the links of both APIs and land the pulls that are whole; one row per record."""
+    responses = read_table(spark, data_dir, "api_pages")
+    landed = ingest_pulls(Lake.scratch(spark), [SALES, INVENTORY], responses).records
+    keys = F.col("keys")
+    key = F.when(F.col("source") == SALES.name, keys.order_id).otherwise(keys.product_id)
+    keyed = landed.withColumn("keys", text_members(F.col("record"), "order_id", "product_id"))
+    return keyed.select(*landed.columns[:-1], key.alias("record_key"), "record")
+
+
 def ingest_partner_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy partner files unchanged into dated bronze folders and list what then stands there."""
     lake = Lake.scratch(spark)
@@ -48,23 +58,16 @@ def ingest_partner_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged.select("_date", "file_name", path, "size_bytes", "sha256", "uploads")
 
 
-def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every upload, then read all files back and compare them with the upload log."""
-    lake = Lake.scratch(spark)
-    land_files(lake, read_table(spark, data_dir, "landed_files"))
-    return audit_files(lake)
-
-
 def bronze_read_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order NDJSON files and read them with the fixed schema, keeping bad lines."""
-    lake = Lake.scratch(spark)
-    land_files(lake, feed_uploads(read_table(spark, data_dir, "landed_files"), SALES))
-    return read_bronze(lake, SALES).drop("_arrival")
+    lake, feed = Lake.scratch(spark), SALES.in_format("ndjson")
+    land_files(lake, feed_uploads(read_table(spark, data_dir, "landed_files"), feed))
+    return read_bronze(lake, feed).drop("_arrival")
 
 
 def bronze_read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order CSV files and read them with the fixed schema, keeping bad lines."""
-    lake, feed = Lake.scratch(spark), replace(SALES, file_formats=("csv",))
+    lake, feed = Lake.scratch(spark), SALES.in_format("csv")
     land_files(lake, feed_uploads(read_table(spark, data_dir, "landed_files"), feed))
     return read_bronze(lake, feed).select(*feed.fields, "_corrupt_record", "_date")
 

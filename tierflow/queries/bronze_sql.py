@@ -57,7 +57,8 @@ def csv_cells(source: str) -> str:
 
 def _api_pages(source: str, key: str) -> str:
     return f"""
-    SELECT _date, response_id, CASE json_type(held) WHEN 'ARRAY' THEN json_extract(held, '$[*]')
+    SELECT source, _date, pull_id, url, response_id,
+        CASE json_type(held) WHEN 'ARRAY' THEN json_extract(held, '$[*]')
         WHEN 'NULL' THEN NULL ELSE if(held IS NULL, NULL, [held]) END AS records
     FROM (
         SELECT *, TRY_CAST(body AS JSON) AS doc,
@@ -93,18 +94,12 @@ SELECT _date, file_name, 'bronze/partner-drops/' || _date || '/' || file_name AS
 FROM ({STANDING_FILES}) WHERE source = 'partner-drops'
 """
 
-INTACT_FILES = f"""
-SELECT source, _date, file_name, file_id, strlen(content) AS size_bytes, sha256(content) AS sha256,
-    'OK' AS status
-FROM ({STANDING_FILES})
-"""
-
 NDJSON_ORDERS = f"""
 SELECT * EXCLUDE (_date, arrival), 'sales' AS _source, _date
 FROM ({json_records(file_lines("sales", ".ndjson"), SALES)})
 """
 
-CSV_ORDERS = rf"""
+CSV_ORDER_RECORDS = rf"""
 WITH checked AS (
     SELECT *, len(cells) = 9
         AND (cells[4] IS NULL OR regexp_full_match(cells[4], ' *[+-]?\d+ *')
@@ -117,10 +112,12 @@ WITH checked AS (
 SELECT kept[1] AS order_id, kept[2] AS customer_id, kept[3] AS product_id,
     kept[4]::BIGINT AS quantity, kept[5]::DOUBLE AS unit_price, kept[6]::DOUBLE AS amount,
     kept[7] AS status, kept[8] AS order_date, kept[9] AS ingested_at,
-    if(fits, NULL, line) AS _corrupt_record, _date
+    if(fits, NULL, line) AS _corrupt_record, _date, arrival
 FROM checked
 """
 
+CSV_ORDERS = f"SELECT * EXCLUDE (arrival) FROM ({CSV_ORDER_RECORDS})"
+
 
 def _drift(feed: Feed) -> str:
     return f"""
@@ -163,9 +160,9 @@ WINDOW batch AS (PARTITION BY content ORDER BY _date, file_id)
 QUALIFY file_id != original_file_id
 """
 
-PULL_OUTCOMES = """
-WITH RECURSIVE answered AS (
-    SELECT pull_id, url, TRY_CAST(body AS JSON) AS doc FROM api_pages
+_WALK = """
+answered AS (
+    SELECT pull_id, url, TRY_CAST(body AS JSON) AS doc FROM responses
     WHERE http_status BETWEEN 200 AND 299
     QUALIFY response_id = max(response_id) OVER (PARTITION BY pull_id, url)
 ), linked AS (
@@ -174,7 +171,7 @@ WITH RECURSIVE answered AS (
         nullif(if(json_type(doc, 'next_url') = 'VARCHAR', doc ->> 'next_url', ''), '')) AS link
     FROM answered
 ), pulls AS (
-    SELECT pull_id, arg_min(url, response_id) FILTER (is_first) AS url FROM api_pages GROUP BY ALL
+    SELECT pull_id, arg_min(url, response_id) FILTER (is_first) AS url FROM responses GROUP BY ALL
 ), walk AS (
     SELECT linked.*, [linked.url] AS seen FROM pulls JOIN linked USING (pull_id, url)
     UNION ALL
@@ -184,6 +181,26 @@ WITH RECURSIVE answered AS (
 ), ends AS (
     SELECT * FROM walk QUALIFY len(seen) = max(len(seen)) OVER (PARTITION BY pull_id)
 )
+"""
+
+RECORDS_OF_WHOLE_PULLS = f"""
+WITH RECURSIVE responses AS (SELECT * FROM api_pages WHERE source IN ('sales', 'inventory')),
+{_WALK}, visited AS (
+    SELECT * FROM (
+        SELECT pull_id, unnest(seen) AS url, generate_subscripts(seen, 1)::INT AS page_number
+        FROM ends WHERE readable AND link IS NULL)
+    JOIN ({_api_pages("sales", "orders")} UNION ALL {_api_pages("inventory", "snapshots")})
+        USING (pull_id, url)
+    QUALIFY bool_and(records IS NOT NULL) OVER (PARTITION BY pull_id)
+)
+SELECT source, _date, pull_id, response_id, page_number,
+    (generate_subscripts(records, 1) - 1)::INT AS position,
+    unnest(records) ->> if(source = 'sales', 'order_id', 'product_id') AS record_key
+FROM visited
+"""
+
+PULL_OUTCOMES = f"""
+WITH RECURSIVE responses AS (SELECT * FROM api_pages), {_WALK}
 SELECT pull_id, coalesce(len(seen), 0) AS pages_reached,
     (SELECT count(*) FROM linked WHERE linked.pull_id = pulls.pull_id) - pages_reached
         AS pages_unreached,

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.feed import Feed
 from tierflow.feeds import INVENTORY, SALES
+from tierflow.functions.times import days_ending
 from tierflow.lake import Lake
 from tierflow.marts.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, GoldTable
+from tierflow.plans.silver import load_records
 from tierflow.session import in_parallel
 
 # The moment that reports treat as now, and the day that daily jobs load, unless told otherwise.
 REPORT_TIME = datetime(2024, 3, 21, 12, tzinfo=UTC)
 LOAD_DAY = date(2024, 3, 8)
+# The day that is loaded after its successors where a job shows a late delivery.
+LATE_DAY = date(2024, 3, 20)
 
 _STORED_AS = {
     FACT_ORDERS: "stored_orders",
@@ -69,3 +73,15 @@ def import_stored(lake: Lake, data_dir: str, *tables: GoldTable) -> None:
         lake.gold(table).overwrite(read_stored(lake.spark, data_dir, table))
 
     in_parallel(lake.spark, *(partial(copy, table) for table in tables))
+
+
+def lake_before_load(spark: SparkSession, data_dir: str, day: date) -> Lake:
+    """A scratch lake with the stored gold tables, and the silver that a day's gold load needs."""
+    lake, window = Lake.scratch(spark), days_ending(day, SALES.restatement_days)
+    in_parallel(
+        spark,
+        lambda: import_stored(lake, data_dir, *_STORED_AS),
+        lambda: load_records(lake, SALES, read_records(spark, data_dir, SALES), window),
+        lambda: load_records(lake, INVENTORY, read_records(spark, data_dir, INVENTORY), [day]),
+    )
+    return lake

@@ -1,7 +1,7 @@
 """Building and checking the gold tables."""
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +21,28 @@ from tierflow.marts.tables import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
     FACT_ORDERS,
+    GOLD_TABLES,
     GoldTable,
 )
 from tierflow.operators import dimensions
+from tierflow.operators.lookup import look_up
 from tierflow.operators.refine import silver_rows
 from tierflow.plans import checks, gold, metrics
+from tierflow.plans.checks import Gate, OnViolation
 from tierflow.plans.dimensions import upsert_dimension, version_dimension
 from tierflow.plans.recovery import backfill, recover_bronze
 from tierflow.plans.registry import ENTRY_COLUMNS, upsert_entries
 from tierflow.plans.run import Run
 from tierflow.plans.silver import load_records
-from tierflow.queries.dataset import LOAD_DAY, import_stored, read_records, read_stored, read_table
+from tierflow.queries.dataset import (
+    LATE_DAY,
+    LOAD_DAY,
+    import_stored,
+    lake_before_load,
+    read_records,
+    read_stored,
+    read_table,
+)
 from tierflow.session import cached, in_parallel, small_frame
 from tierflow.sources import writes
 from tierflow.sources.table import Table
@@ -42,13 +53,7 @@ _STATUS_FIELDS = ("customer_id", "status")
 
 def silver_to_gold_daily(spark: SparkSession, data_dir: str, day: date = LOAD_DAY) -> DataFrame:
     """Run the whole gold job for one day on the stored tables and return the registry."""
-    lake, window = Lake.scratch(spark), days_ending(day, SALES.restatement_days)
-    in_parallel(
-        spark,
-        lambda: import_stored(lake, data_dir, DIM_PRODUCT, DIM_CUSTOMER, FACT_ORDERS),
-        lambda: load_records(lake, SALES, read_records(spark, data_dir, SALES), window),
-        lambda: load_records(lake, INVENTORY, read_records(spark, data_dir, INVENTORY), [day]),
-    )
+    lake = lake_before_load(spark, data_dir, day)
     gold.load_gold(lake, day)
     return lake.registry.read().select(*ENTRY_COLUMNS)
 
@@ -68,6 +73,34 @@ def bronze_to_gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_late_day_load(spark: SparkSession, data_dir: str, day: date = LATE_DAY) -> DataFrame:
+    """Load all other days and then ``day``; each fact with what the other four tables say of it."""
+    lake, feeds = Lake.scratch(spark), (SALES, INVENTORY)
+    records = {feed.name: read_records(spark, data_dir, feed) for feed in feeds}
+    on_time = {source: rows.where(F.col("_date") != day) for source, rows in records.items()}
+    backfill(lake, records=on_time)
+    in_parallel(spark, *(partial(load_records, lake, *late, [day]) for late in records.items()))
+    gold.load_gold(lake, day)
+
+    products, customers, facts, revenue, features = (lake.gold(t).read() for t in GOLD_TABLES)
+    facts = facts.select("_date", "order_id", "customer_id", "product_id", "order_date", "amount")
+    key, tracked = inputs.CUSTOMER_KEY, (*inputs.CUSTOMER_ATTRIBUTES, "valid_to")
+    described = dimensions.join_as_of(facts, customers, key, "_date", tracked)
+    for answers in (
+        products.select("product_id", "sku", "category", "unit_cost"),
+        features.select("customer_id", F.col("total_orders").alias("customer_orders")),
+        revenue.select("order_date", F.col("total_revenue").alias("day_revenue")),
+    ):
+        key = answers.columns[:1]
+        described = look_up(described, answers, key, facts.groupBy(key).count())
+    return described.select(
+        *facts.columns,
+        *("sku", "category", "unit_cost"),
+        *("version.last_known_status", "version.valid_from", "version.valid_to"),
+        *("customer_orders", "day_revenue"),
+    )
+
+
 def bronze_partition_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the sales bronze folders from the API responses and carry them into the facts."""
     lake = Lake.scratch(spark)
@@ -160,9 +193,9 @@ def replace_where(
     """Replace the facts that meet a condition, across load partitions, by those in silver."""
     lake = Lake.scratch(spark)
     import_stored(lake, data_dir, FACT_ORDERS)
-    batch = inputs.order_facts(_silver_sales(spark, data_dir)).where(condition)
     table = lake.gold(FACT_ORDERS)
-    writes.replace_where(table, batch, F.expr(condition))
+    with cached(inputs.order_facts(_silver_sales(spark, data_dir)).where(condition)) as batch:
+        writes.replace_where(table, batch, F.expr(condition))
     return table.read()
 
 
@@ -172,7 +205,8 @@ def checked_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
     with cached(inputs.order_facts(_silver_sales(spark, data_dir))) as facts:
         per_day = facts.groupBy("_date").agg(F.count("*").alias("offered_rows"))
         offered = [row.asDict() for row in per_day.collect()]
-        checks.write_checked(lake, FACT_ORDERS, facts, [row["_date"] for row in offered])
+        gate = Gate(lake, FACT_ORDERS, OnViolation.QUARANTINE, [row["_date"] for row in offered])
+        lake.gold(FACT_ORDERS).replace_partitions(gate.admit(facts), gate.days)
     written = (
         lake.gold(FACT_ORDERS)
         .read()
@@ -189,6 +223,31 @@ def checked_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def checked_gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all five gold tables under their constraints; the rows written and refused for each."""
+    lake, run = Lake.scratch(spark), Run()
+    gates = [Gate(lake, t, OnViolation.QUARANTINE, [run.started_at.date()]) for t in GOLD_TABLES]
+
+    def offer(gate: Gate) -> None:
+        lake.gold(gate.table).overwrite(gate.admit(read_stored(spark, data_dir, gate.table)))
+
+    def outcomes(gate: Gate) -> DataFrame:
+        names = [{"outcome": "written"}, *({"outcome": c.name} for c in gate.table.constraints)]
+        refused = lake.quarantine.read().where(F.col("_source") == gate.origin)
+        return (
+            small_frame(spark, names, "outcome string, counted boolean")
+            .union(lake.gold(gate.table).read().select(F.lit("written"), F.lit(True)))
+            .union(refused.select("_rule_name", F.lit(True)))
+            .withColumn("table_name", F.lit(gate.table.name))
+        )
+
+    stored = (DIM_PRODUCT, DIM_CUSTOMER, FACT_ORDERS)
+    in_parallel(spark, *(partial(offer, gate) for gate in gates if gate.table in stored))
+    metrics.refresh_metrics(lake, run, on_violation=OnViolation.QUARANTINE)
+    found = reduce(DataFrame.union, map(outcomes, gates))
+    return found.groupBy("table_name", "outcome").agg(F.count("counted").alias("row_count"))
+
+
 def daily_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the daily revenue table from the whole fact table."""
     lake, facts = Lake.scratch(spark), read_stored(spark, data_dir, FACT_ORDERS)
@@ -202,17 +261,13 @@ def metric_recompute_affected(
     """Load a window of facts, then recompute only the revenue days that the load touched."""
     lake = Lake.scratch(spark)
     import_stored(lake, data_dir, FACT_ORDERS)
-    metrics.refresh_affected_revenue(lake)
-    before = lake.gold(DAILY_REVENUE_SUMMARY).snapshot()
-
-    window = days_ending(day, SALES.restatement_days)
-    gold.replace_facts(lake, _silver_sales(spark, data_dir), window)
-    metrics.refresh_affected_revenue(lake)
-    after = lake.gold(DAILY_REVENUE_SUMMARY).snapshot()
+    metrics.refresh_revenue(lake)
 
-    rewritten = [text or "" for (text,) in after.changed_since(before)]
-    recomputed = F.coalesce("_date", F.lit("")).isin(rewritten)
-    return after.read().withColumn("recomputed", recomputed).drop("_date")
+    with cached(_silver_sales(spark, data_dir)) as sales:
+        gold.replace_facts(lake, sales, days_ending(day, SALES.restatement_days))
+    affected = [text or "" for text in metrics.refresh_revenue(lake, affected_only=True)]
+    recomputed = F.coalesce("_date", F.lit("")).isin(affected).alias("recomputed")
+    return lake.gold(DAILY_REVENUE_SUMMARY).read().select("*", recomputed).drop("_date")
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.functions.money import money_sum
 from tierflow.lake import Lake
 from tierflow.marts import measures, metrics, views
 from tierflow.marts.features import lifetime_features
@@ -15,9 +16,10 @@ from tierflow.marts.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS
 from tierflow.models import repeat_purchase
 from tierflow.models.segments import SegmentModel, fit_segments
 from tierflow.plans.catalog import publish_catalog
+from tierflow.plans.gold import load_gold
 from tierflow.plans.metrics import refresh_metrics
 from tierflow.plans.run import Run
-from tierflow.queries.dataset import import_stored, read_stored
+from tierflow.queries.dataset import LOAD_DAY, import_stored, lake_before_load, read_stored
 from tierflow.session import materialize
 from tierflow.sources.table import Table
 
@@ -39,11 +41,36 @@ def gold_catalog_publish(spark: SparkSession, data_dir: str, database: str = "go
             F.count("*").alias("row_count"),
         )
 
-    published = publish_catalog(lake, database).items()
+    published = publish_catalog(lake, database, roles=False).items()
     # The names may be published anew at any time, so the description is taken now.
     return materialize(reduce(DataFrame.union, (describe(name, kind) for name, kind in published)))
 
 
+def role_views_follow_load(
+    spark: SparkSession, data_dir: str, day: date = LOAD_DAY, database: str = "gold_by_role"
+) -> DataFrame:
+    """What each role reads from its SQL view, by product category, before and after a gold load."""
+    lake = lake_before_load(spark, data_dir, day)
+    refresh_metrics(lake, Run())
+    publish_catalog(lake, database)
+
+    def by_category(phase: str, role: str) -> DataFrame:
+        orders = spark.sql(f"SELECT * FROM {database}.{views.role_view(role)[0]}")
+        labels = F.lit(phase).alias("phase"), F.lit(role).alias("role_name")
+        return orders.groupBy(*labels, "product_category").agg(
+            F.count("*").alias("fact_rows"),
+            money_sum(F.col("amount")).alias("total_revenue"),
+            F.max("_date").alias("last_loaded"),
+        )
+
+    def read_now(phase: str) -> DataFrame:
+        return materialize(reduce(DataFrame.union, (by_category(phase, r) for r in measures.ROLES)))
+
+    before = read_now("before")
+    load_gold(lake, day)
+    return before.union(read_now("after"))
+
+
 def v_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order facts with the sku, name and category of their product."""
     return views.orders_with_products(

@@ -1,6 +1,11 @@
 """The results of ``queries.serving`` in DuckDB SQL, without the columns that differ by run."""
 
-from tierflow.queries.gold_sql import DAILY_REVENUE, LIFETIME_FEATURES
+from tierflow.queries.gold_sql import (
+    DAILY_REVENUE,
+    FACTS_AFTER_WINDOW,
+    LIFETIME_FEATURES,
+    merged_products,
+)
 from tierflow.queries.shared_sql import in_cents, money_total
 
 ORDERS_WITH_PRODUCTS = """
@@ -14,6 +19,21 @@ ORDERS_NOT_CANCELLED = f"""
 SELECT * FROM ({ORDERS_WITH_PRODUCTS}) WHERE status IS NULL OR lower(status) != 'cancelled'
 """
 
+CATEGORIES_BY_ROLE_AROUND_A_LOAD = f"""
+WITH phases AS (
+    SELECT 'before' AS phase, * FROM stored_orders LEFT JOIN stored_products USING (product_id)
+    UNION ALL
+    SELECT 'after', * FROM ({FACTS_AFTER_WINDOW})
+    LEFT JOIN ({merged_products("_date = DATE '2024-03-08'")}) USING (product_id)
+)
+SELECT phase, role_name, category AS product_category, count(*) AS fact_rows,
+    {money_total("amount")} AS total_revenue, max(_date) AS last_loaded
+FROM (SELECT *, unnest(['DataReader', 'RegionalAnalyst']) AS role_name FROM phases)
+WHERE order_date IS NOT NULL
+    AND (role_name = 'DataReader' OR status IS NULL OR lower(status) != 'cancelled')
+GROUP BY phase, role_name, category
+"""
+
 CURRENT_CUSTOMERS = """
 SELECT customer_id, last_known_status, valid_from FROM stored_customers WHERE is_current
 """

@@ -52,7 +52,7 @@ def bronze_to_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order and stock NDJSON folders side by side and return the run summaries."""
-    lake, feeds = Lake.scratch(spark), (SALES, INVENTORY)
+    lake, feeds = Lake.scratch(spark), [feed.in_format("ndjson") for feed in (SALES, INVENTORY)]
     land_files(lake, feed_uploads(read_table(spark, data_dir, "landed_files"), *feeds))
     reports = in_parallel(spark, *(partial(_load_all_folders, lake, feed) for feed in feeds))
     columns = ["source string", "day date", *(f"{name} bigint" for name in refine.ROW_COUNTS)]
@@ -60,6 +60,14 @@ def bronze_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, days, ", ".join(columns)).withColumnRenamed("day", "_date")
 
 
+def mixed_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order folders, CSV and NDJSON together, with a hash of each row's business key."""
+    lake, feed = Lake.scratch(spark), replace(SALES, row_hash=True)
+    land_files(lake, feed_uploads(read_table(spark, data_dir, "landed_files"), feed))
+    _load_all_folders(lake, feed)
+    return lake.silver(feed.name).read()
+
+
 def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records with stripped ids, a lower-case status and their times as instants."""
     return _normalized(spark, data_dir, SALES).drop("_date")

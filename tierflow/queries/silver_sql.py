@@ -1,7 +1,7 @@
 """The results of ``queries.silver`` in DuckDB SQL, without the columns that differ by run."""
 
 from tierflow.feeds import INVENTORY, SALES
-from tierflow.queries.bronze_sql import csv_cells, file_lines, json_records
+from tierflow.queries.bronze_sql import CSV_ORDER_RECORDS, csv_cells, file_lines, json_records
 from tierflow.queries.shared_sql import (
     INVENTORY_FATES,
     KNOWN_STATUSES,
@@ -39,6 +39,15 @@ INVENTORY_FILE_FATES = inventory_fates(
     f"({json_records(file_lines('inventory', '.ndjson'), INVENTORY)})", "arrival"
 )
 
+_BOTH_FORMATS = f"""(
+    ({json_records(file_lines("sales", ".ndjson"), SALES)}) UNION ALL ({CSV_ORDER_RECORDS}))"""
+
+HASHED_SALES_FROM_ALL_FILES = f"""
+SELECT {", ".join(SALES.fields)}, 'sales' AS _source, _date, _dq_flags,
+    sha256(order_id) AS _row_hash
+FROM ({sales_fates(_BOTH_FORMATS, "arrival")}) WHERE outcome = 'clean'
+"""
+
 FILE_LOAD_SUMMARY = f"""
 WITH fates AS (
     SELECT 'sales' AS source, _date, outcome, stage, _dq_flags FROM ({SALES_FILE_FATES})

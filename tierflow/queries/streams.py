@@ -18,13 +18,13 @@ from tierflow.streaming.silver import promote_files
 
 
 def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promote stock files to silver as they land."""
-    lake = Lake.scratch(spark)
-    uploads = feed_uploads(read_table(spark, data_dir, "landed_files"), INVENTORY)
+    """Promote stock NDJSON files to silver as they land."""
+    lake, feed = Lake.scratch(spark), INVENTORY.in_format("ndjson")
+    uploads = feed_uploads(read_table(spark, data_dir, "landed_files"), feed)
     with cached(standing_files(with_delivery(uploads, "file_id"))) as files:
         for number in range(DELIVERIES):
             if land_files(lake, files.where(F.col("delivery") == number)):
-                promote_files(lake, INVENTORY).awaitTermination()
+                promote_files(lake, feed).awaitTermination()
     silver = lake.silver(INVENTORY.name)
     if not silver.exists():
         # Without a single file the stream never ran, and a load of no days creates the table.
@@ -63,8 +63,9 @@ def stream_source_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_function_failure_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise the alert for bursts of failed ingestion functions while the logs come in."""
-    return _follow(FailureBursts, read_table(spark, data_dir, "app_traces"), "time_generated")
+    """Raise the alert for bursts of failed functions while the logs come in, in no order."""
+    traces = read_table(spark, data_dir, "app_traces")
+    return _follow(FailureBursts, traces, "hash(time_generated)")
 
 
 def _follow(job: type[LiveTable], rows: DataFrame, order: str) -> DataFrame:

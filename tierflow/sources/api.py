@@ -4,20 +4,22 @@ A response is a row with ``response_id``, ``pull_id`` (one walk through the page
 ``_date``, ``url``, ``is_first``, ``http_status`` and ``body``.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.feed import Feed
+from tierflow.feed import LINK_KEYS, Feed
 from tierflow.functions.json_text import is_json, list_items, string_members
-from tierflow.operators.chains import follow_chains
+from tierflow.operators.chains import chain_ends, follow_chains, visited_nodes
 from tierflow.operators.latest import latest_per_key
 from tierflow.session import materialize
 
-# The members of a response that may link to the next page, in order of preference.
-LINK_KEYS = ("next", "next_url")
 # Responses that agree in these columns answer the same request.
 REQUEST = ("pull_id", "url")
 
+_AS_GRAPH = {"pull_id": "chain", "url": "node"}
+
 
 def succeeded() -> Column:
     """True for a response with a success status."""
@@ -45,24 +47,76 @@ def record_lines(pages: DataFrame) -> DataFrame:
     """One row for each of the pages' ``records``, with its ``position`` in the page."""
     # A plain explode would make the optimizer parse each body again just to test for emptiness.
     lines = F.posexplode_outer("records").alias("position", "record")
-    return pages.select("_date", "response_id", lines).where(F.col("position").isNotNull())
+    return pages.select("*", lines).drop("records", "body").where(F.col("position").isNotNull())
 
 
-def pull_outcomes(responses: DataFrame) -> DataFrame:
+def pull_outcomes(responses: DataFrame, link_keys: Sequence[str] = LINK_KEYS) -> DataFrame:
     """Follow each pull's links: did it end complete, unreadable, broken or in a loop?"""
-    links = (F.nullif(F.col("links")[key], F.lit("")) for key in LINK_KEYS)
-    linked = responses.withColumn("links", string_members(F.col("body"), *LINK_KEYS)).withColumns(
+    pages = _stored_pages(responses.withColumn("page", _link_of(link_keys)))
+    starts = _starts(responses)
+    return _outcomes(pages, starts, follow_chains(pages, starts))
+
+
+def whole_pulls(responses: DataFrame, feeds: Sequence[Feed]) -> tuple[DataFrame, DataFrame]:
+    """Walk the feeds' pulls, each page by the keys of its own source.
+
+    A pull is whole if it is complete and all the pages on its way hold records or an empty list.
+    Returns those pulls' pages, with ``page_number`` and ``records``, and the ``source``, ``_date``
+    and ``reason`` of each other pull.
+    """
+
+    def per_feed(value: Callable[[Feed], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("source") == feed.name, value(feed)) for feed in feeds))
+
+    responses = responses.where(F.col("source").isin([feed.name for feed in feeds]))
+    parsed = responses.withColumns(
         {
-            "link": F.coalesce(*links),
-            "readable": F.when(F.col("links").isNull(), is_json(F.col("body"))).otherwise(True),
+            "page": per_feed(lambda feed: _link_of(feed.link_keys)),
+            "records": per_feed(lambda feed: list_items(F.col("body"), feed.records_key)),
         }
     )
-    as_graph = {"pull_id": "chain", "url": "node"}
-    pages = materialize(final_pages(linked, "link", "readable").withColumnsRenamed(as_graph))
+    pages, starts = _stored_pages(parsed, "source", "_date", "records"), _starts(responses)
+    visited = materialize(visited_nodes(pages, starts))
+    on_the_way = pages.join(visited, ["chain", "node"]).withColumnRenamed("chain", "pull_id")
+    bad = on_the_way.where("records IS NULL").groupBy("pull_id").count()
+    outcome = F.col("outcome")
+    reason = F.when(outcome != "complete", outcome).when(F.col("count") > 0, "bad_page")
+    refused = materialize(
+        _outcomes(pages, starts, chain_ends(pages, visited))
+        .join(bad, "pull_id", "left")
+        .select("pull_id", reason.alias("reason"))
+        .dropna()
+    )
+    number = (F.col("steps") + 1).cast("int").alias("page_number")
+    whole = on_the_way.join(refused, "pull_id", "left_anti")
+    return (
+        whole.select("source", "_date", "pull_id", "response_id", number, "records"),
+        responses.select("source", "_date", "pull_id").distinct().join(refused, "pull_id"),
+    )
+
+
+def _link_of(keys: Sequence[str]) -> Column:
+    """A struct of the body's ``link`` to the next page and whether it is ``readable`` at all."""
+
+    def describe(links: Column) -> Column:
+        link = F.coalesce(*(F.when(links[key] != "", links[key]) for key in keys))
+        readable = F.when(links.isNull(), is_json(F.col("body"))).otherwise(True)
+        return F.struct(link.alias("link"), readable.alias("readable"))
+
+    return F.transform(F.array(string_members(F.col("body"), *keys)), describe)[0]
+
+
+def _stored_pages(responses: DataFrame, *columns: str) -> DataFrame:
+    pages = final_pages(responses, "page", *columns).select("*", "page.*").drop("page")
+    return materialize(pages.withColumnsRenamed(_AS_GRAPH))
+
+
+def _starts(responses: DataFrame) -> DataFrame:
     opening = F.min_by("url", F.when(F.col("is_first"), F.col("response_id")))
-    starts = responses.groupBy("pull_id").agg(opening.alias("url")).withColumnsRenamed(as_graph)
+    return responses.groupBy("pull_id").agg(opening.alias("url")).withColumnsRenamed(_AS_GRAPH)
+
 
-    ends = follow_chains(pages, starts).join(pages, ["chain", "node"])
+def _outcomes(pages: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
     reached = F.coalesce("reached", F.lit(0))
     outcome = (
         F.when(F.col("loops"), "loop")
@@ -73,7 +127,7 @@ def pull_outcomes(responses: DataFrame) -> DataFrame:
     return (
         starts.select("chain")
         .join(pages.groupBy("chain").count(), "chain", "left")
-        .join(ends, "chain", "left")
+        .join(ends.join(pages, ["chain", "node"]), "chain", "left")
         .select(
             F.col("chain").alias("pull_id"),
             reached.alias("pages_reached"),

@@ -6,7 +6,7 @@ the line.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tierflow.feed import Feed
 from tierflow.feeds import find_feed
 from tierflow.functions.csv_text import cell_text, cell_value, is_whole_line, split_cells
-from tierflow.functions.json_text import parse_json
+from tierflow.functions.json_text import parse_object
 from tierflow.functions.text import is_blank
 from tierflow.lake import Lake
 from tierflow.operators.lookup import look_up
@@ -27,6 +27,11 @@ from tierflow.sources.lines import read_day_folders
 BROADCAST_FILES = 200_000
 
 _FILE = ["_date", "file_name"]
+_IDS_PER_FORMAT = 2**62
+
+
+class MissingInputError(RuntimeError):
+    """A job would empty a day only because its input is gone, so it has written nothing."""
 
 
 def bronze_days(lake: Lake, source: str) -> list[date]:
@@ -39,13 +44,16 @@ def bronze_days(lake: Lake, source: str) -> list[date]:
 def read_bronze(lake: Lake, source: str | Feed, days: Sequence[date] | None = None) -> DataFrame:
     """The records of the given days, or of all. A day without a folder has none."""
     feed = find_feed(source)
-    return parse_lines(lake, feed, read_lines(lake, feed, days), days)
+    lines = {name: read_lines(lake, feed.name, name, days) for name in feed.file_formats}
+    return parse_lines(lake, feed, lines, days)
 
 
-def read_lines(lake: Lake, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
-    """The unparsed lines of a source's files, as ``sources.lines`` describes them."""
-    present = [day for day in bronze_days(lake, feed.name) if days is None or day in days]
-    return read_day_folders(lake.spark, lake.path("bronze", feed.name), present, feed.file_formats)
+def read_lines(
+    lake: Lake, source: str, file_format: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """The unparsed lines of a source's files of one format, as ``sources.lines`` describes them."""
+    present = [day for day in bronze_days(lake, source) if days is None or day in days]
+    return read_day_folders(lake.spark, lake.path("bronze", source), present, file_format)
 
 
 def has_format(file_format: str) -> Column:
@@ -54,20 +62,22 @@ def has_format(file_format: str) -> Column:
 
 
 def parse_lines(
-    lake: Lake, feed: Feed, lines: DataFrame, days: Sequence[date] | None = None
+    lake: Lake, feed: Feed, lines: Mapping[str, DataFrame], days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Turn lines, which are from the given days or from any, into bronze records.
+    """Turn each format's lines, which are from the given days or from any, into bronze records.
 
-    ``_arrival`` orders them by upload number, then by file name and position in the file. Files
-    that are not in the upload log count as the earliest.
+    ``_arrival`` orders them by upload number, then by file name, shorter ones first, and position
+    in the file. Files that are not in the upload log count as the earliest.
     """
     parsers = {"ndjson": _parse_ndjson, "csv": _parse_csv}
     corrupt = F.when(F.col("record").isNull(), F.col("line")).alias("_corrupt_record")
-    columns = ("record", corrupt, "_id", *_FILE, "split_start")
     parsed = (
-        parsers[name](lines.where(has_format(name)), feed).select(*columns)
-        for name in feed.file_formats
+        parsers[name](lines[name], feed)
+        .select("record", corrupt, "_id", *_FILE, "split_start")
+        .withColumn("_id", F.col("_id") + at * _IDS_PER_FORMAT)
+        for at, name in enumerate(feed.file_formats)
     )
+    name_length = F.length("file_name").alias("name_length")
     return _with_upload_number(lake, feed, reduce(DataFrame.union, parsed), days).select(
         "record.*",
         "_corrupt_record",
@@ -75,15 +85,15 @@ def parse_lines(
         F.lit(feed.name).alias("_source"),
         "_date",
         F.concat_ws("/", F.lit(lake.path("bronze", feed.name)), "_date").alias("_bronze_path"),
-        F.struct("file_id", "file_name", "split_start", "_id").alias("_arrival"),
+        F.struct("file_id", name_length, "file_name", "split_start", "_id").alias("_arrival"),
     )
 
 
 def _with_upload_number(
     lake: Lake, feed: Feed, records: DataFrame, days: Sequence[date] | None
 ) -> DataFrame:
-    log = lake.upload_log.snapshot()
-    if not log.folders:
+    log = lake.upload_log
+    if not log.holds():
         return records.withColumn("file_id", F.lit(None).cast("bigint"))
     logged = log.read().where(F.col("source") == feed.name)
     if days is not None:
@@ -97,9 +107,8 @@ def _with_upload_number(
 
 
 def _parse_ndjson(lines: DataFrame, feed: Feed) -> DataFrame:
-    fields = ",".join(f"`{name}`:{data_type}" for name, data_type in feed.fields.items())
     line = F.col("line")
-    return lines.where(~is_blank(line)).withColumn("record", parse_json(line, f"struct<{fields}>"))
+    return lines.where(~is_blank(line)).withColumn("record", parse_object(line, feed.fields))
 
 
 def _parse_csv(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -25,14 +25,14 @@ def write_json_lines(lake: Lake, source: str, lines: DataFrame, days: Sequence[d
 
     File names follow the order of the partitions, so sorted input is read back in that order.
     """
-    with _replacing_folders(lake, source, days, "ndjson") as staging:
+    with _replacing_folders(lake, source, days) as staging:
         lines.write.partitionBy("_date").text(staging)
 
 
 def write_records(lake: Lake, feed: Feed, records: DataFrame, days: Sequence[date]) -> None:
     """Replace the folders of ``days`` by records with a ``_date``, in the source's first format."""
     if feed.file_formats[0] == "csv":
-        with _replacing_folders(lake, feed.name, days, "csv") as staging:
+        with _replacing_folders(lake, feed.name, days) as staging:
             writer = records.select("_date", *feed.fields).write.partitionBy("_date")
             writer.options(**_CSV_OPTIONS).csv(staging)
     else:
@@ -40,21 +40,27 @@ def write_records(lake: Lake, feed: Feed, records: DataFrame, days: Sequence[dat
         write_json_lines(lake, feed.name, records.select("_date", line), days)
 
 
-@contextmanager
-def _replacing_folders(lake: Lake, source: str, days: Sequence[date], ending: str) -> Iterator[str]:
-    """Give a path to write to, partitioned by ``_date``, then move each day into place.
+def finish_swaps(lake: Lake, source: str) -> None:
+    """Move the days that wait under ``bronze/_arriving`` into place, also those of a stopped job.
 
     Raw data cannot be made again, so a replaced folder is kept under ``bronze/_superseded``.
     """
+    waiting = lake.path("bronze", "_arriving", source)
+    files = FileSystem(lake.spark, waiting)
+    for day in files.children(waiting):
+        if files.exists(target := lake.path("bronze", source, day)):
+            files.move(target, lake.path("bronze", "_superseded", source, day, uuid.uuid4()))
+        files.move(f"{waiting}/{day}", target)
+
+
+@contextmanager
+def _replacing_folders(lake: Lake, source: str, days: Sequence[date]) -> Iterator[str]:
+    """Give a path to write to, partitioned by ``_date``, then move each day's folder into place."""
     files = FileSystem(lake.spark, lake.path("bronze"))
+    finish_swaps(lake, source)
     with files.new_folder(lake.path("bronze"), "_landing-") as staging:
         yield staging.path
         for day in days:
-            ready, target = f"{staging.path}/_date={day}", lake.path("bronze", source, day)
-            files.make_folder(ready)
-            parts = [name for name in files.children(ready) if name.startswith("part-")]
-            for number, name in enumerate(sorted(parts, key=lambda name: int(name.split("-")[1]))):
-                files.move(f"{ready}/{name}", f"{ready}/part-{number:07d}.{ending}")
-            if files.exists(target):
-                files.move(target, lake.path("bronze", "_superseded", source, day, uuid.uuid4()))
-            files.move(ready, target)
+            files.make_folder(ready := f"{staging.path}/_date={day}")
+            files.move(ready, lake.path("bronze", "_arriving", source, day))
+    finish_swaps(lake, source)

@@ -1,11 +1,17 @@
 """Small metadata operations on any file system that Spark can reach."""
 
-import os
+import json
 import re
 import uuid
+from dataclasses import dataclass
+from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Schemes on which an upload appears all at once, whereas a rename does not.
+_OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 def arrow_uri(hadoop_uri: str) -> str:
     """The URI by which Arrow opens the same location inside a task."""
@@ -16,6 +22,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``. Rows never pass through this class."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,12 +47,6 @@ class FileSystem:
         statuses = self._fs.listStatus(self._path(folder))
         return sorted(status.getPath().getName() for status in statuses)
 
-    def last_child(self, folder: str, ending: str) -> str | None:
-        """The greatest name in a folder that has the ending, without fetching all the others."""
-        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        matches = self._fs.globStatus(self._path(f"{escaped}/*{ending}"))
-        return matches[-1].getPath().getName() if matches else None
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -53,18 +54,19 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear whole. Returns False, changing nothing, if it already exists."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        try:
-            return self._claim(draft, self._path(path))
-        finally:
-            self._fs.delete(draft, False)
+    def replace_text(self, path: str, text: str) -> None:
+        """Write a small file so that readers find its old or its new content, never a part."""
+        target, scheme = self._fs.makeQualified(self._path(path)), self._fs.getUri().getScheme()
+        if scheme == "file":
+            local = Path(target.toUri().getPath())
+            local.parent.mkdir(parents=True, exist_ok=True)
+            draft = local.with_name(f".{uuid.uuid4().hex}.draft")
+            draft.write_text(text, encoding="utf-8")
+            draft.replace(local)
+        elif scheme in _OBJECT_STORES:
+            self._put(target, text)
+        else:
+            self._put_and_rename(target, text)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that does not exist yet."""
@@ -78,18 +80,36 @@ class FileSystem:
         path = f"{parent}/{prefix}{uuid.uuid4().hex}"
         return OwnFolder(path, self._fs, self._path(path))
 
-    def _claim(self, draft, target) -> bool:
-        if self._fs.getUri().getScheme() == "file":
-            # A local rename overwrites silently, whereas a hard link refuses to.
-            try:
-                os.link(draft.toUri().getPath(), target.toUri().getPath())
-            except FileExistsError:
-                return False
-            return True
-        claimed = self._fs.rename(draft, target)
-        if not claimed and not self._fs.exists(target):
-            raise OSError(f"could not create {target.toString()}")
-        return claimed
+    def _put(self, target, text: str) -> None:
+        stream = self._fs.create(target, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def _put_and_rename(self, target, text: str) -> None:
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        draft = self._path(target.getParent(), f".{uuid.uuid4().hex}.draft")
+        self._put(draft, text)
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(draft, target, options)
+
+
+@dataclass(frozen=True)
+class Note:
+    """A small JSON file in which a job keeps what it must know after a restart."""
+
+    files: FileSystem
+    path: str
+
+    def read(self) -> Any:
+        """The last value written, or None."""
+        return json.loads(self.files.read_text(self.path)) if self.files.exists(self.path) else None
+
+    def write(self, value: Any) -> None:
+        self.files.replace_text(self.path, json.dumps(value))
 
 
 class OwnFolder:

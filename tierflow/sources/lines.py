@@ -2,37 +2,42 @@
 
 Spark's text source splits a large file over tasks, but spends milliseconds on opening each file,
 which is nearly all the work where a source sends thousands of small ones. Those are read whole
-through the binary source instead.
+through the binary source instead. Equal bytes give equal lines either way.
 
 A line has its text in ``line``, a unique ``_id``, the folder's ``_date`` and its ``file_name``.
 ``split_start`` and then ``_id`` order the lines of a file, and ``is_first`` marks the first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.session import small_frame, task_count
+from tierflow.session import sibling_session, small_frame, task_count
 
 # Files of up to this size are read whole.
 SMALL_FILE_BYTES = 2**20
+# How Spark's text writer names its files. Those in bronze hold NDJSON.
+TEXT_PARTS = "part-*-????????-????-????-????-????????????.c???.txt"
 
 _COLUMNS = """line string, _id bigint, _date date, file_name string, split_start bigint,
     is_first boolean"""
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # Lines of large files are numbered from here, above all those of small ones.
-_FIRST_SPLIT_ID = 2**62
+_FIRST_SPLIT_ID = 2**61
+# Spark numbers the rows of each partition from a multiple of this.
+_IDS_PER_PARTITION = 2**33
 
 
 def read_day_folders(
-    spark: SparkSession, root: str, days: Sequence[date], endings: Sequence[str]
+    spark: SparkSession, root: str, days: Sequence[date], file_format: str
 ) -> DataFrame:
-    """The lines of the files with one of the endings in the existing folders ``<root>/<day>``."""
+    """The lines of the files of one format in the existing folders ``<root>/<day>``."""
     if not days:
         return small_frame(spark, [], _COLUMNS)
-    options, is_large = reader_options(endings), F.col("_metadata.file_size") > SMALL_FILE_BYTES
+    options = reader_options([file_format])
+    is_large = F.col("_metadata.file_size") > SMALL_FILE_BYTES
     files = spark.read.load([f"{root}/{day}" for day in days], "binaryFile", **options)
     lines = _lines_of_whole_files(files.where(~is_large))
 
@@ -40,32 +45,45 @@ def read_day_folders(
     folders = [f"{root}/{day}" for (day,) in sorted(large.distinct().collect())]
     if not folders:
         return lines
-    return lines.union(lines_of_splits(spark.read.load(folders, "text", **options).where(is_large)))
+    text = split_by_split(spark).read.load(folders, "text", **options)
+    return lines.union(lines_of_splits(text.where(is_large)))
 
 
-def reader_options(endings: Sequence[str]) -> dict[str, str]:
-    """Options that select the files with one of the endings and end lines at LF only."""
-    return {"lineSep": "\n", "pathGlobFilter": "*.{" + ",".join(endings) + "}"}
+def reader_options(file_formats: Sequence[str]) -> dict[str, str]:
+    """Options that select the files of the formats and end lines at LF only."""
+    names = [f"*.{each}" for each in file_formats] + [TEXT_PARTS] * ("ndjson" in file_formats)
+    return {"lineSep": "\n", "pathGlobFilter": "{" + ",".join(names) + "}"}
+
+
+def split_by_split(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session whose file scans give every split a partition of its own."""
+    apart = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    return sibling_session(spark, {**apart, **(settings or {})})
 
 
 def lines_of_splits(text: DataFrame) -> DataFrame:
-    """The lines of a text scan. Only a use of ``is_first`` costs a shuffle, split by split."""
+    """The lines of a text scan from ``split_by_split``, where a first line opens its partition."""
     lines = text.select(
-        _without_carriage_return(F.col("value")),
+        _without_carriage_return(F.make_valid_utf8("value")),
         (F.monotonically_increasing_id() + _FIRST_SPLIT_ID).alias("_id"),
         _day(),
         _file_name(),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
-    split = Window.partitionBy("_date", "file_name", "split_start").orderBy("_id")
-    is_first = (F.col("split_start") == 0) & (F.row_number().over(split) == 1)
+    is_first = (F.col("split_start") == 0) & (F.col("_id") % _IDS_PER_PARTITION == 0)
     return lines.withColumn("is_first", is_first)
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
+    # Like the text source, this drops one byte order mark and keeps any further ones.
+    content, size = F.col("content"), len(_BYTE_ORDER_MARK)
+    is_marked = F.substring(content, 1, size) == F.lit(_BYTE_ORDER_MARK)
+    text = F.when(is_marked, F.substr(content, F.lit(size + 1))).otherwise(content).cast("string")
     return (
-        files.select(_day(), _file_name(), text.alias("text"))
+        files.select(_day(), _file_name(), F.make_valid_utf8(text).alias("text"))
         .coalesce(task_count(files.sparkSession))
         .select("_date", "file_name", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .select(

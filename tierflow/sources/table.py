@@ -1,20 +1,22 @@
-"""Parquet tables whose writes appear all at once.
+"""Parquet folders whose writes appear all at once.
 
-Spark's own overwrite modes remove files while readers use them and cannot empty a partition.
-Here every write is a plain ``DataFrame.write.parquet`` into a new folder, and a numbered JSON
-file lists the folders that make up the table::
+Spark's own overwrite modes remove files while readers use them and cannot empty a partition. So
+every write is a plain ``DataFrame.write.parquet`` into a new folder, which is then published.
 
+A ``Table`` is replaced partition by partition. One pointer file names the current folder of each,
+and switching that file publishes a write::
+
+    <table>/_current.json
     <table>/_data/write=<id>/_date=2024-03-01/part-....parquet
-    <table>/_versions/0000000007.json
 
-Creating the next list publishes the write. Published files are never changed or removed, so a
-stopped job leaves the table as it was and a job may read the table that it replaces.
+A ``Log`` is added to by many jobs. Each write is moved into a folder of its own, so overlapping
+jobs share no file, and any Parquet reader can read the whole.
 
 A partition is named by its value, or by a tuple of values if there are several partition columns.
 """
 
-import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+import threading
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -24,82 +26,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierflow.session import small_frame, task_count
-from tierflow.sources.filesystem import FileSystem
+from tierflow.sources.filesystem import FileSystem, Note, OwnFolder
 
 Partition = tuple[str | None, ...]
-Marks = Mapping[str, Any]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Up to this many files per task are still large enough to be worth more than a shuffle.
 _FEW_PARTITIONS = 8
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the rows that this write was computed from."""
+_SWITCHING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet part of the table; ``discard`` removes them again."""
+    """Written but unpublished rows: a folder with one of ``leaves`` for each partition."""
 
     schema: StructType
-    folders: tuple[str, ...]
+    folder: OwnFolder
+    leaves: tuple[str, ...]
     row_count: int
-    discard: Callable[[], None]
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table. Number 0 stands for a table that was never written.
-
-    ``marks`` are small notes that writers publish together with their rows, such as the last
-    batch that a stream has applied.
-    """
-
-    table: "Table"
-    number: int
-    schema: StructType | None
-    folders: tuple[str, ...]
-    marks: Marks
-
-    def partitions(self) -> set[Partition]:
-        """The partitions that hold rows."""
-        return {_partition_of(folder) for folder in self.folders}
-
-    def changed_since(self, older: "Snapshot") -> set[Partition]:
-        """The partitions that were written or emptied after an older version."""
-        return {_partition_of(folder) for folder in set(self.folders) ^ set(older.folders)}
 
-    def locations(self, partitions: Iterable | None = None) -> list[tuple[Partition, str]]:
-        """Each folder's partition and path, for the given partitions or for all."""
-        wanted = _selector(partitions)
-        data = self.table.data_path
-        return [(_partition_of(name), f"{data}/{name}") for name in self.folders if wanted(name)]
-
-    def read(self, partitions: Iterable | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. Other folders are not even listed.
 
-        A table that was never written is an error, unless it or ``like`` declares the columns.
-        """
-        if self.schema is None and like is None:
-            raise FileNotFoundError(f"there is no table at {self.table.path}")
-        spark, schema = self.table.spark, self.schema or like.schema
-        paths = [path for _, path in self.locations(partitions)]
-        if not paths:
-            return small_frame(spark, [], schema)
-        reader = spark.read.schema(schema).option("basePath", self.table.data_path)
-        return reader.parquet(*paths).select(*schema.names)
-
-
-class Table:
-    """A table folder.
+class ParquetFolder:
+    """What tables and logs share: their layout, and writing where no reader looks.
 
     Args:
-        partition_by: The columns that name the folders below a write.
+        partition_by: The columns that name the folders of partitions.
         tiny_partitions: Each partition holds a few rows at any scale. Writing is then bound by
             the number of files, and is spread over all cores instead of being sized by bytes.
-        columns: Declared columns, for a table that counts as empty until it gets its first row.
+        columns: Declared columns, with which it counts as empty until it gets its first row.
         sort_by: The order of the rows in a file, which lets filters on it skip most of the file.
     """
 
@@ -117,49 +72,10 @@ class Table:
         self.data_path = f"{path}/_data"
         self.partition_by = tuple(partition_by)
         self.files = FileSystem(spark, path)
-        self._versions_path = f"{path}/_versions"
         self._tiny_partitions = tiny_partitions
         self._columns = columns
         self._sort_by = tuple(sort_by)
 
-    def snapshot(self, number: int | None = None) -> Snapshot:
-        """The current version, or an earlier one. A damaged table raises; it is never empty."""
-        number = self._current_number() if number is None else number
-        if number == 0:
-            declared = StructType.fromDDL(self._columns) if self._columns else None
-            return Snapshot(self, 0, declared, (), {})
-        listed = json.loads(self.files.read_text(self._version_path(number)))
-        schema = StructType.fromJson(listed["schema"])
-        return Snapshot(self, number, schema, tuple(listed["folders"]), listed["marks"])
-
-    def exists(self) -> bool:
-        """Whether a write was ever published."""
-        return self._current_number() > 0
-
-    def read(self, partitions: Iterable | None = None, like: DataFrame | None = None) -> DataFrame:
-        """Read the current version; see ``Snapshot.read``."""
-        return self.snapshot().read(partitions, like)
-
-    def overwrite(
-        self, rows: DataFrame, marks: Marks | None = None, based_on: Snapshot | None = None
-    ) -> int:
-        """Replace the whole table, columns included. Returns the number of rows written."""
-        return self.publish(self.stage(rows), None, marks, based_on)
-
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Add rows. Appends of overlapping jobs all succeed."""
-        return self.publish(self.stage(rows), (), marks)
-
-    def replace_partitions(
-        self,
-        rows: DataFrame,
-        partitions: Collection,
-        marks: Marks | None = None,
-        based_on: Snapshot | None = None,
-    ) -> int:
-        """Make ``rows`` the content of the partitions; those that get no row are emptied."""
-        return self.publish(self.stage(rows, within=partitions), partitions, marks, based_on)
-
     def stage(self, rows: DataFrame, within: Collection | None = None) -> Staged:
         """Write rows where no reader sees them yet.
 
@@ -175,49 +91,15 @@ class Table:
         try:
             counted.write.partitionBy(*self.partition_by).parquet(target.path)
             row_count = written.get["rows"]
-            folders = self._leaf_folders(target.name) if row_count else ()
-            _require_within(folders, within)
+            leaves = self._leaves(target.path) if row_count else ()
+            if within is not None and (strays := {*map(partition_of, leaves)} - _named(within)):
+                raise ValueError(f"rows lie outside the partitions to replace: {strays}")
         except Exception:
             target.discard()
             raise
-        if not folders:
+        if not leaves:
             target.discard()
-        return Staged(rows.schema.toNullable(), folders, row_count, target.discard)
-
-    def publish(
-        self,
-        staged: Staged,
-        replacing: Iterable | None,
-        marks: Marks | None = None,
-        based_on: Snapshot | None = None,
-    ) -> int:
-        """Swap staged rows in for the partitions in ``replacing``, or for everything if None.
-
-        Give ``based_on`` if the rows were computed from the table itself: the write then fails
-        rather than undo what another job has put into those partitions since. A write that would
-        change nothing leaves no trace. Returns the number of staged rows.
-        """
-        replaced = _selector(replacing)
-        while True:
-            current = self.snapshot()
-            if based_on and any(map(replaced, set(current.folders) ^ set(based_on.folders))):
-                staged.discard()
-                raise ConcurrentWriteError(f"{self.path} changed during the write; run it again")
-            kept = tuple(folder for folder in current.folders if not replaced(folder))
-            same_columns = _column_types(current.schema) == _column_types(staged.schema)
-            if kept and not same_columns:
-                staged.discard()
-                raise ValueError(f"the new rows do not have the columns of {self.path}")
-            listed = {
-                "schema": (current.schema if kept else staged.schema).jsonValue(),
-                "folders": kept + staged.folders,
-                "marks": {**current.marks, **(marks or {})},
-            }
-            same_content = (listed["folders"], listed["marks"]) == (current.folders, current.marks)
-            if same_columns and same_content:
-                return staged.row_count
-            if self.files.create_text(self._version_path(current.number + 1), json.dumps(listed)):
-                return staged.row_count
+        return Staged(rows.schema.toNullable(), target, leaves, row_count)
 
     def _spread(self, rows: DataFrame, within: Collection | None) -> DataFrame:
         """Bring each partition's rows together, splitting large ones over many tasks."""
@@ -229,59 +111,162 @@ class Table:
             return rows
         return rows.hint("rebalance", *self.partition_by)
 
-    def _leaf_folders(self, write: str) -> tuple[str, ...]:
-        folders = [write]
-        for column in self.partition_by:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in self.files.children(f"{self.data_path}/{folder}")
-                if name.startswith(f"{column}=")
-            ]
-        return tuple(folders)
-
-    def _current_number(self) -> int:
-        newest = self.files.last_child(self._versions_path, ".json")
-        if newest:
-            return int(newest.removesuffix(".json"))
-        if set(self.files.children(self.path)) - {"_data", "_versions"}:
+    def _leaves(self, root: str, wanted: set[Partition] | None = None) -> tuple[str, ...]:
+        """The endings, such as ``/_date=2024-03-01``, of the partition folders below ``root``."""
+        leaves = [""]
+        for depth, column in enumerate(self.partition_by, start=1):
+            found = ((leaf, name) for leaf in leaves for name in self.files.children(root + leaf))
+            leaves = [f"{leaf}/{name}" for leaf, name in found if name.startswith(f"{column}=")]
+            if wanted is not None:
+                starts = {partition[:depth] for partition in wanted}
+                leaves = [leaf for leaf in leaves if partition_of(leaf) in starts]
+        return tuple(leaves)
+
+    def _declared(self, like: DataFrame | None) -> StructType:
+        if self._columns is None and like is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return StructType.fromDDL(self._columns) if self._columns else like.schema
+
+    def _scan(self, schema: StructType, base: str, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*paths).select(*schema.names)
+
+
+class Table(ParquetFolder):
+    """A table that one application writes at a time.
+
+    Published files are never changed, so a stopped job leaves the table as it was and a job may
+    read the table that it replaces.
+    """
+
+    def exists(self) -> bool:
+        """Whether a write was ever published."""
+        return self._current()[0] is not None
+
+    def locations(self) -> dict[Partition, str]:
+        """The folder of each partition that holds rows."""
+        return {key: f"{self.data_path}/{name}" for key, name in self._current()[1].items()}
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return set(self._current()[1])
+
+    def intact_partitions(self, among: Iterable | None = None) -> set[Partition]:
+        """The partitions, or those ``among`` the given ones, whose folder is still on storage."""
+        places = self.locations()
+        wanted = places.keys() if among is None else places.keys() & _named(among)
+        return {key for key in wanted if self.files.children(places[key])}
+
+    def read(self, partitions: Iterable | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. Other folders are not even listed.
+
+        A table that was never written is an error, unless it or ``like`` declares the columns.
+        """
+        schema, folders = self._current()
+        wanted = folders.keys() if partitions is None else _named(partitions)
+        paths = [f"{self.data_path}/{name}" for key, name in folders.items() if key in wanted]
+        return self._scan(schema or self._declared(like), self.data_path, paths)
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace the whole table, columns included. Returns the number of rows written."""
+        return self.publish(self.stage(rows), None)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> int:
+        """Make ``rows`` the content of the partitions; those that get no row are emptied."""
+        return self.publish(self.stage(rows, within=partitions), partitions)
+
+    def publish(self, staged: Staged, replacing: Iterable | None) -> int:
+        """Point to the staged rows instead of the partitions in ``replacing``, or of all if None.
+
+        Staged rows may also open new partitions. Returns their number.
+        """
+        with _SWITCHING:
+            schema, folders = self._current()
+            replaced = folders.keys() if replacing is None else _named(replacing)
+            kept = {key: name for key, name in folders.items() if key not in replaced}
+            if kept and _column_types(schema) != _column_types(staged.schema):
+                staged.folder.discard()
+                raise ValueError(f"the new rows do not have the columns of {self.path}")
+            if strays := kept.keys() & {*map(partition_of, staged.leaves)}:
+                staged.folder.discard()
+                raise ValueError(f"rows lie outside the partitions to replace: {strays}")
+            added = [staged.folder.name + leaf for leaf in staged.leaves]
+            columns = (schema if kept else staged.schema).jsonValue()
+            self._pointer.write({"schema": columns, "folders": [*kept.values(), *added]})
+        return staged.row_count
+
+    @property
+    def _pointer(self) -> Note:
+        return Note(self.files, f"{self.path}/_current.json")
+
+    def _current(self) -> tuple[StructType | None, dict[Partition, str]]:
+        """A damaged pointer or a foreign folder raises; neither is ever taken for empty."""
+        if pointer := self._pointer.read():
+            folders = {partition_of(name): name for name in pointer["folders"]}
+            return StructType.fromJson(pointer["schema"]), folders
+        if any(not name.startswith(("_", ".")) for name in self.files.children(self.path)):
             raise OSError(f"{self.path} holds files but is not a table of this library")
-        return 0
+        return None, {}
 
-    def _version_path(self, number: int) -> str:
-        return f"{self._versions_path}/{number:010d}.json"
 
+class Log(ParquetFolder):
+    """Rows that any number of jobs add, each write to ``<partition>/write=<name>``."""
+
+    def holds(self, partitions: Iterable | None = None) -> bool:
+        """Whether any of the given partitions, or any at all, has rows."""
+        if not self.partition_by:
+            return self.files.exists(self._rows_path)
+        return bool(self._leaves(self.path, None if partitions is None else _named(partitions)))
 
-def _partition_of(folder: str) -> Partition:
+    def read(self) -> DataFrame:
+        """All rows, with the declared columns."""
+        paths = [self._rows_path] if self.holds() else []
+        return self._scan(self._declared(None), self._rows_path, paths)
+
+    def append(self, rows: DataFrame, name: str | None = None) -> int:
+        """Add rows. Under a ``name``, adding the same rows again changes nothing."""
+        return self.publish(self.stage(rows), name=name)
+
+    def publish(self, staged: Staged, replacing: Iterable = (), name: str | None = None) -> int:
+        """Move staged rows in, and set aside what the partitions in ``replacing`` held.
+
+        Returns the number of staged rows.
+        """
+        with staged.folder as folder:
+            if _column_types(self._declared(None)) != _column_types(staged.schema):
+                raise ValueError(f"the new rows do not have the columns of {self.path}")
+            replaced = _named(replacing)
+            for leaf in self._leaves(self.path, replaced) if replaced else ():
+                self.files.move(self.path + leaf, f"{self.path}/_superseded/{folder.name}{leaf}")
+            write = f"write={name}" if name else folder.name
+            for leaf in staged.leaves:
+                if not self.files.exists(target := f"{self._rows_path}{leaf}/{write}"):
+                    self.files.move(folder.path + leaf, target)
+        return staged.row_count
+
+    @property
+    def _rows_path(self) -> str:
+        return self.path if self.partition_by else f"{self.path}/rows"
+
+
+def partition_of(folder: str) -> Partition:
+    """The values in the levels after the first of a path such as ``write=w1/_date=2024-03-01``."""
     values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
     return tuple(None if value == NULL_PARTITION else value for value in values)
 
 
-def _as_partition(values: Any) -> Partition:
-    """A caller's name for a partition, with its values spelled as Spark spells them in a path."""
+def _named(partitions: Iterable) -> set[Partition]:
+    """A caller's names for partitions, with the values spelled as Spark spells them in a path."""
 
     def text(value: Any) -> str | None:
         if isinstance(value, bool):
             return str(value).lower()
         return None if value is None or value == "" else str(value)
 
-    return tuple(map(text, values if isinstance(values, tuple) else (values,)))
-
-
-def _selector(partitions: Iterable | None) -> Callable[[str], bool]:
-    """A test for the folders of the given partitions; None selects every folder."""
-    if partitions is None:
-        return lambda folder: True
-    wanted = set(map(_as_partition, partitions))
-    return lambda folder: _partition_of(folder) in wanted
-
-
-def _require_within(folders: Iterable[str], partitions: Iterable | None) -> None:
-    inside = _selector(partitions)
-    strays = [_partition_of(folder) for folder in folders if not inside(folder)]
-    if strays:
-        raise ValueError(f"rows lie outside the partitions to replace: {strays}")
+    return {tuple(map(text, key if isinstance(key, tuple) else (key,))) for key in partitions}
 
 
-def _column_types(schema: StructType | None) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema or ()}
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}

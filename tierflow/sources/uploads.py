@@ -18,6 +18,7 @@ from tierflow.sources.filesystem import arrow_uri
 
 # Uploads that agree in these columns go to the same path.
 FILE_KEY = ("source", "_date", "file_name")
+BROADCAST_PATHS = 200_000
 
 
 def standing_files(uploads: DataFrame) -> DataFrame:
@@ -25,6 +26,26 @@ def standing_files(uploads: DataFrame) -> DataFrame:
     return latest_per_key(uploads, FILE_KEY, ["file_id"], uploads=F.count("*"))
 
 
+def newest_uploads(uploads: DataFrame, logged: DataFrame) -> DataFrame:
+    """Like ``standing_files``, and without the uploads that are older than a ``logged`` one.
+
+    The few paths with rival uploads are found from the key columns. Unless they are more than
+    ``BROADCAST_PATHS``, the contents then need no shuffle.
+    """
+    key, file_id = list(FILE_KEY), F.col("file_id")
+    offered = uploads.groupBy(key).agg(F.max(file_id), F.count("*")).toDF(*key, "newest", "uploads")
+    held = logged.groupBy(key).agg(F.max(file_id).alias("held"))
+    rivals = (
+        offered.join(held, key, "left")
+        .where("uploads > 1 OR held > newest")
+        .select(*key, "uploads", F.greatest("newest", "held").alias("newest"))
+    )
+    if rivals.count() <= BROADCAST_PATHS:
+        rivals = F.broadcast(rivals)
+    standing = uploads.join(rivals, key, "left").where(file_id == F.coalesce("newest", file_id))
+    return standing.select(*uploads.columns, F.coalesce("uploads", F.lit(1)).alias("uploads"))
+
+
 def readable_name(name: Column) -> Column:
     """Percent-encode what hides a file from Spark's readers: colons and a leading ``_`` or dot."""
     for pattern, code in (("%", "%25"), (":", "%3A"), (r"\A_", "%5F"), (r"\A\.", "%2E")):

@@ -1,20 +1,17 @@
 """Row-level changes to tables, each rewriting no more partitions than it must."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tierflow.sources.table import ConcurrentWriteError, Marks, Partition, Table
+from tierflow.sources.table import Partition, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # A batch of up to this many rows has its keys broadcast, as hashes of eight bytes each.
 BROADCAST_KEYS = 1_000_000
 
-_REWRITE_ATTEMPTS = 5
-_SOURCE_VERSION = "source version"
-
 
 def partitions_of(table: Table, rows: DataFrame) -> dict[Partition, int]:
     """The table's partitions into which the rows fall, each with its number of them."""
@@ -23,42 +20,39 @@ def partitions_of(table: Table, rows: DataFrame) -> dict[Partition, int]:
     return {tuple(partition): count for *partition, count in texts.collect()}
 
 
-def rewrite(table: Table, change: Transform, like: DataFrame) -> int:
-    """Replace a table by ``change`` of its rows, starting over if another job got in between.
-
-    A table that does not exist yet starts empty with the columns of ``like``.
-    """
-    attempts_left = _REWRITE_ATTEMPTS
-    while True:
-        stored = table.snapshot()
-        try:
-            return table.overwrite(change(stored.read(like=like)), based_on=stored)
-        except ConcurrentWriteError:
-            attempts_left -= 1
-            if attempts_left == 0:
-                raise
-
-
 def replace_where(table: Table, batch: DataFrame, condition: Column) -> None:
     """Remove the rows for which the condition is true and insert the batch, in one step.
 
-    The condition need not follow the partitions; only those with a matching row are rewritten.
-    A batch row outside the condition fails the write and leaves the table as it was.
+    The condition need not follow the partitions; only those with a matching or a new row are
+    rewritten. A batch row outside the condition fails the write and leaves the table as it was.
     """
-    stored = table.snapshot()
     touched = None
     if table.partition_by:
-        touched = partitions_of(table, stored.read(like=batch).where(condition))
+        matching = table.read(like=batch).where(condition)
+        touched = partitions_of(table, matching.unionByName(batch))
     outside = ~F.coalesce(condition, F.lit(False))
     rows = batch.withColumn("_stray", outside).unionByName(
-        stored.read(touched, like=batch).where(outside).withColumn("_stray", F.lit(False))
+        table.read(touched, like=batch).where(outside).withColumn("_stray", F.lit(False))
     )
     checked = Observation()
     staged = table.stage(rows.observe(checked, F.count_if("_stray").alias("strays")).drop("_stray"))
     if staged.row_count and checked.get["strays"]:
-        staged.discard()
+        staged.folder.discard()
         raise ValueError(f"{checked.get['strays']} batch rows lie outside the replaced condition")
-    table.publish(staged, touched, based_on=stored)
+    table.publish(staged, touched)
+
+
+def by_keys_of(
+    rows: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int, how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose key has the hash of a batch row's; with ``left_anti``, all others.
+
+    Hashes match null keys too. A collision only lets an unrelated key through, with all its rows.
+    """
+    key_hash = F.xxhash64(*key)
+    keys = batch.select(key_hash.alias("_key"))
+    keys = F.broadcast(keys) if batch_rows <= BROADCAST_KEYS else keys.distinct()
+    return rows.join(keys, key_hash == F.col("_key"), how)
 
 
 def merge_into(
@@ -66,47 +60,22 @@ def merge_into(
     batch: DataFrame,
     key: Sequence[str],
     combine: Transform,
-    marks: Marks | None = None,
+    elsewhere: Collection[Partition] = (),
 ) -> set[Partition]:
     """Upsert into a partitioned table; ``combine`` reduces old and new rows to one per key.
 
-    Only the partitions of the batch and of its keys' stored rows are rewritten, and those are
-    returned. Where a key can move between partitions, a scan of the key columns alone finds it.
+    Where a key can move between partitions, ``elsewhere`` names those in which the batch's keys
+    may be stored. Only they and the batch's own are opened and rewritten, and they are returned.
     With a small batch, the stored rows of other keys are copied without being combined. The batch
     is read several times.
     """
-    stored, sizes = table.snapshot(), partitions_of(table, batch)
-    is_small = sum(sizes.values()) <= BROADCAST_KEYS
-    # Hashes match null keys too, and a collision only sends a row through combine by itself.
-    key_hash = F.xxhash64(*key)
-    keys = batch.select(key_hash.alias("_key"))
-    keys = F.broadcast(keys) if is_small else keys.distinct()
-
-    def against_batch(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(keys, key_hash == F.col("_key"), how)
-
-    touched, others = set(sizes), stored.partitions() - set(sizes)
-    if touched and others and not set(table.partition_by) <= set(key):
-        touched.update(partitions_of(table, against_batch(stored.read(others), "left_semi")))
-    old = stored.read(touched, like=batch)
-    if is_small and touched & stored.partitions():
-        combined = combine(against_batch(old, "left_semi").unionByName(batch))
-        merged = against_batch(old, "left_anti").unionByName(combined)
+    sizes = partitions_of(table, batch)
+    touched, size = {*sizes, *elsewhere}, sum(sizes.values())
+    old = table.read(touched, like=batch)
+    if size <= BROADCAST_KEYS and touched & table.partitions():
+        combined = combine(by_keys_of(old, batch, key, size).unionByName(batch))
+        merged = by_keys_of(old, batch, key, size, "left_anti").unionByName(combined)
     else:
         merged = combine(old.unionByName(batch))
-    table.replace_partitions(merged, touched, marks, based_on=stored)
+    table.replace_partitions(merged, touched)
     return touched
-
-
-def refresh_partitions(target: Table, source: Table, derive: Transform) -> None:
-    """Recompute the partitions of ``target`` whose namesakes in ``source`` changed since last time.
-
-    The target remembers which source version it reflects, so a refresh that was cut short is
-    made up for by the next one.
-    """
-    current = source.snapshot()
-    reflected = source.snapshot(target.snapshot().marks.get(_SOURCE_VERSION, 0))
-    if current.number > reflected.number:
-        changed = current.changed_since(reflected)
-        rows = derive(current.read(changed))
-        target.replace_partitions(rows, changed, {_SOURCE_VERSION: current.number})

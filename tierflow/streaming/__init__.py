@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as data arrives.
 
-Most of them must take in a record however late it is, so no watermark could ever bound a state
-store. Their state lives in partitioned tables instead: a batch is reduced to one row per key and
-merged into just the partitions that it touches. Every write is either idempotent or published
-together with the batch's number, so a batch that is replayed after a failure counts once.
+They take in a record however late it is, so none has a watermark. Rows live in partitioned tables:
+a batch is reduced to one row per key and merged into just the partitions that it touches. Where a
+key can move, Spark's state store remembers its partitions, so a batch never searches the table.
+Every write is idempotent, so a batch that is replayed after a failure counts once.
 """

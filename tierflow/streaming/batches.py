@@ -1,48 +1,59 @@
 """Running a function on each micro-batch, with what it needs to write exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierflow.lake import Lake
-from tierflow.sources.table import Marks, Table
+from tierflow.session import cached
+from tierflow.sources.table import Log, Partition, Table
+
+# Spark's file streams skip files that are a week older than the newest, such as restored ones.
+ANY_FILE_AGE = {"maxFileAge": "1000000d"}
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a restart the same rows come again under the same number."""
+    """One micro-batch. After a restart the same rows come again under the same name."""
 
     rows: DataFrame
-    stream_id: str
-    number: int
+    name: str
 
-    @property
-    def marks(self) -> Marks:
-        """Publish these with a write to record that the table has this batch."""
-        return {self._mark: self.number}
+    def append_once(self, log: Log, rows: DataFrame) -> None:
+        """Append rows derived from this batch, unless the log already has them."""
+        log.append(rows, self.name)
 
-    def is_new_to(self, table: Table) -> bool:
-        """False if the table got this batch before the stream was stopped."""
-        return table.snapshot().marks.get(self._mark, -1) < self.number
 
-    def append_once(self, table: Table, rows: DataFrame) -> None:
-        """Append rows derived from this batch, unless the table already has them."""
-        if self.is_new_to(table):
-            table.append(rows, self.marks)
+def read_inbox(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
+    """The stream of the Parquet files that arrive in a folder or below it."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **ANY_FILE_AGE)
+    return reader.parquet(folder)
 
-    @property
-    def _mark(self) -> str:
-        return f"stream {self.stream_id}"
 
+def remembering_days(stream: DataFrame, key: Column, day: Column) -> DataFrame:
+    """The stream, and in each batch also every ``day`` on which one of its keys was ever seen.
 
-def read_inbox(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
-    """The stream of the Parquet files that arrive in a folder or below it."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    The state store holds a hash and a few dates per key. ``rows_and_days`` takes a batch apart.
+    """
+    seen = stream.where(key.isNotNull()).groupBy(F.xxhash64(key))
+    days = seen.agg(F.collect_set(day).alias("_days")).select("_days")
+    return stream.unionByName(days, allowMissingColumns=True)
+
+
+@contextmanager
+def rows_and_days(batch: Batch) -> Iterator[tuple[DataFrame, set[Partition]]]:
+    """The rows of a batch from ``remembering_days``, and the days of their keys as partitions."""
+    with cached(batch.rows) as both:
+        days = both.select(F.explode("_days").alias("day")).distinct()
+        named = {tuple(row) for row in days.select(F.col("day").cast("string")).collect()}
+        yield both.where("_days IS NULL").drop("_days"), named
 
 
 def for_each_batch(
@@ -56,7 +67,7 @@ def for_each_batch(
     def run(rows: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, so a stream that starts over is a new writer.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, stream_id or checkpoint, number))
+        handle(Batch(rows, f"batch-{number}-of-{stream_id}"))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(run).trigger(**trigger)

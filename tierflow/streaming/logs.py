@@ -1,6 +1,6 @@
 """Monitoring tables that follow the scheduler, storage and application logs."""
 
-from functools import partial
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,18 +10,16 @@ from tierflow.functions.times import SECOND, elapsed, hour_start, utc_day
 from tierflow.lake import Lake
 from tierflow.monitoring.runs import CANCELLED, FAILED, STARTED, SUCCEEDED, count_status
 from tierflow.monitoring.storage import SILENCE_HOURS, bronze_writes
-from tierflow.monitoring.traces import busy_windows, failed_executions
-from tierflow.operators.latest import latest_per_key
+from tierflow.monitoring.traces import busy_windows, failures_per_minute
 from tierflow.operators.silences import hourly_spans, merge_spans, silences_between
 from tierflow.session import cached
-from tierflow.sources.writes import merge_into, refresh_partitions
-from tierflow.streaming.batches import Batch, LiveTable
+from tierflow.sources.filesystem import Note
+from tierflow.sources.writes import merge_into
+from tierflow.streaming.batches import Batch, LiveTable, remembering_days, rows_and_days
 
 # The time that a load is allowed to take.
 RUN_LIMIT_SECONDS = 3600
 
-_LOG_END = "log end"
-
 
 class HourlySuccess(LiveTable):
     """Successes and failures per job and hour, counting a redelivered event once.
@@ -43,8 +41,8 @@ class HourlySuccess(LiveTable):
             utc_day(F.col("time_generated")).alias("day"),
         )
         with cached(events):
-            merge_into(self._events, events, events.columns, lambda rows: rows.distinct())
-        refresh_partitions(self.table, self._events, _success_by_hour)
+            days = merge_into(self._events, events, events.columns, lambda rows: rows.distinct())
+        self.table.replace_partitions(_success_by_hour(self._events.read(days)), days)
 
 
 class RunOutcomes(LiveTable):
@@ -54,6 +52,10 @@ class RunOutcomes(LiveTable):
         super().__init__(lake, "live_runs", ["first_day"])
         self._limit_seconds = limit_seconds
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        day = utc_day(F.col("time_generated"))
+        return super().start(remembering_days(stream, F.struct("run_id"), day), every)
+
     def read(self) -> DataFrame:
         duration = elapsed(F.col("started_at"), F.col("ended_at"), SECOND)
         return self.table.read().select(
@@ -64,16 +66,16 @@ class RunOutcomes(LiveTable):
 
     def apply(self, batch: Batch) -> None:
         status, time = F.col("status"), F.col("time_generated")
-        events = batch.rows.select(
-            "run_id",
-            "job_name",
-            F.when(status == STARTED, time).alias("started_at"),
-            F.when(status.isin(SUCCEEDED, FAILED, CANCELLED), time).alias("ended_at"),
-            status.alias("outcome"),
-            utc_day(time).alias("first_day"),
-        )
-        with cached(_earliest_events(events)) as runs:
-            merge_into(self.table, runs, ["run_id"], _earliest_events)
+        with rows_and_days(batch) as (rows, days):
+            events = rows.select(
+                "run_id",
+                "job_name",
+                F.when(status == STARTED, time).alias("started_at"),
+                F.when(status.isin(SUCCEEDED, FAILED, CANCELLED), time).alias("ended_at"),
+                status.alias("outcome"),
+                utc_day(time).alias("first_day"),
+            )
+            merge_into(self.table, events, ["run_id"], _earliest_events, elsewhere=days)
 
 
 class SourceSilences(LiveTable):
@@ -86,15 +88,16 @@ class SourceSilences(LiveTable):
     def __init__(self, lake: Lake, hours: int = SILENCE_HOURS):
         super().__init__(lake, "live_silences")
         self._activity = self._state("activity")
+        self._log_end = Note(self._activity.files, f"{self._home}/log_end.json")
         self._hours = hours
 
     def apply(self, batch: Batch) -> None:
-        stored = self._activity.snapshot()
         latest = F.unix_micros(F.max("time_generated"))
-        (log_end,) = batch.rows.agg(F.greatest(latest, F.lit(stored.marks.get(_LOG_END)))).first()
+        (log_end,) = batch.rows.agg(F.greatest(latest, F.lit(self._log_end.read()))).first()
         spans = hourly_spans(bronze_writes(batch.rows), "source", "time_generated")
-        merged = merge_spans(stored.read(like=spans).unionByName(spans), "source", self._hours)
-        self._activity.overwrite(merged, {_LOG_END: log_end}, based_on=stored)
+        known = self._activity.read(like=spans).unionByName(spans)
+        self._activity.overwrite(merge_spans(known, "source", self._hours))
+        self._log_end.write(log_end)
         now = F.timestamp_micros(F.lit(log_end).cast("bigint"))
         self.table.overwrite(silences_between(self._activity.read(), "source", self._hours, now))
 
@@ -102,27 +105,30 @@ class SourceSilences(LiveTable):
 class FailureBursts(LiveTable):
     """The sliding windows in which an ingestion app has failed more than ``limit`` times.
 
-    An alert is of no use long after the fact, so this job does count in Spark's state store and
-    lets a watermark close windows that are ``patience`` older than the newest failure.
+    Each batch's failures are kept per app and minute, by day. The windows that start on those
+    days, or reach into them from the day before, are counted again, however late the batch is.
     """
 
-    def __init__(self, lake: Lake, limit: int = 10, minutes: int = 5, patience: str = "6 hours"):
+    def __init__(self, lake: Lake, limit: int = 10, minutes: int = 5):
+        if minutes > 24 * 60:
+            raise ValueError("a window can be one day long at most")
         super().__init__(lake, "live_failure_bursts", ["day"], tiny_partitions=True)
-        self._limit, self._minutes, self._patience = limit, minutes, patience
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        failures = failed_executions(stream).withColumn("failures", F.lit(1))
-        awaited = failures.withWatermark("time_generated", self._patience)
-        return super().start(busy_windows(awaited, self._limit, self._minutes), every)
+        self._failures = self._state("failures", ["day"])
+        self._limit, self._minutes = limit, minutes
 
     def read(self) -> DataFrame:
         return self.table.read().drop("day")
 
     def apply(self, batch: Batch) -> None:
-        key = ["resource_name", "window_start", "window_end", "day"]
-        highest_count = partial(latest_per_key, key=key, order=["failures"])
-        with cached(batch.rows.withColumn("day", utc_day(F.col("window_start")))) as windows:
-            merge_into(self.table, windows, key, highest_count)
+        filed = {"day": utc_day(F.col("time_generated")), "batch": F.lit(batch.name)}
+        with cached(failures_per_minute(batch.rows).withColumns(filed)) as counts:
+            touched = merge_into(self._failures, counts, ["batch"], lambda rows: rows.distinct())
+        days = {date.fromisoformat(day) for (day,) in touched if day}
+        starts = [*days | {day - timedelta(1) for day in days}]
+        failures = self._failures.read([*starts, *(day + timedelta(1) for day in days)])
+        windows = busy_windows(failures, self._limit, self._minutes)
+        dated = windows.withColumn("day", utc_day(F.col("window_start")))
+        self.table.replace_partitions(dated.where(F.col("day").isin(starts)), starts)
 
 
 def _success_by_hour(events: DataFrame) -> DataFrame:

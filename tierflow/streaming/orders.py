@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.feeds import SALES
 from tierflow.functions.money import money_sum
@@ -15,17 +16,19 @@ from tierflow.functions.times import utc_day
 from tierflow.lake import Lake
 from tierflow.marts.inputs import CUSTOMER_ATTRIBUTES, CUSTOMER_KEY
 from tierflow.marts.tables import DIM_CUSTOMER
-from tierflow.operators.dimensions import rebuild_history
+from tierflow.operators.dimensions import OPEN_END, rebuild_history
 from tierflow.operators.latest import latest_per_key
 from tierflow.operators.quarantine import quarantine_rows
 from tierflow.operators.refine import assess
 from tierflow.operators.validation import accepted
 from tierflow.session import cached, in_parallel
-from tierflow.sources.table import Partition, Table
-from tierflow.sources.writes import merge_into, refresh_partitions
-from tierflow.streaming.batches import Batch, LiveTable
+from tierflow.sources.table import Log, Partition
+from tierflow.sources.writes import by_keys_of, merge_into, partitions_of
+from tierflow.streaming.batches import Batch, LiveTable, remembering_days, rows_and_days
 
 _NEWEST = ("_date", "ingested_at", "_id")
+_CLEANED_TYPES = {**SALES.fields, **dict.fromkeys(SALES.times, "timestamp")}
+_USABLE_COLUMNS = ", ".join([*map(" ".join, _CLEANED_TYPES.items()), "_id bigint, _date date"])
 
 
 class LatestOrders(LiveTable):
@@ -34,71 +37,98 @@ class LatestOrders(LiveTable):
     def __init__(self, lake: Lake):
         super().__init__(lake, "live_orders", ["_date"])
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        usable_order = F.when(F.isnull("_rule_name"), F.col("order_id"))
+        assessed = assess(stream, SALES).drop("_arrival", "_bronze_flags")
+        return super().start(remembering_days(assessed, usable_order, F.col("_date")), every)
+
     def read(self) -> DataFrame:
         return self.table.read().select(*SALES.fields, "_date", "versions")
 
     def apply(self, batch: Batch) -> None:
-        with cached(assess(batch.rows, SALES), eager=True) as assessed:
+        with rows_and_days(batch) as (assessed, days):
             unusable = quarantine_rows(assessed, f"{SALES.name}_stream")
             in_parallel(
                 self.lake.spark,
                 lambda: batch.append_once(self.lake.quarantine, unusable),
-                lambda: self._upsert(batch, accepted(assessed)),
+                lambda: self._upsert(accepted(assessed), days, batch.name),
             )
 
-    def _upsert(self, batch: Batch, usable: DataFrame) -> None:
+    def _upsert(self, usable: DataFrame, days: set[Partition], batch_name: str) -> None:
+        # A row names the last batch that it has counted, so a replayed batch adds nothing.
+        counted = F.max(F.when(F.col("_batch") == batch_name, F.col("versions")))
+
         def latest(rows: DataFrame) -> DataFrame:
-            return latest_per_key(rows, SALES.key, _NEWEST, versions=F.sum("versions"))
+            versions = F.coalesce(counted, F.sum("versions"))
+            winners = latest_per_key(rows, SALES.key, _NEWEST, versions=versions)
+            return winners.withColumn("_batch", F.lit(batch_name))
 
-        if batch.is_new_to(self.table):
-            one = F.lit(1).cast("bigint").alias("versions")
-            versions = usable.select(*SALES.fields, "_id", "_date", one)
-            merge_into(self.table, versions, SALES.key, latest, batch.marks)
+        uncounted = {"versions": F.lit(1).cast("bigint"), "_batch": F.lit("")}
+        versions = usable.select(*SALES.fields, "_id", "_date").withColumns(uncounted)
+        merge_into(self.table, versions, SALES.key, latest, elsewhere=days)
 
 
 class DailyRevenue(LiveTable):
     """Revenue per order day, each order counted once by its latest version.
 
     The standing version of each order is kept by order day. A correction replaces it there, also
-    across days, and only the days that changed are summed again. Records that come after the
-    restatement window go to ``too_late`` and change nothing.
+    across days, and only the days of the batch's orders are summed again. Records that come after
+    the restatement window go to ``too_late`` and change nothing.
     """
 
     def __init__(self, lake: Lake, window_days: int = SALES.restatement_days):
         super().__init__(lake, "live_revenue", ["order_date"], tiny_partitions=True)
-        self.too_late = Table(lake.spark, lake.path("quarantine", "too_late_orders"))
+        late_path = lake.path("quarantine", "too_late_orders")
+        self.too_late = Log(lake.spark, late_path, columns=_USABLE_COLUMNS)
         self._orders = self._state("orders", ["order_date"])
-        self._window_days = window_days
+        self._day = utc_day(F.col("order_date"))
+        self._in_time = F.datediff("_date", self._day) < window_days
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        counted_order = F.when(self._in_time, F.col("order_id"))
+        return super().start(remembering_days(_usable(stream), counted_order, self._day), every)
 
     def apply(self, batch: Batch) -> None:
-        in_time = F.datediff("_date", utc_day(F.col("order_date"))) < self._window_days
-        with cached(_usable(batch.rows), eager=True) as usable:
+        with rows_and_days(batch) as (usable, days):
+            too_late = usable.where(~self._in_time).hint("rebalance")
             in_parallel(
                 self.lake.spark,
-                lambda: batch.append_once(self.too_late, usable.where(~in_time).hint("rebalance")),
-                lambda: self._restate(usable.where(in_time)),
+                lambda: batch.append_once(self.too_late, too_late),
+                lambda: self._restate(usable.where(self._in_time), days),
             )
 
-    def _restate(self, records: DataFrame) -> None:
-        day = utc_day(F.col("order_date")).alias("order_date")
+    def _restate(self, records: DataFrame, days: set[Partition]) -> None:
+        def latest(rows: DataFrame) -> DataFrame:
+            return latest_per_key(rows, SALES.key, _NEWEST)
+
+        day = self._day.alias("order_date")
         versions = records.select("order_id", "customer_id", "amount", day, *_NEWEST)
-        merge_into(
-            self._orders, versions, SALES.key, lambda rows: latest_per_key(rows, SALES.key, _NEWEST)
-        )
-        refresh_partitions(self.table, self._orders, _revenue_by_day)
+        merge_into(self._orders, versions, SALES.key, latest, elsewhere=days)
+        self.table.replace_partitions(_revenue_by_day(self._orders.read(days)), days)
 
 
 class CustomerHistory(LiveTable):
     """The versioned customer dimension, repaired whenever a record arrives out of order.
 
     Versions alone cannot be repaired, as they forget the days on which nothing changed. So each
-    customer's status per day is kept too. A batch rebuilds the versions from its earliest day on,
-    and the table is partitioned by ``valid_to`` so that older ones are not even read.
+    customer's status per day is kept too. A batch rebuilds only its own customers, from its
+    earliest day on, and rewrites only the partitions in which a row has changed. Closed versions
+    are partitioned by ``valid_to``, and the open ones into ``buckets`` of customers.
     """
 
-    def __init__(self, lake: Lake):
-        super().__init__(lake, "live_dim_customer", ["valid_to"], columns=DIM_CUSTOMER.columns)
+    def __init__(self, lake: Lake, buckets: int = 16):
+        columns = f"{DIM_CUSTOMER.columns}, bucket int"
+        super().__init__(lake, "live_dim_customer", ["valid_to", "bucket"], columns=columns)
         self._statuses = self._state("statuses", ["_date"])
+        self._bucket = F.pmod(F.hash(*CUSTOMER_KEY), F.lit(buckets))
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        usable = _usable(stream).dropna(subset=list(CUSTOMER_KEY))
+        seen = usable.select(*CUSTOMER_KEY, F.col("status").alias("last_known_status"), *_NEWEST)
+        return super().start(remembering_days(seen, F.col("customer_id"), F.col("_date")), every)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("bucket")
 
     def apply(self, batch: Batch) -> None:
         customer_day = [*CUSTOMER_KEY, "_date"]
@@ -106,25 +136,30 @@ class CustomerHistory(LiveTable):
         def latest(rows: DataFrame) -> DataFrame:
             return latest_per_key(rows, customer_day, _NEWEST)
 
-        usable = _usable(batch.rows).dropna(subset=list(CUSTOMER_KEY))
-        seen = usable.select(*CUSTOMER_KEY, F.col("status").alias("last_known_status"), *_NEWEST)
-        with cached(latest(seen)) as statuses:
-            days = merge_into(self._statuses, statuses, customer_day, latest)
-        if days:
-            self._rebuild(since=min(days))
-
-    def _rebuild(self, since: Partition) -> None:
-        stored, statuses = self.table.snapshot(), self._statuses.snapshot()
-        outdated = [end for end in stored.partitions() if end >= since]
-        versions = rebuild_history(
-            stored.read(outdated),
-            statuses.read(day for day in statuses.partitions() if day >= since),
-            CUSTOMER_KEY,
-            CUSTOMER_ATTRIBUTES,
-            F.col("_date"),
-            date.fromisoformat(*since),
-        )
-        self.table.publish(self.table.stage(versions), outdated, based_on=stored)
+        with rows_and_days(batch) as (seen, known_days):
+            if days := merge_into(self._statuses, seen, customer_day, latest):
+                self._rebuild(seen, sorted(day for day in known_days if day >= min(days)))
+
+    def _rebuild(self, seen: DataFrame, days: list[Partition]) -> None:
+        """``days`` are those with a status of a seen customer, from the batch's earliest on."""
+        sizes = dict(seen.groupBy(self._bucket).count().collect())
+
+        def of_seen(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return by_keys_of(rows, seen, CUSTOMER_KEY, sum(sizes.values()), how)
+
+        homes = [(day, 0) for (day,) in days] + [(OPEN_END, bucket) for bucket in sizes]
+        old = of_seen(self.table.read(homes))
+        statuses, since = of_seen(self._statuses.read(days)), date.fromisoformat(*days[0])
+        key, tracked = CUSTOMER_KEY, CUSTOMER_ATTRIBUTES
+        rebuilt = rebuild_history(old, statuses, key, tracked, F.col("_date"), since)
+        bucket = F.when(F.col("is_current"), self._bucket).otherwise(0)
+        with cached(rebuilt.withColumn("bucket", bucket)) as new:
+            on_one_side = old.unionByName(new).groupBy(*old.columns).count().where("count = 1")
+            changed = partitions_of(self.table, on_one_side)
+            names = [" ".join(partition) for partition in changed]
+            due = new.where(F.concat_ws(" ", *self.table.partition_by).isin(names))
+            others = of_seen(self.table.read(changed), "left_anti")
+            self.table.replace_partitions(others.unionByName(due), changed)
 
 
 def _usable(records: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ DELIVERIES = 3
 
 
 def with_delivery(rows: DataFrame, order: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Add ``delivery``, from 0, which cuts the range of a number or time into equal parts."""
-    position = F.col(order).cast("double")
+    """Add ``delivery``, from 0, which cuts the range of an SQL number or time into equal parts."""
+    position = F.expr(order).cast("double")
     low, high = rows.agg(F.min(position), F.max(position)).first()
     if low == high:
         return rows.withColumn("delivery", F.lit(0))

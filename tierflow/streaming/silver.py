@@ -18,12 +18,12 @@ from tierflow.operators.refine import (
     refine,
 )
 from tierflow.plans.run import Run
-from tierflow.session import LISTING_TASKS, cached, in_parallel, sibling_session, task_count
-from tierflow.sources.bronze import parse_lines
-from tierflow.sources.lines import lines_of_splits, reader_options
+from tierflow.session import LISTING_TASKS, cached, in_parallel, task_count
+from tierflow.sources.bronze import has_format, parse_lines
+from tierflow.sources.lines import lines_of_splits, reader_options, split_by_split
 from tierflow.sources.table import Table
-from tierflow.sources.writes import merge_into, refresh_partitions
-from tierflow.streaming.batches import Batch, for_each_batch
+from tierflow.sources.writes import merge_into
+from tierflow.streaming.batches import ANY_FILE_AGE, Batch, for_each_batch
 
 
 def promote_files(lake: Lake, source: str | Feed, every: str | None = None) -> StreamingQuery:
@@ -35,18 +35,23 @@ def promote_files(lake: Lake, source: str | Feed, every: str | None = None) -> S
     Like any file stream this reads a path once. If a file was overwritten, load its day in batch
     once that day gets no more files; until then the stream's own versions would replace the load's.
     """
-    feed = find_feed(source)
+    feed, tasks = find_feed(source), task_count(lake.spark)
     home = lake.path("silver", "_streams", feed.name)
     winners = Table(lake.spark, f"{home}/winners", ["_date"])
     key, latest = [*feed.key, "_date"], partial(deduplicate, feed=feed)
 
     def update_silver(refined: DataFrame) -> None:
         columns = [*feed.fields, "_date", "_arrival", "_rule_name", "_dq_flags"]
-        merge_into(winners, contenders(refined).select(*columns), key, latest)
-        refresh_partitions(lake.silver(feed.name), winners, lambda rows: as_silver(rows, feed))
+        days = merge_into(winners, contenders(refined).select(*columns), key, latest)
+        lake.silver(feed.name).replace_partitions(as_silver(winners.read(days), feed), days)
 
     def handle(batch: Batch) -> None:
-        records = parse_lines(lake, feed, lines_of_splits(batch.rows))
+        with cached(lines_of_splits(batch.rows).coalesce(tasks)) as lines:
+            is_csv = has_format("csv")
+            by_format = {"ndjson": lines.where(~is_csv), "csv": lines.where(is_csv)}
+            promote(batch, parse_lines(lake, feed, by_format))
+
+    def promote(batch: Batch, records: DataFrame) -> None:
         with cached(refine(records, feed), eager=True) as refined:
             results = Run().stamp(load_outcomes(load_counts(refined, feed), feed))
             in_parallel(
@@ -57,8 +62,6 @@ def promote_files(lake: Lake, source: str | Feed, every: str | None = None) -> S
             )
 
     day_folders = lake.path("bronze", feed.name, "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]")
-    tasks = task_count(lake.spark)
-    reader = sibling_session(lake.spark, {LISTING_TASKS: str(tasks)}).readStream
-    text = reader.options(**reader_options(feed.file_formats)).text(day_folders)
-    lines = text.select("value", "_metadata").coalesce(tasks)
-    return for_each_batch(lines, handle, f"{home}/checkpoint", every)
+    reader = split_by_split(lake.spark, {LISTING_TASKS: str(tasks)}).readStream
+    text = reader.options(**reader_options(feed.file_formats), **ANY_FILE_AGE).text(day_folders)
+    return for_each_batch(text.select("value", "_metadata"), handle, f"{home}/checkpoint", every)

@@ -29,6 +29,7 @@ URL_RULES = (
     UrlRule(BLOCK, "example.com", "/de/"),
     UrlRule(ALLOW, "org", "/fr/"),
 )
+SHARDS = 24
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -96,10 +97,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have with one more.
 
-    Its size is that of its text in UTF-8 and of an eight-byte id.
+    The shards fill two regions, so one more opens a third and takes rows only into itself. A
+    document's size is that of its text in UTF-8 and of an eight-byte id.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     records = read_table(spark, data_dir, "documents").select(
@@ -108,8 +110,8 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 24) -> D
         F.crc32(data).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    grown = sharding.shard_of(F.col("doc_id"), sharding.regular_layout(shards + 1))
-    placed = sharding.assign(records, sharding.regular_layout(shards))
+    grown = sharding.shard_of(F.col("doc_id"), sharding.regular_layout(SHARDS + 1))
+    placed = sharding.assign(records, sharding.regular_layout(SHARDS))
     return placed.withColumn("grown_shard", grown)
 
 

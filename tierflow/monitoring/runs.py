@@ -80,37 +80,37 @@ def incidents(run_log: DataFrame) -> DataFrame:
     """Each stretch of a job's failures, with the first later success, which ends it.
 
     ``recovered_at`` and ``minutes_down`` are null while the incident lasts. The success is looked
-    for among the job's results of the same hour and then among one row for each later hour, so
-    no window holds a job's whole log.
+    for among the job's results of the same minute and then among one row for each later minute,
+    so a busy job's log is spread over all tasks.
     """
     time, failed = F.col("time_generated"), F.col("status") == FAILED
     results = (
         run_log.where(F.col("status").isin(SUCCEEDED, FAILED))
         .select("job_name", "run_id", "status", time)
         .distinct()
-        .withColumn("hour", floor_units(time, HOUR))
+        .withColumn("minute", floor_units(time, MINUTE))
     )
     # Newest first, and a failure before a success of the same instant, which does not end it.
-    rest_of_hour = Window.partitionBy("job_name", "hour").orderBy(time.desc(), failed.desc())
+    rest_of_minute = Window.partitionBy("job_name", "minute").orderBy(time.desc(), failed.desc())
     success = F.when(~failed, time)
     stretches = (
-        results.withColumn("next_success", F.min(success).over(rest_of_hour))
-        .groupBy("job_name", "hour", "next_success")
+        results.withColumn("next_success", F.min(success).over(rest_of_minute))
+        .groupBy("job_name", "minute", "next_success")
         .agg(F.min(F.when(failed, time)).alias("started_at"), F.count_if(failed).alias("failures"))
     )
-    later_hours = (
+    later_minutes = (
         Window.partitionBy("job_name")
-        .orderBy(F.desc("hour"))
+        .orderBy(F.desc("minute"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    hours = (
-        stretches.groupBy("job_name", "hour")
+    minutes = (
+        stretches.groupBy("job_name", "minute")
         .agg(F.min("next_success").alias("first_success"))
-        .select("job_name", "hour", F.min("first_success").over(later_hours).alias("later_success"))
+        .withColumn("later_success", F.min("first_success").over(later_minutes))
     )
     return (
         stretches.where("failures > 0")
-        .join(hours, ["job_name", "hour"])
+        .join(minutes, ["job_name", "minute"])
         .groupBy("job_name", F.coalesce("next_success", "later_success").alias("recovered_at"))
         .agg(F.min("started_at").alias("started_at"), F.sum("failures").alias("failures"))
         .select(

@@ -30,7 +30,8 @@ def merge_products(
 ) -> int:
     """Upsert the stock snapshots of ``days``, and of restated ``watched`` ones. Returns the size.
 
-    A late snapshot updates its product unless a later day has reported that product.
+    A late snapshot updates its product unless a later day has reported that product. Only a
+    restated day makes the job read the earlier days of silver too.
     """
     merge = _Merge(lake, DIM_PRODUCT, INVENTORY.name, days, watched)
     if merge.table.exists() and not merge.due:

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import tuples
+from tests.faults import failing_once
+from tests.llm.samples import DOCUMENT, ODD_TEXTS, frame, prose, tuples, with_clashing_columns
 from tests.llm.test_bpe import load
 from tests.samples import side_by_side
 from tierflow.llm import queries, queries_sql
@@ -74,6 +75,23 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir):
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+def test_all_stages_take_odd_rows_and_tasks_that_are_run_again(spark, sample_dir):
+    rows = [(number, text, "a") for number, text in enumerate(ODD_TEXTS)]
+    rows += [(None, "no id", None)] * 2 + [(20, prose(0, 200_000), "a"), (21, "ONE", "b")]
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENT))
+    columns, ids = docs.columns, []
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.columns == columns
+        docs = materialize(stage(spark, failing_once(docs.coalesce(2)), sample_dir))
+        ids.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
+
+    clean, unique, mixed, encoded = ids
+    assert clean == Counter(row[0] for row in rows)
+    # The three texts without words are one group, and so are "one" and "ONE".
+    assert unique == Counter([None, 0, 3, 4, 5, 6, 7, 20])
+    assert mixed == encoded and mixed.keys() == unique.keys() and (mixed[20], mixed[None]) == (1, 2)
+
+
 def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path):
     for name in TABLES:
         schema = pq.read_schema(f"{sample_dir}/{name}.parquet")

@@ -64,6 +64,13 @@ def test_the_probabilities_after_a_history_add_up_to_one(model):
     assert 0.995 < known < 1
 
 
+def test_a_saved_model_scores_alike_with_all_words_broadcast(spark, model, tmp_path):
+    model.save(str(tmp_path))
+    loaded, docs = maxent.LanguageModel.load(spark, str(tmp_path)), documents(spark, [patterned(7)])
+    assert len(loaded.frequent) == len(COUNTS)
+    assert tuple(loaded.score(docs).first()) == pytest.approx(tuple(model.score(docs).first()))
+
+
 def test_a_model_of_no_texts_still_scores(spark):
     empty = maxent.train(documents(spark, []), maxent.Training(hash_bits=8, steps=1))
     (row,) = empty.score(documents(spark, ["two words"])).collect()

@@ -67,6 +67,13 @@ def test_long_texts_are_scored_whole_and_odd_rows_stay(spark, model):
     assert [row.doc_id for row in kept.select("doc_id").collect()] == [1, None, None] + [3] * 8
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = toxicity.ToxicityModel.load(spark, f"{tmp_path}/model")
+    texts = pa.array(["", "grobnak", prose(0, 40)])
+    assert loaded.predict(texts).tolist() == model.predict(texts).tolist()
+
+
 @pytest.mark.parametrize("labels, toxic", [([], False), ([(0, 0)], False), ([(0, 1)], True)])
 def test_without_both_classes_all_scores_are_equal(spark, labels, toxic):
     docs = documents(spark, ODD_TEXTS)

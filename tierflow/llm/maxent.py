@@ -15,12 +15,12 @@ and stay a table; only the most frequent words are broadcast, and the rest are j
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm.batches import (
@@ -114,6 +114,19 @@ class LanguageModel:
     softmax: Softmax
     weights: np.ndarray
 
+    def save(self, path: str) -> None:
+        """Write the counts and the weights as Parquet below a new folder."""
+        self.counts.write.parquet(f"{path}/counts")
+        rows = list_array(np.arange(0, self.weights.size + 1, WIDTH), self.weights.ravel())
+        table = pa.table({"row": np.arange(len(rows)), "weights": rows})
+        self.counts.sparkSession.createDataFrame(table).write.parquet(f"{path}/weights")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "LanguageModel":
+        rows = spark.read.parquet(f"{path}/weights").toArrow().sort_by("row")["weights"]
+        weights = pc.list_flatten(rows).to_numpy().reshape(-1, WIDTH)
+        return _from_counts(spark.read.parquet(f"{path}/counts"), weights, Training.broadcast_words)
+
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Each row's id, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
@@ -168,22 +181,26 @@ def train(
     texts = docs.select(whole_text(text_col).alias("text"))
     counts = texts.mapInArrow(_count_tokens, "word string, count long")
     counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    size = max(training.broadcast_words, OWN_SLOTS)
-    # At most 16 times as many words as are wanted can have this share, which bounds the sort.
-    candidates = counts.where(F.col("count") >= tokens // (16 * max(size, 1 << 18)))
-    candidates = candidates.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    frequent = candidates.orderBy(F.desc("count"), "word").limit(size).toArrow().combine_chunks()
-    softmax = _fit_slots(counts, pa.array(frequent["word"][:OWN_SLOTS].to_pylist(), pa.string()))
-
     weights = np.zeros((1 << training.hash_bits, WIDTH), np.float32)
+    model = _from_counts(counts, weights, training.broadcast_words)
+
     history = np.full(len(weights), training.damping, np.float32)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, tokens // (training.steps * _TOKENS_PER_TASK))
+    tasks = max(cores, model.tokens // (training.steps * _TOKENS_PER_TASK))
     for step in range(training.steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.steps)) == step)
-        weights, history = _step(share.coalesce(tasks), softmax, weights, history, training)
+        weights, history = _step(share.coalesce(tasks), model.softmax, weights, history, training)
+    return replace(model, weights=weights)
+
+
+def _from_counts(counts: DataFrame, weights: np.ndarray, broadcast_words: int) -> LanguageModel:
+    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    size = max(broadcast_words, OWN_SLOTS)
+    # Only a few million words can have this share of the tokens, which bounds the sort.
+    candidates = counts.where(F.col("count") >= tokens // (16 * max(size, 1 << 18)))
+    candidates = candidates.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    frequent = candidates.orderBy(F.desc("count"), "word").limit(size).toArrow().combine_chunks()
+    softmax = _fit_slots(counts, pa.array(frequent["word"][:OWN_SLOTS].to_pylist(), pa.string()))
     return LanguageModel(counts, tokens, distinct, frequent, softmax, weights)
 
 

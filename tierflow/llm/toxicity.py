@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm.batches import blocks, hash_strings, list_array, split_words, whole_text
@@ -66,7 +66,22 @@ class ToxicityModel:
 
         return toxicity(whole_text(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder: a row per term, and the bias under null."""
+        terms = zip(self.terms.tolist(), self.weights.tolist(), self.factors.tolist())
+        rows = [(None, float(self.bias), []), *terms]
+        table = spark.createDataFrame(rows, "term long, weight double, factors array<double>")
+        table.coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        bias, *rows = spark.read.parquet(path).orderBy("term").collect()
+        terms = np.array([row.term for row in rows], np.int64)
+        factors = np.array([row.factors for row in rows]) if rows else np.empty((0, 0))
+        return cls(terms, bias.weight, np.array([row.weight for row in rows]), factors)
+
     def predict(self, texts: pa.Array) -> np.ndarray:
+        """The scores of texts in memory, none of them null."""
         rows, columns = _known_terms(texts, self.terms)
 
         def total(per_term: np.ndarray) -> np.ndarray:

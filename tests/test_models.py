@@ -40,6 +40,22 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
+def test_segments_that_have_not_settled_are_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr("tierflow.models.segments._MAX_ITERATIONS", 1)
+    customers = [(n % 37, n**1.5, n % 11, AS_OF - timedelta(n % 90)) for n in range(500)]
+    fit_segments(frame(spark, FEATURES, customers), AS_OF)
+    assert "still moved" in caplog.text
+
+
+def test_the_area_under_the_curve_is_exact_for_many_distinct_scores(spark):
+    draw = np.random.default_rng(0)
+    scores = pd.Series(draw.random(20_000))
+    outcomes = scores > draw.random(20_000)
+    scored = frame(spark, "score double, ordered_again boolean", zip(scores, outcomes))
+    expected = area_under_roc(scores, outcomes)
+    assert repeat_purchase.area_under_roc(scored) == pytest.approx(expected, abs=1e-12)
+
+
 def test_segments_are_as_tight_as_the_best_of_ten_plain_runs(spark, sample_dir):
     profiles = connect(sample_dir).sql(CUSTOMER_PROFILES).df().set_index("customer_id")
     assigned = dict(rows_of(customer_segments(spark, sample_dir), "customer_id", "segment"))

@@ -23,6 +23,7 @@ TEXT_PARTS = "part-*-????????-????-????-????-????????????.c???.txt"
 
 _COLUMNS = """line string, _id bigint, _date date, file_name string, split_start bigint,
     is_first boolean"""
+_SMALLEST_SPLIT = 2**22
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # Lines of large files are numbered from here, above all those of small ones.
 _FIRST_SPLIT_ID = 2**61
@@ -41,11 +42,11 @@ def read_day_folders(
     files = spark.read.load([f"{root}/{day}" for day in days], "binaryFile", **options)
     lines = _lines_of_whole_files(files.where(~is_large))
 
-    large = files.where(is_large).select(_day()).coalesce(task_count(spark))
-    folders = [f"{root}/{day}" for (day,) in sorted(large.distinct().collect())]
-    if not folders:
+    large = files.where(is_large).select(_day(), "length").coalesce(task_count(spark))
+    if not (sizes := dict(large.groupBy("_date").sum("length").collect())):
         return lines
-    text = split_by_split(spark).read.load(folders, "text", **options)
+    reader = split_by_split(spark, sum(sizes.values()) // task_count(spark) + 1).read
+    text = reader.load([f"{root}/{day}" for day in sorted(sizes)], "text", **options)
     return lines.union(lines_of_splits(text.where(is_large)))
 
 
@@ -55,10 +56,13 @@ def reader_options(file_formats: Sequence[str]) -> dict[str, str]:
     return {"lineSep": "\n", "pathGlobFilter": "{" + ",".join(names) + "}"}
 
 
-def split_by_split(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session whose file scans give every split a partition of its own."""
+def split_by_split(
+    spark: SparkSession, split_bytes: int = 2**25, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session whose scans give every split, of ``split_bytes`` at most, its own partition."""
     apart = {
-        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.openCostInBytes": str(max(split_bytes, _SMALLEST_SPLIT)),
+        "spark.sql.files.minPartitionNum": str(2**31 - 1),
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
     }
     return sibling_session(spark, {**apart, **(settings or {})})

@@ -62,6 +62,6 @@ def promote_files(lake: Lake, source: str | Feed, every: str | None = None) -> S
             )
 
     day_folders = lake.path("bronze", feed.name, "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]")
-    reader = split_by_split(lake.spark, {LISTING_TASKS: str(tasks)}).readStream
+    reader = split_by_split(lake.spark, settings={LISTING_TASKS: str(tasks)}).readStream
     text = reader.options(**reader_options(feed.file_formats), **ANY_FILE_AGE).text(day_folders)
     return for_each_batch(text.select("value", "_metadata"), handle, f"{home}/checkpoint", every)

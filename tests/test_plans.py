@@ -45,7 +45,14 @@ def plan(capsys):
 
     def explained(result, mode: str = "simple") -> str:
         result.explain(mode)
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        lines, initial_from = [], None
+        # A subquery has an initial plan of its own, which ends where the indentation does.
+        for line in capsys.readouterr().out.splitlines():
+            depth = len(line) - len(line.lstrip(" :+-"))
+            if initial_from is None or depth < initial_from:
+                initial_from = depth if "== Initial Plan ==" in line else None
+                lines.append(line)
+        return "\n".join(lines)
 
     return explained
 
@@ -69,6 +76,14 @@ def test_rows_that_a_report_uses_several_times_are_scanned_once(spark, sample_di
     assert plan(result).count("FileScan") == 1
 
 
+def test_the_as_of_join_counts_its_keys_and_days_once(spark, sample_dir, plan):
+    result = gold.orders_asof_customer(spark, sample_dir)
+    result.collect()
+    text = plan(result)
+    assert re.search(r"ReusedExchange \[customer_id\S* order_date\S* count", text)
+    assert len(re.findall(r"FileScan parquet \[\S*order_date", text)) <= 2
+
+
 @pytest.mark.parametrize("read", [bronze.bronze_read_ndjson, bronze.bronze_read_csv])
 def test_bronze_files_are_scanned_and_parsed_once(spark, awkward_dir, plan, read):
     text = plan(read(spark, awkward_dir))

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.operators.lookup import look_up
-from tierflow.session import materialize
 
 # The valid_to of a version that has not ended.
 OPEN_END = date(9999, 12, 31)
@@ -227,7 +226,9 @@ def join_as_of(
         .withColumn("_from", F.greatest("valid_from", F.max("valid_to").over(stronger)))
         .where(F.col("_from") < F.col("valid_to"))
     )
-    asked = materialize(facts.groupBy(*key, day).count())
+    # Both uses of the counts filter alike, so Spark serves them from one scan and one shuffle.
+    complete = facts.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*key, day)))
+    asked = complete.groupBy(*key, day).count().where("count > 0")
     answers = (
         asked.join(visible, list(key))
         .where((F.col("_from") <= F.col(day)) & (F.col(day) < F.col("valid_to")))

@@ -5,6 +5,8 @@ the looked-up side was just grouped by the same key, it leaves the busy key in o
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +30,20 @@ def look_up(
     if rows.select(*key).dtypes != answers.select(*key).dtypes:
         raise TypeError(f"the key {list(key)} must have the same types on both sides")
     key_hash = F.xxhash64(*key)
-    if counts is None:
-        counts = rows.groupBy(key_hash.alias("_busy")).count()
-    else:
-        counts = counts.withColumn("_busy", key_hash)
+    counted = rows.select(*key, F.lit(1).alias("count")) if counts is None else counts
+    counts = counted.groupBy(key_hash.alias("_busy")).agg(F.sum("count").alias("count"))
     part_size = F.greatest(F.sum("count") / _SMALLEST_SHARE, F.lit(ROWS_PER_PART))
     needed = F.ceil(F.col("count") / counts.agg(part_size).scalar()).cast("int")
-    busy = (
-        counts.select("_busy", needed.alias("_parts"))
-        .where("_parts > 1")
-        .groupBy("_busy")
-        .agg(F.max("_parts").alias("_parts"))
-    )
+    busy = counts.select("_busy", needed.alias("_parts")).where("_parts > 1")
 
     def with_parts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(busy), key_hash == F.col("_busy"), "left")
 
     hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
-    drawn = F.pmod(F.hash(F.spark_partition_id(), *hashable), "_parts")
-    one_part = F.when(F.isnull("_parts"), 0).otherwise(drawn)
+    drawn = F.hash(F.spark_partition_id(), *hashable)
+    # A null key matches nothing, so its rows may go anywhere and need not be counted.
+    unmatched = F.when(reduce(or_, map(F.isnull, key)), drawn)
+    one_part = unmatched.when(F.isnull("_parts"), 0).otherwise(F.pmod(drawn, "_parts"))
     every_part = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
     split = with_parts(rows).select(*rows.columns, one_part.alias("_part"))
     repeated = with_parts(answers).select(*answers.columns, every_part.alias("_part"))

@@ -43,7 +43,7 @@ from tierflow.queries.dataset import (
     read_stored,
     read_table,
 )
-from tierflow.session import cached, in_parallel, small_frame
+from tierflow.session import cached, in_parallel, materialize, small_frame
 from tierflow.sources import writes
 from tierflow.sources.table import Table
 from tierflow.streaming.replay import with_delivery
@@ -122,9 +122,13 @@ def dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every day's customer statuses into the versioned customer dimension."""
     lake = Lake.scratch(spark)
-    import_stored(lake, data_dir, DIM_CUSTOMER)
     sales = silver_rows(read_records(spark, data_dir, SALES), SALES, _STATUS_FIELDS)
-    table, statuses = lake.gold(DIM_CUSTOMER), inputs.daily_customer_statuses(sales)
+    _, statuses = in_parallel(
+        spark,
+        lambda: import_stored(lake, data_dir, DIM_CUSTOMER),
+        lambda: materialize(inputs.daily_customer_statuses(sales)),
+    )
+    table = lake.gold(DIM_CUSTOMER)
     version_dimension(
         table, statuses, inputs.CUSTOMER_KEY, inputs.CUSTOMER_ATTRIBUTES, F.col("_date")
     )

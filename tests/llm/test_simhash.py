@@ -11,6 +11,7 @@ from tests.llm.samples import (
     components,
     documents,
     frame,
+    plan_of,
     prose,
     tuples,
     with_clashing_columns,
@@ -71,4 +72,5 @@ def test_one_row_of_each_group_stays_with_its_columns(spark, as_on_a_cluster):
     docs = with_clashing_columns(frame(spark, rows, DOCUMENT))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert "Exchange" not in plan_of(kept).partition("LeftSemi")[0]
     assert tuples(kept.select("doc_id", "rank")) == [(n, "mine") for n in (10, 2, 4, 6, 6, None)]

@@ -90,8 +90,10 @@ def drop_near_duplicates(
     key = F.struct(*(part.alias(name) for name, part in parts.items()))
     texts = docs.select(key.alias("key"), text.alias("text"))
     components = near_duplicates(texts, shingle_words, max_distance, id_col="key")
-    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
-    kept = rows.join(components.where("key = component_id"), "key", "left_semi")
+    # Joined by the key's text, the rows are already where the window needs them.
+    firsts = components.where("key = component_id").select(F.to_json("key").alias("key"))
+    rows = docs.select(F.to_json(key).alias("key"), F.struct("*").alias("doc"))
+    kept = rows.join(firsts, "key", "left_semi")
     rank = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return kept.withColumn("rank", rank).where("rank = 1").select("doc.*")
 

@@ -130,7 +130,10 @@ def ingest_pulls(lake: Lake, sources: Sequence[str | Feed], responses: DataFrame
 
     in_parallel(lake.spark, *(partial(land, feed.name) for feed in feeds))
     for day in days:
-        log.log(logging.ERROR if day.failed else logging.INFO, "pulled %s", day)
+        if day.failed:
+            log.warning("%s has no whole pull for %s; its folder is kept", day.source, day.day)
+        else:
+            log.info("landed %d records of %s for %s", day.record_count, day.source, day.day)
     return LandedPulls(days, record_lines(pages), refused)
 
 

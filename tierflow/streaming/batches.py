@@ -1,5 +1,6 @@
 """Running a function on each micro-batch, with what it needs to write exactly once."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -67,7 +68,8 @@ def for_each_batch(
     def run(rows: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, so a stream that starts over is a new writer.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, f"batch-{number}-of-{stream_id}"))
+        writer = stream_id or uuid.uuid5(uuid.NAMESPACE_URL, checkpoint)
+        handle(Batch(rows, f"batch-{number}-of-{writer}"))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(run).trigger(**trigger)

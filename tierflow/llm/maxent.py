@@ -41,7 +41,9 @@ END = "\n"
 WIDTH = 32
 OWN_SLOTS = 24 * WIDTH
 PSEUDO_COUNT = 0.5
-_BATCH_TOKENS = 4096
+_BATCH_TOKENS = 1024
+# However often a batch uses a row, its steps add up to about this many at most.
+_FULL_STEPS = 4
 _TOKENS_PER_TASK = 8_000_000
 _ROWS_PER_CHUNK = 256
 _LONGEST_BROADCAST_WORD = 64
@@ -267,19 +269,19 @@ def _odds(weights: np.ndarray, rows: np.ndarray, prior: np.ndarray) -> np.ndarra
 def _update(
     weights: np.ndarray, history: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float
 ) -> None:
-    """One AdaGrad step on the rows that a batch touches, each by its summed gradient."""
-    touched, places = np.unique(rows, return_inverse=True)
+    """One AdaGrad step for each token and feature, scattered straight into the weights.
+
+    All steps of a batch start from the same weights, so those on a much-used row are shortened.
+    """
+    before = history[rows]
+    np.add.at(history, rows.ravel(), np.tile(np.einsum("ij,ij->i", slopes, slopes), len(rows)))
+    after = history[rows]
+    steps = -rate / np.sqrt(after + ((after - before) / _FULL_STEPS) ** 2)
     # Two floats as one complex number halve the work of the scatter.
-    pairs = slopes.view(np.complex64)
-    width = pairs.shape[1]
-    summed = np.zeros(len(touched) * width, np.complex64)
-    for place in places.reshape(rows.shape):
-        np.add.at(summed, (place[:, None] * width + np.arange(width)).ravel(), pairs.ravel())
-    summed = summed.view(np.float32).reshape(-1, WIDTH)
-    history[touched] += np.einsum("ij,ij->i", summed, summed)
-    summed *= (-rate / np.sqrt(history[touched]))[:, None]
-    summed += weights.take(touched, axis=0)
-    weights[touched] = summed
+    pairs, columns = weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
+    for row, step in zip(rows * len(columns), steps):
+        changes = (slopes * step[:, None]).view(np.complex64)
+        np.add.at(pairs, (row[:, None] + columns).ravel(), changes.ravel())
 
 
 def _step(

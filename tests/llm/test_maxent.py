@@ -64,6 +64,15 @@ def test_the_probabilities_after_a_history_add_up_to_one(model):
     assert 0.995 < known < 1
 
 
+def test_no_step_is_lost_when_a_batch_uses_a_row_many_times():
+    draw = np.random.default_rng(0)
+    weights, rows = draw.random((64, maxent.WIDTH), np.float32), draw.zipf(1.5, (3, 200)) % 64
+    changes, expected = draw.random((3, 200, maxent.WIDTH), np.float32), weights.copy()
+    np.add.at(expected, rows, changes)
+    maxent._scatter(weights, rows, weights[rows], changes, np.empty(64, np.int16))
+    assert weights == pytest.approx(expected, rel=1e-5)
+
+
 def test_a_saved_model_scores_alike_with_all_words_broadcast(spark, model, tmp_path):
     model.save(str(tmp_path))
     loaded, docs = maxent.LanguageModel.load(spark, str(tmp_path)), documents(spark, [patterned(7)])

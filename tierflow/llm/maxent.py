@@ -41,7 +41,7 @@ END = "\n"
 WIDTH = 32
 OWN_SLOTS = 24 * WIDTH
 PSEUDO_COUNT = 0.5
-_BATCH_TOKENS = 1024
+_BATCH_TOKENS = 2048
 # However often a batch uses a row, its steps add up to about this many at most.
 _FULL_STEPS = 4
 _TOKENS_PER_TASK = 8_000_000
@@ -85,23 +85,26 @@ class Softmax:
         slot_prior = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
         shift = np.uint64(65 - len(weights).bit_length())
         scores = -np.log10(masses).ravel()[slots]
+        scratch = np.empty(len(weights), np.int16)
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             classes, places = np.divmod(slots[batch], WIDTH)
             features = contexts[:, batch]
             for hashes, prior, wanted in (
                 (features, class_prior, classes),
-                (_mix(features + classes.astype(np.uint64)), slot_prior[classes], places),
+                (_mix(features + classes.astype(np.uint64)), slot_prior.take(classes, 0), places),
             ):
-                rows = (hashes >> shift).astype(np.intp)
-                odds = _odds(weights, rows, prior)
+                rows = (hashes >> shift).view(np.int64)
+                fetched = weights.take(rows, axis=0, mode="clip")
+                odds = _odds(fetched, prior)
                 totals = odds @ np.ones(WIDTH, np.float32)
-                chosen = np.arange(len(wanted)), wanted
-                scores[batch] += np.log10(odds[chosen] / totals)
+                chosen = np.arange(0, odds.size, WIDTH) + wanted
+                scores[batch] += np.log10(odds.take(chosen) / totals)
                 if history is not None:
-                    odds /= totals[:, None]
-                    odds[chosen] -= 1
-                    _update(weights, history, rows, odds, learning_rate)
+                    slopes = np.einsum("ij,i->ij", odds, 1 / totals)
+                    slopes.ravel()[chosen] -= 1
+                    changes = _changes(history, rows, slopes, learning_rate)
+                    _scatter(weights, rows, fetched, changes, scratch)
         return scores
 
 
@@ -139,9 +142,10 @@ class LanguageModel:
         softmax = self.softmax
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            frequent, weights = shared.value[0], _aligned(shared.value[1])
             for batch in batches:
                 for rows in blocks(batch["text"]):
-                    columns = _score_block(batch["text"][rows], softmax, *shared.value)
+                    columns = _score_block(batch["text"][rows], softmax, frequent, weights)
                     yield pa.record_batch({"id": batch["id"][rows], **columns})
 
         texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
@@ -258,30 +262,55 @@ def _contexts(tokens: Words) -> np.ndarray:
     return np.stack([_mix(last + np.uint64(1)), _mix(skipped + last), skipped])
 
 
-def _odds(weights: np.ndarray, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    logits = weights.take(rows[0], axis=0)
-    for more in rows[1:]:
-        logits += weights.take(more, axis=0)
-    logits += prior
-    return np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    """A copy in which every row fills two cache lines instead of straddling three."""
+    spare = np.empty(weights.size + WIDTH, np.float32)
+    start = -spare.ctypes.data // spare.itemsize % WIDTH
+    copy = spare[start : start + weights.size].reshape(weights.shape)
+    copy[:] = weights
+    return copy
 
 
-def _update(
-    weights: np.ndarray, history: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float
-) -> None:
-    """One AdaGrad step for each token and feature, scattered straight into the weights.
+def _odds(fetched: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    logits = fetched[0] + prior
+    for more in fetched[1:]:
+        logits += more
+    return np.exp(logits.clip(-40, 40, out=logits), out=logits)
+
+
+def _changes(history: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float) -> np.ndarray:
+    """One AdaGrad step for each feature and token.
 
     All steps of a batch start from the same weights, so those on a much-used row are shortened.
     """
-    before = history[rows]
+    before = history.take(rows)
     np.add.at(history, rows.ravel(), np.tile(np.einsum("ij,ij->i", slopes, slopes), len(rows)))
-    after = history[rows]
+    after = history.take(rows)
     steps = -rate / np.sqrt(after + ((after - before) / _FULL_STEPS) ** 2)
-    # Two floats as one complex number halve the work of the scatter.
-    pairs, columns = weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-    for row, step in zip(rows * len(columns), steps):
-        changes = (slopes * step[:, None]).view(np.complex64)
-        np.add.at(pairs, (row[:, None] + columns).ravel(), changes.ravel())
+    return np.einsum("fi,ij->fij", steps, slopes)
+
+
+def _scatter(
+    weights: np.ndarray,
+    rows: np.ndarray,
+    fetched: np.ndarray,
+    changes: np.ndarray,
+    last: np.ndarray,
+) -> None:
+    """Add all changes. Whole rows are written back, and only a row's further uses go one by one.
+
+    ``last`` is scratch space with a number for each row.
+    """
+    rows, uses = rows.ravel(), np.arange(rows.size, dtype=last.dtype)
+    fetched += changes
+    whole_row = f"V{weights.strides[0]}"
+    weights.view(whole_row).put(rows, fetched.view(whole_row))
+    last.put(rows, uses)
+    others = np.flatnonzero(last.take(rows) != uses)
+    # Two floats as one complex number halve the work.
+    pairs = changes.reshape(-1, WIDTH).take(others, axis=0).view(np.complex64)
+    places = rows[others, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+    np.add.at(weights.view(np.complex64).ravel(), places.ravel(), pairs.ravel())
 
 
 def _step(
@@ -292,7 +321,7 @@ def _step(
     schema = "start long, change binary, gain binary"
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        changes, gains = (np.array(values) for values in shared.value)
+        changes, gains = _aligned(shared.value[0]), shared.value[1].copy()
         for batch in batches:
             for rows in blocks(batch["text"]):
                 softmax.run(_tokenize(batch["text"][rows]), changes, gains, training.learning_rate)
@@ -334,8 +363,10 @@ def _score_block(
 ) -> dict:
     """What a task can tell alone, and the ``rare`` words whose counts remain to be joined."""
     tokens = _tokenize(texts)
-    counts = frequent["count"].take(pc.index_in(tokens.distinct, frequent["word"]))
-    counts = counts.fill_null(0).to_numpy()
+    # The block has fewer words than the list, so they are the side that is hashed into a table.
+    places = pc.index_in(frequent["word"], tokens.distinct).fill_null(-1).to_numpy()
+    counts = np.zeros(len(tokens.distinct), np.int64)
+    counts[places[places >= 0]] = frequent["count"].to_numpy()[places >= 0]
     log_counts = np.where(counts > 0, np.log10(counts + PSEUDO_COUNT), 0)[tokens.codes]
     is_rare = (counts == 0)[tokens.codes]
     rare_offsets = np.searchsorted(tokens.texts[is_rare], np.arange(len(texts) + 1))

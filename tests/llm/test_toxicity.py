@@ -50,6 +50,18 @@ def test_pairs_are_learned_where_no_single_word_tells(spark):
     assert held_out_accuracy(rank=0) < 0.65
 
 
+def test_a_recurring_stem_counts_in_unseen_words_and_a_passing_mention_does_not(spark):
+    def text(number: int) -> str:
+        mentions = 3 if number % 4 == 0 else 1
+        return " ".join([prose(number, 60), *(f"vrask{number}x{n}" for n in range(mentions))])
+
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABEL)
+    fitted = toxicity.fit(documents(spark, map(text, range(200))), labels)
+    unseen = range(200, 300)
+    scores = fitted.predict(pa.array(map(text, unseen)))
+    assert (scores >= 0.5).tolist() == [n % 4 == 0 for n in unseen]
+
+
 def test_the_score_is_the_sum_over_terms_and_all_their_pairs():
     terms = np.sort(hash_strings(pa.array(["a", "b", "c"])).view(np.int64))
     weights, factors = np.array([0.1, -0.4, 0.2]), np.random.default_rng(0).normal(size=(3, 4))

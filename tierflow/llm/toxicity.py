@@ -1,7 +1,10 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, 2010).
 
-A text is the set of its terms: its lower-cased words and their stems, each hashed to 64 bits.
-Its logit is a bias, plus a weight per term, plus the dot product of two factor vectors for every
+A text is the set of its terms: its lower-cased words and their stems, each hashed to 64 bits. A
+word or stem that the text keeps coming back to is a second term, which tells a tirade from a word
+that any long text may hold once.
+
+The logit is a bias, plus a weight per term, plus the dot product of two factor vectors for every
 pair of terms. The pairs let an insult count only beside a group mention, which no sum of single
 weights can express. Penalties drive most weights and factors to exactly zero, so a long text
 neither dilutes its few toxic terms nor piles up noise.
@@ -19,7 +22,9 @@ from pyspark.sql import functions as F
 from tierflow.llm.batches import blocks, hash_strings, list_array, split_words, whole_text
 from tierflow.session import materialize
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(3, 8)
+# A term recurs in a text if it comes at least twice and makes up this share of the words.
+RECURRING_SHARE = 0.005
 # The G statistic that a term unrelated to the label exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 # Factors that only the penalty acts on end at zero once they are this small.
@@ -141,31 +146,46 @@ def drop_toxic(
     return docs.where(model.score(text_col) < threshold)
 
 
-def _hashed_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For words and each stem length: the distinct hashes, and each word's text and hash number."""
-    words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]+", " "))
-    yield hash_strings(words.distinct).view(np.int64), words.texts, words.codes
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words.distinct, 0, length).dictionary_encode()
-        has_stem = (pc.utf8_length(words.distinct).to_numpy() >= length)[words.codes]
-        hashes = hash_strings(stems.dictionary, seed=length).view(np.int64)
-        yield hashes, words.texts[has_stem], stems.indices.to_numpy()[words.codes[has_stem]]
-
+def _hashed_terms(
+    texts: pa.Array, needed: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per kind of term: its distinct hashes, and the distinct pairs of a text and a hash's number.
 
-def _once_per_text(texts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(texts.astype(np.int64) << 32 | numbers)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    A recurring term's hash is the complement of the plain one. Terms that are not ``needed`` in
+    either form are not counted.
+    """
+    words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]+", " "))
+    often = np.maximum(2, RECURRING_SHARE * np.bincount(words.texts, minlength=len(texts)))
+    letters = pc.utf8_length(words.distinct).to_numpy()
+    for length in (0, *STEM_LENGTHS):
+        forms = pc.utf8_slice_codeunits(words.distinct, 0, length) if length else words.distinct
+        forms = forms.dictionary_encode()
+        hashes = hash_strings(forms.dictionary, seed=length).view(np.int64)
+        form_of, counted = forms.indices.to_numpy(), letters >= length
+        if needed is not None:
+            is_needed = pc.is_in(hashes, pa.array(np.r_[needed, ~needed]))
+            counted &= is_needed.to_numpy(zero_copy_only=False)[form_of]
+        uses = np.flatnonzero(counted[words.codes])
+        owners, numbers, counts = _per_text(words.texts[uses], form_of[words.codes[uses]])
+        recurs = counts >= often[owners]
+        yield hashes, owners, numbers
+        yield ~hashes, owners[recurs], numbers[recurs]
+
+
+def _per_text(texts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted, distinct pairs of a text and a number, and how often each comes."""
+    pairs, counts = np.unique(texts.astype(np.int64) << 32 | numbers, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct pairs of a text and the position in ``terms`` of one of its terms."""
     rows, columns = [], []
-    for hashes, owners, numbers in _hashed_terms(texts):
-        found = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()[numbers]
+    for hashes, owners, numbers in _hashed_terms(texts, terms):
+        found = pc.index_in(hashes[numbers], pa.array(terms)).fill_null(-1).to_numpy()
         rows.append(owners[found >= 0])
         columns.append(found[found >= 0])
-    return _once_per_text(np.concatenate(rows), np.concatenate(columns))
+    return _per_text(np.concatenate(rows), np.concatenate(columns))[:2]
 
 
 def _choose_terms(examples: DataFrame, toxic: int, clean: int, training: Training) -> np.ndarray:
@@ -173,11 +193,11 @@ def _choose_terms(examples: DataFrame, toxic: int, clean: int, training: Trainin
         for batch in batches:
             for rows in blocks(batch["text"]):
                 is_toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)
-                for hashes, *occurrences in _hashed_terms(batch["text"][rows]):
-                    owners, numbers = _once_per_text(*occurrences)
+                for hashes, owners, numbers in _hashed_terms(batch["text"][rows]):
+                    in_all = np.bincount(numbers, minlength=len(hashes))
                     in_toxic = np.bincount(numbers[is_toxic[owners]], minlength=len(hashes))
-                    in_clean = np.bincount(numbers, minlength=len(hashes)) - in_toxic
-                    yield pa.record_batch({"term": hashes, "toxic": in_toxic, "clean": in_clean})
+                    found = {"term": hashes, "toxic": in_toxic, "clean": in_all - in_toxic}
+                    yield pa.record_batch(found).filter(in_all > 0)
 
     def log_likelihood(ones: Column, zeros: Column) -> Column:
         parts = (F.when(n > 0, n * F.log(n / (ones + zeros))).otherwise(0) for n in (ones, zeros))

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -72,5 +73,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark, as_on_a_cluster):
     docs = with_clashing_columns(frame(spark, rows, DOCUMENT))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert "Exchange" not in plan_of(kept).partition("LeftSemi")[0]
+    assert plan_of(kept).partition("LocalTableScan")[0].count("Exchange") == 1
     assert tuples(kept.select("doc_id", "rank")) == [(n, "mine") for n in (10, 2, 4, 6, 6, None)]
+
+
+def test_a_much_repeated_row_is_reduced_before_the_one_shuffle_of_texts(spark, as_on_a_cluster):
+    docs = spark.range(3000, numPartitions=4).selectExpr(
+        "if(id < 10, id, NULL) AS doc_id", "if(id < 10, sha(string(id)), 'repeated') AS text"
+    )
+    kept = simhash.drop_near_duplicates(docs)
+    steps = re.findall(r"Exchange|WindowGroupLimit.*Partial|Range", plan_of(kept))
+    assert [step.split()[0] for step in steps[:3]] == ["Exchange", "WindowGroupLimit", "Range"]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([None, *range(10)])

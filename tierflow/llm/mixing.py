@@ -10,10 +10,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.skew import attach, numbered, running_total
+from tierflow.llm.skew import attach, numbered, one_per_key, running_total
 from tierflow.session import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -56,9 +56,7 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The input rows with all their columns, as often as they are taken, in serving order."""
-        one_of_equals = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-        docs = self._keyed_docs.withColumn("rank", one_of_equals).where("rank = 1")
-        taken = self.queue.select("key", "served").join(docs, "key")
+        taken = self.queue.select("key", "served").join(one_per_key(self._keyed_docs, "key"), "key")
         return taken.orderBy("served", "key").select("doc.*")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm.components import component_ids
-from tierflow.llm.skew import attach
+from tierflow.llm.skew import attach, numbered, one_per_key
 from tierflow.session import materialize
 
 HASH_SEED = 42
@@ -56,7 +56,7 @@ def near_duplicates(
     any number of copies costs the search one row. A null id never names a component.
     """
     prints = fingerprint(F.col(text_col), shingle_words).alias("node")
-    rows = materialize(docs.select(F.col(id_col).alias("id"), prints))
+    rows = numbered(docs.select(F.col(id_col).alias("id"), prints))
     nodes = materialize(
         rows.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     )
@@ -66,7 +66,7 @@ def near_duplicates(
         .where((F.col("copies") > 1) | F.col("component_id").isNotNull())
         .select("node", F.coalesce("component_id", "first_id").alias("component_id"))
     )
-    return attach(rows, groups, ["node"], spread_by="id").select(
+    return attach(rows, groups, ["node"], spread_by="row").select(
         F.col("id").alias(id_col),
         F.col("node").alias("fingerprint"),
         F.coalesce("component_id", "id").alias("component_id"),
@@ -90,12 +90,9 @@ def drop_near_duplicates(
     key = F.struct(*(part.alias(name) for name, part in parts.items()))
     texts = docs.select(key.alias("key"), text.alias("text"))
     components = near_duplicates(texts, shingle_words, max_distance, id_col="key")
-    # Joined by the key's text, the rows are already where the window needs them.
-    firsts = components.where("key = component_id").select(F.to_json("key").alias("key"))
+    firsts = components.where("key = component_id").select(F.to_json("key").alias("key")).distinct()
     rows = docs.select(F.to_json(key).alias("key"), F.struct("*").alias("doc"))
-    kept = rows.join(firsts, "key", "left_semi")
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return kept.withColumn("rank", rank).where("rank = 1").select("doc.*")
+    return one_per_key(rows, "key").join(firsts, "key").select("doc.*")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, crowded: int = CROWDED) -> DataFrame:

@@ -15,6 +15,12 @@ def numbered(rows: DataFrame, name: str = "row") -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Any one row of each key. Tasks drop repeats before the shuffle, which a join can reuse."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left join with a ``lookup`` that has one row per key. Null keys match each other.
 

@@ -113,6 +113,20 @@ def test_the_as_of_join_equals_a_search_through_all_versions(spark, damaged_vers
     assert rows_of(joined, *KEY, "day", "version.*") == expected
 
 
+def test_the_as_of_join_adds_unversioned_columns_like_a_left_join(spark, damaged_versions):
+    asked = [(*key, day) for key in KEYS for day in (None, OPEN_END, *map(march, range(1, 10)))]
+    facts = frame(spark, "shop string, item int, day date", asked * 2)
+    versions = frame(spark, VERSIONS, damaged_versions)
+    numbered = ((*key, at) for at, key in enumerate(KEYS) if at % 3)
+    ranks = frame(spark, "shop string, item int, rank int", numbered)
+
+    joined = dimensions.join_as_of(facts, versions, KEY, "day", TRACKED, ranks)
+    plain = dimensions.join_as_of(facts, versions, KEY, "day", TRACKED).join(ranks, KEY, "left")
+    plain = plain.withColumn("rank", F.when(F.isnotnull("day"), F.col("rank")))
+    columns = [*KEY, "day", "version.*", "rank"]
+    assert rows_of(joined, *columns) == rows_of(plain, *columns)
+
+
 def test_a_written_history_only_adds_to_its_closed_versions(spark, tmp_path, snapshots):
     table = Table(spark, str(tmp_path), HISTORY_LAYOUT)
     closed = {}

@@ -101,6 +101,31 @@ def test_daily_loads_fill_all_five_tables_and_the_registry(after, expected):
     ]
 
 
+def test_a_backfill_shuffles_rows_by_day_only_if_files_would_be_small(
+    spark, tmp_path, monkeypatch, settings
+):
+    days = range(1, 11)
+    orders = [order(f"O{number}", day) for day in days for number in range(20)]
+    records = {
+        "sales": bronze(spark, "sales", orders).repartition(4),
+        "inventory": bronze(spark, "inventory", SNAPSHOTS),
+    }
+
+    def files_and_rows(name: str) -> tuple[list[int], dict[str, list]]:
+        lake = Lake(spark, str(tmp_path / name))
+        backfill(lake, records=records)
+        tables = (lake.silver("sales"), lake.gold(FACT_ORDERS))
+        return [len(table.read().inputFiles()) for table in tables], gold_rows(lake)
+
+    settings({"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "false"})
+    gathered_files, gathered = files_and_rows("gathered")
+    monkeypatch.setattr("tierflow.sources.table.ROWS_PER_FILE", 0)
+    direct_files, direct = files_and_rows("direct")
+    assert gathered_files == [len(days)] * 2
+    assert min(direct_files) > len(days)
+    assert direct == gathered
+
+
 def test_a_load_keeps_the_earlier_days_of_its_window_and_leaves_older_ones_alone(after):
     second, third = (
         {day: at.removeprefix(lake.root) for day, at in lake.gold(FACT_ORDERS).locations().items()}

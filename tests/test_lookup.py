@@ -37,6 +37,18 @@ def test_the_rows_are_those_of_a_left_join(spark, split_above, rows_per_part):
     assert (found.columns, rows_of(found)) == (plain.columns, rows_of(plain))
 
 
+@pytest.mark.parametrize("few_answers", [False, True])
+def test_counted_keys_with_one_hash_repeat_no_row(spark, split_above, few_answers):
+    split_above(2)
+    key = ["first", "second"]
+    # A hash skips nulls, so the first two keys share theirs.
+    keys = [("a", None)] * 5 + [(None, "a")] * 9 + [("a", "a")] * 7 + [("b", "b")]
+    rows = frame(spark, "first string, second string", keys)
+    answers = frame(spark, "first string, second string, at int", [("a", "a", 1), ("a", None, 2)])
+    found = look_up(rows, answers, key, rows.groupBy(key).count(), few_answers)
+    assert rows_of(found) == rows_of(rows.join(answers, key, "left"))
+
+
 def test_identical_rows_of_a_busy_key_are_spread_over_the_tasks(spark, settings, split_above):
     split_above(200)
     settings(SHUFFLED_JOINS)

@@ -84,6 +84,13 @@ def test_the_as_of_join_counts_its_keys_and_days_once(spark, sample_dir, plan):
     assert len(re.findall(r"FileScan parquet \[\S*order_date", text)) <= 2
 
 
+def test_the_late_day_report_shuffles_its_facts_twice(spark, awkward_dir, plan, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = plan(gold.gold_late_day_load(spark, awkward_dir), "formatted")
+    keys = re.findall(r"\) Exchange\nInput .*order_id.*\nArguments: \w+\((\w+)", text)
+    assert keys == ["customer_id", "product_id"]
+
+
 @pytest.mark.parametrize("read", [bronze.bronze_read_ndjson, bronze.bronze_read_csv])
 def test_bronze_files_are_scanned_and_parsed_once(spark, awkward_dir, plan, read):
     text = plan(read(spark, awkward_dir))

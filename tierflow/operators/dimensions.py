@@ -204,7 +204,12 @@ def audit_history(dimension: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def join_as_of(
-    facts: DataFrame, dimension: DataFrame, key: Sequence[str], day: str, tracked: Sequence[str]
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: Sequence[str],
+    day: str,
+    tracked: Sequence[str],
+    unversioned: DataFrame | None = None,
 ) -> DataFrame:
     """Add the struct ``version`` (``valid_from`` and tracked values) that was valid on ``day``.
 
@@ -212,6 +217,9 @@ def join_as_of(
     meet the range condition: it is decided once per distinct key and day, and only against
     versions that can win. The facts then look that answer up by key and day, so they are read
     twice in all.
+
+    ``unversioned`` has one row per key. Every fact with a day gets its other columns too, whether
+    or not a version is valid. They travel with the answer, which spares the facts a shuffle.
     """
     spans = dimension.groupBy(*key, "valid_from", "valid_to").agg(
         F.max(F.struct("valid_from", *tracked)).alias("version")
@@ -229,13 +237,19 @@ def join_as_of(
     # Both uses of the counts filter alike, so Spark serves them from one scan and one shuffle.
     complete = facts.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*key, day)))
     asked = complete.groupBy(*key, day).count().where("count > 0")
-    answers = (
-        asked.join(visible, list(key))
-        .where((F.col("_from") <= F.col(day)) & (F.col(day) < F.col("valid_to")))
-        .groupBy(*key, day)
-        .agg(F.max("version").alias("version"))
+    is_valid = (F.col("_from") <= F.col(day)) & (F.col(day) < F.col("valid_to"))
+    if unversioned is None:
+        added, candidates = [], asked.join(visible, list(key)).where(is_valid)
+    else:
+        added = [name for name in unversioned.columns if name not in key]
+        known = look_up(asked.drop("count"), unversioned, key).alias("known")
+        same_key = [F.col(f"known.`{name}`") == F.col(f"visible.`{name}`") for name in key]
+        paired = known.join(visible.alias("visible"), [*same_key, is_valid], "left")
+        candidates = paired.select("known.*", "version")
+    answers = candidates.groupBy(*key, day).agg(
+        F.max("version").alias("version"), *(F.any_value(name).alias(name) for name in added)
     )
-    return look_up(facts, answers, [*key, day], asked).select(*facts.columns, "version")
+    return look_up(facts, answers, [*key, day], asked).select(*facts.columns, "version", *added)
 
 
 def _unless_repeated(repeated: Column, key: Sequence[str], value: Column) -> Column:

@@ -18,7 +18,11 @@ _SMALLEST_SHARE = 100_000
 
 
 def look_up(
-    rows: DataFrame, answers: DataFrame, key: Sequence[str], counts: DataFrame | None = None
+    rows: DataFrame,
+    answers: DataFrame,
+    key: Sequence[str],
+    counts: DataFrame | None = None,
+    few_answers: bool = False,
 ) -> DataFrame:
     """The same rows as ``rows.join(answers, key, "left")``, with every busy key split over tasks.
 
@@ -26,15 +30,25 @@ def look_up(
     answers are repeated for each part. A row's part follows from its values and the partition that
     it is in. So a key is spread whether its rows are clustered or identical, and a task that is
     run again sends its rows where it sent them before.
+
+    Say ``few_answers`` if they are few at any scale. They are then broadcast, and no row moves.
     """
     if rows.select(*key).dtypes != answers.select(*key).dtypes:
         raise TypeError(f"the key {list(key)} must have the same types on both sides")
+    if few_answers:
+        return rows.join(F.broadcast(answers), list(key), "left")
     key_hash = F.xxhash64(*key)
-    counted = rows.select(*key, F.lit(1).alias("count")) if counts is None else counts
-    counts = counted.groupBy(key_hash.alias("_busy")).agg(F.sum("count").alias("count"))
+    hashed = key_hash.alias("_busy")
+    counts = rows.groupBy(hashed).count() if counts is None else counts.select(hashed, "count")
     part_size = F.greatest(F.sum("count") / _SMALLEST_SHARE, F.lit(ROWS_PER_PART))
     needed = F.ceil(F.col("count") / counts.agg(part_size).scalar()).cast("int")
-    busy = counts.select("_busy", needed.alias("_parts")).where("_parts > 1")
+    # Keys may share a hash. Only the busy ones are shuffled to leave one row for each hash.
+    busy = (
+        counts.select("_busy", needed.alias("_parts"))
+        .where("_parts > 1")
+        .groupBy("_busy")
+        .agg(F.max("_parts").alias("_parts"))
+    )
 
     def with_parts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(busy), key_hash == F.col("_busy"), "left")

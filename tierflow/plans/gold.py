@@ -19,7 +19,7 @@ from tierflow.plans.merge_days import merge_customers, merge_products
 from tierflow.plans.metrics import note_affected, refresh_metrics
 from tierflow.plans.registry import register_refresh
 from tierflow.plans.run import Run
-from tierflow.plans.silver import require_loaded
+from tierflow.plans.silver import reported_loads, require_loaded
 from tierflow.session import in_parallel
 
 log = logging.getLogger(__name__)
@@ -93,6 +93,7 @@ def replace_facts(
     facts = inputs.order_facts(sales.where(F.col("_date").isin(list(days))))
     facts = Gate(lake, FACT_ORDERS, on_violation, days).admit(facts)
     note_affected(lake, facts, days)
-    inserted = lake.gold(FACT_ORDERS).replace_partitions(facts, days)
+    size = sum(load.silver_rows for load in reported_loads(lake, SALES.name) if load.day in days)
+    inserted = lake.gold(FACT_ORDERS).replace_partitions(facts, days, expected_rows=size)
     log.info("replaced %d days of %s with %d rows", len(days), FACT_ORDERS.name, inserted)
     return inserted

@@ -71,11 +71,12 @@ def load_records(
     with cached(refine(bronze, feed)) as refined:
         counts = DailyCounts.collect(load_counts(refined, feed), days)
         days = list(counts.rows)
+        size = sum(row["silver_rows"] for row in counts.rows.values())
         staged_rejects, staged_results, staged_rows = in_parallel(
             lake.spark,
             lambda: quarantine.stage(quarantine_rows(refined, feed.name)),
             lambda: results.stage(run.stamp(load_outcomes(counts.frame, feed))),
-            lambda: silver.stage(as_silver(refined, feed), within=days),
+            lambda: silver.stage(as_silver(refined, feed), within=days, expected_rows=size),
         )
     quarantine.publish(staged_rejects, replacing=[(feed.name, day) for day in days])
     results.publish(staged_results)

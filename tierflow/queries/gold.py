@@ -85,18 +85,18 @@ def gold_late_day_load(spark: SparkSession, data_dir: str, day: date = LATE_DAY)
     products, customers, facts, revenue, features = (lake.gold(t).read() for t in GOLD_TABLES)
     facts = facts.select("_date", "order_id", "customer_id", "product_id", "order_date", "amount")
     key, tracked = inputs.CUSTOMER_KEY, (*inputs.CUSTOMER_ATTRIBUTES, "valid_to")
-    described = dimensions.join_as_of(facts, customers, key, "_date", tracked)
-    for answers in (
-        products.select("product_id", "sku", "category", "unit_cost"),
-        features.select("customer_id", F.col("total_orders").alias("customer_orders")),
-        revenue.select("order_date", F.col("total_revenue").alias("day_revenue")),
-    ):
-        key = answers.columns[:1]
-        described = look_up(described, answers, key, facts.groupBy(key).count())
-    return described.select(
+    products = products.select("product_id", "sku", "category", "unit_cost")
+    features = features.select("customer_id", F.col("total_orders").alias("customer_orders"))
+    revenue = revenue.select("order_date", F.col("total_revenue").alias("day_revenue"))
+
+    # The facts are shuffled once by customer and once by product, whose columns are the widest.
+    described = dimensions.join_as_of(facts, customers, key, "_date", tracked, features)
+    described = described.select(*facts.columns, "version.*", "customer_orders")
+    described = look_up(described, products, ["product_id"], facts.groupBy("product_id").count())
+    return look_up(described, revenue, ["order_date"], few_answers=True).select(
         *facts.columns,
         *("sku", "category", "unit_cost"),
-        *("version.last_known_status", "version.valid_from", "version.valid_to"),
+        *("last_known_status", "valid_from", "valid_to"),
         *("customer_orders", "day_revenue"),
     )
 

@@ -15,6 +15,7 @@ jobs share no file, and any Parquet reader can read the whole.
 A partition is named by its value, or by a tuple of values if there are several partition columns.
 """
 
+import math
 import threading
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -34,6 +35,10 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Up to this many files per task are still large enough to be worth more than a shuffle.
 _FEW_PARTITIONS = 8
+# So are any number of files that hold this many rows on average.
+ROWS_PER_FILE = 10_000
+# A task sorts its rows by partition before it writes them, and this many fit its memory.
+ROWS_PER_TASK = 1_000_000
 _SWITCHING = threading.Lock()
 
 
@@ -76,16 +81,20 @@ class ParquetFolder:
         self._columns = columns
         self._sort_by = tuple(sort_by)
 
-    def stage(self, rows: DataFrame, within: Collection | None = None) -> Staged:
+    def stage(
+        self, rows: DataFrame, within: Collection | None = None, expected_rows: int = 0
+    ) -> Staged:
         """Write rows where no reader sees them yet.
 
         ``within`` names the partitions that the rows may fall into. A row outside them is an
-        error, and if they are few, each task writes its own rows without a shuffle.
+        error. If they are few, or the ``expected_rows`` are enough to fill a file for each of them
+        in every task, each task writes its own rows without a shuffle.
         """
         # The letter keeps Spark from ever taking the random id for a number such as 12e34.
         target = self.files.new_folder(self.data_path, "write=w")
         written = Observation()
-        counted = self._spread(rows, within).observe(written, F.count("*").alias("rows"))
+        spread = self._spread(rows, within, expected_rows)
+        counted = spread.observe(written, F.count("*").alias("rows"))
         if self._sort_by:
             counted = counted.sortWithinPartitions(*self.partition_by, *self._sort_by)
         try:
@@ -101,14 +110,19 @@ class ParquetFolder:
             target.discard()
         return Staged(rows.schema.toNullable(), target, leaves, row_count)
 
-    def _spread(self, rows: DataFrame, within: Collection | None) -> DataFrame:
+    def _spread(self, rows: DataFrame, within: Collection | None, expected_rows: int) -> DataFrame:
         """Bring each partition's rows together, splitting large ones over many tasks."""
         if not self.partition_by:
             return rows
         if self._tiny_partitions:
             return rows.repartition(task_count(self.spark), *self.partition_by)
-        if within is not None and len(within) <= _FEW_PARTITIONS:
-            return rows
+        if within is not None:
+            if len(within) <= _FEW_PARTITIONS:
+                return rows
+            cores = self.spark.sparkContext.defaultParallelism
+            tasks = max(cores, math.ceil(expected_rows / ROWS_PER_TASK))
+            if expected_rows >= tasks * len(within) * ROWS_PER_FILE:
+                return rows.coalesce(tasks)
         return rows.hint("rebalance", *self.partition_by)
 
     def _leaves(self, root: str, wanted: set[Partition] | None = None) -> tuple[str, ...]:
@@ -173,9 +187,11 @@ class Table(ParquetFolder):
         """Replace the whole table, columns included. Returns the number of rows written."""
         return self.publish(self.stage(rows), None)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> int:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection, expected_rows: int = 0
+    ) -> int:
         """Make ``rows`` the content of the partitions; those that get no row are emptied."""
-        return self.publish(self.stage(rows, within=partitions), partitions)
+        return self.publish(self.stage(rows, partitions, expected_rows), partitions)
 
     def publish(self, staged: Staged, replacing: Iterable | None) -> int:
         """Point to the staged rows instead of the partitions in ``replacing``, or of all if None.
